@@ -1,0 +1,91 @@
+"""Invented, labelled payments for trying the jobs out at any size."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from txnrisk import schema
+from txnrisk.operators.cleaning import flag_foreign
+
+
+@dataclass(frozen=True)
+class Habits:
+    """The equally likely choices of one kind of payment; a repeated entry is more likely."""
+
+    categories: Sequence[str]
+    countries: Sequence[str]
+    hours: Sequence[int]
+
+
+# The invented population. Fraud is large, foreign and at night, so it is far easier to learn than real fraud.
+LEGITIMATE = Habits(
+    categories=(
+        "grocery restaurant gas_station online_retail electronics travel pharmacy entertainment atm_withdrawal"
+        " luxury_goods"
+    ).split(),
+    countries="US US US US US MX CA GB CN NG".split(),
+    hours=range(6, 23),
+)
+FRAUDULENT = Habits(
+    categories="luxury_goods electronics atm_withdrawal".split(),
+    countries="CN NG RU MX".split(),
+    hours=(0, 1, 2, 3, 23),
+)
+DEVICES = "mobile desktop tablet pos_terminal".split()
+LOG_AMOUNT_MEAN, LOG_AMOUNT_DEVIATION = 4.0, 1.2
+LEAST_FRAUD_AMOUNT, GREATEST_FRAUD_AMOUNT = 500, 5_000
+
+
+def generate_transactions(
+    spark: SparkSession,
+    rows: int = 100_000,
+    users: int = 1_000,
+    merchants: int = 500,
+    fraud_rate: float = 0.02,
+    seed: int = 42,
+    first_day: date = date(2026, 3, 1),
+    days: int = 90,
+) -> DataFrame:
+    """A delivery with the twelve raw fields.
+
+    Every draw is a hash of the seed, the row number and the field, so the rows are the same under any
+    partitioning and after any retry.
+    """
+
+    def below(limit: int, field: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(f"{field}:{seed}"), "id"), limit)
+
+    def uniform(field: str) -> Column:
+        return (below(2**52, field) + 0.5) / 2**52
+
+    def one_of(choices: Sequence, field: str) -> Column:
+        return F.get(F.lit(list(choices)), below(len(choices), field).cast("int"))
+
+    is_fraud = uniform("label") < fraud_rate
+
+    def habit(name: str) -> Column:
+        fraudulent, legitimate = (one_of(getattr(habits, name), name) for habits in (FRAUDULENT, LEGITIMATE))
+        return F.when(is_fraud, fraudulent).otherwise(legitimate)
+
+    normal = F.sqrt(-2 * F.ln(uniform("radius"))) * F.cos(math.tau * uniform("angle"))
+    stolen = LEAST_FRAUD_AMOUNT + uniform("amount") * (GREATEST_FRAUD_AMOUNT - LEAST_FRAUD_AMOUNT)
+    spent = F.exp(LOG_AMOUNT_MEAN + normal * LOG_AMOUNT_DEVIATION)
+    day = F.date_add(F.lit(first_day), below(days, "day").cast("int")).cast("string")
+    fields = {
+        "transaction_id": F.format_string("txn_%08d", "id"),
+        "user_id": F.format_string("user_%05d", below(users, "user") + 1),
+        "merchant_id": F.format_string("merchant_%05d", below(merchants, "merchant") + 1),
+        "amount": F.round(F.when(is_fraud, stolen).otherwise(spent), 2),
+        "currency": F.lit("USD"),
+        "timestamp": F.format_string("%s %02d:%02d:%02d", day, habit("hours"), below(60, "minute"), below(60, "second")),
+        "merchant_category": habit("categories"),
+        "location_country": habit("countries"),
+        "device_type": one_of(DEVICES, "device"),
+        "ip_address": F.format_string("192.168.%d.%d", below(256, "subnet"), below(256, "host")),
+        schema.LABEL: is_fraud.cast("int"),
+    }
+    return flag_foreign(spark.range(rows).withColumns(fields)).select(*schema.RAW.names)
