@@ -86,7 +86,7 @@ def quality_by_tree_count(gold: DataFrame, models: StoredModels, every: int = 50
     )
 
 
-def _margins_with_swaps(forest: list[Tree], pairs: np.ndarray) -> np.ndarray:
+def margins_with_swaps(forest: list[Tree], pairs: np.ndarray) -> np.ndarray:
     """Per row, the margin with each feature in turn taken from its donor, and last the true margin.
 
     A tree is walked again only for the features on the row's own path; no other can change its leaf.
@@ -123,7 +123,7 @@ def permutation_importance(gold: DataFrame, models: StoredModels, seed: int = SE
     model_id = F.lit(models.newest_id).cast("long").alias("model_id")
     pairs = rows.select(LABEL, model_id, F.concat("own", donated).alias("features"))
     scored = (
-        models.evaluate(pairs, _margins_with_swaps)
+        models.evaluate(pairs, margins_with_swaps)
         .select(LABEL, "model_id", F.posexplode("outputs").alias("position", "margin"))
         .withColumn("score", F.rint(F.col("margin") * 10**_MARGIN_DIGITS))
     )

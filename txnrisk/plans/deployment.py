@@ -13,17 +13,21 @@ from txnrisk.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_LOGGED_RUNS = 5
 _ENDPOINT = ("tenant", "model_name")
 _PASSED_RUN = schema.struct(schema.pick(schema.RUN, *_ENDPOINT), schema.RUN, model_auc=schema.DOUBLE)
 _ENTRY = schema.struct(_PASSED_RUN, served_model=schema.STRING, deployments=schema.LONG)
 
 
 def gate_runs(runs: DataFrame, metric_files: DataFrame, threshold: float = MIN_AUC) -> DataFrame:
-    """The gate's verdict on each run, fixed at this moment. Runs whose metrics are unreadable are logged."""
+    """The gate's verdict on each run, fixed at this moment.
+
+    Runs whose metrics could not be read are marked in `readable`, and the latest of them are logged.
+    """
     verdicts = materialize(quality_gate(runs.select(*schema.RUN.names), metric_files, threshold), "verdicts")
-    unreadable = verdicts.where(~F.col("readable")).select("run_id", "file_found")
-    for run_id, file_found in unreadable.toLocalIterator():
-        log.info("Run %s fails the gate: its metrics file is %s", run_id, "unreadable" if file_found else "missing")
+    latest = verdicts.where(~F.col("readable")).orderBy(F.desc("started_at")).select("run_id").take(_LOGGED_RUNS)
+    if latest:
+        log.warning("Runs fail the gate for want of readable metrics, lately %s", [run.run_id for run in latest])
     return verdicts
 
 
