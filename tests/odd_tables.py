@@ -48,10 +48,12 @@ def _habits(rng: random.Random) -> dict:
 
 
 def history(rng: random.Random) -> list[dict]:
-    rows = [payment(f"t{n}", rng.randrange(70 * 48) * 1_800 + rng.choice([0, 0, 0.5, 1]), **_habits(rng)) for n in range(450)]
+    half_hours = (rng.randrange(70 * 48) * 1_800 + rng.choice([0, 0, 0.5, 1]) for _ in range(450))
+    rows = [payment(f"t{n}", second, **_habits(rng)) for n, second in enumerate(half_hours)]
     for row in rng.sample(rows, 60):
         changed = dict(rng.sample(sorted(_habits(rng).items()), 3)) | rng.choice([{}, {}, {"amount": 0.0}])
-        rows.append(row | changed | {"ingestion_ts": at(HISTORY_END + rng.randrange(3 * DAY)), "ingestion_source": "office"})
+        reloaded = {"ingestion_ts": at(HISTORY_END + rng.randrange(3 * DAY)), "ingestion_source": "office"}
+        rows.append(row | changed | reloaded)
     rows += rng.sample(rows, 30)
     rows += [payment("stuck", 5, loaded=100 + n // 2 * 4_000, amount=1.0 + n // 2) for n in range(60)]
     rows += [payment(f"amount{n}", 50, amount=amount) for n, amount in enumerate(BAD_AMOUNTS)]
@@ -78,7 +80,8 @@ def history(rng: random.Random) -> list[dict]:
     for link, pair in enumerate(zip(chain, chain[1:])):
         rows += [payment(f"link{link}-{n}", link, user_id=f"ring{n}", ip_address=f"203.0.113.{link}") for n in pair]
     for size in (10, 11):
-        rows += [payment(f"cafe{size}-{n}", n, user_id=f"cafe{size}-{n}", ip_address=f"cafe {size}") for n in range(size)]
+        guests = [f"cafe{size}-{n}" for n in range(size)]
+        rows += [payment(guest, user_id=guest, ip_address=f"cafe {size}") for guest in guests]
     rows += [payment(f"pair{n}", n, user_id=user, ip_address="2001:db8::1") for n, user in enumerate(USERS[-2:])]
     rows += [payment(f"public{n}", n, user_id=f"passer{n}", ip_address="198.51.100.1") for n in range(3)]
     return rng.sample(rows, len(rows))
@@ -109,7 +112,8 @@ def landing_lines(rng: random.Random) -> list[dict]:
     }
     lines += [json.dumps(delivered("line") | {name: value}) for name, values in members.items() for value in values]
     lines += [good, good, f"  {good}\t", "{}", '{"amount":1e2}', good[:-1], good[:40], good + "x", good + good]
-    lines += [f"{good},{good}", f"[{good}]", good + "]}", good.replace('"', "'"), "", " ", "null", "7", '"text"', "# end"]
+    lines += [f"{good},{good}", f"[{good}]", good + "]}", good.replace('"', "'")]
+    lines += ["", " ", "null", "7", '"text"', "# end"]
     return [{"line_id": n, "file_name": f"day/sender_{n % 3}.jsonl", "line": line} for n, line in enumerate(lines)]
 
 
@@ -127,7 +131,8 @@ def holdout_scores(rng: random.Random) -> list[dict]:
             label = rng.choice([0, 0, 0, 0, 0, 1, None])
             rows.append({"transaction_id": f"t{n}", "run_id": run_id, "score": draw(label or 0), "is_fraud": label})
     for run_id, label in (("only/legit", 0), ("only-fraud", 1)):
-        rows += [{"transaction_id": f"{run_id}{n}", "run_id": run_id, "score": n / 8, "is_fraud": label} for n in range(9)]
+        one_class = {"run_id": run_id, "is_fraud": label}
+        rows += [one_class | {"transaction_id": f"{run_id}{n}", "score": n / 8} for n in range(9)]
     return rows + rng.sample(rows, 100)
 
 
@@ -135,12 +140,13 @@ def endpoint_requests(rng: random.Random) -> list[dict]:
     def numbers(count: int) -> list[str]:
         return [str(round(rng.lognormvariate(1, 2), 3)) for _ in range(count)]
 
-    fields = ["", "NaN", "-3", "1e3", "2.5E-2", "007", "nan", "Infinity", "1e999", " 1", "+1", "1.", ".5", "1d", "٣", "1\n"]
+    valid = ["", "NaN", "-3", "1e3", "2.5E-2", "007"]
+    fields = [*valid, "nan", "Infinity", "1e999", " 1", "+1", "1.", ".5", "1d", "٣", "1\n"]
     payloads = [",".join(numbers(25)) for _ in range(60)] + [",".join([*numbers(24), field]) for field in fields] * 3
     payloads += [None, "", "," * 24, ",".join(numbers(24)), ",".join(numbers(26)), "1," * 9_000, ",".join(FEATURES)] * 2
     rows = [
-        {"request_id": n, "received_at": at(n * 400), "model_id": rng.choice([2, 7, 7, 7, 99, None]), "payload": payload}
-        for n, payload in enumerate(payloads)
+        {"request_id": n, "received_at": at(n * 400), "model_id": rng.choice([2, 7, 7, 7, 99, None]), "payload": text}
+        for n, text in enumerate(payloads)
     ]
     return rows + rng.sample(rows, 30)
 
@@ -149,7 +155,8 @@ def random_tree(rng: random.Random, splits: int) -> dict:
     """An uneven tree whose nodes are numbered at random, with nonsense in the split lists of its leaves."""
     size = 2 * splits + 1
     unused, leaves = rng.sample(range(1, size), size - 1), [0]
-    tree = {"split_feature": [99] * size, "split_value": [-1.0] * size, "left_child": [-1] * size, "right_child": [-1] * size}
+    leaf = {"split_feature": 99, "split_value": -1.0, "left_child": -1, "right_child": -1}
+    tree = {name: [value] * size for name, value in leaf.items()}
     for _ in range(splits):
         node, feature = leaves.pop(rng.randrange(len(leaves))), rng.randrange(len(FEATURES))
         is_whole = FEATURES[feature].startswith(("is_", "txn_count", "hour", "day"))
@@ -162,8 +169,8 @@ def random_tree(rng: random.Random, splits: int) -> dict:
 
 def model_trees(rng: random.Random) -> list[dict]:
     rows = [
-        {"tree_id": model_id * 100 + n, "model_id": model_id, "boost_round": n} | random_tree(rng, rng.choice([0, 3, 20]))
-        for model_id, trees in ((2, 1), (5, 51), (7, 55))
+        random_tree(rng, rng.choice([0, 3, 20])) | {"tree_id": model * 100 + n, "model_id": model, "boost_round": n}
+        for model, trees in ((2, 1), (5, 51), (7, 55))
         for n in range(1, trees + 1)
     ]
     return rng.sample(rows, len(rows))

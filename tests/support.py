@@ -77,6 +77,11 @@ def keyed(rows: DataFrame, key: str = "transaction_id") -> dict[object, dict]:
     return by_key
 
 
+def values(by_key: dict[object, dict], column: str) -> dict:
+    """One column of keyed rows."""
+    return {key: row[column] for key, row in by_key.items()}
+
+
 def by_sql(data_dir: str, name: str) -> pa.Table:
     """What DuckDB makes of one of the library's SQL statements."""
     with duckdb.connect() as connection:

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from tests.support import DAY, at, delivered, frame, keyed, payment, records
+from tests.support import DAY, at, delivered, frame, keyed, payment, records, values
 from txnrisk import schema
 from txnrisk.operators import cleaning, ingest
 
@@ -16,7 +16,7 @@ def silver(spark, rows, **options):
 def test_amount_bounds_are_exclusive(spark):
     amounts = [0.0, 0.01, 500.0, 500.01, 9_999.99, 10_000.0, None, math.nan]
     kept = silver(spark, [payment(str(amount), amount=amount) for amount in amounts])
-    assert {name: row["is_high_value"] for name, row in kept.items()} == {"0.01": 0, "500.0": 0, "500.01": 1, "9999.99": 1}
+    assert values(kept, "is_high_value") == {"0.01": 0, "500.0": 0, "500.01": 1, "9999.99": 1}
 
 
 def test_time_parts_are_in_utc_whatever_the_session_zone(strained):
@@ -35,8 +35,8 @@ def test_time_parts_are_in_utc_whatever_the_session_zone(strained):
 
 
 def test_invalid_correction_voids_the_payment(spark):
-    rows = [payment("void"), payment("void", loaded=DAY, amount=0.0), payment("fixed"), payment("fixed", loaded=DAY, amount=7.0)]
-    assert {name: row["amount"] for name, row in silver(spark, rows).items()} == {"fixed": 7.0}
+    corrections = [payment("void", loaded=DAY, amount=0.0), payment("fixed", loaded=DAY, amount=7.0)]
+    assert values(silver(spark, [payment("void"), payment("fixed"), *corrections]), "amount") == {"fixed": 7.0}
 
 
 def test_tie_break_makes_the_survivor_independent_of_row_order(spark):
@@ -57,8 +57,9 @@ def test_foreign_flag_follows_the_home_country(spark):
 
 
 def test_ingestion_enforces_types_and_keeps_every_row(spark):
-    delivery = frame(spark, [delivered("a"), delivered("a"), delivered("b", timestamp="0000-01-01 00:00:00")], schema.RAW)
-    untyped = delivery.withColumn("amount", F.expr("if(transaction_id = 'a', '12.5', 'n/a')")).withColumn("note", F.lit(1))
+    rows = [delivered("a"), delivered("a"), delivered("b", timestamp="0000-01-01 00:00:00")]
+    amount_as_text = F.expr("if(transaction_id = 'a', '12.5', 'n/a')")
+    untyped = frame(spark, rows, schema.RAW).withColumns({"amount": amount_as_text, "note": F.lit(1)})
     bronze = ingest.ingest_transactions(untyped, "upload", as_of=at(9))
     assert bronze.dtypes == frame(spark, []).dtypes
     assert [tuple(row.values()) for row in records(bronze.select("amount", "timestamp", "ingestion_ts"))] == [

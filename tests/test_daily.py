@@ -21,7 +21,7 @@ AT_ONCE = daily.Retry(delay=0)
 
 @pytest.fixture
 def delivery(spark):
-    rows = [delivered("a", is_fraud=1), delivered("a", is_fraud=1), delivered("b", is_fraud=None), delivered("c", amount=None)]
+    rows = [delivered("a", is_fraud=1)] * 2 + [delivered("b", is_fraud=None), delivered("c", amount=None)]
     return frame(spark, rows, schema.RAW)
 
 
@@ -53,7 +53,8 @@ def test_generated_rows_depend_on_the_seed_and_not_on_the_size(spark):
 
 def test_layer_jobs_report_their_counts(spark, delivery):
     house = Lakehouse.temporary(spark)
-    bronze, silver, gold = layers.build_bronze(house, delivery, "test"), layers.refresh_silver(house), layers.refresh_gold(house)
+    bronze = layers.build_bronze(house, delivery, "test")
+    silver, gold = layers.refresh_silver(house), layers.refresh_gold(house)
     assert [(report.rows_read, report.rows_written, report.fraud_rows) for report in (bronze, silver, gold)] == [
         (4, 4, 2),
         (4, 2, 1),
@@ -104,11 +105,13 @@ def test_only_a_model_that_passes_is_served_and_scores(spark, tmp_path, capsys):
     cli.main(["generate", source, "--rows", "2000", "--users", "5", "--merchants", "5", "--fraud-rate", "0.1"])
     cli.main(["daily", source, "--root", root, "--run-id", "good", "--n-trees", "2", "--retry-delay", "0"])
     assert gate.DEPLOY in capsys.readouterr().out
-    assert spark.read.parquet(f"{root}/scores/default/card_risk").count() == spark.table("gold.fraud_features").count() > 0
+    scored_rows = spark.read.parquet(f"{root}/scores/default/card_risk").count()
+    assert scored_rows == spark.table("gold.fraud_features").count() > 0
 
     scores = files_under(f"{root}/scores")
     spark.read.parquet(source).withColumn("is_fraud", F.expr("int(hash(transaction_id) % 5 = 0)")).write.parquet(noise)
-    outcome = daily.run_pipeline(spark, noise, root, Run("bad"), Settings(n_trees=2, max_depth=2), retry=AT_ONCE).first()
+    settings = Settings(n_trees=2, max_depth=2)
+    outcome = daily.run_pipeline(spark, noise, root, Run("bad"), settings, retry=AT_ONCE).first()
     assert (outcome.bronze_rows, outcome.decision, outcome.scored_rows) == (2_000, gate.REJECT, 0)
     assert outcome.silver_rows == outcome.gold_rows == outcome.train_rows + outcome.test_rows
     assert [row["run_id"] for row in records(ServingTable(spark, root).read())] == ["good"]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tests.support import DAY, at, frame, keyed, records
+from tests.support import DAY, at, frame, keyed, records, values
 from txnrisk import schema
 from txnrisk.learning import gate
 from txnrisk.plans.deployment import ServingTable, gate_runs
@@ -26,7 +26,7 @@ def test_gate_reads_what_was_published_and_republishing_replaces_one_run(straine
     run_store.write_run_metrics(frame(strained, [run("a", roc_auc=0.5)], columns), root)
     runs = frame(strained, [*published, run("missing", 3)], schema.RUN)
     expected = {"a": 0.5, "007": 0.91, "undefined": 0, "missing": 0}
-    assert {name: row["roc_auc"] for name, row in keyed(run_store.read_run_metrics(strained, root, runs), "run_id").items()} == expected
+    assert values(keyed(run_store.read_run_metrics(strained, root, runs), "run_id"), "roc_auc") == expected
     verdicts = keyed(gate_runs(runs, run_store.read_metric_files(strained, root)), "run_id")
     assert {name: row["model_auc"] for name, row in verdicts.items()} == expected
     assert [name for name, row in verdicts.items() if not row["file_found"]] == ["missing"]

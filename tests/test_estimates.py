@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by_sql, keyed, pairwise_auc, records
+from tests.support import by_sql, keyed, pairwise_auc, records, values
 from txnrisk.learning import calibration, gate, metrics
 from txnrisk.operators import network, sketches
 from txnrisk.queries import evaluation, features, investigation
@@ -25,7 +25,7 @@ def grouped(rows, *keys):
 def assert_isotonic(steps):
     """The fit at a score is the greatest, over starts up to it, of the least mean over ends from it on."""
     steps = sorted(steps, key=lambda step: step["score"])
-    rows, frauds = (list(accumulate((step[name] for step in steps), initial=0)) for name in ("row_count", "fraud_count"))
+    rows, frauds = ([0, *accumulate(step[name] for step in steps)] for name in ("row_count", "fraud_count"))
     for place, step in enumerate(steps):
         ends = range(place + 1, len(steps) + 1)
         fit = max(min((frauds[b] - frauds[a]) / (rows[b] - rows[a]) for b in ends) for a in range(place + 1))
@@ -56,14 +56,16 @@ def test_auc_bounds_hold_on_tied_crowded_and_one_sided_runs(strained, odd_dir):
         exact = pairwise_auc([row["score"] for row in rows], labels)
         assert (estimate["fraud_rows"], estimate["legit_rows"]) == (labels.count(1), labels.count(0))
         if exact is None:
-            assert [estimate[name] for name in ("approx_auc", "auc_low", "auc_high", "gate")] == [None, None, None, "fail"]
+            assert estimate["approx_auc"] is estimate["auc_low"] is estimate["auc_high"] is None
+            assert estimate["gate"] == "fail"
         else:
             assert estimate["auc_low"] <= exact <= estimate["auc_high"] <= estimate["auc_low"] + 0.004
             assert estimate["approx_auc"] == pytest.approx(exact, abs=0.002)
 
 
 def test_auc_bounds_hold_once_the_sketches_compress(spark):
-    scored = spark.range(300_000, numPartitions=6).selectExpr("int(id % 9 = 0) AS is_fraud", "pow(rand(1), 30 - 27 * is_fraud) AS score")
+    labels = spark.range(300_000, numPartitions=6).selectExpr("int(id % 9 = 0) AS is_fraud")
+    scored = labels.withColumn("score", F.expr("pow(rand(1), 30 - 27 * is_fraud)"))
     estimate, exact = metrics.approx_roc_auc(scored).first(), metrics.roc_auc(scored).first().roc_auc
     assert estimate.auc_low <= exact <= estimate.auc_high
 
@@ -73,8 +75,8 @@ def test_gate_outlook_allows_for_rounding(spark):
     assert [row["gate"] for row in records(gate.gate_outlook(bounds))] == ["pass", "unsure", "fail"]
 
 
-def assert_near(estimate: int, values: set):
-    exact = len(values - {None})
+def assert_near(estimate: int, seen: set):
+    exact = len(seen - {None})
     assert abs(estimate - exact) <= max(2, 0.05 * exact) and (estimate == 0) == (exact == 0)
 
 
@@ -91,7 +93,8 @@ def test_distinct_counterparties(spark, odd_dir):
 
 
 def test_distinct_estimates_for_huge_empty_and_blank_sets(spark):
-    rows = spark.range(60_000).selectExpr("string(id % 40000) AS user_id", "if(id % 40000 = 0, NULL, '') AS merchant_id")
+    users = spark.range(60_000).selectExpr("string(id % 40000) AS user_id")
+    rows = users.withColumn("merchant_id", F.expr("if(user_id = '0', NULL, '')"))
     found = keyed(sketches.approx_distinct_counterparties(rows).where("entity_id IN ('', '0', '1')"), "entity_id")
     assert found[""]["approx_distinct"] == pytest.approx(39_999, rel=0.05)
     assert (found["0"]["approx_distinct"], found["1"]["approx_distinct"]) == (0, 1)
@@ -103,7 +106,8 @@ def test_weekly_merchant_users(strained, odd_dir):
     assert len(found) == sum(merchant is not None for merchant, _ in grouped(silver, "merchant_id", "day"))
     by_merchant = grouped(silver, "merchant_id")
     for estimate in found:
-        week = [row for row in by_merchant[estimate["merchant_id"],] if 0 <= (estimate["txn_date"] - row["day"]).days < 7]
+        payments = by_merchant[(estimate["merchant_id"],)]
+        week = [row for row in payments if 0 <= (estimate["txn_date"] - row["day"]).days < 7]
         assert estimate["txn_count_7d"] == len(week)
         assert_near(estimate["approx_users_7d"], {row["user_id"] for row in week})
 
@@ -113,13 +117,13 @@ def test_feature_quantiles_are_within_their_rank_error(spark, larger_sample_dir)
     found = records(features.approx_feature_quantiles(spark, larger_sample_dir))
     assert len(found) == 2 * 25 * 7
     for estimate in found:
-        values = [row[estimate["feature"]] for row in classes[estimate["is_fraud"],]]
+        observed = [row[estimate["feature"]] for row in classes[estimate["is_fraud"],]]
         slack = 1e-9 + 1e-6 * abs(estimate["approx_value"])
-        first = 1 + sum(value < estimate["approx_value"] - slack for value in values)
-        last = sum(value <= estimate["approx_value"] + slack for value in values)
-        error = 0.001 * len(values) + 1
-        assert estimate["row_count"] == len(values)
-        assert first <= last and first - error <= len(values) * estimate["pct"] / 100 <= last + error
+        first = 1 + sum(value < estimate["approx_value"] - slack for value in observed)
+        last = sum(value <= estimate["approx_value"] + slack for value in observed)
+        error = 0.001 * len(observed) + 1
+        assert estimate["row_count"] == len(observed)
+        assert first <= last and first - error <= len(observed) * estimate["pct"] / 100 <= last + error
 
 
 def test_components_of_long_chains_hubs_and_random_edges(spark):
@@ -134,4 +138,4 @@ def test_components_of_long_chains_hubs_and_random_edges(spark):
             members |= dict.fromkeys(joined, joined)
     table = spark.createDataFrame(pa.table(list(map(list, zip(*edges))), names=["node", "other"]))
     found = keyed(network.connected_components(table), "node")
-    assert {node: row["component"] for node, row in found.items()} == {node: min(ring) for node, ring in members.items()}
+    assert values(found, "component") == {node: min(ring) for node, ring in members.items()}

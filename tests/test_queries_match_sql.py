@@ -22,6 +22,8 @@ QUERIES = [
     layers.silver_upsert,
     layers.user_profile_merge,
     layers.gold_incremental_refresh,
+    audits.table_counts,
+    audits.dedup_transactions,
     audits.label_distribution,
     audits.raw_quality_profile,
     audits.null_audit,
@@ -49,10 +51,14 @@ QUERIES = [
     investigation.shared_ip_rings,
     investigation.risk_propagation,
     training.training_matrix,
+    training.split_summary,
     evaluation.publish_run_metrics,
+    evaluation.read_run_metrics,
     evaluation.quality_gate,
     evaluation.deploy_passed_models,
     evaluation.run_metrics_history,
+    evaluation.roc_auc,
+    evaluation.binary_metrics,
     evaluation.classification_report,
     evaluation.roc_curve,
     evaluation.threshold_sweep,

@@ -36,7 +36,8 @@ def test_split_is_exact_unrelated_to_id_order_and_stable(spark, strained):
     held_out = [row for row in split.values() if row["split"] == "test"]
     assert len(split) == 5_940
     assert Counter(row["is_fraud"] for row in held_out) == sampling.held_out_quotas(sizes, 0.2)
-    assert all(abs(count / 990 - 0.2) < 2 / math.sqrt(990) for count in Counter(row["id"] // 1_000 for row in held_out).values())
+    by_id_range = Counter(row["id"] // 1_000 for row in held_out)
+    assert all(abs(count / 990 - 0.2) < 2 / math.sqrt(990) for count in by_id_range.values())
     assert keyed(sampling.stratified_split(population(strained).repartition(7))) == split
     assert keyed(sampling.stratified_split(population(spark), seed=1)) != split
 
@@ -57,7 +58,8 @@ def test_split_of_the_history_and_its_summary(spark, odd_dir):
 
 
 def test_folds_share_each_class_evenly(spark):
-    dealt = Counter((row["is_fraud"], row["fold"]) for row in records(sampling.stratified_folds(population(spark, 500), 3)))
+    folds = records(sampling.stratified_folds(population(spark, 500), 3))
+    dealt = Counter((row["is_fraud"], row["fold"]) for row in folds)
     for label in (0, 1):
         sizes = [dealt[label, fold] for fold in range(3)]
         assert 0 < max(sizes) <= min(sizes) + 1

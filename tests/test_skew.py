@@ -27,7 +27,7 @@ def plan_of(rows, capsys) -> str:
 
 
 def test_only_keys_large_in_share_and_number_are_hot(spark, skewed):
-    assert find_hot_keys(skewed, "key").values == ("hot",)
+    assert find_hot_keys(skewed, "key").values == (None, "hot")
     assert find_hot_keys(skewed.groupBy("key").count(), "key", weight=F.col("count")) == find_hot_keys(skewed, "key")
     assert find_hot_keys(spark.createDataFrame(skewed.toArrow()), "key").values == ()
 
@@ -55,7 +55,8 @@ def test_running_sums_carry_across_blocks(skewed):
 
 def test_crowded_values_fill_even_blocks(strained):
     crowded = strained.range(4_000).selectExpr("0.5 + id * 1e-15 AS score")
-    sizes = [row["count"] for row in records(running.in_ordered_blocks(crowded, [], "score").groupBy(running.BLOCK).count())]
+    blocks = running.in_ordered_blocks(crowded, [], "score")
+    sizes = [row["count"] for row in records(blocks.groupBy(running.BLOCK).count())]
     assert len(sizes) == 4 and max(sizes) < 1_500
 
 

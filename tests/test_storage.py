@@ -44,8 +44,10 @@ def test_files_of_an_interrupted_append_are_neither_read_nor_doubled(spark, tmp_
     assert as_dict(table.read()) == {"a": 1, "b": 2}
 
 
-def test_merges_equal_a_dictionary_through_compactions(spark, tmp_path):
-    table, expected = MergeTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2), {"a": 0, None: 0, "z": 0}
+@pytest.mark.parametrize("other_rows", [0, 5_000])
+def test_merges_equal_a_dictionary_and_compaction_spares_a_large_snapshot(spark, tmp_path, other_rows):
+    table = MergeTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2)
+    expected = {"a": 0, None: 0, "z": 0} | {str(number): number for number in range(other_rows)}
     table.replace(pairs(spark, expected), "start")
     steps = [({"a": 1, "b": 1}, ["z"]), ({None: 2}, ["a"]), ({"a": 3}, ["b", "never"]), ({}, []), ({"c": 5}, [None])]
     for number, (changed, deleted) in enumerate(steps):
@@ -54,7 +56,7 @@ def test_merges_equal_a_dictionary_through_compactions(spark, tmp_path):
         assert as_dict(table.read()) == expected
     table.merge(pairs(spark, {"a": 99}), "step-0")
     assert as_dict(table.read()) == expected
-    assert table.superseded_folders()
+    assert table.superseded_folders()[0].endswith("step-0" if other_rows else "start")
     known = records(table.lookup(pairs(spark, dict.fromkeys(["a", "z", "unseen"]))))
     assert {row["key"]: row[DELETED] for row in known} == {"a": False, "z": True}
 
@@ -89,7 +91,8 @@ def test_export_replaces_the_folder_and_loading_ignores_other_files(spark, tmp_p
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
-    assert all(scratch.shared_folder(spark) in path for path in scratch.materialize(spark.range(3), "test").inputFiles())
+    paths = scratch.materialize(spark.range(3), "test").inputFiles()
+    assert paths and all(scratch.shared_folder(spark) in path for path in paths)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -58,7 +58,8 @@ def test_only_the_feature_a_model_uses_has_permutation_importance(spark, straine
 
 def test_permutation_baseline_is_the_newest_models_auc(spark, sample_dir):
     labels = {row["transaction_id"]: row["is_fraud"] for row in by_sql(sample_dir, "training_matrix").to_pylist()}
-    scores = {row["transaction_id"]: row["probability"] for row in by_sql(sample_dir, "batch_score_transactions").to_pylist()}
+    scored = by_sql(sample_dir, "batch_score_transactions").to_pylist()
+    scores = {row["transaction_id"]: row["probability"] for row in scored}
     exact = pairwise_auc([scores[name] for name in labels], list(labels.values()))
     found = keyed(serving.permutation_importance(spark, sample_dir), "importance_rank")
     assert sorted(row["feature"] for row in found.values()) == sorted(FEATURES)

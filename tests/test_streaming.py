@@ -56,14 +56,19 @@ def test_an_older_row_neither_overwrites_nor_revives(spark, tmp_path):
 def test_corrections_take_back_what_a_payment_gave_its_merchant(spark, tmp_path):
     job = tables.MerchantProfileStream(spark, str(tmp_path))
     feed(job, [payment("reported"), payment("moved", merchant_id="inn", amount=30.0), payment("void")])
-    corrections = [payment("reported", is_fraud=1), payment("moved", amount=30.0, is_fraud=None), payment("void", amount=math.nan)]
+    corrections = [
+        payment("reported", is_fraud=1),
+        payment("moved", amount=30.0, is_fraud=None),
+        payment("void", amount=math.nan),
+    ]
     feed_with_crash(job, [row | {"ingestion_ts": at(DAY)} for row in corrections])
     assert [tuple(row.values()) for row in records(job.result())] == [("kiosk", 2, 20.0, 1.0)]
 
 
 def test_a_late_or_moved_payment_revises_only_the_windows_it_reaches(spark, tmp_path):
     job = tables.VelocityStream(spark, str(tmp_path))
-    seconds = {"context": 3 * DAY, "moved": 9 * DAY, "reached": 10 * DAY, "last-reached": 17 * DAY, "beyond": 17 * DAY + 1}
+    seconds = {"context": 3 * DAY, "moved": 9 * DAY, "reached": 10 * DAY, "last-reached": 17 * DAY}
+    seconds["beyond"] = 17 * DAY + 1
     feed(job, [payment(name, second) for name, second in seconds.items()])
     feed_with_crash(job, [payment("late", 10 * DAY), payment("moved", 9 * DAY, loaded=99 * DAY, user_id="bo")])
     counts = {name: row["txn_count_7d"] for name, row in keyed(feed(job, [])).items()}
@@ -129,4 +134,5 @@ def test_alerts_on_payments_in_time_order_equal_batch_scores(spark, sample_dir):
     complete = [name for name, row in found.items() if row["user_id"] not in with_gaps]
     columns = ("transaction_id", "txn_count_1h", "txn_count_24h", "probability")
     assert with_gaps and complete
-    assert_same_rows(*([{column: rows[name][column] for column in columns} for name in complete] for rows in (found, expected)))
+    ours, theirs = ([{key: rows[name][key] for key in columns} for name in complete] for rows in (found, expected))
+    assert_same_rows(ours, theirs)

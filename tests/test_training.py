@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, keyed, pairwise_auc, records
+from tests.support import at, keyed, pairwise_auc, records, values
 from txnrisk import schema
 from txnrisk.learning import classifier, gate, scoring, validation
 from txnrisk.learning.classifier import Settings
@@ -84,9 +84,11 @@ def test_a_registered_version_scores_the_same_reloaded_and_as_a_tree_table(spark
 
     fitted = pytest.approx(probabilities(classifier.score_transactions(fit.classifier, held_out)), abs=1e-12)
     assert probabilities(classifier.score_transactions(registry.load(2), held_out)) == fitted
-    assert probabilities(scoring.score_with_newest(held_out, StoredModels(registry.trees(2)), "transaction_id")) == fitted
+    as_table = StoredModels(registry.trees(2))
+    assert probabilities(scoring.score_with_newest(held_out, as_table, "transaction_id")) == fitted
     signature = json.loads(Path(registry.folder(2), "signature.json").read_text())
-    assert [(column["name"], column["type"]) for column in signature["inputs"]] == [(name, "double") for name in schema.FEATURES]
+    inputs = [(column["name"], column["type"]) for column in signature["inputs"]]
+    assert inputs == [(name, "double") for name in schema.FEATURES]
     assert spark.read.parquet(f"{registry.folder(2)}/example").count() == 5
 
 
@@ -102,15 +104,16 @@ def test_training_job_files_everything_under_its_run(spark, gold, fit, tmp_path)
     [record] = records(runs)
     assert (record["n_estimators"], record["model_version"], record["tags"]) == (8, 1, [("env", "test")])
     assert [tuple(entry.values()) for entry in record["top_features"]] == classifier.top_features(fit.classifier)
-    history = gate.run_metrics_history(runs.select(*schema.TRAINING_RUNS.names), run_store.read_metric_files(spark, root))
+    history = gate.run_metrics_history(runs, run_store.read_metric_files(spark, root))
     assert history.first().roc_auc == report["roc_auc"]
 
 
 def test_every_transaction_is_scored_on_the_side_the_split_gave_it(spark, odd_dir):
-    scored, split = keyed(training.train_and_score(spark, odd_dir, TINY)), keyed(training.stratified_split(spark, odd_dir))
+    scored = keyed(training.train_and_score(spark, odd_dir, TINY))
+    split = keyed(training.stratified_split(spark, odd_dir))
     unlabelled = {name: "unlabelled" for name, row in scored.items() if row["is_fraud"] is None}
     assert unlabelled and len(scored) == stored_silver(spark, odd_dir).count()
-    assert {name: row["split"] for name, row in scored.items()} == unlabelled | {name: row["split"] for name, row in split.items()}
+    assert values(scored, "split") == unlabelled | values(split, "split")
     assert all(0 <= row["probability"] <= 1 for row in scored.values())
     curve = keyed(training.training_curve(spark, odd_dir, TINY), "n_trees")
     fitted_on = [row for row in scored.values() if row["split"] == "train"]
@@ -141,7 +144,8 @@ def test_backtest_trains_on_all_earlier_months(leak_free):
         date(2025, 10, 1): (sizes[9], sizes[10]),
         date(2025, 11, 1): (sizes[9] + sizes[10], sizes[11]),
     }
-    assert all(row["roc_auc"] >= 0.70 and (row["decision"] == gate.DEPLOY) == (row["roc_auc"] >= 0.9) for row in months.values())
+    for row in months.values():
+        assert row["roc_auc"] >= 0.70 and (row["decision"] == gate.DEPLOY) == (row["roc_auc"] >= 0.9)
     assert validation.monthly_retrain_backtest(leak_free.where("month(timestamp) = 9")).isEmpty()
 
 

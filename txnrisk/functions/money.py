@@ -1,4 +1,4 @@
-"""Sums of amounts that do not depend on the order of the rows.
+"""Sums of the `amount` column that do not depend on the order of the rows.
 
 An amount is split into whole cents and what is left below a cent, which is zero for ordinary money.
 Cents add and subtract exactly, so a difference of running totals, or a payment taken back from a
@@ -8,15 +8,18 @@ stored total, leaves no floating-point residue.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CENTS = "bigint(rint(amount * 100))"
+_SUB_CENTS = "amount - rint(amount * 100) / 100"
 
-def cents(amount: str = "amount") -> Column:
+
+def cents() -> Column:
     """The nearest whole number of cents."""
-    return F.rint(F.col(amount) * 100).cast("long")
+    return F.expr(_CENTS)
 
 
-def sub_cents(amount: str = "amount") -> Column:
+def sub_cents() -> Column:
     """What `cents` leaves over, in currency units."""
-    return F.col(amount) - F.rint(F.col(amount) * 100) / 100
+    return F.expr(_SUB_CENTS)
 
 
 def total(cent_sum: Column, sub_cent_sum: Column) -> Column:
@@ -24,17 +27,16 @@ def total(cent_sum: Column, sub_cent_sum: Column) -> Column:
     return cent_sum / 100 + sub_cent_sum
 
 
-def mean(cent_sum: Column, sub_cent_sum: Column, count: Column) -> Column:
-    """The mean of `count` amounts; null for none."""
-    return F.try_divide(cent_sum, count * 100) + F.try_divide(sub_cent_sum, count)
+def mean(cent_sum: str, sub_cent_sum: str, count: str) -> Column:
+    """The mean amount, from the names or SQL of the two partial sums and the count; null for a count of 0."""
+    return F.expr(f"try_divide({cent_sum}, {count} * 100) + try_divide({sub_cent_sum}, {count})")
 
 
-def sum_of(where: Column) -> Column:
-    """Aggregate: the summed amount of the rows that meet a condition, 0 if none does."""
-    return F.coalesce(total(F.sum(F.when(where, cents())), F.sum(F.when(where, sub_cents()))), F.lit(0.0))
+def sum_of(condition: str = "true") -> Column:
+    """Aggregate: the summed amount of the rows that meet an SQL condition, 0 if none does."""
+    return total(*(F.expr(f"coalesce(sum({part}) FILTER (WHERE {condition}), 0)") for part in (_CENTS, _SUB_CENTS)))
 
 
-def average(where: Column | None = None) -> Column:
-    """Aggregate: the mean amount, optionally only of the rows that meet a condition."""
-    where = F.lit(True) if where is None else where
-    return mean(F.sum(F.when(where, cents())), F.sum(F.when(where, sub_cents())), F.count_if(where))
+def average() -> Column:
+    """Aggregate: the mean of the amounts that are not null."""
+    return mean(f"sum({_CENTS})", f"sum({_SUB_CENTS})", "count(amount)")

@@ -16,9 +16,14 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def zero_if_missing(name: str) -> Column:
-    """A numeric column as a double, with 0 for null and NaN."""
-    return F.expr(f"nanvl(coalesce(cast(`{name}` AS double), 0D), 0D)")
+def zero_if_missing(name: str) -> str:
+    """SQL for a numeric column as a double, with 0 for null and NaN."""
+    return f"nanvl(coalesce(double(`{name}`), 0D), 0D)"
+
+
+def rounded_for_comparison(name: str, digits: int) -> Column:
+    """A column in whole units of its last compared decimal. It ties like `round`, which is far slower."""
+    return F.expr(f"signum(`{name}`) * floor(abs(`{name}`) * 1e{digits} + 0.5D)")
 
 
 def denoise(value: Column) -> Column:

@@ -8,7 +8,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType
+
+NULL_TYPE, TEXT_TYPE = "VOID", "STRING"
 
 _END_MARK = "_end_of_document"
 _ERROR = "_parse_error"
@@ -34,18 +35,11 @@ def whole_object(parsed: Column) -> Column:
     return F.when(parsed[_ERROR].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK], F.get(items, 0))
 
 
-def has_value(member: Column) -> Column:
-    """Whether a member is present and not JSON null."""
-    return member.isNotNull() & ~F.is_variant_null(member)
+def json_type(member: str) -> Column:
+    """The type of the member at a column path: `NULL_TYPE` if it is null or absent, `TEXT_TYPE`, or another."""
+    return F.expr(f"coalesce(schema_of_variant({member}), '{NULL_TYPE}')")
 
 
-def typed(member: Column, data_type: DataType) -> Column:
-    """A member as a string, double or integer; null if its JSON type is another or it does not fit."""
-    json_type = F.schema_of_variant(member)
-    if isinstance(data_type, StringType):
-        accepted = json_type == "STRING"
-    elif isinstance(data_type, DoubleType):
-        accepted = F.substring_index(json_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    else:
-        accepted = json_type == "BIGINT"
-    return F.when(accepted, member.try_cast(data_type))
+def number(member: str) -> Column:
+    """The member at a column path as a double; null unless it is a JSON number."""
+    return F.when(json_type(member).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.col(member).try_cast("double"))

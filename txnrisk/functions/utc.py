@@ -1,4 +1,7 @@
-"""Calendar parts in UTC, computed from the epoch so that the session's time zone never matters."""
+"""Calendar parts in UTC, computed from the epoch so that the session's time zone never matters.
+
+Each function takes the name of a column.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,42 +13,42 @@ WEEK = 604_800
 _DATE_AND_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def parse(text: Column) -> Column:
+def parse(text: str) -> Column:
     """Read exactly `yyyy-MM-dd HH:mm:ss` as UTC; other forms and impossible dates give null."""
-    return F.when(text.rlike(_DATE_AND_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return F.when(F.rlike(text, F.lit(_DATE_AND_TIME)), F.expr(f"try_cast(concat(`{text}`, 'Z') AS timestamp)"))
 
 
-def date(instant: Column | str) -> Column:
+def date(instant: str) -> Column:
     """The calendar date."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds(`{instant}`) / {DAY})))")
 
 
-def month_start(instant: Column | str) -> Column:
+def month_start(instant: str) -> Column:
     """The first day of the calendar month."""
     return F.trunc(date(instant), "month")
 
 
-def hour_start(instant: Column | str) -> Column:
+def hour_start(instant: str) -> Column:
     """The instant at which the clock hour begins."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / HOUR) * HOUR)
+    return F.expr(f"timestamp_seconds(floor(unix_seconds(`{instant}`) / {HOUR}) * {HOUR})")
 
 
-def hour(instant: Column | str) -> Column:
+def hour(instant: str) -> Column:
     """The hour of the day, 0 to 23."""
-    return (F.pmod(F.unix_seconds(instant), DAY) / HOUR).cast("int")
+    return F.expr(f"int(pmod(unix_seconds(`{instant}`), {DAY}) div {HOUR})")
 
 
-def weekday(instant: Column | str) -> Column:
+def weekday(instant: str) -> Column:
     """The day of the week, 1 for Sunday to 7 for Saturday."""
     return F.dayofweek(date(instant))
 
 
-def date_stamp(instant: Column | str) -> Column:
+def date_stamp(instant: str) -> Column:
     """The date as `yyyyMMdd`."""
     return F.replace(date(instant).cast("string"), F.lit("-"))
 
 
-def time_stamp(instant: Column | str) -> Column:
+def time_stamp(instant: str) -> Column:
     """The date and time as `yyyyMMddHHmmss`."""
     second = F.pmod(F.unix_seconds(instant), HOUR)
     return F.format_string("%s%02d%02d%02d", date_stamp(instant), hour(instant), F.floor(second / 60), second % 60)

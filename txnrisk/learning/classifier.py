@@ -31,6 +31,8 @@ class Settings:
     subsample: float = 0.8
     colsample: float = 0.8
     fraud_weight: float = 10.0
+    # MLlib has no penalty on leaf values; without a least size, leaves memorise single frauds.
+    min_leaf_rows: int = 30
     test_size: float = TEST_SIZE
     seed: int = SEED
 
@@ -53,7 +55,7 @@ def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
 def prepare_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Turn the features into doubles with 0 for null and NaN. The label is never filled."""
     require_columns(rows, [*features, LABEL])
-    return rows.withColumns({name: zero_if_missing(name) for name in features})
+    return rows.withColumns({name: F.expr(zero_if_missing(name)) for name in features})
 
 
 def class_weights(rows: DataFrame, fraud_weight: float = Settings.fraud_weight) -> DataFrame:
@@ -66,7 +68,9 @@ def training_matrix(gold: DataFrame, fraud_weight: float = Settings.fraud_weight
     return class_weights(labelled(prepare_features(gold)).select("transaction_id", *FEATURES, LABEL), fraud_weight)
 
 
-def train_classifier(rows: DataFrame, settings: Settings = Settings(), features: Sequence[str] = FEATURES) -> Classifier:
+def train_classifier(
+    rows: DataFrame, settings: Settings = Settings(), features: Sequence[str] = FEATURES
+) -> Classifier:
     """Fit boosted trees on the labelled rows.
 
     MLlib samples rows by their place in a partition, so they are put in an order that depends on
@@ -90,6 +94,7 @@ def train_classifier(rows: DataFrame, settings: Settings = Settings(), features:
         labelCol=LABEL,
         weightCol="weight",
         maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
         maxIter=settings.n_trees,
         stepSize=settings.learning_rate,
         subsamplingRate=settings.subsample,

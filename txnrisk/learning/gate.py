@@ -31,7 +31,7 @@ def gate_outlook(bounds: DataFrame, threshold: float = MIN_AUC) -> DataFrame:
 
 def parse_metric_files(files: DataFrame, members: Sequence[str] = schema.SCORES) -> DataFrame:
     """Replace each file's `body` by the named top-level numbers; whatever is not a finite number is null."""
-    numbers = (finite(strict_json.typed(F.col("members")[name], schema.DOUBLE)).alias(name) for name in members)
+    numbers = (finite(strict_json.number(f"members.{name}")).alias(name) for name in members)
     return (
         files.withColumn("document", strict_json.parse_document(F.col("body"), members, allow_nan=True))
         .withColumn("members", strict_json.whole_object(F.col("document")))
@@ -58,10 +58,12 @@ def quality_gate(runs: DataFrame, files: DataFrame, threshold: float = MIN_AUC)
 def serving_entries(passed_runs: DataFrame) -> DataFrame:
     """Per tenant and model, the newest passed run, the name it is served under and the number of passes."""
     newest = F.max(F.struct("started_at", "run_id", "model_auc"))
-    return passed_runs.groupBy("tenant", "model_name").agg(
-        *(newest[name].alias(name) for name in ("run_id", "started_at", "model_auc")),
-        F.concat_ws("-", "model_name", utc.date_stamp(newest["started_at"])).alias("served_model"),
-        F.count("*").alias("deployments"),
+    served_model = F.concat_ws("-", "model_name", utc.date_stamp("started_at")).alias("served_model")
+    return (
+        passed_runs.groupBy("tenant", "model_name")
+        .agg(newest.alias("newest"), F.count("*").alias("deployments"))
+        .select("*", "newest.*")
+        .select("tenant", "model_name", "run_id", "started_at", "model_auc", served_model, "deployments")
     )
 
 

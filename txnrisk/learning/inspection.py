@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.numeric import NOISE
+from txnrisk.functions.numeric import NOISE, rounded_for_comparison
 from txnrisk.learning.forest import StoredModels, Tree
 from txnrisk.learning.metrics import roc_auc
 from txnrisk.learning.sampling import SEED, random_draw
@@ -75,7 +75,7 @@ def quality_by_tree_count(gold: DataFrame, models: StoredModels, every: int = 50
         .withColumns(
             {
                 "n_trees": F.least(F.col("stage") * every + 1, tree_count),
-                "score": F.rint(F.col("margin") * 10**_MARGIN_DIGITS),
+                "score": rounded_for_comparison("margin", _MARGIN_DIGITS),
             }
         )
     )
@@ -125,7 +125,7 @@ def permutation_importance(gold: DataFrame, models: StoredModels, seed: int = SE
     scored = (
         models.evaluate(pairs, margins_with_swaps)
         .select(LABEL, "model_id", F.posexplode("outputs").alias("position", "margin"))
-        .withColumn("score", F.rint(F.col("margin") * 10**_MARGIN_DIGITS))
+        .withColumn("score", rounded_for_comparison("margin", _MARGIN_DIGITS))
     )
     model, is_baseline = Window.partitionBy("model_id"), F.col("position") == len(FEATURES)
     return (
@@ -148,6 +148,6 @@ def permutation_importance(gold: DataFrame, models: StoredModels, seed: int = SE
 def feature_auc_screen(gold: DataFrame, digits: int = 6) -> DataFrame:
     """Each feature's AUC as a score of its own: near 1 suggests a leaked label, near 0.5 a useless input."""
     values = labelled(gold).select(LABEL, F.posexplode(feature_array()).alias("position", "value"))
-    return roc_auc(values.withColumn("score", F.round("value", digits)), ["position"]).select(
+    return roc_auc(values.withColumn("score", rounded_for_comparison("value", digits)), ["position"]).select(
         feature_name("position").alias("feature"), "fraud_rows", "legit_rows", F.col("roc_auc").alias("auc")
     )

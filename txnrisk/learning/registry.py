@@ -81,7 +81,7 @@ class ModelRegistry:
         taken = [int(name) for name in files.children(self.spark, self.path) if name.isdigit()]
         version = max(taken, default=0) + 1
         save_model(classifier, self.folder(version), examples)
-        mark_committed(self.spark, self.folder(version))
+        mark_committed(self.spark, self.path, str(version))
         return version
 
     def load(self, version: int) -> Classifier:

@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
-from functools import reduce
 from itertools import product
 
 from pyspark import inheritable_thread_target
@@ -13,17 +12,18 @@ from pyspark.sql import functions as F
 
 from txnrisk import schema
 from txnrisk.functions import utc
+from txnrisk.functions.frames import no_rows, stacked
 from txnrisk.learning import sampling
 from txnrisk.learning.classifier import Settings, score_transactions, train_classifier
 from txnrisk.learning.gate import decision
 from txnrisk.learning.metrics import evaluate_scores, roc_auc
 from txnrisk.operators.feature_checks import labelled
 from txnrisk.operators.running import exact_quantiles
-from txnrisk.schema import FEATURES, LABEL
+from txnrisk.schema import DATE, DOUBLE, FEATURES, INT, LABEL, LONG, struct
 from txnrisk.sources.scratch import materialize
 
 # Experiments compare models rather than ship them, so they take fewer and larger boosting steps.
-EXPERIMENT_SETTINGS = Settings(n_trees=20, learning_rate=0.3)
+EXPERIMENT_SETTINGS = Settings(max_depth=4, n_trees=20, learning_rate=0.3)
 PARALLEL_FITS = 4
 
 
@@ -43,10 +43,6 @@ def _side_by_side(spark: SparkSession, experiment: Callable[..., DataFrame], cas
         return [fit.result() for fit in fits]
 
 
-def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda upper, lower: upper.unionByName(lower), parts)
-
-
 def _with_verdict(metrics: DataFrame) -> DataFrame:
     frauds = F.col("true_positives") + F.col("false_negatives")
     return metrics.withColumns(
@@ -79,7 +75,7 @@ def hyperparameter_search(
     scored = _side_by_side(training.sparkSession, validate, product(depths, fraud_weights, range(folds)))
     setting = ["max_depth", "fraud_weight"]
     return (
-        roc_auc(_stacked(scored), [*setting, "fold"], {"rows": F.lit(1)})
+        roc_auc(stacked(scored), [*setting, "fold"], {"rows": F.lit(1)})
         .groupBy(*setting)
         .agg(
             F.sum("rows").alias("validated_rows"),
@@ -117,8 +113,8 @@ def monthly_retrain_backtest(features: DataFrame, settings: Settings = EXPERIMEN
         tags = {"month_start": start, "train_rows": earlier_rows}
         return _held_out_scores(rows.where(month < start), rows.where(month == start), settings, **tags)
 
-    no_scores = spark.createDataFrame([], f"month_start date, train_rows long, {LABEL} int, score double").limit(0)
-    scored = _stacked([no_scores, *_side_by_side(spark, replay, sorted(month_sizes)[1:])])
+    no_scores = no_rows(spark, struct(month_start=DATE, train_rows=LONG, is_fraud=INT, score=DOUBLE))
+    scored = stacked([no_scores, *_side_by_side(spark, replay, sorted(month_sizes)[1:])])
     return _with_verdict(evaluate_scores(scored, ["month_start", "train_rows"])).select(
         "month_start", "train_rows", "test_rows", "test_frauds", *schema.METRICS.names, "decision"
     )

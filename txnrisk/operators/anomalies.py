@@ -3,15 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.functions.frames import stacked
 from txnrisk.functions.numeric import sample_deviation
 from txnrisk.operators.features import amount_ratio, amount_zscore
 from txnrisk.operators.profiles import attach_user_profile, user_profile
 from txnrisk.operators.skew import find_hot_keys
 from txnrisk.schema import LABEL
-from txnrisk.sources.scratch import materialize
 
 DEVIATION_LIMIT = 3.0
 
+# An amount exactly on the limit stays inside it, whichever way rounding fell.
+_ALLOWANCE = 1e-10
+
 
 def amount_outliers(silver: DataFrame, limit: float = DEVIATION_LIMIT) -> DataFrame:
     """The payments that lie more than `limit` deviations from their user's mean amount."""
@@ -19,7 +22,7 @@ def amount_outliers(silver: DataFrame, limit: float = DEVIATION_LIMIT) -> DataFr
     rows = attach_user_profile(silver, user_profile(silver, *spending))
     return (
         amount_zscore(amount_ratio(rows))
-        .where(F.abs("amount_zscore") > limit)
+        .where(F.abs("amount_zscore") > limit + _ALLOWANCE)
         .select("transaction_id", "user_id", "amount", *spending, "amount_vs_avg_ratio", "amount_zscore", LABEL)
     )
 
@@ -30,54 +33,56 @@ def robust_user_baseline(silver: DataFrame, limit: float = DEVIATION_LIMIT, max_
     A large fraud inflates the very deviation that should expose it; clipping until nothing more falls
     out gives a baseline it cannot move. `rounds` counts the passes that removed something.
     """
-    amounts = silver.select("user_id", "amount", F.lit(None).cast("int").alias("removed_in"))
-    clipped = find_hot_keys(silver, "user_id").route(
-        amounts,
+    return find_hot_keys(silver, "user_id").route(
+        silver.selectExpr("user_id", "amount AS kept", "0 AS rounds"),
         usual=lambda rows: _clip_in_windows(rows, limit, max_passes),
         hot=lambda rows: _clip_by_aggregates(rows, limit, max_passes),
     )
-    return clipped.groupBy("user_id").agg(
-        F.count(_kept_amount()).alias("kept_rows"),
-        F.count("removed_in").alias("removed_rows"),
-        F.coalesce(F.max("removed_in"), F.lit(0)).alias("rounds"),
-        F.avg(_kept_amount()).alias("base_avg_amount"),
-        F.coalesce(sample_deviation(_kept_amount()), F.lit(0.0)).alias("base_std_amount"),
-    )
 
 
-def _kept_amount() -> Column:
-    return F.when(F.col("removed_in").isNull(), F.col("amount"))
+def _baseline(rows: DataFrame, *more: Column) -> DataFrame:
+    """Summarise rows whose `kept` amount is null once it has been removed."""
+    return rows.groupBy("user_id").agg(
+        F.count("kept").alias("kept_rows"),
+        F.count_if(F.isnull("kept")).alias("removed_rows"),
+        F.max("rounds").alias("rounds"),
+        F.avg("kept").alias("base_avg_amount"),
+        F.coalesce(sample_deviation("kept"), F.lit(0.0)).alias("base_std_amount"),
+        *more,
+    )
 
 
-def _lies_outside(amount: Column, mean: Column, deviation: Column, limit: float) -> Column:
-    """The small allowance keeps amounts that are exactly on the limit, whichever way rounding fell."""
-    return F.abs(amount - mean) > deviation * limit + mean * 1e-13
+def _lies_outside(amount: str, limit: float) -> Column:
+    reach = f"base_std_amount * {limit + _ALLOWANCE}"
+    return F.expr(f"base_std_amount > 0 AND abs({amount} - base_avg_amount) > {reach}")
 
 
 def _clip_in_windows(rows: DataFrame, limit: float, max_passes: int) -> DataFrame:
-    """Fill `removed_in` for users who fit a task. All passes share one shuffle and one sort."""
-    user, kept = Window.partitionBy("user_id"), _kept_amount()
-    outside = _lies_outside(kept, F.avg(kept).over(user), F.stddev_samp(kept).over(user), limit)
+    """For users who fit a task. All passes share one shuffle and one sort."""
+    user, outside = Window.partitionBy("user_id"), _lies_outside("kept", limit)
+    spread = {"base_avg_amount": F.avg("kept").over(user), "base_std_amount": F.stddev_samp("kept").over(user)}
+    kept, earlier_pass = F.when(outside, None).otherwise(F.col("kept")), F.col("rounds")
     for number in range(1, max_passes + 1):
-        rows = rows.withColumn("removed_in", F.coalesce("removed_in", F.when(outside, number)))
-    return rows
+        removed_in = F.when(outside, number).otherwise(earlier_pass)
+        rows = rows.withColumns(spread).withColumns({"kept": kept, "rounds": removed_in})
+    return _baseline(rows)
 
 
 def _clip_by_aggregates(rows: DataFrame, limit: float, max_passes: int) -> DataFrame:
-    """Fill `removed_in` for hot users, whose rows are never shuffled: a pass broadcasts one row per user."""
-    kept, mean, deviation = _kept_amount(), F.col("mean"), F.col("deviation")
-    for number in range(1, max_passes + 1):
-        spread = rows.groupBy("user_id").agg(
-            F.avg(kept).alias("mean"),
-            sample_deviation(kept).alias("deviation"),
-            F.array(F.min(kept), F.max(kept)).alias("extremes"),
-        )
-        loses_rows = (deviation > 0) & F.exists("extremes", lambda end: _lies_outside(end, mean, deviation, limit))
-        unsettled = materialize(spread.where(loses_rows), "clipping")
-        if unsettled.isEmpty():
+    """For the few hot users. Their rows are never shuffled: each pass broadcasts one summary row per user."""
+    loses_rows = _lies_outside("low", limit) | _lies_outside("high", limit)
+    stays = F.expr("kept BETWEEN low AND high") & ~_lies_outside("kept", limit)
+    settled, remaining = [], rows
+    for passes_left in range(max_passes, -1, -1):
+        summary = _baseline(remaining, F.min("kept").alias("low"), F.max("kept").alias("high"))
+        summary = rows.sparkSession.createDataFrame(summary.toArrow())
+        unsettled = loses_rows & F.lit(passes_left > 0)
+        settled.append(summary.where(~unsettled))
+        if summary.where(unsettled).isEmpty():
             break
-        removed_in = F.coalesce("removed_in", F.when(_lies_outside(kept, mean, deviation, limit), number))
-        rows = rows.join(F.broadcast(unsettled), "user_id", "left").select(
-            "user_id", "amount", removed_in.alias("removed_in")
+        remaining = (
+            rows.drop("rounds")
+            .join(F.broadcast(summary.where(unsettled)), "user_id")
+            .withColumns({"kept": F.when(stays, F.col("kept")), "rounds": F.col("rounds") + 1})
         )
-    return rows
+    return stacked(settled).drop("low", "high")

@@ -23,7 +23,7 @@ HOME_COUNTRY = "US"
 
 def is_complete() -> Column:
     """Whether a row has every required column; a NaN amount counts as missing."""
-    return F.least(*(F.col(name).isNotNull() for name in REQUIRED_COLUMNS)) & ~F.isnan("amount")
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS) + " AND NOT isnan(amount)")
 
 
 def is_valid() -> Column:
@@ -32,7 +32,8 @@ def is_valid() -> Column:
 
 
 def _amount_within(low: float, high: float) -> Column:
-    return (F.col("amount") > low) & (F.col("amount") < high)
+    amount = F.col("amount")
+    return (amount > low) & (amount < high)
 
 
 def dedup_transactions(
@@ -101,7 +102,7 @@ def standardize(rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
 
 def current_versions(bronze: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
     """The latest row of every transaction that has an id, valid or not."""
-    return dedup_transactions(bronze.where(F.col("transaction_id").isNotNull()), tie_break=tie_break)
+    return dedup_transactions(bronze.where("transaction_id IS NOT NULL"), tie_break=tie_break)
 
 
 def build_silver(bronze: DataFrame, as_of: datetime | None = None, tie_break: Sequence[str] = ()) -> DataFrame:

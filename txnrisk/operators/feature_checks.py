@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions import utc
 from txnrisk.functions.numeric import denoise, sample_deviation, zero_if_missing
 from txnrisk.operators.running import exact_quantiles
-from txnrisk.schema import FEATURES, LABEL
+from txnrisk.schema import DOUBLE, FEATURES, LABEL, LONG, struct
 from txnrisk.sources.scratch import materialize
 
 # Whole-history profiles are the same in every month, so only these features can drift.
@@ -25,6 +25,7 @@ _SUMMARY_MEANS = {
     "night_rate": ("is_night", 2),
     "merchant_fraud_rate": ("merchant_fraud_rate", 4),
 }
+_CO_MOMENTS = struct(a=LONG, b=LONG, n=LONG, mean_a=DOUBLE, mean_b=DOUBLE, aa=DOUBLE, bb=DOUBLE, ab=DOUBLE)
 
 
 def labelled(rows: DataFrame) -> DataFrame:
@@ -34,12 +35,12 @@ def labelled(rows: DataFrame) -> DataFrame:
 
 def feature_array(features: Sequence[str] = FEATURES) -> Column:
     """The features as a model sees them: an array of doubles with 0 for missing values."""
-    return F.array(*map(zero_if_missing, features))
+    return F.expr(f"array({', '.join(map(zero_if_missing, features))})")
 
 
 def feature_name(position: str, features: Sequence[str] = FEATURES) -> Column:
     """The name of the feature at a position of `feature_array`."""
-    return F.get(F.lit(list(features)), F.col(position).cast("int"))
+    return F.expr(f"array({', '.join(map(repr, features))})[{position}]")
 
 
 def feature_summary(gold: DataFrame) -> DataFrame:
@@ -126,7 +127,8 @@ def feature_drift(gold: DataFrame, features: Sequence[str] = DRIFT_FEATURES, par
         histograms.withColumn("shares", shares)
         .withColumn("baseline", F.first("shares").over(Window.partitionBy("feature").orderBy("month_start")))
         .where(~is_baseline)
-        .select(feature_name("feature", features).alias("feature"), "month_start", "row_count", "bins", psi.alias("psi"))
+        .withColumn("feature", feature_name("feature", features))
+        .select("feature", "month_start", "row_count", "bins", psi.alias("psi"))
     )
 
 
@@ -146,7 +148,7 @@ def _co_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         means, centred = origin + sums / count, products - np.outer(sums, sums) / count
         a, b = np.triu_indices(len(means), k=1)
         columns = [a, b, np.full(len(a), count), means[a], means[b], centred[a, a], centred[b, b], centred[a, b]]
-        yield pa.record_batch(columns, names=["a", "b", "n", "mean_a", "mean_b", "aa", "bb", "ab"])
+        yield pa.record_batch(columns, names=_CO_MOMENTS.names)
 
 
 def feature_correlation(gold: DataFrame) -> DataFrame:
@@ -154,8 +156,8 @@ def feature_correlation(gold: DataFrame) -> DataFrame:
     variables = (*FEATURES, LABEL)
     tasks = (
         labelled(gold)
-        .select(*(zero_if_missing(name).alias(name) for name in variables))
-        .mapInArrow(_co_moments, "a long, b long, n long, mean_a double, mean_b double, aa double, bb double, ab double")
+        .selectExpr(*(f"{zero_if_missing(name)} AS {name}" for name in variables))
+        .mapInArrow(_co_moments, _CO_MOMENTS)
     )
     pair = Window.partitionBy("a", "b")
     tasks = tasks.withColumns({f"mean_{v}": F.col(f"mean_{v}") - F.max_by(f"mean_{v}", "n").over(pair) for v in "ab"})

@@ -39,14 +39,13 @@ SOURCE_COLUMNS = (*(name for name in schema.SILVER.names if name in schema.GOLD.
 
 def amount_ratio(rows: DataFrame) -> DataFrame:
     """Add the amount as a multiple of the user's mean; 1 if there is no positive mean."""
-    mean = F.col("user_avg_amount")
-    return rows.withColumn("amount_vs_avg_ratio", F.when(mean > 0, F.col("amount") / mean).otherwise(1.0))
+    return rows.withColumn("amount_vs_avg_ratio", F.expr("if(user_avg_amount > 0, amount / user_avg_amount, 1)"))
 
 
 def amount_zscore(rows: DataFrame) -> DataFrame:
     """Add the amount's distance from the user's mean in deviations; 0 if the user's amounts never vary."""
-    distance, deviation = F.col("amount") - F.col("user_avg_amount"), F.col("user_std_amount")
-    return rows.withColumn("amount_zscore", F.when(deviation > 0, distance / deviation).otherwise(0.0))
+    zscore = F.expr("if(user_std_amount > 0, (amount - user_avg_amount) / user_std_amount, 0)")
+    return rows.withColumn("amount_zscore", zscore)
 
 
 def fill_feature_defaults(rows: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from txnrisk import schema
 from txnrisk.functions import strict_json, utc
@@ -17,7 +18,7 @@ _STAMP_COLUMNS = {"bronze": "ingestion_ts", "silver": "silver_ts", "gold": "gold
 
 def parse_event_time(rows: DataFrame, column: str = "timestamp") -> DataFrame:
     """Turn `yyyy-MM-dd HH:mm:ss` text into a UTC timestamp in place; unreadable text becomes null."""
-    return rows.withColumn(column, utc.parse(F.col(column)))
+    return rows.withColumn(column, utc.parse(column))
 
 
 def stamp_lineage(rows: DataFrame, layer: str, source: str | None = None, as_of: datetime | None = None) -> DataFrame:
@@ -30,7 +31,7 @@ def stamp_lineage(rows: DataFrame, layer: str, source: str | None = None, as_of:
 
 def ingest_transactions(delivery: DataFrame, source: str, as_of: datetime | None = None) -> DataFrame:
     """Bring a delivery under the raw schema and add lineage. No row is filtered or merged."""
-    raw = delivery.select(*(F.col(field.name).try_cast(field.dataType) for field in schema.RAW))
+    raw = delivery.selectExpr(*(f"try_cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema.RAW))
     return stamp_lineage(parse_event_time(raw), "bronze", source, as_of)
 
 
@@ -41,16 +42,26 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
     holds another JSON type than the schema declares. The fields of such lines are null. Missing
     members and unreadable times are null too, but leave the line `ok`: cleaning deals with them.
     """
-    members = F.col("_members")
-    values = F.struct(*(strict_json.typed(members[f.name], f.dataType).alias(f.name) for f in schema.RAW))
-    mistyped = [strict_json.has_value(members[name]) & F.col(f"_values.{name}").isNull() for name in schema.RAW.names]
-    status = F.when(members.isNull(), MALFORMED).when(F.greatest(*mistyped), WRONG_TYPE).otherwise(OK)
+    mistyped = F.greatest(*(_is_mistyped(field) for field in schema.RAW))
+    status = F.when(F.isnull("_members"), MALFORMED).when(mistyped, WRONG_TYPE).otherwise(OK)
+    # The strict parse judges the line. Parsing it again for the values is cheaper than converting variants.
+    parses = {
+        "_document": strict_json.parse_document(F.col("line"), schema.RAW.names),
+        "_values": F.from_json("line", schema.RAW, {"allowNonNumericNumbers": False}),
+    }
     return (
-        lines.withColumn("_document", strict_json.parse_document(F.col("line"), schema.RAW.names))
+        lines.withColumns(parses)
         .withColumn("_members", strict_json.whole_object(F.col("_document")))
-        .withColumn("_values", values)
         .withColumn("status", status)
         .withColumn("_values", F.when(F.col("status") == OK, F.col("_values")))
         .select(*lines.columns, "status", "_values.*")
         .transform(parse_event_time)
     )
+
+
+def _is_mistyped(field: StructField) -> Column:
+    """Spark reads any member as text, but leaves a number null if the member is none or does not fit."""
+    found = strict_json.json_type(f"_members.{field.name}")
+    if field.dataType == schema.STRING:
+        return ~found.isin(strict_json.NULL_TYPE, strict_json.TEXT_TYPE)
+    return F.isnull(f"_values.{field.name}") & (found != strict_json.NULL_TYPE)

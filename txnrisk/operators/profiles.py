@@ -32,7 +32,7 @@ def merchant_contribution() -> dict[str, Column]:
         "payments": F.lit(1),
         "cents": money.cents(),
         "sub_cents": money.sub_cents(),
-        "labelled": F.col(LABEL).isNotNull().cast("int"),
+        "labelled": F.isnotnull(LABEL).cast("int"),
         "frauds": F.coalesce(LABEL, F.lit(0)),
     }
 
@@ -48,7 +48,7 @@ def merchant_features(totals: DataFrame) -> DataFrame:
     return totals.withColumns(
         {
             "merchant_txn_count": F.col("payments"),
-            "merchant_avg_amount": money.mean(F.col("cents"), F.col("sub_cents"), F.col("payments")),
+            "merchant_avg_amount": money.mean("cents", "sub_cents", "payments"),
             "merchant_fraud_rate": F.try_divide("frauds", "labelled"),
         }
     ).drop(*MERCHANT_TOTALS.names)

@@ -98,17 +98,15 @@ def cleaning_rejects(bronze: DataFrame) -> DataFrame:
     rows = bronze.withColumn(
         "_copy", F.struct("ingestion_ts", F.xxhash64(origin["file_path"]).alias("file"), origin["row_index"])
     )
-    has_id = F.col("transaction_id").isNotNull()
     repeated = materialize(
-        rows.where(has_id)
-        .groupBy("transaction_id")
+        rows.groupBy("transaction_id")
         .agg(F.count("*").alias("_copies"), F.max("_copy").alias("_survivor"))
         .where("_copies > 1"),
         "repeated-ids",
     )
     hot_ids = find_hot_keys(repeated, "transaction_id", weight=F.col("_copies"))
     reason = (
-        F.when(~has_id, "missing_id")
+        F.when(F.isnull("transaction_id"), "missing_id")
         .when(F.col("ingestion_ts") < F.col("_survivor.ingestion_ts"), "superseded")
         .when(F.col("_copy") != F.col("_survivor"), "repeat")
         .when(~is_complete(), "incomplete")
@@ -182,6 +180,6 @@ def hourly_quality(bronze: DataFrame) -> DataFrame:
             fraud_count(),
             F.count_if(F.col(LABEL).isNull()).alias("unlabelled_rows"),
             F.count_if(F.col("amount").isNull()).alias("invalid_rows"),
-            money.average(F.col("amount").isNotNull()).alias("avg_amount"),
+            money.average().alias("avg_amount"),
         )
     )

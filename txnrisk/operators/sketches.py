@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import utc
-from txnrisk.operators.feature_checks import feature_array, feature_name, labelled
-from txnrisk.schema import LABEL
+from txnrisk.functions.numeric import zero_if_missing
+from txnrisk.operators.feature_checks import feature_name, labelled
+from txnrisk.schema import FEATURES, LABEL
 
 # 2^13 registers give a standard error of about 1.2%; sets of up to some hundred values are counted exactly.
 HLL_PRECISION = 13
@@ -58,12 +59,14 @@ def approx_feature_quantiles(
     gold: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 2_500
 ) -> DataFrame:
     """Percentiles of every feature by label, each at most rows / `accuracy` ranks off."""
-    estimates = F.percentile_approx("value", [pct / 100 for pct in percentiles], accuracy)
+    shares = ", ".join(f"{pct} / 100" for pct in percentiles)
+    sketches = (f"percentile_approx({zero_if_missing(name)}, array({shares}), {accuracy})" for name in FEATURES)
+    by_pct = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
     return (
         labelled(gold)
-        .select(LABEL, F.posexplode(feature_array()).alias("feature", "value"))
-        .groupBy(LABEL, "feature")
-        .agg(F.count("*").alias("row_count"), F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("by_pct"))
-        .select("*", F.explode("by_pct").alias("pct", "approx_value"))
-        .select(LABEL, feature_name("feature").alias("feature"), "pct", "row_count", "approx_value")
+        .groupBy(LABEL)
+        .agg(F.count("*").alias("row_count"), F.array(*map(F.expr, sketches)).alias("features"))
+        .select(LABEL, "row_count", F.posexplode("features").alias("position", "estimates"))
+        .select("*", F.explode(by_pct).alias("pct", "approx_value"))
+        .select(LABEL, feature_name("position").alias("feature"), "pct", "row_count", "approx_value")
     )

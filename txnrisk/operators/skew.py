@@ -17,7 +17,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of one column, and into how many parts a join should cut each of them."""
+    """The hot values of one column, null included, and into how many parts a join should cut each of them."""
 
     column: str
     values: tuple = ()
@@ -25,8 +25,8 @@ class HotKeys:
 
     def matches(self) -> Column:
         """Whether a row has a hot key; never null."""
-        key = F.col(self.column)
-        return key.isNotNull() & key.isin(*self.values)
+        key, named = F.col(self.column), [value for value in self.values if value is not None]
+        return key.isNull() | key.isin(named) if None in self.values else key.isNotNull() & key.isin(named)
 
     def route(self, rows: DataFrame, usual: Transform, hot: Transform) -> DataFrame:
         """Transform ordinary and hot keys separately and put the results together."""
@@ -38,16 +38,14 @@ class HotKeys:
     def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Column | str, how: str = "left") -> DataFrame:
         """Join a lookup table that has one row per key.
 
-        Rows with a hot key are salted by a hash of `spread_by`, and the lookup row is repeated for
-        each salt. Rows with a null key match nothing, so they are scattered freely.
+        Rows with a hot key are salted by a hash of `spread_by`, and the lookup row is repeated for each salt.
         """
-        scattered = F.hash(spread_by)
-        salt, salts = F.when(F.col(self.column).isNull(), scattered), F.lit(0)
-        if self.values:
-            salt = salt.when(self.matches(), F.pmod(scattered, self.parts))
-            salts = F.explode(F.sequence(F.lit(0), F.when(self.matches(), self.parts - 1).otherwise(0)))
-        salted = rows.withColumn("_salt", salt.otherwise(0))
-        return salted.join(lookup.withColumn("_salt", salts), [self.column, "_salt"], how).drop("_salt")
+        if not self.values:
+            return rows.join(lookup, self.column, how)
+        parts = F.when(self.matches(), self.parts).otherwise(1)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), parts))
+        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+        return salted.join(repeated, [self.column, "_salt"], how).drop("_salt")
 
 
 def find_hot_keys_of(rows: DataFrame, columns: list[str], weight: Column | None = None) -> list[HotKeys]:
@@ -65,7 +63,7 @@ def find_hot_keys_of(rows: DataFrame, columns: list[str], weight: Column | None
         rows.select(F.posexplode(F.array(*columns)).alias("position", "key"), weight.alias("rows"))
         .groupBy("position", "key")
         .agg(F.sum("rows").alias("rows"))
-        .where(F.col("key").isNotNull() & (F.col("rows") > min_rows))
+        .where(F.col("rows") > min_rows)
         .orderBy(F.desc("rows"), "key")
         .take(most_keys * len(columns))
     )

@@ -6,6 +6,7 @@ itself, every payment of the same second and those exactly one horizon older.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -32,29 +33,32 @@ HORIZONS = Horizons(counts={"1h": HOUR, "24h": DAY, "7d": WEEK}, sums={"1h": HOU
 DISTINCT_COLUMNS = {"merchants_24h": "merchant_id", "countries_24h": "location_country", "addresses_24h": "ip_address"}
 
 
-def _trailing_columns(
-    by_second: WindowSpec, horizons: Horizons, payments: Column, cents: Column, sub_cents: Column
-) -> dict[str, Column]:
+def _trailing_columns(by_second: WindowSpec, horizons: Horizons) -> dict[str, Column]:
     """Each window as a difference of two running totals, since Spark re-reads a sliding frame for every row."""
 
-    def trailing(value: Column, seconds: int) -> Column:
-        so_far = F.sum(value).over(by_second.rangeBetween(Window.unboundedPreceding, 0))
-        expired = F.sum(value).over(by_second.rangeBetween(Window.unboundedPreceding, -seconds - 1))
-        return so_far - F.coalesce(expired, F.lit(0))
+    @cache
+    def total_up_to(column: str, offset: int) -> Column:
+        return F.coalesce(F.sum(column).over(by_second.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
 
-    counts = {f"txn_count_{name}": trailing(payments, seconds) for name, seconds in horizons.counts.items()}
+    def trailing(column: str, seconds: int) -> Column:
+        return total_up_to(column, 0) - total_up_to(column, -seconds - 1)
+
+    counts = {f"txn_count_{name}": trailing("_payments", seconds) for name, seconds in horizons.counts.items()}
     sums = {
-        f"amount_sum_{name}": money.total(trailing(cents, seconds), trailing(sub_cents, seconds))
+        f"amount_sum_{name}": money.total(trailing("_cents", seconds), trailing("_sub_cents", seconds))
         for name, seconds in horizons.sums.items()
     }
     return counts | sums
 
 
+def _summands() -> dict[str, Column]:
+    return {"_payments": F.lit(1), "_cents": money.cents(), "_sub_cents": money.sub_cents()}
+
+
 def velocity_in_one_window(rows: DataFrame, horizons: Horizons = HORIZONS) -> DataFrame:
     """Velocity columns for users whose history fits a task: one shuffle, one sort and one pass."""
-    parts = {"_second": F.unix_seconds("timestamp"), "_cents": money.cents(), "_sub_cents": money.sub_cents()}
-    by_second = Window.partitionBy("user_id").orderBy("_second")
-    columns = _trailing_columns(by_second, horizons, F.lit(1), F.col("_cents"), F.col("_sub_cents"))
+    parts = {"_second": F.unix_seconds("timestamp")} | _summands()
+    columns = _trailing_columns(Window.partitionBy("user_id").orderBy("_second"), horizons)
     return rows.withColumns(parts).withColumns(columns).drop(*parts)
 
 
@@ -66,15 +70,10 @@ def velocity_in_periods(rows: DataFrame, horizons: Horizons = HORIZONS) -> DataF
     """
     timed = rows.withColumn("_second", F.unix_seconds("timestamp"))
     own_period = F.floor(F.col("_second") / horizons.longest)
-    by_second = Window.partitionBy("user_id", "period").orderBy("_second")
-    columns = _trailing_columns(by_second, horizons, F.col("payments"), F.col("cents"), F.col("sub_cents"))
+    columns = _trailing_columns(Window.partitionBy("user_id", "period").orderBy("_second"), horizons)
     per_second = (
         timed.groupBy("user_id", "_second")
-        .agg(
-            F.count("*").alias("payments"),
-            F.sum(money.cents()).alias("cents"),
-            F.sum(money.sub_cents()).alias("sub_cents"),
-        )
+        .agg(*(F.sum(value).alias(name) for name, value in _summands().items()))
         .withColumn("period", F.explode(F.array(own_period, own_period + 1)))
         .withColumns(columns)
         .where(F.col("period") == own_period)
@@ -153,5 +152,5 @@ def latest_user_features(silver: DataFrame, horizons: Horizons = HORIZONS) -> Da
         last["transaction_id"].alias("last_transaction_id"),
         last["timestamp"].alias("last_timestamp"),
         *(F.count_if(F.col("age") <= limit).alias(f"txn_count_{name}") for name, limit in horizons.counts.items()),
-        *(money.sum_of(F.col("age") <= limit).alias(f"amount_sum_{name}") for name, limit in horizons.sums.items()),
+        *(money.sum_of(f"age <= {limit}").alias(f"amount_sum_{name}") for name, limit in horizons.sums.items()),
     )

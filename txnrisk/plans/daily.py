@@ -4,12 +4,12 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk import schema
+from txnrisk.functions.frames import stacked
 from txnrisk.learning.classifier import Settings, score_transactions
 from txnrisk.learning.gate import DEPLOY, MIN_AUC
 from txnrisk.learning.registry import ModelRegistry
@@ -118,7 +118,7 @@ def refresh_report(house: Lakehouse, attempts: dict[str, int]) -> DataFrame:
         rows = house.read(tables[step]) if step in tables else load_training_set(house.spark, house.export_folder)
         return table_counts(rows).select(F.lit(step).alias("layer"), "*", F.lit(attempts[step]).alias("attempt"))
 
-    return reduce(lambda upper, lower: upper.union(lower), map(describe, attempts))
+    return stacked(map(describe, attempts))
 
 
 def score_with_served_model(house: Lakehouse, tenant: str, model_name: str) -> DataFrame:
@@ -126,7 +126,7 @@ def score_with_served_model(house: Lakehouse, tenant: str, model_name: str) -> D
     spark, root = house.spark, house.root
     entry = ServingTable(spark, root).read().where((F.col("tenant") == tenant) & (F.col("model_name") == model_name))
     run_id = entry.first().run_id
-    version = run_store.run_records(spark, root).read([run_id]).first().model_version
+    version = run_store.run_records(spark, root).read().where(F.col("run_id") == run_id).first().model_version
     scored = score_transactions(ModelRegistry(spark, root, tenant, model_name).load(version), house.read(GOLD))
     origin = (F.lit(run_id).alias("run_id"), F.lit(version).alias("model_version"))
     folder = f"{root}/scores/{files.path_segment(tenant)}/{files.path_segment(model_name)}"

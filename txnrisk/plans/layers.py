@@ -35,7 +35,8 @@ class LayerReport:
 
 def _replace(house: Lakehouse, layer: Layer, rows: DataFrame, source: DataFrame | None = None) -> LayerReport:
     written = Observation()
-    house.replace(layer, rows.observe(written, F.count("*").alias("rows"), quality.fraud_count(), *quality.null_counts()))
+    counters = (F.count("*").alias("rows"), quality.fraud_count(), *quality.null_counts())
+    house.replace(layer, rows.observe(written, *counters))
     counts = written.get
     report = LayerReport(
         table=house.table_name(layer),
@@ -75,7 +76,7 @@ def export_report(spark: SparkSession, folder: str) -> DataFrame:
     exported = load_training_set(spark, folder)
     return quality.table_counts(
         exported,
-        money.sum_of(F.lit(True)).alias("amount_sum"),
+        money.sum_of().alias("amount_sum"),
         F.coalesce(F.sum("txn_count_7d"), F.lit(0)).alias("txn_count_7d_sum"),
         F.lit(len(exported.inputFiles())).alias("file_count"),
     )

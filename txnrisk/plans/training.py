@@ -73,14 +73,15 @@ def train_and_evaluate(
     held_out = fit.side(sampling.TEST)
     version = ModelRegistry(spark, root, run.tenant, run.model_name).register(fit.classifier, held_out)
     records = run_store.run_records(spark, root)
-    records.put(_run_record(fit, run, settings, version), run.run_id)
+    records.merge(_run_record(fit, run, settings, version), label=uuid.uuid4().hex)
 
     scored = score_transactions(fit.classifier, held_out)
     scored = scored.select(F.lit(run.run_id).alias("run_id"), schema.LABEL, F.col("probability").alias("score"))
     stored = publish_run_metrics(scored, run.as_table(spark), root)
     log.info("Run %s stored version %d of %s for %s", run.run_id, version, run.model_name, run.tenant)
     return (
-        records.read([run.run_id])
+        records.read()
+        .where(F.col("run_id") == run.run_id)
         .join(stored, ["run_id", "tenant", "model_name"], "left")
         .select("train_rows", "test_rows", "n_features", "fraud_rate_train", *schema.METRICS.names)
     )

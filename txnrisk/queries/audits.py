@@ -1,15 +1,37 @@
 """Data-quality reports on the history, before and after cleaning."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk import schema
+from txnrisk.functions.frames import stacked
 from txnrisk.operators import quality
+from txnrisk.operators.cleaning import REQUIRED_COLUMNS, current_versions
+from txnrisk.operators.features import build_gold
 from txnrisk.plans.publishing import quarantine_rejects
-from txnrisk.queries._shared import HISTORY, silver
+from txnrisk.queries._shared import HISTORY, silver, stored_silver
 from txnrisk.sources.inputs import read_input
 from txnrisk.sources.scratch import scratch_folder
 
 
+def _by_layer(audit: Callable[[DataFrame], DataFrame], **layers: DataFrame) -> DataFrame:
+    return stacked(audit(rows).select(F.lit(name).alias("layer"), "*") for name, rows in layers.items())
+
+
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows, frauds and columns of each layer, to see at a glance what a refresh kept."""
+    clean = stored_silver(spark, data_dir, *schema.SILVER.names)
+    layers = {"bronze": read_input(spark, data_dir, HISTORY), "silver": clean, "gold": build_gold(clean)}
+    return _by_layer(quality.table_counts, **layers)
+
+
+def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of every transaction, including the voided and invalid ones that silver omits."""
+    return current_versions(read_input(spark, data_dir, HISTORY))
+
+
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of bronze rows with each fraud label."""
     return quality.label_distribution(read_input(spark, data_dir, HISTORY))
@@ -22,8 +44,7 @@ def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in the five critical columns of bronze and of silver."""
-    before = quality.null_audit(read_input(spark, data_dir, HISTORY)).select(F.lit("bronze").alias("layer"), "*")
-    return before.union(quality.null_audit(silver(spark, data_dir)).select(F.lit("silver"), "*"))
+    return _by_layer(quality.null_audit, bronze=read_input(spark, data_dir, HISTORY), silver=silver(spark, data_dir))
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +60,7 @@ def foreign_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined bronze rows with their reasons; with silver they add up to bronze."""
     rejects = quarantine_rejects(read_input(spark, data_dir, HISTORY), scratch_folder(spark, "rejects"))
-    return rejects.select("transaction_id", "user_id", "amount", "timestamp", "ingestion_ts", "ingestion_source", "reason")
+    return rejects.select(*REQUIRED_COLUMNS, "ingestion_ts", "ingestion_source", "reason")
 
 
 def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.learning import calibration, gate, metrics, run_reports
 from txnrisk.plans import deployment, training
 from txnrisk.queries._shared import silver
+from txnrisk.sources import run_store
 from txnrisk.sources.inputs import read_input
 from txnrisk.sources.scratch import scratch_folder
 
@@ -25,6 +26,13 @@ def publish_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.publish_run_metrics(_predictions(spark, data_dir), runs, root)
 
 
+def read_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published metrics looked up for every training run; a run without any has an AUC of 0."""
+    runs, root = read_input(spark, data_dir, "training_runs"), scratch_folder(spark, "metrics")
+    training.publish_run_metrics(_predictions(spark, data_dir), runs, root)
+    return run_store.read_run_metrics(spark, root, runs)
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's model may be deployed; missing or unreadable metrics fail."""
     return deployment.gate_runs(*_runs_and_files(spark, data_dir)).drop("started_at", "readable")
@@ -42,6 +50,16 @@ def run_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate.run_metrics_history(*_runs_and_files(spark, data_dir))
 
 
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's exact, unrounded ROC AUC with the sizes of its two classes."""
+    return metrics.roc_auc(_predictions(spark, data_dir), _BY_RUN)
+
+
+def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's confusion matrix, precision, recall and F1, which need no ranking of the scores."""
+    return metrics.binary_metrics(_predictions(spark, data_dir), _BY_RUN)
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support of both classes for each run, with accuracy and the means."""
     return metrics.classification_report(_predictions(spark, data_dir), _BY_RUN)
@@ -84,4 +102,5 @@ def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def challenger_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run against its predecessor, on the transactions that both scored."""
-    return run_reports.challenger_comparison(_predictions(spark, data_dir), read_input(spark, data_dir, "training_runs"))
+    runs = read_input(spark, data_dir, "training_runs")
+    return run_reports.challenger_comparison(_predictions(spark, data_dir), runs)

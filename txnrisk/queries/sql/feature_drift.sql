@@ -26,7 +26,10 @@ WITH observed AS (
     FROM placed
     GROUP BY feature, month_start, first_month, bins, bin
 )
-SELECT p.feature, p.month_start, p.row_count, p.bins::INT AS bins, sum((p.share - q.share) * ln(p.share / q.share)) AS psi
+SELECT
+    p.feature, p.month_start, p.row_count,
+    p.bins::INT AS bins,
+    sum((p.share - q.share) * ln(p.share / q.share)) AS psi
 FROM shares p JOIN shares q ON q.feature = p.feature AND q.bin = p.bin AND q.month_start = p.first_month
 WHERE p.month_start > p.first_month
 GROUP BY ALL

@@ -1,14 +1,7 @@
 -- The added 1e-12 makes exact halves round up.
-WITH scored AS (SELECT run_id AS group_key, score, is_fraud FROM $usable_scores)
 SELECT
     run_id, tenant, model_name,
     year(started_at)::INT AS run_year,
-    round(auc + 1e-12, 4) AS roc_auc,
-    round(f1 + 1e-12, 4) AS f1,
-    round(precision + 1e-12, 4) AS precision,
-    round(recall + 1e-12, 4) AS recall,
-    true_negatives, false_positives, false_negatives, true_positives
-FROM training_runs
-JOIN $threshold_sweep USING (run_id)
-JOIN $auc_by_group ON group_key = run_id
-WHERE threshold_pct = 50
+    round(roc_auc + 1e-12, 4) AS roc_auc,
+    f1, precision, recall, true_negatives, false_positives, false_negatives, true_positives
+FROM training_runs JOIN $binary_metrics USING (run_id) JOIN $roc_auc USING (run_id)

@@ -9,7 +9,7 @@ WITH RECURSIVE paid AS MATERIALIZED (
     FROM sides
     GROUP BY entity_type, entity_id
     UNION ALL
-    SELECT step + 1, s.entity_type, s.entity_id, coalesce(avg(is_fraud), 0), (coalesce(avg(is_fraud), 0) + avg(risk)) / 2
+    SELECT step + 1, s.entity_type, s.entity_id, coalesce(avg(is_fraud), 0) AS rate, (rate + avg(risk)) / 2
     FROM sides s JOIN spread ON spread.entity_id = other_id AND spread.entity_type <> s.entity_type
     WHERE step < 10
     GROUP BY step, s.entity_type, s.entity_id

@@ -5,9 +5,5 @@ SELECT
     (isodow(timestamp) >= 6)::INT AS is_weekend,
     (hour(timestamp) NOT BETWEEN 6 AND 22)::INT AS is_night,
     (amount > 500)::INT AS is_high_value
-FROM (
-    SELECT * FROM transactions_raw
-    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingestion_ts DESC) = 1
-)
-WHERE transaction_id IS NOT NULL AND user_id IS NOT NULL AND timestamp IS NOT NULL
-    AND amount > 0 AND amount < 10000
+FROM $dedup_transactions
+WHERE user_id IS NOT NULL AND timestamp IS NOT NULL AND amount > 0 AND amount < 10000

@@ -36,6 +36,11 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.stratified_split(stored_silver(spark, data_dir, "transaction_id", LABEL))
 
 
+def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sizes and training fraud rate that a training run would have, without fitting anything."""
+    return sampling.split_summary(stratified_split(spark, data_dir))
+
+
 def train_and_evaluate(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The split sizes and test metrics that the training job stored beside its model."""
     folder, root = _exported_gold(spark, data_dir), scratch_folder(spark, "training")

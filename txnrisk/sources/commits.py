@@ -1,12 +1,11 @@
 """Parquet tables that change by whole, named commits.
 
-A commit is a folder that Spark writes, followed by an empty marker file. Readers see only marked
-folders, so an interrupted write is invisible, and a write under a name that is already marked is
-skipped. Together these make every load safe to retry. A table has one writer at a time.
+A commit is a folder that Spark writes, followed by an empty marker file of the same name. Readers see
+only marked folders, so an interrupted write is invisible, and a write under a name that is already
+marked is skipped. Together these make every load safe to retry. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -14,21 +13,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txnrisk.functions.frames import no_rows, stacked
 from txnrisk.schema import BOOLEAN, struct
 from txnrisk.sources import files
 
-MARKER = "_COMMITTED"
 DELETED = "is_deleted"
 
+_MARKERS = "_commits"
+_SNAPSHOT, _DIGEST, _CHANGES = "snapshot", "digest", "changes"
+
 
 def committed_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the marked folders under `path`."""
-    return [unquote(name) for name in files.children(spark, path) if files.exists(spark, f"{path}/{name}/{MARKER}")]
+    """The sorted names of the complete folders under `path`."""
+    return [unquote(name) for name in files.children(spark, f"{path}/{_MARKERS}")]
 
 
-def mark_committed(spark: SparkSession, folder: str) -> None:
-    """Declare a folder complete."""
-    files.write_text(spark, f"{folder}/{MARKER}", "")
+def mark_committed(spark: SparkSession, path: str, name: str) -> None:
+    """Declare a folder under `path` complete."""
+    files.write_text(spark, f"{path}/{_MARKERS}/{files.path_segment(name)}", "")
 
 
 class AppendTable:
@@ -49,28 +51,18 @@ class AppendTable:
         """The names of the batches in the table."""
         return committed_names(self.spark, self.path)
 
-    def has(self, name: str) -> bool:
-        """Whether a batch is in the table."""
-        return files.exists(self.spark, f"{self.folder(name)}/{MARKER}")
-
     def append(self, rows: DataFrame, name: str) -> bool:
         """Add a batch unless it is there already, and say whether it was added."""
-        if self.has(name):
+        if name in self.loaded():
             return False
-        self.put(rows, name)
-        return True
-
-    def put(self, rows: DataFrame, name: str) -> None:
-        """Store a batch in place of any earlier or half-written one of that name."""
         rows.select(*self.columns.names).write.mode("overwrite").parquet(self.folder(name))
-        mark_committed(self.spark, self.folder(name))
+        mark_committed(self.spark, self.path, name)
+        return True
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named batches, by default of all."""
         folders = [self.folder(name) for name in (self.loaded() if names is None else names)]
-        if not folders:
-            return self.spark.createDataFrame([], self.columns).limit(0)
-        return self.spark.read.schema(self.columns).parquet(*folders)
+        return self.spark.read.schema(self.columns).parquet(*folders) if folders else no_rows(self.spark, self.columns)
 
 
 class _Commit(NamedTuple):
@@ -86,15 +78,15 @@ class _Commit(NamedTuple):
 class MergeTable:
     """A keyed table that takes inserts, replacements and deletions.
 
-    A merge writes only the changed rows. Reading lays the changes over the last full snapshot, and
-    after `compact_after` merges they are folded into a new one. Deleted keys stay as marked rows,
-    so that a writer can tell a deleted key from one it has never seen.
+    A merge writes only the changed rows, and reading lays them over the last full snapshot. Every
+    `compact_after` merges are folded into one digest; the snapshot is rewritten only once they have
+    grown to half its size. Deleted keys stay as marked rows, so that a writer can tell a deleted key
+    from one it has never seen.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: StructType, keys: Sequence[str], compact_after: int = 32
+        self, spark: SparkSession, path: str, columns: StructType, keys: Sequence[str], compact_after: int = 16
     ):
-        self.columns = columns
         self.keys = list(keys)
         self.compact_after = compact_after
         self._log = AppendTable(spark, path, struct(columns, **{DELETED: BOOLEAN}))
@@ -106,58 +98,71 @@ class MergeTable:
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make `rows` the whole table, once per label."""
         if not self.has(label):
-            self._commit(rows.withColumn(DELETED, F.lit(False)), "snapshot", label)
+            self._commit(rows.withColumn(DELETED, F.lit(False)), _SNAPSHOT, label)
 
-    def merge(self, changes: DataFrame, label: str, deleted_keys: DataFrame | None = None) -> None:
-        """Apply at most one change per key, once per label.
+    def merge(self, changes: DataFrame, label: str, deleted_keys: DataFrame | None = None) -> bool:
+        """Apply at most one change per key, unless the label was merged before; say whether it was applied.
 
         A key is deleted if it is in `deleted_keys`, or if its row has a true `is_deleted` column.
         """
-        commits = self._commits()
-        if any(commit.label == label for commit in commits):
-            return
-        if len(self._since_snapshot(commits)) > self.compact_after:
-            self._commit(self.read_with_deleted(), "snapshot", commits[-1].label)
+        if self.has(label):
+            return False
+        self._compact()
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if deleted_keys is not None:
-            deletions = deleted_keys.select(*self.keys, F.lit(True).alias(DELETED))
+            deletions = deleted_keys.select(*self.keys).withColumn(DELETED, F.lit(True))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self._commit(changes, "changes", label)
+        self._commit(changes, _CHANGES, label)
+        return True
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.read_with_deleted().where(~F.col(DELETED)).drop(DELETED)
-
-    def read_with_deleted(self) -> DataFrame:
-        """The last state of every key, with `is_deleted`. The snapshot is scanned but never sorted."""
-        commits = self._since_snapshot(self._commits())
-        base = self._log.read([commit.name for commit in commits[:1]])
-        if len(commits) < 2:
-            return base
-        changed_keys = self._log.read([commit.name for commit in commits[1:]])
-        return self._matching(base, changed_keys, "left_anti").unionByName(self._newest(commits[1:]))
+        return self._overlaid(self._live_commits()).where(f"NOT {DELETED}").drop(DELETED)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The last state of just these keys, with `is_deleted`. Other rows are dropped right at the scan."""
-        commits = self._since_snapshot(self._commits())
+        """The last state of just these keys, with `is_deleted`. Other rows are dropped right after the scan."""
+        commits = self._live_commits()
         return self._newest(commits, keys.select(*self.keys).distinct()) if commits else self._log.read([])
 
     def changes(self, label: str) -> DataFrame:
         """The rows that one merge wrote, with `is_deleted`."""
-        return self._log.read([c.name for c in self._commits() if (c.kind, c.label) == ("changes", label)])
+        return self._scan([commit for commit in self._commits() if (commit.kind, commit.label) == (_CHANGES, label)])
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current rows no longer depend on, for a retention policy to remove."""
-        commits = self._commits()
-        return [self._log.folder(c.name) for c in commits[: len(commits) - len(self._since_snapshot(commits))]]
+        return [self._log.folder(commit.name) for commit in sorted(set(self._commits()) - set(self._live_commits()))]
+
+    def _commits(self) -> list[_Commit]:
+        return [_Commit(*name.split("-", 2)) for name in self._log.loaded()]
+
+    def _live_commits(self) -> list[_Commit]:
+        """The base of the table, followed by what has changed since."""
+        live: list[_Commit] = []
+        for commit in self._commits():
+            live = [*{_SNAPSHOT: [], _DIGEST: live[:1], _CHANGES: live}[commit.kind], commit]
+        return live
+
+    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
+        self._log.append(rows, _Commit(f"{len(self._commits()) + 1:010d}", kind, label).name)
+
+    def _compact(self) -> None:
+        commits = self._live_commits()
+        if len(commits) > self.compact_after:
+            base_size, *sizes = (files.size(self._log.spark, self._log.folder(commit.name)) for commit in commits)
+            if sum(sizes) * 2 < base_size:
+                self._commit(self._newest(commits[1:]), _DIGEST, commits[-1].label)
+            else:
+                self._commit(self._overlaid(commits), _SNAPSHOT, commits[-1].label)
+
+    def _scan(self, commits: list[_Commit]) -> DataFrame:
+        return self._log.read([commit.name for commit in commits])
 
     def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return rows.join(keys, [rows[key].eqNullSafe(keys[key]) for key in self.keys], how)
 
     def _newest(self, commits: list[_Commit], keys: DataFrame | None = None) -> DataFrame:
-        parts = (self._log.read([commit.name]).withColumn("_commit", F.lit(commit.number)) for commit in commits)
-        rows = reduce(lambda earlier, later: earlier.union(later), parts)
+        rows = stacked(self._scan([commit]).withColumn("_commit", F.lit(int(commit.number))) for commit in commits)
         if keys is not None:
             rows = self._matching(rows, keys, "left_semi")
         if len(commits) > 1:
@@ -165,13 +170,7 @@ class MergeTable:
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.drop("_commit", "_age")
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("-", 2)) for name in self._log.loaded()]
-
-    @staticmethod
-    def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
-        return commits[max((n for n, commit in enumerate(commits) if commit.kind == "snapshot"), default=0) :]
-
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        number = max((int(commit.number) for commit in self._commits()), default=0) + 1
-        self._log.append(rows, _Commit(f"{number:010d}", kind, label).name)
+    def _overlaid(self, commits: list[_Commit]) -> DataFrame:
+        """The same rows as `_newest`, without sorting the large first commit."""
+        base, later = self._scan(commits[:1]), commits[1:]
+        return self._matching(base, self._scan(later), "left_anti").unionByName(self._newest(later)) if later else base

@@ -5,8 +5,12 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,7 +31,18 @@ def children(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    entries = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    if not len(entries):
+        return []
+    # The entries cross from Java as one text, "{folder/a,folder/b}", instead of in a call each.
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(entries)
+    return sorted(f",{listing[1:-1]}".split(f",{entries[0].getParent().toString()}/")[1:])
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -6,9 +6,10 @@ from pyspark.sql.types import ArrayType, MapType
 
 from txnrisk import schema
 from txnrisk.functions import utc
+from txnrisk.functions.frames import no_rows
 from txnrisk.schema import DOUBLE, INT, LONG, STRING, struct
 from txnrisk.sources import files
-from txnrisk.sources.commits import AppendTable
+from txnrisk.sources.commits import MergeTable
 
 # Layout of the metrics files in the object store, which other tools read and write too.
 METRICS_FILE = "metrics.json"
@@ -49,9 +50,9 @@ def experiment_key() -> Column:
     return F.format_string(EXPERIMENT_KEY, "tenant", run_year(), "run_id", "model_name")
 
 
-def run_records(spark: SparkSession, root: str) -> AppendTable:
-    """The table with one `RUN_RECORD` per run, each stored under its run id."""
-    return AppendTable(spark, f"{root}/runs", RUN_RECORD)
+def run_records(spark: SparkSession, root: str) -> MergeTable:
+    """The table with one `RUN_RECORD` per run."""
+    return MergeTable(spark, f"{root}/runs", RUN_RECORD, ["run_id"])
 
 
 def write_run_metrics(metrics: DataFrame, root: str) -> None:
@@ -77,7 +78,7 @@ def stored_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Every stored metrics record, with the tenant, model, year and run it is filed under."""
     columns = struct(schema.pick(FILING, "run_id"), FILING, schema.METRICS)
     if not files.exists(spark, f"{root}/metrics"):
-        return spark.createDataFrame([], columns)
+        return no_rows(spark, columns)
     # Folder names cannot tell an empty name from a missing one, and a run's names are never missing.
     return spark.read.schema(columns).json(f"{root}/metrics").fillna("").select(*columns.names)
 
@@ -92,7 +93,7 @@ def read_metric_files(spark: SparkSession, root: str) -> DataFrame:
     """The stored metrics files as `object_key`, `body` and `written_at`."""
     folder = f"{root}/objects"
     if not files.exists(spark, folder):
-        return spark.createDataFrame([], schema.METRIC_FILES)
+        return no_rows(spark, schema.METRIC_FILES)
     found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=METRICS_FILE)
     return found.select(
         F.url_decode(F.substr("path", F.lit(len(files.qualified(spark, folder)) + 2))).alias("object_key"),

@@ -75,13 +75,14 @@ def generate_transactions(
     stolen = LEAST_FRAUD_AMOUNT + uniform("amount") * (GREATEST_FRAUD_AMOUNT - LEAST_FRAUD_AMOUNT)
     spent = F.exp(LOG_AMOUNT_MEAN + normal * LOG_AMOUNT_DEVIATION)
     day = F.date_add(F.lit(first_day), below(days, "day").cast("int")).cast("string")
+    clock = (habit("hours"), below(60, "minute"), below(60, "second"))
     fields = {
         "transaction_id": F.format_string("txn_%08d", "id"),
         "user_id": F.format_string("user_%05d", below(users, "user") + 1),
         "merchant_id": F.format_string("merchant_%05d", below(merchants, "merchant") + 1),
         "amount": F.round(F.when(is_fraud, stolen).otherwise(spent), 2),
         "currency": F.lit("USD"),
-        "timestamp": F.format_string("%s %02d:%02d:%02d", day, habit("hours"), below(60, "minute"), below(60, "second")),
+        "timestamp": F.format_string("%s %02d:%02d:%02d", day, *clock),
         "merchant_category": habit("categories"),
         "location_country": habit("countries"),
         "device_type": one_of(DEVICES, "device"),

@@ -16,7 +16,9 @@ from txnrisk.streaming.job import StreamJob
 _QUALITY = struct(
     window_start=TIMESTAMP, row_count=LONG, fraud_count=LONG, unlabelled_rows=LONG, invalid_rows=LONG, avg_amount=DOUBLE
 )
-_REPLY = struct(request_id=LONG, received_at=TIMESTAMP, model_id=LONG, status=STRING, probability=DOUBLE, prediction=INT)
+_REPLY = struct(
+    request_id=LONG, received_at=TIMESTAMP, model_id=LONG, status=STRING, probability=DOUBLE, prediction=INT
+)
 _MODEL_HOUR = struct(window_start=TIMESTAMP, model_id=LONG)
 _TRAFFIC = struct(requests=LONG, rejected=LONG, flagged=LONG, probability_sum=DOUBLE)
 
@@ -38,9 +40,8 @@ class HourlyQualityStream(StreamJob):
         return hourly_quality(stream)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        if self.hours.has(label):
+        if not self.hours.merge(batch, label):
             _consume(batch)
-        self.hours.merge(batch, label)
 
     def result(self) -> DataFrame:
         return self.hours.read()

@@ -95,12 +95,13 @@ class ArrivalAlertStream(_FeedStream):
         return Progress(self.history.payments.agg(history_end - self.allowed_lateness).first()[0], {})
 
     def process(self, batch: DataFrame, label: str) -> None:
-        if self.decisions.has(label):
+        if label in self.decisions.loaded():
             return
         before = self.progress()
         earlier = self._on_time(list(before.open_batches))
         is_late = F.coalesce(F.unix_seconds("timestamp") < before.watermark, F.lit(False))
-        self.arrivals.append(unseen_payments(batch, self.history.payments, earlier).withColumn("is_late", is_late), label)
+        unseen = unseen_payments(batch, self.history.payments, earlier)
+        self.arrivals.append(unseen.withColumn("is_late", is_late), label)
         on_time = self._on_time([label])
         after = self._advance(before, on_time, label)
         files.write_text(self.spark, f"{self.root}/progress/{label}.json", json.dumps(asdict(after)))
@@ -125,7 +126,8 @@ class ArrivalAlertStream(_FeedStream):
     def _advance(self, before: Progress, on_time: DataFrame, label: str) -> Progress:
         second = F.unix_seconds("timestamp")
         not_in_future = F.when(F.col("timestamp") <= F.current_timestamp(), second)
-        proposed, newest = on_time.agg(F.percentile_approx(not_in_future, 0.5) - self.allowed_lateness, F.max(second)).first()
+        stream_time = F.percentile_approx(not_in_future, 0.5)
+        proposed, newest = on_time.agg(stream_time - self.allowed_lateness, F.max(second)).first()
         watermark = max((mark for mark in (before.watermark, proposed) if mark is not None), default=None)
         batches = before.open_batches | ({} if newest is None else {label: newest})
         if watermark is not None:
@@ -135,7 +137,7 @@ class ArrivalAlertStream(_FeedStream):
 
 def in_time_order(delivery: DataFrame, count: int = REPLAY_BATCHES) -> list[DataFrame]:
     """All rows of a raw delivery in batches of similar size, oldest first; unreadable times lead."""
-    second = F.unix_seconds(utc.parse(F.col("timestamp")))
+    second = F.unix_seconds(utc.parse("timestamp"))
     cuts = delivery.agg(F.percentile_approx(second, [number / count for number in range(1, count)])).first()[0]
     batch: Column = sum((F.when(second > cut, 1).otherwise(0) for cut in cuts or ()), F.lit(0))
     return [delivery.where(batch == number) for number in range(count)]
