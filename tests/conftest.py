@@ -46,7 +46,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    """About 20,000 transactions, enough fraud to judge a model by."""
+    """About 20,000 transactions, enough fraud to measure a model by."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

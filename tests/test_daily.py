@@ -105,17 +105,18 @@ def test_only_a_model_that_passes_is_served_and_scores(spark, tmp_path, capsys):
     cli.main(["generate", source, "--rows", "2000", "--users", "5", "--merchants", "5", "--fraud-rate", "0.1"])
     cli.main(["daily", source, "--root", root, "--run-id", "good", "--n-trees", "2", "--retry-delay", "0"])
     assert gate.DEPLOY in capsys.readouterr().out
-    scored_rows = spark.read.parquet(f"{root}/scores/default/card_risk").count()
+    scored_rows = spark.read.parquet(f"{root}/served/default/card_risk/scores").count()
     assert scored_rows == spark.table("gold.fraud_features").count() > 0
+    assert spark.read.parquet(f"{root}/served/default/card_risk/trees").count() == 2
 
-    scores = files_under(f"{root}/scores")
+    scores = files_under(f"{root}/served")
     spark.read.parquet(source).withColumn("is_fraud", F.expr("int(hash(transaction_id) % 5 = 0)")).write.parquet(noise)
     settings = Settings(n_trees=2, max_depth=2)
     outcome = daily.run_pipeline(spark, noise, root, Run("bad"), settings, retry=AT_ONCE).first()
     assert (outcome.bronze_rows, outcome.decision, outcome.scored_rows) == (2_000, gate.REJECT, 0)
     assert outcome.silver_rows == outcome.gold_rows == outcome.train_rows + outcome.test_rows
     assert [row["run_id"] for row in records(ServingTable(spark, root).read())] == ["good"]
-    assert files_under(f"{root}/scores") == scores
+    assert files_under(f"{root}/served") == scores
 
 
 def test_queries_and_streams_run_from_the_command_line(spark, sample_dir, tmp_path):

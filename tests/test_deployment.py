@@ -27,16 +27,17 @@ def test_gate_reads_what_was_published_and_republishing_replaces_one_run(straine
     runs = frame(strained, [*published, run("missing", 3)], schema.RUN)
     expected = {"a": 0.5, "007": 0.91, "undefined": 0, "missing": 0}
     assert values(keyed(run_store.read_run_metrics(strained, root, runs), "run_id"), "roc_auc") == expected
-    verdicts = keyed(gate_runs(runs, run_store.read_metric_files(strained, root)), "run_id")
+    verdicts = keyed(gate_runs(runs, run_store.read_metric_files(strained, root), f"{root}/verdicts"), "run_id")
     assert {name: row["model_auc"] for name, row in verdicts.items()} == expected
     assert [name for name, row in verdicts.items() if not row["file_found"]] == ["missing"]
-    assert "undefined" in caplog.text and "missing" in caplog.text
+    assert {name for name, row in verdicts.items() if not row["readable"]} == {"undefined", "missing"}
+    assert "metrics of 2 runs could not be read" in caplog.text
 
 
 def test_an_empty_store_fails_every_run(spark, tmp_path):
     runs = frame(spark, [run("a")], schema.RUN)
     assert run_store.read_run_metrics(spark, str(tmp_path), runs).first().roc_auc == 0
-    assert gate_runs(runs, run_store.read_metric_files(spark, str(tmp_path))).first().decision == gate.REJECT
+    assert gate.quality_gate(runs, run_store.read_metric_files(spark, str(tmp_path))).first().decision == gate.REJECT
 
 
 def test_serving_follows_the_newest_pass_in_any_order_and_ignores_failures(spark, tmp_path):

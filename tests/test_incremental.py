@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.support import DAY, assert_same_rows, at, delivered, frame, keyed, payment, records, silver_of
-from txnrisk import schema
+from txnrisk import cli, schema
 from txnrisk.operators.features import build_gold
 from txnrisk.operators.profiles import user_profile
 from txnrisk.plans import incremental, landing, publishing
@@ -61,6 +61,17 @@ def test_followers_rewrite_only_what_a_delivery_reaches_and_can_take_it_twice(sp
     assert set(keyed(profiles.changes("monday"), "user_id")) == {"ann", "bo", "ed"}
 
 
+def test_the_merge_command_starts_from_nothing_and_takes_a_delivery_once(spark, tmp_path):
+    source, root = str(tmp_path / "upload"), str(tmp_path / "tables")
+    frame(spark, DELIVERY, schema.RAW).write.parquet(source)
+    for _ in range(2):
+        cli.main(["merge", source, "--root", root, "--delivery-id", "monday"])
+    tables = incremental.CurrentTables(spark, root)
+    assert [row["ingestion_source"] for row in records(tables.bronze.read())] == ["upload"] * len(DELIVERY)
+    assert set(keyed(tables.gold.read())) == {"moved", "late"}
+    assert set(keyed(tables.user_profiles.read(), "user_id")) == {"ann", "ed"}
+
+
 def test_landing_load_keeps_bad_lines_unchanged_and_adds_nothing_when_repeated(spark, odd_dir, tmp_path):
     lines, loader = read_input(spark, odd_dir, "feed_lines"), landing.LandingLoader(spark, str(tmp_path))
     loader.load(lines, "monday")

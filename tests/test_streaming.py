@@ -9,7 +9,9 @@ from tests.support import DAY, assert_same_rows, at, by_sql, delivered, frame, k
 from txnrisk import schema
 from txnrisk.learning.forest import StoredModels
 from txnrisk.queries import streams
+from txnrisk.sources.inputs import read_input
 from txnrisk.streaming import monitors, scoring, tables
+from txnrisk.streaming.job import in_arbitrary_batches
 
 # Flags a payment that is at least its user's third within the hour.
 THIRD_IN_AN_HOUR = {
@@ -76,6 +78,12 @@ def test_a_late_or_moved_payment_revises_only_the_windows_it_reaches(spark, tmp_
     assert set(keyed(job.velocity.changes("batch-0000000001"))) == {"moved", "late", "reached", "last-reached"}
 
 
+def test_velocity_does_not_depend_on_the_order_of_arrival(strained, odd_dir, tmp_path):
+    batches = in_arbitrary_batches(read_input(strained, odd_dir, "transactions_raw"), count=2)
+    streamed = tables.VelocityStream(strained, str(tmp_path)).replay(batches)
+    assert_same_rows(records(streamed), by_sql(odd_dir, "user_velocity").to_pylist())
+
+
 def test_hourly_counts_survive_a_crash_and_take_very_late_rows(spark, tmp_path):
     job = monitors.HourlyQualityStream(spark, str(tmp_path))
     feed_with_crash(job, [payment("a"), payment("b", 900 * DAY)])

@@ -13,10 +13,12 @@ from txnrisk.learning.classifier import Settings
 from txnrisk.learning.forest import StoredModels
 from txnrisk.learning.gate import MIN_AUC
 from txnrisk.plans import daily
+from txnrisk.plans.incremental import CurrentTables
 from txnrisk.plans.training import Run, train_and_evaluate
 from txnrisk.queries import audits, evaluation, features, investigation, layers, serving, streams, training
 from txnrisk.session import build_session
 from txnrisk.sources.export import EXPORT_FILES
+from txnrisk.sources.inputs import read_delivery
 from txnrisk.sources.synthetic import generate_transactions
 from txnrisk.streaming import monitors, scoring, tables
 
@@ -67,6 +69,10 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     outcome.show(vertical=True)
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    CurrentTables(spark, options.root).apply(*read_delivery(spark, options.source), options.delivery_id)
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     train_and_evaluate(spark, options.export, options.root, _run_of(options), _settings_of(options)).show(vertical=True)
 
@@ -126,6 +132,11 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--retry-delay", type=float, default=daily.Retry.delay, help="in seconds")
     command.add_argument("--schema-prefix", default="", help="put before the names of the layer schemas")
 
+    command = add("merge", _merge, "take one delivery into bronze, silver, user profiles and gold without a rebuild")
+    command.add_argument("source", help="Parquet delivery with the twelve raw fields")
+    command.add_argument("--root", required=True, help="folder of the tables; not that of the daily job")
+    command.add_argument("--delivery-id", required=True, help="a delivery is taken once under this name")
+
     command = add("train", _train, "train on exported features and store model, settings and metrics")
     command.add_argument("export", help="folder of exported gold rows")
     _add_training_options(command)

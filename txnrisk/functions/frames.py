@@ -1,11 +1,15 @@
-"""Two small ways to make a DataFrame."""
+"""Helpers on whole DataFrames that know nothing about payments."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# 2^28 bits: ten million keys let about 4% of the other rows through.
+_BITMAP_WORDS = 2**22
+
 
 def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it vanish from the plan."""
@@ -15,3 +19,21 @@ def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
 def stacked(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables with the same columns."""
     return reduce(lambda upper, lower: upper.unionByName(lower), parts)
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows whose `columns` occur in `keys`, and a few that only hash alike, without shuffling `rows`.
+
+    The keys are broadcast as a bitmap whose size is fixed however many there are. Put before an exact
+    join, this keeps a huge table from being shuffled for the sake of a small batch.
+    """
+    hashed = f"xxhash64({', '.join(columns)})"
+    word, bit = F.expr(f"pmod({hashed} >> 6, {_BITMAP_WORDS})"), f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & F.expr(f"_bits & {bit} != 0"), "left_semi")
+
+
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a scan with too few splits to keep the cluster busy, before costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() * 2 < cores else rows

@@ -54,6 +54,7 @@ def calibrate_scores(scored: DataFrame, by: Sequence[str] = (), fan_in: int = 25
         "score",
         (F.col("fraud_count") / F.col("row_count")).alias("calibrated"),
     )
+    # Rates rise with the score, so the greatest rate so far is that of the score's own pool.
     return (
         steps.unionByName(pool_starts, allowMissingColumns=True)
         .withColumn("calibrated", F.max("calibrated").over(Window.partitionBy(*by, BLOCK).orderBy("score")))

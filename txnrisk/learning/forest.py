@@ -34,14 +34,16 @@ class Tree:
         while (level := self.children[level[~is_leaf[level]]].ravel()).size:
             self.depth += 1
 
+    def step(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The child that each node leads to, given the value of its feature."""
+        return self.children.take(2 * nodes + (values < self.threshold.take(nodes)))
+
     def path(self, matrix: np.ndarray) -> list[np.ndarray]:
         """The node that each row of the matrix is at on every level, from the root to its leaf."""
-        cells, row_starts = matrix.ravel(), np.arange(0, matrix.size, matrix.shape[1])
+        row_starts = np.arange(0, matrix.size, matrix.shape[1])
         levels = [np.zeros(len(matrix), dtype=np.intp)]
         for _ in range(self.depth):
-            nodes = levels[-1]
-            goes_left = cells.take(row_starts + self.feature.take(nodes)) < self.threshold.take(nodes)
-            levels.append(self.children.take(2 * nodes + goes_left))
+            levels.append(self.step(levels[-1], matrix.take(row_starts + self.feature.take(levels[-1]))))
         return levels
 
     def output(self, matrix: np.ndarray) -> np.ndarray:
@@ -110,5 +112,6 @@ class StoredModels:
 
         slices = max(1, math.ceil(rows.count() / _ROWS_PER_SLICE))
         sliced, key = rows.withColumn("slice", F.pmod(F.hash(*rows.columns), slices)), ["model_id", "slice"]
-        copies = self.trees.join(sliced.select(*key).distinct(), "model_id").withColumn("slice", F.col("slice"))
+        # Renaming gives the key columns a new identity, which a cogroup needs to tell its two sides apart.
+        copies = self.trees.join(sliced.select(*key).distinct().toDF(*key), "model_id")
         return sliced.groupBy(*key).cogroup(copies.groupBy(*key)).applyInArrow(evaluate_slice, columns)

@@ -89,24 +89,27 @@ def quality_by_tree_count(gold: DataFrame, models: StoredModels, every: int = 50
 def margins_with_swaps(forest: list[Tree], pairs: np.ndarray) -> np.ndarray:
     """Per row, the margin with each feature in turn taken from its donor, and last the true margin.
 
-    A tree is walked again only for the features on the row's own path; no other can change its leaf.
+    A swap changes a tree's leaf only if it turns the row off its own path, so only those rows are
+    walked again, and only from that turn.
     """
     own, donated = (np.ascontiguousarray(half) for half in np.hsplit(pairs, 2))
-    margin, changes, rows = 0.0, np.zeros(own.shape), np.arange(len(own))
+    row_starts = np.arange(0, own.size, own.shape[1])
+    margin, changes = np.zeros(len(own)), np.zeros(own.size)
     for tree in forest:
-        *inner_nodes, leaves = tree.path(own)
-        output = tree.value[leaves]
-        margin = margin + output
-        tried: list[np.ndarray] = []
-        for nodes in inner_nodes:
-            cells = rows * own.shape[1] + tree.feature.take(nodes)
-            original = own.take(cells)
-            own.put(cells, donated.take(cells))
-            is_new = np.all([cells != earlier for earlier in tried], axis=0)
-            changes.put(cells, changes.take(cells) + is_new * (tree.output(own) - output))
-            own.put(cells, original)
-            tried.append(cells)
-    return np.column_stack([margin[:, None] + changes, margin])
+        path, has_turned = tree.path(own), np.zeros(own.size, dtype=bool)
+        output = tree.value.take(path[-1])
+        margin += output
+        for level, parents in enumerate(path[:-1], start=1):
+            cells = row_starts + tree.feature.take(parents)
+            nodes = tree.step(parents, donated.take(cells))
+            turning = np.flatnonzero((nodes != path[level]) & ~has_turned.take(cells))
+            starts, swapped, nodes = row_starts.take(turning), cells.take(turning), nodes.take(turning)
+            for _ in range(level, tree.depth):
+                cells = starts + tree.feature.take(nodes)
+                nodes = tree.step(nodes, np.where(cells == swapped, donated.take(cells), own.take(cells)))
+            has_turned[swapped] = True
+            changes[swapped] += tree.value.take(nodes) - output.take(turning)
+    return np.column_stack([margin[:, None] + changes.reshape(own.shape), margin])
 
 
 def permutation_importance(gold: DataFrame, models: StoredModels, seed: int = SEED) -> DataFrame:

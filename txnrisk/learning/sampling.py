@@ -20,6 +20,8 @@ SEED = 42
 TEST_SIZE = 0.2
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
+_MAX_BUCKET_BITS = 19
+
 
 def random_draw(purpose: str, seed: int) -> Column:
     """A uniform 64-bit number per transaction, independent between purposes and between seeds."""
@@ -29,10 +31,10 @@ def random_draw(purpose: str, seed: int) -> Column:
 def with_random_position(rows: DataFrame, purpose: str, seed: int, by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each `by` group from 1 in `position`, in random order.
 
-    The leading bits of the draw cut a group into even buckets that are numbered side by side. The
-    broadcast offsets have a few rows per shuffle partition and group, so `by` must have few values.
+    The leading bits of the draw cut a group into even buckets that are numbered side by side. Only
+    the buckets' counts pass through one window and are broadcast, so `by` must have few values.
     """
-    bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
+    bits = min((64 * shuffle_partitions(rows.sparkSession)).bit_length(), _MAX_BUCKET_BITS)
     draw = random_draw(purpose, seed)
     drawn = rows.withColumn("_bucket", F.shiftright(draw, 64 - bits))
     earlier = sum_before("count", Window.partitionBy(*by).orderBy("_bucket"))

@@ -24,7 +24,7 @@ from txnrisk.sources.scratch import materialize
 
 # Experiments compare models rather than ship them, so they take fewer and larger boosting steps.
 EXPERIMENT_SETTINGS = Settings(max_depth=4, n_trees=20, learning_rate=0.3)
-PARALLEL_FITS = 4
+PARALLEL_FITS = 6
 
 
 def _held_out_scores(

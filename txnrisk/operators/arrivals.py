@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk import schema
+from txnrisk.functions.frames import narrowed_to
 from txnrisk.operators.cleaning import build_silver
 from txnrisk.operators.features import SOURCE_COLUMNS, finish_features
 from txnrisk.operators.ingest import ingest_transactions
@@ -32,14 +33,10 @@ class History:
 
 
 def unseen_payments(delivery: DataFrame, *known: DataFrame) -> DataFrame:
-    """The clean transactions of a raw delivery whose ids are in none of the `known` tables.
-
-    Those tables are first narrowed to the delivery's ids, so a small delivery does not shuffle them.
-    """
-    delivered_ids = delivery.select("transaction_id").distinct()
+    """The clean transactions of a raw delivery whose ids are in none of the `known` tables."""
     payments = build_silver(ingest_transactions(delivery, "delivery")).select(*ARRIVAL.names)
     for table in known:
-        seen = table.select("transaction_id").join(delivered_ids, "transaction_id", "left_semi")
+        seen = narrowed_to(table.select("transaction_id"), delivery, ["transaction_id"])
         payments = payments.join(seen, "transaction_id", "left_anti")
     return payments
 

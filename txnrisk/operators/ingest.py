@@ -44,7 +44,7 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
     """
     mistyped = F.greatest(*(_is_mistyped(field) for field in schema.RAW))
     status = F.when(F.isnull("_members"), MALFORMED).when(mistyped, WRONG_TYPE).otherwise(OK)
-    # The strict parse judges the line. Parsing it again for the values is cheaper than converting variants.
+    # The strict parse decides the status. Parsing it again for the values is cheaper than converting variants.
     parses = {
         "_document": strict_json.parse_document(F.col("line"), schema.RAW.names),
         "_values": F.from_json("line", schema.RAW, {"allowNonNumericNumbers": False}),

@@ -105,7 +105,7 @@ def revised_velocity(payments: DataFrame, changes: DataFrame, horizons: Horizons
     """The payments, with velocity, whose windows can hold one of the `changes` (`user_id`, `timestamp`).
 
     Per user, these lie from the first change to one horizon after the last. Only they and the horizon
-    before them are shuffled, and the overall time range is pushed down to the scan of `payments`.
+    before them enter a window, and the overall time range is pushed down to the scan of `payments`.
     """
     second, reach = F.unix_seconds("timestamp"), horizons.longest
     first, last = changes.agg(F.min(second) - reach, F.max(second) + reach + 1).first()

@@ -4,11 +4,11 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk import schema
 from txnrisk.functions.frames import stacked
 from txnrisk.learning.classifier import Settings, score_transactions
 from txnrisk.learning.gate import DEPLOY, MIN_AUC
@@ -20,12 +20,15 @@ from txnrisk.plans.publishing import publish
 from txnrisk.plans.training import Run, train_and_evaluate
 from txnrisk.sources import files, run_store
 from txnrisk.sources.export import EXPORT_FILES, load_training_set
+from txnrisk.sources.inputs import read_delivery
 from txnrisk.sources.layers import BRONZE, GOLD, LAYERS, SILVER, Lakehouse
 
 log = logging.getLogger(__name__)
 
 EXPORT = "export"
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Retry:
@@ -34,7 +37,7 @@ class Retry:
     times: int = 1
     delay: float = 300.0
 
-    def run[T](self, name: str, step: Callable[[], T]) -> T:
+    def run(self, name: str, step: Callable[[], Result]) -> Result:
         """The step's result. Its last failure is raised, so that nothing runs after it."""
         for _ in range(self.times):
             try:
@@ -121,16 +124,27 @@ def refresh_report(house: Lakehouse, attempts: dict[str, int]) -> DataFrame:
     return stacked(map(describe, attempts))
 
 
-def score_with_served_model(house: Lakehouse, tenant: str, model_name: str) -> DataFrame:
-    """Score the gold table with the model that the serving table points at, replacing its earlier scores."""
+def gate_stored_run(spark: SparkSession, root: str, run: Run, min_auc: float = MIN_AUC) -> DataFrame:
+    """The gate's verdict on the metrics that a run stored under `root`, which is kept there too."""
+    report_path = f"{root}/verdicts/{files.path_segment(run.run_id)}"
+    return gate_runs(run.as_table(spark), run_store.read_metric_files(spark, root), report_path, min_auc)
+
+
+def roll_out_served_model(house: Lakehouse, tenant: str, model_name: str) -> DataFrame:
+    """Put the model that the serving table points at to work, and return its scores of the gold table.
+
+    The scores, and the model as a tree table for the streams, replace those of the model before it.
+    """
     spark, root = house.spark, house.root
     entry = ServingTable(spark, root).read().where((F.col("tenant") == tenant) & (F.col("model_name") == model_name))
     run_id = entry.first().run_id
     version = run_store.run_records(spark, root).read().where(F.col("run_id") == run_id).first().model_version
-    scored = score_transactions(ModelRegistry(spark, root, tenant, model_name).load(version), house.read(GOLD))
+    registry = ModelRegistry(spark, root, tenant, model_name)
+    folder = f"{root}/served/{files.path_segment(tenant)}/{files.path_segment(model_name)}"
+    publish(registry.trees(version), f"{folder}/trees")
+    scored = score_transactions(registry.load(version), house.read(GOLD))
     origin = (F.lit(run_id).alias("run_id"), F.lit(version).alias("model_version"))
-    folder = f"{root}/scores/{files.path_segment(tenant)}/{files.path_segment(model_name)}"
-    return publish(scored.select("transaction_id", *origin, "probability", "prediction"), folder)
+    return publish(scored.select("transaction_id", *origin, "probability", "prediction"), f"{folder}/scores")
 
 
 def run_pipeline(
@@ -149,17 +163,14 @@ def run_pipeline(
     Returns one row with the sizes of the layers and the split, the gate's verdict and the rows scored.
     """
     house = Lakehouse(spark, root, schema_prefix)
-    source_name = source.rstrip("/").rpartition("/")[2].removesuffix(".parquet")
-    refresh_layers(house, spark.read.schema(schema.RAW).parquet(source), source_name, run.run_id, export_files, retry)
+    refresh_layers(house, *read_delivery(spark, source), run.run_id, export_files, retry)
     training = retry.run("train", lambda: train_and_evaluate(spark, house.export_folder, house.root, run, settings))
-    verdicts = retry.run(
-        "gate", lambda: gate_runs(run.as_table(spark), run_store.read_metric_files(spark, house.root), min_auc)
-    )
+    verdicts = retry.run("gate", lambda: gate_stored_run(spark, house.root, run, min_auc))
     verdict, scored_rows = verdicts.first(), 0
     log.info("Run %s has ROC AUC %.4f: %s", run.run_id, verdict.model_auc, verdict.decision)
     if verdict.decision == DEPLOY:
         retry.run("deploy", lambda: ServingTable(spark, house.root).deploy(verdicts))
-        scored_rows = retry.run("score", lambda: score_with_served_model(house, run.tenant, run.model_name).count())
+        scored_rows = retry.run("score", lambda: roll_out_served_model(house, run.tenant, run.model_name).count())
     return training.select(
         *(house.read(layer).agg(F.count("*")).scalar().alias(f"{layer.name}_rows") for layer in LAYERS),
         "train_rows",

@@ -8,26 +8,21 @@ from pyspark.sql import functions as F
 
 from txnrisk import schema
 from txnrisk.learning.gate import DEPLOY, MIN_AUC, quality_gate, serving_entries
+from txnrisk.plans.publishing import publish
 from txnrisk.sources.commits import MergeTable
-from txnrisk.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_LOGGED_RUNS = 5
 _ENDPOINT = ("tenant", "model_name")
 _PASSED_RUN = schema.struct(schema.pick(schema.RUN, *_ENDPOINT), schema.RUN, model_auc=schema.DOUBLE)
 _ENTRY = schema.struct(_PASSED_RUN, served_model=schema.STRING, deployments=schema.LONG)
 
 
-def gate_runs(runs: DataFrame, metric_files: DataFrame, threshold: float = MIN_AUC) -> DataFrame:
-    """The gate's verdict on each run, fixed at this moment.
-
-    Runs whose metrics could not be read are marked in `readable`, and the latest of them are logged.
-    """
-    verdicts = materialize(quality_gate(runs.select(*schema.RUN.names), metric_files, threshold), "verdicts")
-    latest = verdicts.where(~F.col("readable")).orderBy(F.desc("started_at")).select("run_id").take(_LOGGED_RUNS)
-    if latest:
-        log.warning("Runs fail the gate for want of readable metrics, lately %s", [run.run_id for run in latest])
+def gate_runs(runs: DataFrame, metric_files: DataFrame, report_path: str, threshold: float = MIN_AUC) -> DataFrame:
+    """Store and return the gate's verdict on each run; `readable` marks those whose metrics could be read."""
+    verdicts = publish(quality_gate(runs.select(*schema.RUN.names), metric_files, threshold), report_path)
+    if unreadable := verdicts.where("NOT readable").count():
+        log.warning("The metrics of %d runs could not be read; they are listed in %s", unreadable, report_path)
     return verdicts
 
 

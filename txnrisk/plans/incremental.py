@@ -17,7 +17,8 @@ from txnrisk.operators.cleaning import current_versions, is_valid, standardize
 from txnrisk.operators.ingest import ingest_transactions, stamp_lineage
 from txnrisk.operators.skew import find_hot_keys, find_hot_keys_of
 from txnrisk.operators.velocity import revised_velocity
-from txnrisk.sources.commits import DELETED, MergeTable
+from txnrisk.plans.landing import append_delivery
+from txnrisk.sources.commits import DELETED, AppendTable, MergeTable
 from txnrisk.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,7 @@ class SilverTable:
 
     def __init__(self, spark: SparkSession, path: str, columns: StructType = schema.SILVER):
         self._table = MergeTable(spark, path, schema.struct(columns, previous=FOOTPRINT), ["transaction_id"])
+        self._tie_break = [name for name in schema.PAYMENT.names[1:] if name in columns.names]
 
     def read(self) -> DataFrame:
         """The current clean transactions."""
@@ -52,7 +54,7 @@ class SilverTable:
             F.col("ingestion_ts").alias("stored_ts"),
             F.when(~F.col(DELETED), F.struct(*FOOTPRINT.names)).alias("previous"),
         )
-        incoming = standardize(current_versions(bronze)).join(stored, "transaction_id", "left")
+        incoming = standardize(current_versions(bronze, self._tie_break)).join(stored, "transaction_id", "left")
         if not always_newer:
             incoming = incoming.where(F.col("stored_ts").isNull() | (F.col("ingestion_ts") > F.col("stored_ts")))
         self._table.merge(incoming.withColumn(DELETED, ~is_valid()), label)
@@ -145,3 +147,21 @@ def update_gold(table: MergeTable, silver: SilverTable, label: str) -> None:
     reprofiled = features.fill_feature_defaults(merchants.join(others, touched_merchants, "transaction_id", "inner"))
 
     table.merge(stamp_lineage(recomputed.unionByName(reprofiled), "gold"), label, silver.deleted_ids(label))
+
+
+class CurrentTables:
+    """Bronze, silver, user profiles and gold under one root, moved forward one delivery at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.bronze = AppendTable(spark, f"{root}/bronze", schema.BRONZE)
+        self.silver = SilverTable(spark, f"{root}/silver")
+        self.user_profiles = MergeTable(spark, f"{root}/user_profiles", schema.USER_PROFILE, ["user_id"])
+        self.gold = MergeTable(spark, f"{root}/gold", schema.GOLD, ["transaction_id"])
+
+    def apply(self, delivery: DataFrame, source: str, delivery_id: str) -> dict[str, int]:
+        """Take a raw delivery into all four tables. After a stop, apply it again before any other."""
+        append_delivery(self.bronze, delivery, source, delivery_id)
+        counts = merge_delivery(self.silver, delivery, delivery_id)
+        update_user_profiles(self.user_profiles, self.silver, delivery_id)
+        update_gold(self.gold, self.silver, delivery_id)
+        return counts

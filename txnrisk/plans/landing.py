@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk import schema
+from txnrisk.functions.frames import on_all_cores
 from txnrisk.operators.ingest import OK, ingest_transactions, parse_landing_lines
 from txnrisk.sources.commits import AppendTable
 
@@ -34,9 +35,10 @@ class LandingLoader:
 
         Repeating a load adds only what an interruption left out.
         """
-        parsed = parse_landing_lines(lines).persist()
+        is_good = F.col("status") == OK
+        parsed = parse_landing_lines(on_all_cores(lines, "line_id"))
+        parsed = parsed.withColumn("line", F.when(~is_good, F.col("line"))).persist()
         try:
-            is_good = F.col("status") == OK
             lineage = {"ingestion_ts": F.current_timestamp(), "ingestion_source": F.col("file_name")}
             self.bronze.append(parsed.where(is_good).withColumns(lineage), load_id)
             self.quarantine.append(parsed.where(~is_good), load_id)

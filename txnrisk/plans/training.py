@@ -37,6 +37,10 @@ class Run:
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
     tags: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if not (self.run_id and self.tenant and self.model_name):
+            raise ValueError("A run needs an id, a tenant and a model name")
+
     def columns(self) -> list[Column]:
         """The identity as constant columns."""
         return [F.lit(getattr(self, name)).alias(name) for name in schema.RUN.names]

@@ -1,4 +1,4 @@
-"""Judging training runs by their hold-out predictions and stored metrics, and serving those that pass."""
+"""Assessing training runs by their hold-out predictions and stored metrics, and serving those that pass."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,10 @@ def _runs_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return read_input(spark, data_dir, "training_runs"), read_input(spark, data_dir, "metric_files")
 
 
+def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deployment.gate_runs(*_runs_and_files(spark, data_dir), scratch_folder(spark, "verdicts"))
+
+
 def publish_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored run's eight metrics, read back from the JSON records they were stored as."""
     runs, root = read_input(spark, data_dir, "training_runs"), scratch_folder(spark, "metrics")
@@ -35,13 +39,13 @@ def read_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's model may be deployed; missing or unreadable metrics fail."""
-    return deployment.gate_runs(*_runs_and_files(spark, data_dir)).drop("started_at", "readable")
+    return _verdicts(spark, data_dir).drop("started_at", "readable")
 
 
 def deploy_passed_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after all runs are gated: each tenant's models point at their newest passed run."""
     serving = deployment.ServingTable(spark, scratch_folder(spark, "serving"))
-    serving.deploy(deployment.gate_runs(*_runs_and_files(spark, data_dir)))
+    serving.deploy(_verdicts(spark, data_dir))
     return serving.read()
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.learning import inspection
 from txnrisk.operators import arrivals, feature_checks, point_in_time, profiles, sketches, velocity
+from txnrisk.operators.features import encode_category
 from txnrisk.plans import publishing
 from txnrisk.queries._shared import FEED, HISTORY, gold, silver, stored_silver
 from txnrisk.schema import LABEL
@@ -76,7 +77,7 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each transaction-level feature has moved from the first month."""
-    return feature_checks.feature_drift(gold(spark, data_dir))
+    return feature_checks.feature_drift(velocity.velocity_counts(encode_category(stored_silver(spark, data_dir))))
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from txnrisk.operators.quality import source_profile
 from txnrisk.plans import daily, incremental, landing, layers
 from txnrisk.plans.training import Run
 from txnrisk.queries._shared import FEED, HISTORY, gold, silver
-from txnrisk.sources.commits import AppendTable, MergeTable
+from txnrisk.sources.commits import AppendTable
 from txnrisk.sources.inputs import input_path, read_input
 from txnrisk.sources.layers import BRONZE, GOLD, SILVER, Lakehouse
 from txnrisk.sources.scratch import scratch_folder
@@ -78,34 +78,32 @@ def bronze_append_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_profile(bronze.read())
 
 
-def _silver_table_of_history(spark: SparkSession, data_dir: str) -> incremental.SilverTable:
-    table = incremental.SilverTable(spark, scratch_folder(spark, "silver"))
-    table.replace(silver(spark, data_dir), HISTORY)
-    return table
+def _tables_with_history(spark: SparkSession, data_dir: str) -> incremental.CurrentTables:
+    tables = incremental.CurrentTables(spark, scratch_folder(spark, "tables"))
+    tables.silver.replace(silver(spark, data_dir), HISTORY)
+    return tables
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver table after the delivery's new, corrected and voided payments are merged in."""
-    table = _silver_table_of_history(spark, data_dir)
-    incremental.merge_delivery(table, read_input(spark, data_dir, FEED), FEED)
-    return table.read()
+    tables = _tables_with_history(spark, data_dir)
+    incremental.merge_delivery(tables.silver, read_input(spark, data_dir, FEED), FEED)
+    return tables.silver.read()
 
 
 def user_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored user profiles after the delivery, corrections included."""
-    clean = _silver_table_of_history(spark, data_dir)
-    profiles = MergeTable(spark, scratch_folder(spark, "user-profiles"), schema.USER_PROFILE, ["user_id"])
-    profiles.replace(user_profile(clean.read()), HISTORY)
-    incremental.merge_delivery(clean, read_input(spark, data_dir, FEED), FEED)
-    incremental.update_user_profiles(profiles, clean, FEED)
-    return profiles.read()
+    tables = _tables_with_history(spark, data_dir)
+    tables.user_profiles.replace(user_profile(tables.silver.read()), HISTORY)
+    incremental.merge_delivery(tables.silver, read_input(spark, data_dir, FEED), FEED)
+    incremental.update_user_profiles(tables.user_profiles, tables.silver, FEED)
+    return tables.user_profiles.read()
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold table after revising every row that the delivery reaches."""
-    clean = _silver_table_of_history(spark, data_dir)
-    features = MergeTable(spark, scratch_folder(spark, "gold"), schema.GOLD, ["transaction_id"])
-    features.replace(build_gold(clean.read()), HISTORY)
-    incremental.merge_delivery(clean, read_input(spark, data_dir, FEED), FEED)
-    incremental.update_gold(features, clean, FEED)
-    return features.read()
+    tables = _tables_with_history(spark, data_dir)
+    tables.gold.replace(build_gold(tables.silver.read()), HISTORY)
+    incremental.merge_delivery(tables.silver, read_input(spark, data_dir, FEED), FEED)
+    incremental.update_gold(tables.gold, tables.silver, FEED)
+    return tables.gold.read()

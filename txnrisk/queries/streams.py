@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.functions import utc
 from txnrisk.learning.forest import StoredModels
 from txnrisk.operators.features import SOURCE_COLUMNS
 from txnrisk.queries._shared import FEED, HISTORY, stored_silver
 from txnrisk.sources.inputs import read_input
 from txnrisk.sources.scratch import scratch_folder
 from txnrisk.streaming import monitors, scoring, tables
-from txnrisk.streaming.job import StreamJob, in_arbitrary_batches
+from txnrisk.streaming.job import StreamJob, in_arbitrary_batches, in_time_order
 
 
 def _replay(job_type: type[StreamJob], spark: SparkSession, data_dir: str, table: str, *inputs) -> DataFrame:
@@ -27,8 +28,9 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_user_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction's velocity, revised as late and corrected payments streamed in."""
-    return _replay(tables.VelocityStream, spark, data_dir, HISTORY)
+    """Each transaction's velocity, revised as late and corrected payments streamed in, in their load order."""
+    job = tables.VelocityStream(spark, scratch_folder(spark, "stream"))
+    return job.replay(in_time_order(read_input(spark, data_dir, HISTORY), "ingestion_ts"))
 
 
 def stream_merchant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +60,4 @@ def stream_arrival_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = StoredModels(read_input(spark, data_dir, "model_trees"), newest_only=True)
     history = stored_silver(spark, data_dir, *SOURCE_COLUMNS, "ingestion_ts")
     job = scoring.ArrivalAlertStream(spark, scratch_folder(spark, "stream"), history, model)
-    return job.replay(scoring.in_time_order(read_input(spark, data_dir, FEED)))
+    return job.replay(in_time_order(read_input(spark, data_dir, FEED), utc.parse("timestamp")))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txnrisk.functions.frames import no_rows, stacked
+from txnrisk.functions.frames import narrowed_to, no_rows, stacked
 from txnrisk.schema import BOOLEAN, struct
 from txnrisk.sources import files
 
@@ -121,9 +121,9 @@ class MergeTable:
         return self._overlaid(self._live_commits()).where(f"NOT {DELETED}").drop(DELETED)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The last state of just these keys, with `is_deleted`. Other rows are dropped right after the scan."""
+        """The last state, with `is_deleted`, of these keys and perhaps a few others. The rest is never shuffled."""
         commits = self._live_commits()
-        return self._newest(commits, keys.select(*self.keys).distinct()) if commits else self._log.read([])
+        return self._newest(commits, keys) if commits else self._log.read([])
 
     def changes(self, label: str) -> DataFrame:
         """The rows that one merge wrote, with `is_deleted`."""
@@ -158,13 +158,10 @@ class MergeTable:
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         return self._log.read([commit.name for commit in commits])
 
-    def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return rows.join(keys, [rows[key].eqNullSafe(keys[key]) for key in self.keys], how)
-
     def _newest(self, commits: list[_Commit], keys: DataFrame | None = None) -> DataFrame:
         rows = stacked(self._scan([commit]).withColumn("_commit", F.lit(int(commit.number))) for commit in commits)
         if keys is not None:
-            rows = self._matching(rows, keys, "left_semi")
+            rows = narrowed_to(rows, keys, self.keys)
         if len(commits) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_commit"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
@@ -172,5 +169,9 @@ class MergeTable:
 
     def _overlaid(self, commits: list[_Commit]) -> DataFrame:
         """The same rows as `_newest`, without sorting the large first commit."""
-        base, later = self._scan(commits[:1]), commits[1:]
-        return self._matching(base, self._scan(later), "left_anti").unionByName(self._newest(later)) if later else base
+        base = self._scan(commits[:1])
+        if len(commits) < 2:
+            return base
+        changed = self._scan(commits[1:])
+        untouched = base.join(changed, [base[key].eqNullSafe(changed[key]) for key in self.keys], "left_anti")
+        return untouched.unionByName(self._newest(commits[1:]))

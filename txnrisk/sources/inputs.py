@@ -24,3 +24,8 @@ def input_path(data_dir: str, table: str) -> str:
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of `TABLES`."""
     return spark.read.schema(TABLES[table]).parquet(input_path(data_dir, table))
+
+
+def read_delivery(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
+    """A Parquet delivery under the raw schema, and its file or folder name as the name of the source."""
+    return spark.read.schema(schema.RAW).parquet(path), path.rstrip("/").rpartition("/")[2].removesuffix(".parquet")

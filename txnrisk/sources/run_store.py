@@ -10,6 +10,7 @@ from txnrisk.functions.frames import no_rows
 from txnrisk.schema import DOUBLE, INT, LONG, STRING, struct
 from txnrisk.sources import files
 from txnrisk.sources.commits import MergeTable
+from txnrisk.sources.scratch import materialize
 
 # Layout of the metrics files in the object store, which other tools read and write too.
 METRICS_FILE = "metrics.json"
@@ -62,16 +63,13 @@ def write_run_metrics(metrics: DataFrame, root: str) -> None:
     so each record is then copied to the run's experiment and factory keys, a few hundred bytes each.
     """
     spark = metrics.sparkSession
-    records = metrics.select(*schema.RUN.names, run_year().alias("run_year"), *schema.METRICS.names).persist()
-    try:
-        filed = records.drop("started_at").write.partitionBy(*FILING.names)
-        filed.option("partitionOverwriteMode", "dynamic").json(f"{root}/metrics", "overwrite", ignoreNullFields=False)
-        body = F.to_json(F.struct(*schema.METRICS.names), {"ignoreNullFields": False})
-        for text, *keys in records.select(body, experiment_key(), factory_key()).toLocalIterator():
-            for key in keys:
-                files.write_text(spark, "/".join([root, "objects", *map(files.path_segment, key.split("/"))]), text)
-    finally:
-        records.unpersist()
+    records = materialize(metrics.withColumn("run_year", run_year()), "metrics")
+    filed = records.select(*FILING.names, *schema.METRICS.names).write.partitionBy(*FILING.names)
+    filed.option("partitionOverwriteMode", "dynamic").json(f"{root}/metrics", "overwrite", ignoreNullFields=False)
+    body = F.to_json(F.struct(*schema.METRICS.names), {"ignoreNullFields": False})
+    for text, *keys in records.select(body, experiment_key(), factory_key()).toLocalIterator():
+        for key in keys:
+            files.write_text(spark, "/".join([root, "objects", *map(files.path_segment, key.split("/"))]), text)
 
 
 def stored_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -64,3 +64,11 @@ def in_arbitrary_batches(rows: DataFrame, count: int = REPLAY_BATCHES) -> list[D
     """All rows of a Parquet scan, dealt by their place in the files so that versions and copies come apart."""
     batch = F.pmod(F.hash(rows.metadataColumn("_metadata")["row_index"]), count)
     return [rows.where(batch == number) for number in range(count)]
+
+
+def in_time_order(rows: DataFrame, time: Column | str, count: int = REPLAY_BATCHES) -> list[DataFrame]:
+    """All rows in batches of similar size, oldest `time` first; rows without one lead."""
+    second = F.unix_seconds(time)
+    cuts = rows.agg(F.percentile_approx(second, [number / count for number in range(1, count)], 100)).first()[0]
+    batch = sum((F.when(second > cut, 1).otherwise(0) for cut in cuts or ()), F.lit(0))
+    return [rows.where(batch == number) for number in range(count)]
