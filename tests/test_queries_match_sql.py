@@ -32,6 +32,7 @@ QUERIES = [
     audits.cleaning_rejects,
     audits.redelivery_conflicts,
     audits.daily_load_profile,
+    audits.label_maturity,
     features.user_profile,
     features.merchant_profile,
     features.user_velocity,
@@ -58,6 +59,7 @@ QUERIES = [
     evaluation.deploy_passed_models,
     evaluation.run_metrics_history,
     evaluation.roc_auc,
+    evaluation.roc_auc_confidence,
     evaluation.binary_metrics,
     evaluation.classification_report,
     evaluation.roc_curve,
@@ -71,6 +73,7 @@ QUERIES = [
     serving.daily_review_queue,
     serving.score_reason_codes,
     serving.stored_model_auc_by_round,
+    serving.stored_model_weekly_quality,
     serving.serving_feature_skew,
     streams.stream_bronze_ingest,
     streams.stream_silver_upsert,

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import keyed, records
+from txnrisk.functions.frames import narrowed_to
 from txnrisk.learning import metrics
 from txnrisk.operators import network, profiles, running
 from txnrisk.operators.cleaning import build_silver
 from txnrisk.operators.skew import find_hot_keys
 from txnrisk.queries._shared import gold
 from txnrisk.sources.inputs import read_input
+from txnrisk.sources.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +47,16 @@ def test_salted_join_spreads_hot_and_null_keys_over_tasks(skewed):
     assert tasks["hot"]["count"] > 1 and tasks[None]["count"] > 1 and tasks["key7"]["count"] == 1
 
 
+def test_narrowing_keeps_every_wanted_row_and_skips_files_out_of_range(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    stored = materialize(session.range(50_000, numPartitions=10).selectExpr("nullif(id, 0) AS id"), "stored")
+    narrowed = narrowed_to(stored, session.sql("VALUES (40007L), (40007L), (44000L), (NULL) AS keys(id)"), ["id"])
+    assert {row.id for row in narrowed.collect()} == {40_007, 44_000, None}
+    scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 10_000
+
+
 def test_running_sums_carry_across_blocks(skewed):
     found = records(running.running_sums(skewed, ["key"], F.desc("id"), ["id"]).orderBy("key", F.desc("id")))
     for _, group in itertools.groupby(found, lambda row: row["key"]):

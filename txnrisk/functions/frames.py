@@ -24,13 +24,18 @@ def stacked(parts: Iterable[DataFrame]) -> DataFrame:
 def narrowed_to(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All rows whose `columns` occur in `keys`, and a few that only hash alike, without shuffling `rows`.
 
-    The keys are broadcast as a bitmap whose size is fixed however many there are. Put before an exact
-    join, this keeps a huge table from being shuffled for the sake of a small batch.
+    Put before an exact join, this keeps a huge table from being shuffled for the sake of a small batch.
+    The range of the first column lets a Parquet scan skip older data where ids grow with time. The keys
+    themselves are broadcast as a bitmap, whose size has a fixed bound however many there are.
     """
+    leading = F.col(columns[0])
+    [ends] = keys.agg(F.min(leading), F.max(leading)).toArrow().to_pylist()
+    in_range = leading.between(*map(F.lit, ends.values()))
     hashed = f"xxhash64({', '.join(columns)})"
     word, bit = F.expr(f"pmod({hashed} >> 6, {_BITMAP_WORDS})"), f"shiftleft(1L, int({hashed} & 63))"
     bitmap = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & F.expr(f"_bits & {bit} != 0"), "left_semi")
+    is_marked = (word == F.col("_word")) & F.expr(f"_bits & {bit} != 0")
+    return rows.where(in_range | leading.isNull()).join(F.broadcast(bitmap), is_marked, "left_semi")
 
 
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Why a stored model scores as it does: per transaction, per number of trees and per feature."""
+"""Why and how well a stored model scores: per transaction, number of trees, week and feature."""
 
 import math
 
@@ -6,9 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.functions import utc
 from txnrisk.functions.numeric import NOISE, rounded_for_comparison
 from txnrisk.learning.forest import StoredModels, Tree
-from txnrisk.learning.metrics import roc_auc
+from txnrisk.learning.metrics import evaluate_scores, roc_auc
 from txnrisk.learning.sampling import SEED, random_draw
 from txnrisk.learning.scoring import score_with_newest
 from txnrisk.operators.feature_checks import feature_array, feature_name, labelled
@@ -86,6 +87,13 @@ def quality_by_tree_count(gold: DataFrame, models: StoredModels, every: int = 50
     )
 
 
+def quality_by_week(gold: DataFrame, models: StoredModels) -> DataFrame:
+    """The newest model's eight metrics on each week's labelled payments; weeks start on Monday."""
+    weeks = labelled(gold).withColumn("week_start", F.trunc(utc.date("timestamp"), "week"))
+    scored = score_with_newest(weeks, models, "week_start", LABEL).withColumnRenamed("probability", "score")
+    return evaluate_scores(scored, ["model_id", "week_start"])
+
+
 def margins_with_swaps(forest: list[Tree], pairs: np.ndarray) -> np.ndarray:
     """Per row, the margin with each feature in turn taken from its donor, and last the true margin.
 

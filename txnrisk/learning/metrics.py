@@ -5,6 +5,7 @@ group in one task, and none thins out or bins the scores unless its name says so
 """
 
 from collections.abc import Mapping, Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -159,6 +160,39 @@ def precision_recall_summary(scored: DataFrame, by: Sequence[str] = ()) -> DataF
     )
 
 
+def roc_auc_confidence(scored: DataFrame, by: Sequence[str] = (), level: float = 0.95) -> DataFrame:
+    """The AUC with its standard error and confidence interval after DeLong et al. (1988).
+
+    Each row's placement is the share of the other class that it is ranked rightly against. The AUC is
+    their mean in either class, and its variance comes from their spread; it needs two rows per class.
+    """
+    points = _roc_points(scored, by).withColumns(
+        {
+            "fraud_place": F.expr("1 - try_divide(legit_rows_before + legit_rows / 2, legit_rows_total)"),
+            "legit_place": F.expr("try_divide(fraud_rows_before + fraud_rows / 2, fraud_rows_total)"),
+        }
+    )
+
+    def moment(side: str, power: int) -> Column:
+        return F.expr(f"try_divide(sum({side}_rows * pow({side}_place, {power})), sum({side}_rows))")
+
+    def variance_from(side: str) -> Column:
+        return F.try_divide(F.abs(moment(side, 2) - moment(side, 1) ** 2), F.sum(f"{side}_rows") - 1)
+
+    auc, reach = F.col("roc_auc"), F.col("standard_error") * NormalDist().inv_cdf((1 + level) / 2)
+    return (
+        points.groupBy(*by)
+        .agg(
+            F.sum("fraud_rows").alias("fraud_rows"),
+            F.sum("legit_rows").alias("legit_rows"),
+            moment("fraud", 1).alias("roc_auc"),
+            F.sqrt(variance_from("fraud") + variance_from("legit")).alias("standard_error"),
+        )
+        .withColumn("auc_low", F.when(auc - reach < 0, 0.0).otherwise(auc - reach))
+        .withColumn("auc_high", F.when(auc + reach > 1, 1.0).otherwise(auc + reach))
+    )
+
+
 def threshold_sweep(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The confusion matrix and rates at each threshold from 0.00 to 0.99, marking the lowest with the best F1."""
     nearest = F.rint(F.col("score") * 100)

@@ -71,3 +71,8 @@ def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's daily volume, invalid rows, redeliveries and lateness."""
     return quality.daily_load_profile(read_input(spark, data_dir, HISTORY))
+
+
+def label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days fraud reports take to arrive, to know which recent payments are too young to train on."""
+    return quality.label_maturity(read_input(spark, data_dir, HISTORY))

@@ -59,6 +59,11 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_auc(_predictions(spark, data_dir), _BY_RUN)
 
 
+def roc_auc_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's ROC AUC with a 95% confidence interval, and whether its gate verdict is more than luck."""
+    return gate.gate_outlook(metrics.roc_auc_confidence(_predictions(spark, data_dir), _BY_RUN))
+
+
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's confusion matrix, precision, recall and F1, which need no ranking of the scores."""
     return metrics.binary_metrics(_predictions(spark, data_dir), _BY_RUN)

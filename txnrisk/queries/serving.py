@@ -45,6 +45,11 @@ def stored_model_auc_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.quality_by_tree_count(gold(spark, data_dir), _models(spark, data_dir))
 
 
+def stored_model_weekly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest model's metrics week by week, to notice when it decays and needs retraining."""
+    return inspection.quality_by_week(gold(spark, data_dir), _models(spark, data_dir, newest_only=True))
+
+
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC AUC that the newest model loses when each feature in turn is shuffled."""
     return inspection.permutation_importance(stored_gold(spark, data_dir), _models(spark, data_dir, newest_only=True))

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk import schema
 from txnrisk.functions import utc
+from txnrisk.functions.frames import narrowed_to
 from txnrisk.learning.forest import StoredModels
 from txnrisk.learning.scoring import OK, answer_requests
 from txnrisk.operators.quality import hourly_quality
@@ -22,9 +22,6 @@ _REPLY = struct(
 _MODEL_HOUR = struct(window_start=TIMESTAMP, model_id=LONG)
 _TRAFFIC = struct(requests=LONG, rejected=LONG, flagged=LONG, probability_sum=DOUBLE)
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class HourlyQualityStream(StreamJob):
     """Counts volume, fraud and defects per hour of payment. The state is one row per hour, so none is evicted."""
@@ -41,7 +38,8 @@ class HourlyQualityStream(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         if not self.hours.merge(batch, label):
-            _consume(batch)
+            # Spark saves a batch's state only as its rows are read, so a repeated batch must still run.
+            batch.write.format("noop").mode("append").save()
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -58,22 +56,15 @@ class EndpointStream(StreamJob):
         self.replies = AppendTable(spark, f"{root}/replies", _REPLY)
         self.traffic = MergeTable(spark, f"{root}/traffic", struct(_MODEL_HOUR, _TRAFFIC), _MODEL_HOUR.names)
 
-    def start(self, landing: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
-        """Every answered id stays in the state, so it is kept on disk unless the session chose a store."""
-        if self.spark.conf.get(_STATE_STORE_SETTING, None):
-            return super().start(landing, every, max_files)
-        self.spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
-        try:
-            return super().start(landing, every, max_files)
-        finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["request_id"])
-
     def process(self, batch: DataFrame, label: str) -> None:
-        if not self.replies.append(answer_requests(batch, self.models), label):
-            _consume(batch)
+        """The reply table is the record of what is answered.
+
+        Spark's streaming deduplication would send every copy of a request to one task; `distinct`
+        drops them before the shuffle.
+        """
+        answered_before = narrowed_to(self.replies.read(), batch, ["request_id"])
+        unanswered = batch.distinct().join(answered_before, "request_id", "left_anti")
+        self.replies.append(answer_requests(unanswered, self.models), label)
         answered = self.replies.read([label]).select(
             utc.hour_start("received_at").alias("window_start"),
             "model_id",
@@ -92,8 +83,3 @@ class EndpointStream(StreamJob):
     def result(self) -> DataFrame:
         mean = F.try_divide("probability_sum", F.col("requests") - F.col("rejected"))
         return self.traffic.read().withColumn("mean_probability", mean).drop("probability_sum")
-
-
-def _consume(batch: DataFrame) -> None:
-    """Run a batch whose output is stored already: Spark saves a batch's state only as its rows are read."""
-    batch.write.format("noop").mode("append").save()
