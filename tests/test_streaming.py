@@ -128,7 +128,7 @@ def test_alerts_are_final_and_their_state_is_bounded(spark, models, tmp_path):
         "a-bit-late": ("cleared", 2),
         "fourth": ("alert", 4),
         "weeks-on": ("cleared", 1),
-        "wrong-clock": ("cleared", 1),
+        "wrong-clock": ("future_dated", None),
         "ancient": ("too_late", None),
         "too-late": ("too_late", None),
     }

@@ -19,6 +19,17 @@ from txnrisk.schema import LABEL
 DECISION_THRESHOLD = 0.5
 METRIC_DIGITS = 4
 
+# Each block's frauds beat the legitimate rows of all lower blocks. The list has one entry per shuffle partition.
+_WINS_BETWEEN_BLOCKS = f"""
+    aggregate(
+        sort_array(collect_list(struct({BLOCK}, fraud_rows, legit_rows))),
+        named_struct('lower', 0D, 'wins', 0D),
+        (so_far, block) -> named_struct(
+            'lower', so_far.lower + block.legit_rows, 'wins', so_far.wins + block.fraud_rows * so_far.lower
+        )
+    ).wins
+"""
+
 
 def is_flagged(score: str = "score", threshold: float = DECISION_THRESHOLD) -> Column:
     """Whether a score predicts fraud; a score exactly on the threshold does not."""
@@ -63,18 +74,15 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = (), sums: Mapping[str, Column
     """
     values = _class_rows() | dict(sums or {})
     totals = _summed({name: F.col(name) for name in (*values, "wins")})
-    frauds = F.col("fraud_rows").cast("double")
     lower_in_block = sum_before("legit_rows", Window.partitionBy(*by, BLOCK).orderBy("score"))
-    in_lower_blocks = sum_before("legit_rows", Window.partitionBy(*by).orderBy(BLOCK))
     return (
         in_ordered_blocks(scored.groupBy(*by, "score").agg(*_summed(values)), by, "score")
-        .withColumn("wins", frauds * (lower_in_block + F.col("legit_rows") / 2))
+        .withColumn("wins", F.col("fraud_rows") * (lower_in_block + F.col("legit_rows") / 2))
         .groupBy(*by, BLOCK)
         .agg(*totals)
-        .withColumn("wins", F.col("wins") + frauds * in_lower_blocks)
         .groupBy(*by)
-        .agg(*totals)
-        .select(*by, *values, F.try_divide("wins", frauds * F.col("legit_rows")).alias("roc_auc"))
+        .agg(*totals, F.expr(_WINS_BETWEEN_BLOCKS).alias("wins_between"))
+        .select(*by, *values, F.expr("try_divide(wins + wins_between, double(fraud_rows) * legit_rows) AS roc_auc"))
     )
 
 

@@ -7,7 +7,7 @@ from datetime import date
 from itertools import product
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk import schema
@@ -74,17 +74,16 @@ def hyperparameter_search(
 
     scored = _side_by_side(training.sparkSession, validate, product(depths, fraud_weights, range(folds)))
     setting = ["max_depth", "fraud_weight"]
-    return (
-        roc_auc(stacked(scored), [*setting, "fold"], {"rows": F.lit(1)})
-        .groupBy(*setting)
-        .agg(
-            F.sum("rows").alias("validated_rows"),
-            F.avg("roc_auc").alias("mean_auc"),
-            F.min("roc_auc").alias("min_auc"),
-            F.max("roc_auc").alias("max_auc"),
-        )
-        .withColumn("is_best", F.row_number().over(Window.orderBy(F.desc("mean_auc"), *setting)) == 1)
+    by_fold = roc_auc(stacked(scored), [*setting, "fold"], {"rows": F.lit(1)})
+    summary = by_fold.groupBy(*setting).agg(
+        F.sum("rows").alias("validated_rows"),
+        F.avg("roc_auc").alias("mean_auc"),
+        F.min("roc_auc").alias("min_auc"),
+        F.max("roc_auc").alias("max_auc"),
     )
+    summary = materialize(summary, "search")
+    best_depth, best_weight = summary.orderBy(F.desc("mean_auc"), *setting).select(*setting).first()
+    return summary.withColumn("is_best", (F.col("max_depth") == best_depth) & (F.col("fraud_weight") == best_weight))
 
 
 def out_of_time_validation(features: DataFrame, settings: Settings = EXPERIMENT_SETTINGS, parts: int = 5) -> DataFrame:

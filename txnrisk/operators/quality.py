@@ -170,27 +170,25 @@ def daily_load_profile(bronze: DataFrame, late_after: int = utc.DAY) -> DataFram
 
 
 def label_maturity(bronze: DataFrame) -> DataFrame:
-    """By whole days after the payment, how many of today's clean frauds were first reported, and the share so far.
+    """Per month of payment and whole days of delay, the clean frauds first reported then, and the share so far.
 
-    Payments younger than the delay at which that share levels off still pass for legitimate, and
-    should be kept out of training. The window holds one row per day of delay.
+    Payments younger than the delay at which older months level off may still pass for legitimate,
+    and should be kept out of training.
     """
     is_fraud = F.col(LABEL) == 1
-    reports = (
+    delay = F.expr(f"greatest(unix_seconds(reported) - unix_seconds(paid), 0) div {utc.DAY}")
+    month, frauds = Window.partitionBy("month_start"), F.sum("fraud_count")
+    return (
         bronze.where("transaction_id IS NOT NULL")
         .groupBy("transaction_id")
         .agg(
-            F.max_by(F.when(is_fraud & is_valid(), F.unix_seconds("timestamp")), "ingestion_ts").alias("paid"),
-            F.min(F.when(is_fraud, F.unix_seconds("ingestion_ts"))).alias("reported"),
+            F.max_by(F.when(is_fraud & is_valid(), F.col("timestamp")), "ingestion_ts").alias("paid"),
+            F.min(F.when(is_fraud, F.col("ingestion_ts"))).alias("reported"),
         )
         .where("paid IS NOT NULL")
-    )
-    by_delay = Window.orderBy("delay_days")
-    all_frauds = F.sum("fraud_count").over(by_delay.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return (
-        reports.groupBy(F.expr(f"greatest(reported - paid, 0) div {utc.DAY} AS delay_days"))
+        .groupBy(utc.month_start("paid").alias("month_start"), delay.alias("delay_days"))
         .agg(F.count("*").alias("fraud_count"))
-        .withColumn("known_share", F.sum("fraud_count").over(by_delay) / all_frauds)
+        .withColumn("known_share", frauds.over(month.orderBy("delay_days")) / frauds.over(month))
     )
 
 

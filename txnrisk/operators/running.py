@@ -35,22 +35,24 @@ def running_sums(steps: DataFrame, keys: Sequence[str], order: Column | str, mea
     `steps` must have one row per group and value of `order`. Aggregating ties first is also what
     keeps a heavily repeated value from filling one block.
     """
-    blocks = materialize(in_ordered_blocks(steps, keys, order), "blocks").withColumn("_place", F.struct(*keys, BLOCK))
-    group = Window.partitionBy(*(f"_place.{key}" for key in keys))
+    # As one struct, the keys match in the join below even where some of them are null.
+    grouped = in_ordered_blocks(steps, keys, order).withColumn("_group", F.struct(*keys) if keys else F.lit(0))
+    blocks, group = materialize(grouped, "blocks"), Window.partitionBy("_group")
     carried = (
-        blocks.groupBy("_place")
+        blocks.groupBy("_group", BLOCK)
         .agg(*(F.sum(name).alias(name) for name in measures))
         .select(
-            "_place",
-            *(sum_before(name, group.orderBy(f"_place.{BLOCK}")).alias(f"{name}_before") for name in measures),
+            "_group",
+            BLOCK,
+            *(sum_before(name, group.orderBy(BLOCK)).alias(f"{name}_before") for name in measures),
             *(F.sum(name).over(group).alias(f"{name}_total") for name in measures),
         )
     )
-    block = Window.partitionBy("_place").orderBy(order)
+    block = Window.partitionBy("_group", BLOCK).orderBy(order)
     return (
-        blocks.join(carried, "_place")
+        blocks.join(carried, ["_group", BLOCK])
         .withColumns({f"{name}_before": F.col(f"{name}_before") + sum_before(name, block) for name in measures})
-        .drop("_place", BLOCK)
+        .drop("_group", BLOCK)
     )
 
 

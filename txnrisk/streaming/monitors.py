@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk import schema
 from txnrisk.functions import utc
@@ -10,9 +11,11 @@ from txnrisk.learning.forest import StoredModels
 from txnrisk.learning.scoring import OK, answer_requests
 from txnrisk.operators.quality import hourly_quality
 from txnrisk.schema import DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
+from txnrisk.session import at_most_partitions
 from txnrisk.sources.commits import DELETED, AppendTable, MergeTable
 from txnrisk.streaming.job import StreamJob
 
+_STATE_PARTITIONS = 8
 _QUALITY = struct(
     window_start=TIMESTAMP, row_count=LONG, fraud_count=LONG, unlabelled_rows=LONG, invalid_rows=LONG, avg_amount=DOUBLE
 )
@@ -33,6 +36,11 @@ class HourlyQualityStream(StreamJob):
         super().__init__(spark, root)
         self.hours = MergeTable(spark, f"{root}/hourly_quality", _QUALITY, ["window_start"])
 
+    def start(self, landing: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+        """Each state partition writes a file per batch, so this tiny state gets few, however large the cluster."""
+        with at_most_partitions(self.spark, _STATE_PARTITIONS):
+            return super().start(landing, every, max_files)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return hourly_quality(stream)
 

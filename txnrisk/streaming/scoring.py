@@ -12,13 +12,13 @@ from txnrisk.learning.forest import StoredModels
 from txnrisk.learning.scoring import score_with_newest
 from txnrisk.operators.arrivals import ARRIVAL, History, arrival_features, unseen_payments
 from txnrisk.operators.velocity import HORIZONS
-from txnrisk.schema import BOOLEAN, DOUBLE, INT, LONG, pick, struct
+from txnrisk.schema import DOUBLE, INT, LONG, STRING, pick, struct
 from txnrisk.sources import files
 from txnrisk.sources.commits import AppendTable, MergeTable
 from txnrisk.sources.scratch import materialize
 from txnrisk.streaming.job import StreamJob
 
-ALERT, CLEARED, TOO_LATE = "alert", "cleared", "too_late"
+ALERT, CLEARED, TOO_LATE, FUTURE_DATED = "alert", "cleared", "too_late", "future_dated"
 ALLOWED_LATENESS = 3 * utc.DAY
 
 _VERDICT = struct(model_id=LONG, probability=DOUBLE, prediction=INT)
@@ -68,9 +68,10 @@ class Progress:
 class ArrivalAlertStream(_FeedStream):
     """Decides on each payment once, on arrival, from the features known at that moment.
 
-    The watermark trails the stream by `allowed_lateness` seconds, and payments behind it are set aside
-    unscored. So a batch is never read again once the watermark is a week past it, which bounds the
-    state. The stream's time is the median of a batch, so that a few wrong clocks cannot push it ahead.
+    The watermark trails the stream by `allowed_lateness` seconds. Payments behind it, or dated as far
+    ahead of the clock, are set aside unscored, where Spark's own watermark would drop them unseen. A
+    batch is never read again once the watermark is a week past it, which bounds the state. The stream's
+    time is the median of a batch, so that a few wrong clocks cannot push it ahead.
     """
 
     def __init__(
@@ -83,7 +84,7 @@ class ArrivalAlertStream(_FeedStream):
     ):
         super().__init__(spark, root, silver, models)
         self.allowed_lateness = allowed_lateness
-        self.arrivals = AppendTable(spark, f"{root}/arrivals", struct(ARRIVAL, is_late=BOOLEAN))
+        self.arrivals = AppendTable(spark, f"{root}/arrivals", struct(ARRIVAL, set_aside=STRING))
         self.decisions = AppendTable(spark, f"{root}/decisions", struct(_DECIDED, _VERDICT))
 
     def progress(self) -> Progress:
@@ -99,9 +100,10 @@ class ArrivalAlertStream(_FeedStream):
             return
         before = self.progress()
         earlier = self._on_time(list(before.open_batches))
-        is_late = F.coalesce(F.unix_seconds("timestamp") < before.watermark, F.lit(False))
+        second, now = F.unix_seconds("timestamp"), F.unix_seconds(F.current_timestamp())
+        set_aside = F.when(second < before.watermark, TOO_LATE).when(second > now + self.allowed_lateness, FUTURE_DATED)
         unseen = unseen_payments(batch, self.history.payments, earlier)
-        self.arrivals.append(unseen.withColumn("is_late", is_late), label)
+        self.arrivals.append(unseen.withColumn("set_aside", set_aside), label)
         on_time = self._on_time([label])
         after = self._advance(before, on_time, label)
         files.write_text(self.spark, f"{self.root}/progress/{label}.json", json.dumps(asdict(after)))
@@ -109,25 +111,23 @@ class ArrivalAlertStream(_FeedStream):
         self.decisions.append(score_with_newest(features, self.models, *_DECIDED.names), label)
 
     def result(self) -> DataFrame:
-        """Each new payment once, with `status` 'alert', 'cleared' or, without a score, 'too_late'."""
+        """Each new payment once, with `status` 'alert' or 'cleared', or unscored as 'too_late' or 'future_dated'."""
         decided = self.decisions.read().withColumn("status", F.when(F.col("prediction") == 1, ALERT).otherwise(CLEARED))
         set_aside = (
             self.arrivals.read()
-            .where("is_late")
-            .select(*_PAYMENT.names, F.lit(TOO_LATE).alias("status"))
+            .where("set_aside IS NOT NULL")
+            .select(*_PAYMENT.names, F.col("set_aside").alias("status"))
             .dropDuplicates(["transaction_id"])
             .join(decided, "transaction_id", "left_anti")
         )
         return decided.drop("prediction").unionByName(set_aside, allowMissingColumns=True)
 
     def _on_time(self, labels: list[str]) -> DataFrame:
-        return self.arrivals.read(labels).where(~F.col("is_late")).drop("is_late")
+        return self.arrivals.read(labels).where("set_aside IS NULL").drop("set_aside")
 
     def _advance(self, before: Progress, on_time: DataFrame, label: str) -> Progress:
         second = F.unix_seconds("timestamp")
-        not_in_future = F.when(F.col("timestamp") <= F.current_timestamp(), second)
-        stream_time = F.percentile_approx(not_in_future, 0.5)
-        proposed, newest = on_time.agg(stream_time - self.allowed_lateness, F.max(second)).first()
+        proposed, newest = on_time.agg(F.percentile_approx(second, 0.5) - self.allowed_lateness, F.max(second)).first()
         watermark = max((mark for mark in (before.watermark, proposed) if mark is not None), default=None)
         batches = before.open_batches | ({} if newest is None else {label: newest})
         if watermark is not None:
