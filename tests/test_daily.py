@@ -118,6 +118,10 @@ def test_only_a_model_that_passes_is_served_and_scores(spark, tmp_path, capsys):
     assert [row["run_id"] for row in records(ServingTable(spark, root).read())] == ["good"]
     assert files_under(f"{root}/served") == scores
 
+    models = files_under(f"{root}/models")
+    assert daily.run_pipeline(spark, noise, root, Run("bad"), settings, retry=AT_ONCE).first() == outcome
+    assert files_under(f"{root}/models") == models
+
 
 def test_queries_and_streams_run_from_the_command_line(spark, sample_dir, tmp_path):
     cli.main(["query", "label_distribution", sample_dir, "--output", str(tmp_path / "labels")])

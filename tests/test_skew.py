@@ -65,10 +65,10 @@ def test_running_sums_carry_across_blocks(skewed):
         assert [(row["id_before"], row["id_total"]) for row in rows] == [(earlier, total) for earlier in before]
 
 
-def test_crowded_values_fill_even_blocks(strained):
+def test_crowded_values_fill_all_tasks_evenly(strained):
     crowded = strained.range(4_000).selectExpr("0.5 + id * 1e-15 AS score")
-    blocks = running.in_ordered_blocks(crowded, [], "score")
-    sizes = [row["count"] for row in records(blocks.groupBy(running.BLOCK).count())]
+    blocks = running.one_task_per_block(running.in_ordered_blocks(crowded, [], "score"))
+    sizes = [row["count"] for row in records(blocks.groupBy(F.spark_partition_id()).count())]
     assert len(sizes) == 4 and max(sizes) < 1_500
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.operators.running import BLOCK, in_ordered_blocks
+from txnrisk.operators.running import BLOCK, in_ordered_blocks, one_task_per_block
 from txnrisk.schema import LABEL
 from txnrisk.session import shuffle_partitions
 from txnrisk.sources.scratch import materialize
@@ -46,7 +46,7 @@ def calibrate_scores(scored: DataFrame, by: Sequence[str] = (), fan_in: int = 25
     while widths[-1] < shuffle_partitions(scored.sparkSession):
         widths.append(widths[-1] * fan_in)
     for width in widths:
-        pools = pools.withColumn("section", F.floor(F.col(BLOCK) / width))
+        pools = one_task_per_block(pools.withColumn("section", F.expr(f"int({BLOCK} div {width})")), "section")
         pools = pools.groupBy(*by, "section").applyInArrow(_pool_adjacent_violators, pools.schema)
     pool_starts = pools.select(
         *by,
@@ -56,7 +56,7 @@ def calibrate_scores(scored: DataFrame, by: Sequence[str] = (), fan_in: int = 25
     )
     # Rates rise with the score, so the greatest rate so far is that of the score's own pool.
     return (
-        steps.unionByName(pool_starts, allowMissingColumns=True)
+        one_task_per_block(steps.unionByName(pool_starts, allowMissingColumns=True))
         .withColumn("calibrated", F.max("calibrated").over(Window.partitionBy(*by, BLOCK).orderBy("score")))
         .where(F.col("row_count").isNotNull())
         .drop(BLOCK)

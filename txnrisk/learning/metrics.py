@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txnrisk import schema
 from txnrisk.functions.numeric import ratio_or_zero
 from txnrisk.operators.feature_checks import labelled
-from txnrisk.operators.running import BLOCK, in_ordered_blocks, running_sums, sum_before
+from txnrisk.operators.running import BLOCK, in_ordered_blocks, one_task_per_block, running_sums, sum_before
 from txnrisk.schema import LABEL
 
 DECISION_THRESHOLD = 0.5
@@ -77,6 +77,7 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = (), sums: Mapping[str, Column
     lower_in_block = sum_before("legit_rows", Window.partitionBy(*by, BLOCK).orderBy("score"))
     return (
         in_ordered_blocks(scored.groupBy(*by, "score").agg(*_summed(values)), by, "score")
+        .transform(one_task_per_block)
         .withColumn("wins", F.col("fraud_rows") * (lower_in_block + F.col("legit_rows") / 2))
         .groupBy(*by, BLOCK)
         .agg(*totals)

@@ -14,7 +14,19 @@ from txnrisk.schema import DOUBLE, FEATURES, LABEL, LONG, struct
 from txnrisk.sources.scratch import materialize
 
 # Whole-history profiles are the same in every month, so only these features can drift.
-DRIFT_FEATURES = (*FEATURES[:8], "txn_count_1h", "txn_count_24h", "txn_count_7d")
+DRIFT_FEATURES = (
+    "amount",
+    "is_foreign",
+    "is_night",
+    "is_weekend",
+    "is_high_value",
+    "hour_of_day",
+    "day_of_week",
+    "merchant_category_enc",
+    "txn_count_1h",
+    "txn_count_24h",
+    "txn_count_7d",
+)
 
 _SUMMARY_MEANS = {
     "avg_amount": ("amount", 2),

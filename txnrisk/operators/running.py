@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txnrisk.operators.skew import HotKeys
+from txnrisk.session import shuffle_partitions
 from txnrisk.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -24,6 +25,11 @@ def in_ordered_blocks(rows: DataFrame, keys: Sequence[str], order: Column | str)
     return rows.repartitionByRange(*keys, order).withColumn(BLOCK, F.spark_partition_id())
 
 
+def one_task_per_block(rows: DataFrame, block: str = BLOCK) -> DataFrame:
+    """Shuffle each block to a task of its own; hashing so few keys would pile several onto one."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), block)
+
+
 def sum_before(value: Column | str, window: WindowSpec) -> Column:
     """The sum over the rows of an ordered window that precede the current one; 0 for the first."""
     return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -50,7 +56,7 @@ def running_sums(steps: DataFrame, keys: Sequence[str], order: Column | str, mea
     )
     block = Window.partitionBy("_group", BLOCK).orderBy(order)
     return (
-        blocks.join(carried, ["_group", BLOCK])
+        one_task_per_block(blocks.join(carried, ["_group", BLOCK]))
         .withColumns({f"{name}_before": F.col(f"{name}_before") + sum_before(name, block) for name in measures})
         .drop("_group", BLOCK)
     )

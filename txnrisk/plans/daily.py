@@ -124,10 +124,10 @@ def refresh_report(house: Lakehouse, attempts: dict[str, int]) -> DataFrame:
     return stacked(map(describe, attempts))
 
 
-def gate_stored_run(spark: SparkSession, root: str, run: Run, min_auc: float = MIN_AUC) -> DataFrame:
+def gate_stored_run(spark: SparkSession, root: str, run_id: str, min_auc: float = MIN_AUC) -> DataFrame:
     """The gate's verdict on the metrics that a run stored under `root`, which is kept there too."""
-    report_path = f"{root}/verdicts/{files.path_segment(run.run_id)}"
-    return gate_runs(run.as_table(spark), run_store.read_metric_files(spark, root), report_path, min_auc)
+    run, metric_files = run_store.run_record(spark, root, run_id), run_store.read_metric_files(spark, root)
+    return gate_runs(run, metric_files, f"{root}/verdicts/{files.path_segment(run_id)}", min_auc)
 
 
 def roll_out_served_model(house: Lakehouse, tenant: str, model_name: str) -> DataFrame:
@@ -138,7 +138,7 @@ def roll_out_served_model(house: Lakehouse, tenant: str, model_name: str) -> Dat
     spark, root = house.spark, house.root
     entry = ServingTable(spark, root).read().where((F.col("tenant") == tenant) & (F.col("model_name") == model_name))
     run_id = entry.first().run_id
-    version = run_store.run_records(spark, root).read().where(F.col("run_id") == run_id).first().model_version
+    version = run_store.run_record(spark, root, run_id).first().model_version
     registry = ModelRegistry(spark, root, tenant, model_name)
     folder = f"{root}/served/{files.path_segment(tenant)}/{files.path_segment(model_name)}"
     publish(registry.trees(version), f"{folder}/trees")
@@ -165,7 +165,7 @@ def run_pipeline(
     house = Lakehouse(spark, root, schema_prefix)
     refresh_layers(house, *read_delivery(spark, source), run.run_id, export_files, retry)
     training = retry.run("train", lambda: train_and_evaluate(spark, house.export_folder, house.root, run, settings))
-    verdicts = retry.run("gate", lambda: gate_stored_run(spark, house.root, run, min_auc))
+    verdicts = retry.run("gate", lambda: gate_stored_run(spark, house.root, run.run_id, min_auc))
     verdict, scored_rows = verdicts.first(), 0
     log.info("Run %s has ROC AUC %.4f: %s", run.run_id, verdict.model_auc, verdict.decision)
     if verdict.decision == DEPLOY:

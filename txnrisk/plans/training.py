@@ -45,10 +45,6 @@ class Run:
         """The identity as constant columns."""
         return [F.lit(getattr(self, name)).alias(name) for name in schema.RUN.names]
 
-    def as_table(self, spark: SparkSession) -> DataFrame:
-        """The identity as a table of one row."""
-        return spark.range(1, numPartitions=1).select(*self.columns())
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -72,21 +68,25 @@ def fit_on_split(gold: DataFrame, settings: Settings = Settings()) -> Fit:
 def train_and_evaluate(
     spark: SparkSession, export_folder: str, root: str, run: Run, settings: Settings = Settings()
 ) -> DataFrame:
-    """Train on an export folder and file the results under `root`. Returns split sizes and metrics as stored."""
-    fit = fit_on_split(load_training_set(spark, export_folder), settings)
-    held_out = fit.side(sampling.TEST)
-    version = ModelRegistry(spark, root, run.tenant, run.model_name).register(fit.classifier, held_out)
-    records = run_store.run_records(spark, root)
-    records.merge(_run_record(fit, run, settings, version), label=uuid.uuid4().hex)
+    """Train on an export folder and file the results under `root`. Returns split sizes and metrics as stored.
 
-    scored = score_transactions(fit.classifier, held_out)
-    scored = scored.select(F.lit(run.run_id).alias("run_id"), schema.LABEL, F.col("probability").alias("score"))
-    stored = publish_run_metrics(scored, run.as_table(spark), root)
-    log.info("Run %s stored version %d of %s for %s", run.run_id, version, run.model_name, run.tenant)
+    The run's record is written last and marks it as finished. A finished run is never trained again, so
+    its id always stands for the same model and metrics.
+    """
+    records = run_store.run_records(spark, root)
+    if records.has(run.run_id):
+        log.info("Run %s is trained already", run.run_id)
+    else:
+        fit = fit_on_split(load_training_set(spark, export_folder), settings)
+        held_out = fit.side(sampling.TEST)
+        version = ModelRegistry(spark, root, run.tenant, run.model_name).register(fit.classifier, held_out)
+        scored = score_transactions(fit.classifier, held_out).withColumnRenamed("probability", "score")
+        run_store.write_run_metrics(metrics.evaluate_scores(scored).select(*run.columns(), "*"), root)
+        records.merge(_run_record(fit, run, settings, version), label=run.run_id)
+        log.info("Run %s stored version %d of %s for %s", run.run_id, version, run.model_name, run.tenant)
     return (
-        records.read()
-        .where(F.col("run_id") == run.run_id)
-        .join(stored, ["run_id", "tenant", "model_name"], "left")
+        run_store.run_record(spark, root, run.run_id)
+        .join(run_store.stored_metrics(spark, root), ["run_id", "tenant", "model_name"])
         .select("train_rows", "test_rows", "n_features", "fraud_rate_train", *schema.METRICS.names)
     )
 

@@ -78,22 +78,44 @@ USER_PROFILE = struct(
 MERCHANT_PROFILE = struct(
     merchant_id=STRING, merchant_txn_count=LONG, merchant_avg_amount=DOUBLE, merchant_fraud_rate=DOUBLE
 )
-USER_FEATURES = tuple(name for name in USER_PROFILE.names if name not in ("user_id", "user_max_amount"))
-MERCHANT_FEATURES = tuple(name for name in MERCHANT_PROFILE.names if name != "merchant_id")
 
-# Stored models and endpoint payloads address features by position, so this order is fixed.
-MODEL_INPUT = struct(
-    pick(SILVER, "amount", "is_foreign", "is_night", "is_weekend", "is_high_value", "hour_of_day", "day_of_week"),
-    struct(merchant_category_enc=INT, amount_vs_avg_ratio=DOUBLE, amount_zscore=DOUBLE),
-    VELOCITY,
-    pick(USER_PROFILE, *USER_FEATURES),
-    pick(MERCHANT_PROFILE, *MERCHANT_FEATURES),
+# The model's inputs. Stored models and endpoint payloads address them by position, so the order is fixed.
+FEATURES = (
+    "amount",
+    "is_foreign",
+    "is_night",
+    "is_weekend",
+    "is_high_value",
+    "hour_of_day",
+    "day_of_week",
+    "merchant_category_enc",
+    "amount_vs_avg_ratio",
+    "amount_zscore",
+    "txn_count_1h",
+    "txn_count_24h",
+    "txn_count_7d",
+    "amount_sum_1h",
+    "amount_sum_24h",
+    "user_txn_count",
+    "user_avg_amount",
+    "user_std_amount",
+    "user_unique_merchants",
+    "user_foreign_txn_rate",
+    "user_night_txn_rate",
+    "user_prior_fraud_count",
+    "merchant_txn_count",
+    "merchant_avg_amount",
+    "merchant_fraud_rate",
 )
-FEATURES = tuple(MODEL_INPUT.names)
+USER_FEATURES = tuple(name for name in FEATURES if name in USER_PROFILE.names)
+MERCHANT_FEATURES = tuple(name for name in FEATURES if name in MERCHANT_PROFILE.names)
 LABEL_DERIVED_FEATURES = ("user_prior_fraud_count", "merchant_fraud_rate")
 
 IDENTIFIERS = ("transaction_id", "user_id", "merchant_id", "timestamp")
-GOLD = struct(pick(SILVER, *IDENTIFIERS), MODEL_INPUT, is_fraud=INT, gold_ts=TIMESTAMP)
+_ONLY_IN_GOLD = struct(merchant_category_enc=INT, amount_vs_avg_ratio=DOUBLE, amount_zscore=DOUBLE, gold_ts=TIMESTAMP)
+GOLD = pick(
+    struct(SILVER, VELOCITY, USER_PROFILE, MERCHANT_PROFILE, _ONLY_IN_GOLD), *IDENTIFIERS, *FEATURES, LABEL, "gold_ts"
+)
 
 SCORES = ("roc_auc", "f1", "precision", "recall")
 CONFUSION = ("true_negatives", "false_positives", "false_negatives", "true_positives")

@@ -13,11 +13,11 @@ from txnrisk.sources.commits import MergeTable
 from txnrisk.sources.scratch import materialize
 
 # Layout of the metrics files in the object store, which other tools read and write too.
-METRICS_FILE = "metrics.json"
+EXPERIMENT_KEY = "create_experiment/%s/create_model_year_%d/run_id_%s/%s/metrics.json"
+FACTORY_KEY = "create_factory/%s/%s_%s_%s/artifacts/metrics.json"
 EXPERIMENT_FOLDER = "create_experiment"
 RUN_FOLDER_PREFIX = "run_id_"
-EXPERIMENT_KEY = f"{EXPERIMENT_FOLDER}/%s/create_model_year_%d/{RUN_FOLDER_PREFIX}%s/%s/{METRICS_FILE}"
-FACTORY_KEY = f"create_factory/%s/%s_%s_%s/artifacts/{METRICS_FILE}"
+METRICS_FILE = "metrics.json"
 
 FILING = struct(tenant=STRING, model_name=STRING, run_year=INT, run_id=STRING)
 RUN_RECORD = struct(
@@ -56,6 +56,11 @@ def run_records(spark: SparkSession, root: str) -> MergeTable:
     return MergeTable(spark, f"{root}/runs", RUN_RECORD, ["run_id"])
 
 
+def run_record(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """The record of one run; no row unless its training has finished."""
+    return run_records(spark, root).read().where(F.col("run_id") == run_id)
+
+
 def write_run_metrics(metrics: DataFrame, root: str) -> None:
     """Store rows with a run's identity and its eight metrics, replacing only those runs' earlier records.
 

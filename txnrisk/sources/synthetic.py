@@ -24,18 +24,26 @@ class Habits:
 # The invented population. Fraud is large, foreign and at night, so it is far easier to learn than real fraud.
 LEGITIMATE = Habits(
     categories=(
-        "grocery restaurant gas_station online_retail electronics travel pharmacy entertainment atm_withdrawal"
-        " luxury_goods"
-    ).split(),
-    countries="US US US US US MX CA GB CN NG".split(),
+        "grocery",
+        "restaurant",
+        "gas_station",
+        "online_retail",
+        "electronics",
+        "travel",
+        "pharmacy",
+        "entertainment",
+        "atm_withdrawal",
+        "luxury_goods",
+    ),
+    countries=("US", "US", "US", "US", "US", "MX", "CA", "GB", "CN", "NG"),
     hours=range(6, 23),
 )
 FRAUDULENT = Habits(
-    categories="luxury_goods electronics atm_withdrawal".split(),
-    countries="CN NG RU MX".split(),
+    categories=("luxury_goods", "electronics", "atm_withdrawal"),
+    countries=("CN", "NG", "RU", "MX"),
     hours=(0, 1, 2, 3, 23),
 )
-DEVICES = "mobile desktop tablet pos_terminal".split()
+DEVICES = ("mobile", "desktop", "tablet", "pos_terminal")
 LOG_AMOUNT_MEAN, LOG_AMOUNT_DEVIATION = 4.0, 1.2
 LEAST_FRAUD_AMOUNT, GREATEST_FRAUD_AMOUNT = 500, 5_000
 
