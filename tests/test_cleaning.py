@@ -72,6 +72,7 @@ def test_ingestion_enforces_types_and_keeps_every_row(spark):
 def test_lines_that_only_lenient_parsers_accept_are_malformed(spark):
     # Damaged lines made up for the test.
     texts = ['{"amount":NaN}', '{"note":Infinity}', '{"amount":1,}', '{"amount":01}', "{amount:1}", '{"amount":1 /**/}']
+    texts.append('{"amount":1},{"_end_of_document":"0"}]}')
     lines = frame(spark, [{"line": text} for text in texts], schema.LANDING_LINES)
     parsed = records(ingest.parse_landing_lines(lines))
     assert {(row["status"], row["amount"]) for row in parsed} == {(ingest.MALFORMED, None)}

@@ -6,7 +6,7 @@ strings and numbers. Each of these would let a damaged document pass as a good o
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NULL_TYPE, TEXT_TYPE = "VOID", "STRING"
@@ -15,24 +15,22 @@ _END_MARK = "_end_of_document"
 _ERROR = "_parse_error"
 
 
-def parse_document(text: Column, members: Iterable[str], allow_nan: bool = False) -> Column:
-    """Parse `text` once; select the result as a column and hand that column to `whole_object`.
+def with_members(rows: DataFrame, text: str, members: Iterable[str], output: str, allow_nan: bool = False) -> DataFrame:
+    """Add `output`: the named members as a struct of variants, or null unless `text` is exactly one JSON object.
 
-    The text is parsed as the first item of a list whose second item is an end mark, so the mark is
-    reached only if nothing is missing from the text and nothing follows it.
+    The text is parsed as the first item of a list whose second item holds the text's hash. That hash is
+    found in its place only if nothing is missing from the text and nothing follows the object.
     """
     fields = ", ".join(f"`{name}`: variant" for name in members)
-    return F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}')),
-        f"items array<struct<{fields}, {_END_MARK}: boolean>>, {_ERROR} string",
+    end_mark = F.xxhash64(text).cast("string")
+    document = F.from_json(
+        F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":"'), end_mark, F.lit('"}]}')),
+        f"items array<struct<{fields}, {_END_MARK}: string>>, {_ERROR} string",
         {"allowSingleQuotes": False, "allowNonNumericNumbers": allow_nan, "columnNameOfCorruptRecord": _ERROR},
     )
-
-
-def whole_object(parsed: Column) -> Column:
-    """The members as a struct of variants, or null unless the text was exactly one JSON object."""
-    items = parsed["items"]
-    return F.when(parsed[_ERROR].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK], F.get(items, 0))
+    items = F.col(f"{output}.items")
+    is_whole = F.isnull(f"{output}.{_ERROR}") & (F.get(items, 1)[_END_MARK] == end_mark)
+    return rows.withColumn(output, document).withColumn(output, F.when(is_whole, F.get(items, 0)))
 
 
 def json_type(member: str) -> Column:

@@ -32,11 +32,8 @@ def gate_outlook(bounds: DataFrame, threshold: float = MIN_AUC) -> DataFrame:
 def parse_metric_files(files: DataFrame, members: Sequence[str] = schema.SCORES) -> DataFrame:
     """Replace each file's `body` by the named top-level numbers; whatever is not a finite number is null."""
     numbers = (finite(strict_json.number(f"members.{name}")).alias(name) for name in members)
-    return (
-        files.withColumn("document", strict_json.parse_document(F.col("body"), members, allow_nan=True))
-        .withColumn("members", strict_json.whole_object(F.col("document")))
-        .select("object_key", "written_at", *numbers)
-    )
+    parsed = strict_json.with_members(files, "body", members, "members", allow_nan=True)
+    return parsed.select("object_key", "written_at", *numbers)
 
 
 def quality_gate(runs: DataFrame, files: DataFrame, threshold: float = MIN_AUC) -> DataFrame:

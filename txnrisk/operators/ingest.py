@@ -45,13 +45,9 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
     mistyped = F.greatest(*(_is_mistyped(field) for field in schema.RAW))
     status = F.when(F.isnull("_members"), MALFORMED).when(mistyped, WRONG_TYPE).otherwise(OK)
     # The strict parse decides the status. Parsing it again for the values is cheaper than converting variants.
-    parses = {
-        "_document": strict_json.parse_document(F.col("line"), schema.RAW.names),
-        "_values": F.from_json("line", schema.RAW, {"allowNonNumericNumbers": False}),
-    }
     return (
-        lines.withColumns(parses)
-        .withColumn("_members", strict_json.whole_object(F.col("_document")))
+        strict_json.with_members(lines, "line", schema.RAW.names, "_members")
+        .withColumn("_values", F.from_json("line", schema.RAW, {"allowNonNumericNumbers": False}))
         .withColumn("status", status)
         .withColumn("_values", F.when(F.col("status") == OK, F.col("_values")))
         .select(*lines.columns, "status", "_values.*")
