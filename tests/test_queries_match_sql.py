@@ -8,7 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_rows, by_sql
+from tests.odd_tables import write_tables
+from tests.support import assert_same_rows, by_sql, records
 from txnrisk.queries import audits, evaluation, features, investigation, layers, serving, streams, training
 
 QUERIES = [
@@ -96,7 +97,7 @@ def outcomes(request, spark, strained, sample_dir, odd_dir):
         session, data_dir = setups[tables]
         return query(session, data_dir).toArrow(), by_sql(data_dir, SAME_AS.get(query, query).__name__)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {(case["query"], case["tables"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
@@ -110,3 +111,13 @@ def test_query_equals_its_sql(outcomes, query, tables):
     assert expected.num_rows > 0
     assert_same_rows(actual.to_pylist(), expected.to_pylist(), ignore=unstated)
     assert all(actual[name].null_count == 0 for name in unstated & set(actual.column_names))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [audits.raw_quality_profile, audits.null_audit, features.feature_correlation, serving.serving_feature_skew],
+    ids=lambda query: query.__name__,
+)
+def test_reports_of_fixed_shape_keep_it_on_empty_tables(spark, tmp_path, query):
+    data_dir = write_tables(tmp_path)
+    assert_same_rows(records(query(spark, data_dir)), by_sql(data_dir, query.__name__).to_pylist())

@@ -121,6 +121,14 @@ def test_every_transaction_is_scored_on_the_side_the_split_gave_it(spark, odd_di
     assert curve[2]["train_auc"] == pytest.approx(auc_of(fitted_on))
 
 
+def test_reports_on_a_fresh_model_agree_with_each_other(spark, odd_dir):
+    [report] = records(training.train_and_evaluate(spark, odd_dir, TINY))
+    reloaded = records(training.model_save_and_reload(spark, odd_dir, TINY))
+    assert all(row["probability_fitted"] == row["probability_reloaded"] for row in reloaded)
+    assert (len(reloaded), round(auc_of(reloaded, "probability_fitted"), 4)) == (report["test_rows"], report["roc_auc"])
+    assert sorted(keyed(training.top_features(spark, odd_dir, TINY), "importance_rank")) == list(range(1, 11))
+
+
 def test_search_scores_each_row_once_and_picks_the_best_mean(fit):
     rows = fit.side("train")
     found = records(validation.hyperparameter_search(rows, depths=(1, 3), settings=TINY))
