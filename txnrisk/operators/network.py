@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.numeric import ratio_or_zero
-from txnrisk.operators.skew import find_hot_keys
+from txnrisk.operators.skew import find_hot_keys, with_group_summary
 from txnrisk.schema import LABEL
 from txnrisk.sources.scratch import materialize
 
@@ -32,13 +32,8 @@ def address_links(silver: DataFrame, max_users: int = MAX_USERS_PER_ADDRESS) ->
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    """Add each node's `least` neighbour to its edges.
-
-    The rebalance leaves a plain shuffle on both sides of the join, which is the shape that adaptive
-    execution needs to split the edges of a hub over several tasks.
-    """
-    least = edges.groupBy("node").agg(F.min("other").alias("least"))
-    return edges.join(least.hint("rebalance"), "node")
+    """Add each node's `least` neighbour to its edges; the edges of a hub are spread over all tasks."""
+    return with_group_summary(edges, "node", spread_by="other", least=(F.min, "other"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.session import shuffle_partitions
@@ -13,6 +13,7 @@ MIN_ROWS_SETTING = "spark.txnrisk.hotKey.minRows"
 DEFAULT_MIN_ROWS = 50_000
 
 Transform = Callable[[DataFrame], DataFrame]
+Measure = tuple[Callable[[Column | str], Column], Column | str]
 
 
 @dataclass(frozen=True)
@@ -78,3 +79,17 @@ def find_hot_keys_of(rows: DataFrame, columns: list[str], weight: Column | None
 def find_hot_keys(rows: DataFrame, column: str, weight: Column | None = None) -> HotKeys:
     """The hot keys of one column. This runs a job, so `rows` should be cheap to read again."""
     return find_hot_keys_of(rows, [column], weight)[0]
+
+
+def with_group_summary(rows: DataFrame, key: str, spread_by: str, **measures: Measure) -> DataFrame:
+    """Give each row measures of its whole group, as a window would, without putting a group into one task.
+
+    A measure is `(F.sum, value)`, `(F.min, value)` or `(F.max, value)`. Every group is cut by a hash of
+    `spread_by` into at most one part per shuffle partition, and only the parts' results meet. No counting
+    pass is needed, but `rows` is read twice. Rows with a null key are dropped.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    parts = salted.groupBy(key, "_salt").agg(*(fold(value).alias(name) for name, (fold, value) in measures.items()))
+    group = Window.partitionBy(key)
+    wholes = parts.withColumns({name: fold(name).over(group) for name, (fold, _) in measures.items()})
+    return salted.join(wholes, [key, "_salt"]).drop("_salt")
