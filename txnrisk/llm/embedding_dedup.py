@@ -135,10 +135,10 @@ def _links(distinct: DataFrame, index: CrossPolytopeIndex, threshold: float, blo
     coded = distinct.select("vec_id", "group", "vector", "copies", F.size("vector").alias("length"))
     coded = materialize(coded.withColumn("codes", F.arrow_udf(codes, "array<int>")("vector")), "codes")
     entries = coded.selectExpr("vec_id", "group", "length", "posexplode(codes) AS (slot, code)")
-    entries = entries.selectExpr("vec_id", "slot", f"xxhash64(group, length, slot div {index.probes}, code) AS bucket")
-    shared = shared_entries(entries, "vec_id").selectExpr(
-        "vec_id", "bucket", f"slot div {index.probes} AS table", "true AS probes", f"slot % {index.probes} = 0 AS indexed"
-    )
+    table = f"slot div {index.probes}"
+    entries = entries.selectExpr("vec_id", "slot", f"xxhash64(group, length, {table}, code) AS bucket")
+    roles = ("true AS probes", f"slot % {index.probes} = 0 AS indexed")
+    shared = shared_entries(entries, "vec_id").selectExpr("vec_id", "bucket", f"{table} AS table", *roles)
     tiles = in_tiles(shared, "vec_id", block_rows).join(coded, "vec_id")
     verify = partial(_verified_links, index=index, threshold=threshold)
     return map_tiles(tiles, [*TILE, "group", "length", "table"], verify, ["node", "links", "other"])

@@ -16,7 +16,9 @@ _LAYOUT = frozenset(
 _BLOCKS = PROSE | _LAYOUT | {"br", "hr"}
 _EMPHASIS = frozenset("b big code em font i s small span strong u".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # For each tag, the open elements that it ends without an end tag of their own.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}

@@ -106,7 +106,8 @@ def train_language_model(
     """
     examples = docs.dropna(subset=["lang", "text"]).select(F.col("lang").cast("string"), whole_text().alias("text"))
     examples = examples.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5).where(F.col("text").rlike(r"\p{L}"))
-    sizes = examples.groupBy("lang").agg(F.count("*").alias("rows"), F.min("draw").alias("least")).take(max_languages + 1)
+    sizes = examples.groupBy("lang").agg(F.count("*").alias("rows"), F.min("draw").alias("least"))
+    sizes = sizes.take(max_languages + 1)
     if len(sizes) > max_languages:
         raise ValueError(f"The examples have more than {max_languages} languages")
     idf = _inverse_frequencies(examples, sum(size.rows for size in sizes))

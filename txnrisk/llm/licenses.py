@@ -57,8 +57,8 @@ def _bigrams(words: str = "words") -> Column:
 
 
 def _paragraphs(docs: DataFrame, separator: str) -> DataFrame:
-    numbered = docs.select("doc_id", F.posexplode(F.split(whole_text(), separator)).alias("paragraph_index", "paragraph"))
-    return numbered.withColumn("words", _words("paragraph"))
+    numbered = F.posexplode(F.split(whole_text(), separator)).alias("paragraph_index", "paragraph")
+    return docs.select("doc_id", numbered).withColumn("words", _words("paragraph"))
 
 
 def _where_computed(rows: DataFrame, name: str, value: Column, condition: str) -> DataFrame:
@@ -165,8 +165,8 @@ def train_license_model(
     """
     listed = [{"family": family, "text": text} for family, text in templates]
     listed += [{"family": UNKNOWN, "text": text} for text in LOOKALIKES]
-    wordings = docs.sparkSession.range(1).select(F.inline(_constant(listed, "array<struct<family string, text string>>")))
-    wordings = wordings.withColumn("words", _words("text"))
+    as_rows = F.inline(_constant(listed, "array<struct<family string, text string>>"))
+    wordings = docs.sparkSession.range(1).select(as_rows).withColumn("words", _words("text"))
     by_family, grams = defaultdict(list), set()
     for row in wordings.where(F.col("family") != UNKNOWN).withColumn("bigrams", _bigrams()).collect():
         by_family[row.family].append(sorted(set(row.bigrams)))

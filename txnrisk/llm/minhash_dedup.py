@@ -132,7 +132,9 @@ def _meetings_within_blocks(places: DataFrame) -> DataFrame:
     return places.select("doc_id", blocks.alias("low")).selectExpr("*", "low AS high", "doc_id AS component")
 
 
-def _meetings_across_blocks(entries: DataFrame, known: DataFrame, comparison: _Comparison, block_rows: int) -> DataFrame:
+def _meetings_across_blocks(
+    entries: DataFrame, known: DataFrame, comparison: _Comparison, block_rows: int
+) -> DataFrame:
     """The documents that each pair of blocks must compare, given the `component` and `signature` in `known`.
 
     The members of a bucket's largest component are not compared with each other, only with the rest.

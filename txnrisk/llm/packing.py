@@ -56,13 +56,13 @@ def pack_sizes(sizes: Sequence[int], capacity: int) -> list[Window]:
     return windows
 
 
-def piece_lengths(tokens: int, capacity: int) -> list[int]:
-    """How a document is cut: not at all if it fits a window, else into full windows and a halving tail.
+def piece_lengths(tokens: int, capacity: int, keep_whole: int) -> list[int]:
+    """How a document is cut: not at all up to `keep_whole` tokens, else into full windows and a halving tail.
 
     The tail's pieces are falling powers of two. Most of its tokens keep a long context that way, and the short
     pieces are what lets the differencing even the windows out.
     """
-    if tokens <= capacity:
+    if tokens <= keep_whole:
         return [tokens]
     lengths, rest = [capacity] * (tokens // capacity), tokens % capacity
     while rest:
@@ -71,10 +71,10 @@ def piece_lengths(tokens: int, capacity: int) -> list[int]:
     return lengths
 
 
-def _pack_shard(shard: pa.Table, encoder: TextEncoder, capacity: int, end_id: int) -> pa.Table:
+def _pack_shard(shard: pa.Table, encoder: TextEncoder, end_id: int, capacity: int, keep_whole: int) -> pa.Table:
     shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     documents = [np.append(ids, end_id).astype("<u4") for ids in encoder.encode(as_bytes(shard["text"]))]
-    cuts = [piece_lengths(len(ids), capacity) for ids in documents]
+    cuts = [piece_lengths(len(ids), capacity, keep_whole) for ids in documents]
     rows, lengths = np.repeat(np.arange(len(cuts)), list(map(len, cuts))), np.concatenate(cuts)
     tokens = np.array(list(map(len, documents)))
     starts = np.cumsum(lengths) - lengths - (np.cumsum(tokens) - tokens)[rows]
@@ -99,7 +99,12 @@ def _pack_shard(shard: pa.Table, encoder: TextEncoder, capacity: int, end_id: in
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048, shard_bytes: int = 2**22
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = 2048,
+    keep_whole: int | None = None,
+    shard_bytes: int = 2**22,
 ) -> DataFrame:
     """Tokenize each document, end it with `end_id`, and place its pieces in sequences of at most `capacity` tokens.
 
@@ -107,6 +112,9 @@ def pack_documents(
     `offset` there, and its `ids` as little-endian unsigned 32-bit integers, the form that loaders map into
     memory. Sequence ids are unique but not consecutive.
 
+    Documents of up to `keep_whole` tokens are never cut. The default of half a sequence leaves about 0.5% of
+    padding, and a whole sequence about 2.5%.
+
     Documents are dealt by a hash to shards of about `shard_bytes` of text, which are packed side by side after
     one shuffle. The result depends on the rows alone, not on the cluster. The tokenizer file is read where
     the application starts, and broadcast.
@@ -114,8 +122,9 @@ def pack_documents(
     A null or empty text is the single token `end_id`. Repeated rows and rows without an id are packed like
     any other. An empty table gives an empty result, and columns other than `doc_id` and `text` are ignored.
     """
-    if capacity < 1:
-        raise ValueError("A sequence must hold at least one token")
+    keep_whole = capacity // 2 if keep_whole is None else keep_whole
+    if capacity < max(keep_whole, 1):
+        raise ValueError("A sequence must hold a token, and any document that is kept whole")
     with open(tokenizer_path, encoding="utf-8") as definition:
         encoder = PerWorker(docs.sparkSession, TextEncoder, definition.read())
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 1
@@ -123,7 +132,7 @@ def pack_documents(
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("shard", shard)
 
     def pack(rows: pa.Table) -> pa.Table:
-        return _pack_shard(rows, encoder.get(), capacity, end_id)
+        return _pack_shard(rows, encoder.get(), end_id, capacity, keep_whole)
 
     counts = "start long, length long, doc_tokens long, sequence_id long, offset long"
     columns = f"doc_id {dict(texts.dtypes)['doc_id']}, {counts}, ids binary"

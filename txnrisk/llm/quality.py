@@ -61,7 +61,7 @@ def _build_dictionary(examples: DataFrame, max_chunks: int) -> bytes:
     """A dictionary from at most `max_chunks` distinct chunks, spread over as many documents as there are."""
     starts = F.sequence(F.lit(1), F.octet_length("text"), F.lit(CHUNK_BYTES))
     cut = F.transform(starts, lambda start: F.substring(F.col("bytes"), start, F.lit(CHUNK_BYTES)))
-    chunks = examples.withColumn("bytes", F.col("text").cast("binary")).select(F.posexplode(cut).alias("place", "chunk"))
+    chunks = examples.selectExpr("text", "binary(text) AS bytes").select(F.posexplode(cut).alias("place", "chunk"))
     chunks = chunks.groupBy("chunk").agg(F.min("place").alias("place")).orderBy("place", F.xxhash64("chunk"))
     samples = [bytes(row.chunk) for row in chunks.take(max_chunks)]
     # Training needs several times the dictionary's size; less than that serves better as it is.

@@ -60,7 +60,8 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
         for length in STEM_LENGTHS
     )
     words = F.array_distinct(F.array_remove(per_text(plain_words, "array<string>", F.col("text")), ""))
-    terms = examples.withColumn("words", words).withColumn("term", F.explode(F.array_distinct(F.concat("words", *stems))))
+    term = F.explode(F.array_distinct(F.concat("words", *stems)))
+    terms = examples.withColumn("words", words).withColumn("term", term)
     versions = [F.col("fold") != fold for fold in range(_FOLDS + 1)]
     strengths = (_strength(F.count_if(used & (F.col("label") == 1)), F.count_if(used), base_rate) for used in versions)
     strongest = (
@@ -84,7 +85,8 @@ def _features(lexicon: Lexicon, version: Column) -> Column:
 def _with_margin(rows: DataFrame, trees: GBTClassificationModel, features: Column, margin: str) -> DataFrame:
     """Add the trees' uncalibrated probability under the unused name `margin`."""
     inputs = unused_name(rows, "inputs")
-    names = {trees.featuresCol: inputs, trees.probabilityCol: margin, trees.rawPredictionCol: "", trees.predictionCol: ""}
+    names = {trees.featuresCol: inputs, trees.probabilityCol: margin}
+    names |= dict.fromkeys((trees.rawPredictionCol, trees.predictionCol), "")
     predicted = trees.transform(rows.withColumn(inputs, array_to_vector(features)), names)
     return predicted.withColumn(margin, vector_to_array(F.col(margin))[1]).drop(inputs)
 

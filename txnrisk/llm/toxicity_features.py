@@ -35,6 +35,7 @@ STEM_MARK = "*"
 # The least strength of a term in each tier of the learned lexicon.
 TIERS = {"weak": 0.3, "firm": 0.5, "strong": 0.75}
 
+_PUNCTUATION = "!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~¡¿«»‘’“”„…"
 _NEAR_WORDS = 4
 _PASSAGE_WORDS = 200
 
@@ -86,13 +87,14 @@ class Tokens:
         self.owners = pc.list_parent_indices(split).filter(filled).to_numpy()
         self.counts = np.bincount(self.owners, minlength=len(texts))
         self.spellings, self.codes = encoded.dictionary, encoded.indices.to_numpy()
-        self.cores = pc.utf8_trim(pc.utf8_lower(self.spellings), "!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~¡¿«»‘’“”„…")
+        self.cores = pc.utf8_trim(pc.utf8_lower(self.spellings), _PUNCTUATION)
         self.is_irregular = pc.invert(pc.utf8_is_alpha(self.cores))
 
     def words(self) -> pa.Array:
         """Each distinct spelling as plain lower-case letters, with lookalike signs read as the letters they imitate."""
         odd = self.cores.filter(self.is_irregular)
-        read = odd
+        # A run of signs after a word decorates it rather than spells it.
+        read = pc.replace_substring_regex(odd, r"[^\pL0-9]{3,}$", "")
         for sign, letter in LOOKALIKES.items():
             read = pc.replace_substring(read, sign, letter)
         read = pc.if_else(pc.match_substring_regex(odd, r"\pL"), pc.replace_substring_regex(read, r"\PL+", ""), "")
@@ -120,7 +122,8 @@ class Tokens:
 def plain_words(texts: pa.Array) -> pa.Array:
     """Each text's words in the form that lexicons hold."""
     tokens = Tokens(texts)
-    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(tokens.counts)].astype(np.int32), tokens.words().take(tokens.codes))
+    offsets = np.r_[0, np.cumsum(tokens.counts)].astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, tokens.words().take(tokens.codes))
 
 
 def toxicity_features(texts: pa.Array, lexicon: Lexicon, versions: np.ndarray) -> pa.Array:
@@ -142,12 +145,14 @@ def toxicity_features(texts: pa.Array, lexicon: Lexicon, versions: np.ndarray) -
         in_passage = np.searchsorted(line, line + _PASSAGE_WORDS) - np.arange(len(line))
         columns += [tokens.rate(marked), tokens.greatest(marked, in_passage)]
 
-    abusive, addressing = np.unique(np.concatenate(hits)), tokens.positions(_flags(pc.is_in(words, pa.array(SECOND_PERSON))))
+    abusive = np.unique(np.concatenate(hits))
+    addressing = tokens.positions(_flags(pc.is_in(words, pa.array(SECOND_PERSON))))
     line, pronouns = tokens.apart(abusive), np.r_[-np.inf, tokens.apart(addressing), np.inf]
     following = np.searchsorted(pronouns, line)
     distances = np.minimum(pronouns[following] - line, line - pronouns[following - 1])
     proximity = np.where(distances < 2**31, 1 / np.maximum(distances, 1), 0)
-    columns += [tokens.rate(addressing), tokens.rate(abusive[distances <= _NEAR_WORDS]), tokens.greatest(abusive, proximity)]
+    addressed = abusive[distances <= _NEAR_WORDS]
+    columns += [tokens.rate(addressing), tokens.rate(addressed), tokens.greatest(abusive, proximity)]
 
     spellings = tokens.spellings
     styles = [
