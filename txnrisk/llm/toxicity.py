@@ -14,7 +14,7 @@ from txnrisk.llm.batches import per_text
 from txnrisk.llm.calibration import fit_isotonic
 from txnrisk.llm.columns import unused_name, whole_text
 from txnrisk.llm.examples import for_fitting, labelled_examples
-from txnrisk.llm.toxicity_features import STEM_LENGTHS, STEM_MARK, TIERS, Lexicon, plain_words, toxicity_features
+from txnrisk.llm.toxicity_features import STEM_LENGTHS, STEM_MARK, TIERS, Lexicon, term_votes, toxicity_features
 from txnrisk.sources.scratch import materialize
 
 _FOLDS = 5
@@ -47,7 +47,7 @@ def _in_folds(examples: DataFrame) -> DataFrame:
 
 
 def _strength(toxic: Column, seen: Column, base_rate: float) -> Column:
-    """How far above the base rate a term's share of toxic texts lies at the least (Wilson bound), on a scale to 1."""
+    """How far above the base rate a term's share of toxic votes lies at the least (Wilson bound), on a scale to 1."""
     spread = _CONFIDENCE_DEVIATIONS**2
     doubt = _CONFIDENCE_DEVIATIONS * F.sqrt(toxic * (seen - toxic) / F.greatest(seen, F.lit(1)) + spread / 4)
     return F.greatest(((toxic + spread / 2 - doubt) / (seen + spread) - base_rate) / (1 - base_rate), F.lit(0.0))
@@ -55,15 +55,10 @@ def _strength(toxic: Column, seen: Column, base_rate: float) -> Column:
 
 def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
     """The strongest words and stems. Version k leaves fold k out, and the last version knows all folds."""
-    stems = (
-        F.expr(f"transform(filter(words, w -> length(w) >= {length}), w -> left(w, {length}) || '{STEM_MARK}')")
-        for length in STEM_LENGTHS
-    )
-    words = F.array_distinct(F.array_remove(per_text(plain_words, "array<string>", F.col("text")), ""))
-    term = F.explode(F.array_distinct(F.concat("words", *stems)))
-    terms = examples.withColumn("words", words).withColumn("term", term)
-    versions = [F.col("fold") != fold for fold in range(_FOLDS + 1)]
-    strengths = (_strength(F.count_if(used & (F.col("label") == 1)), F.count_if(used), base_rate) for used in versions)
+    votes = per_text(term_votes, "map<string, int>", F.col("text"))
+    terms = examples.select("fold", "label", F.explode(votes).alias("term", "votes"))
+    versions = [F.when(F.col("fold") != fold, F.col("votes")).otherwise(0) for fold in range(_FOLDS + 1)]
+    strengths = (_strength(F.sum(counted * F.col("label")), F.sum(counted), base_rate) for counted in versions)
     strongest = (
         terms.groupBy("term")
         .agg(F.array(*strengths).alias("strengths"))
@@ -71,8 +66,14 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
         .orderBy(F.array_max("strengths").desc(), "term")
         .take(max_terms)
     )
-    table = np.array([row.strengths for row in strongest], np.float32).reshape(-1, len(versions))
-    return Lexicon(pa.array([row.term for row in strongest], pa.string()), table)
+    learned = dict(strongest)
+    # A stem that is no stronger than one word of it owes its place to that word, and would only mislead.
+    for word, own in strongest:
+        for stem in {word[:length] + STEM_MARK for length in STEM_LENGTHS} if word.isalpha() else ():
+            if stem in learned and learned[stem][-1] <= own[-1]:
+                del learned[stem]
+    table = np.array(list(learned.values()), np.float32).reshape(-1, len(versions))
+    return Lexicon(pa.array(list(learned), pa.string()), table)
 
 
 def _features(lexicon: Lexicon, version: Column) -> Column:
@@ -107,7 +108,7 @@ def train_toxicity_model(
         return ToxicityModel(fallback=base_rate)
     lexicon = _learn_lexicon(examples, base_rate, max_terms)
     described = for_fitting(examples.select("fold", "label", _features(lexicon, F.col("fold")).alias("features")))
-    learner = GBTClassifier(maxIter=n_trees, maxDepth=3, stepSize=0.2, maxBins=128, minInstancesPerNode=2, seed=0)
+    learner = GBTClassifier(maxIter=n_trees, maxDepth=3, stepSize=0.2, maxBins=128, minInstancesPerNode=8, seed=0)
     trees = learner.fit(described.where("fold > 0").withColumn("features", array_to_vector("features")))
     calibration = fit_isotonic(_with_margin(described.where("fold = 0"), trees, F.col("features"), "margin"))
     return ToxicityModel(Lexicon(lexicon.terms, lexicon.strengths[:, -1:].copy()), trees, calibration)

@@ -1,12 +1,13 @@
 """The dense features of a text that the toxicity trees look at."""
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from txnrisk.llm.batches import as_lists
+from txnrisk.llm.batches import as_lists, as_strings
 
 # Common abusive words of English, German, French and Spanish. A corpus's own are learned from its labels.
 SEED_LEXICONS = {
@@ -33,9 +34,10 @@ LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 STEM_MARK = "*"
 # The least strength of a term in each tier of the learned lexicon.
-TIERS = {"weak": 0.3, "firm": 0.5, "strong": 0.75}
+TIERS = {"weak": 0.33, "firm": 0.55, "strong": 0.75}
 
 _PUNCTUATION = "!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~¡¿«»‘’“”„…"
+_MOST_VOTES = 4
 _NEAR_WORDS = 4
 _PASSAGE_WORDS = 200
 
@@ -119,11 +121,23 @@ class Tokens:
         return marked + self.owners[marked] * 2.0**32
 
 
-def plain_words(texts: pa.Array) -> pa.Array:
-    """Each text's words in the form that lexicons hold."""
+def term_votes(texts: pa.Array) -> pa.Array:
+    """For each text, its words and stems, each with the number of different words that have it, up to a few.
+
+    An abusive text tends to use a stem in several forms, which is evidence that a plain count of texts would waste.
+    """
     tokens = Tokens(texts)
-    offsets = np.r_[0, np.cumsum(tokens.counts)].astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, tokens.words().take(tokens.codes))
+    words, terms, votes, offsets = as_strings(tokens.words()), [], [], [0]
+    for codes in np.split(tokens.codes, np.cumsum(tokens.counts)[:-1]):
+        distinct = set(words[codes]) - {""}
+        counts = Counter(distinct)
+        for length in STEM_LENGTHS:
+            counts.update([word[:length] + STEM_MARK for word in distinct if len(word) >= length])
+        terms += counts
+        votes += counts.values()
+        offsets.append(len(terms))
+    votes = np.minimum(np.array(votes, np.int32), _MOST_VOTES)
+    return pa.MapArray.from_arrays(offsets, pa.array(terms, pa.string()), votes)
 
 
 def toxicity_features(texts: pa.Array, lexicon: Lexicon, versions: np.ndarray) -> pa.Array:
