@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.numeric import ratio_or_zero
 from txnrisk.operators.skew import find_hot_keys, with_group_summary
 from txnrisk.schema import LABEL
-from txnrisk.sources.scratch import materialize
+from txnrisk.sources.scratch import materialize, release
 
 MAX_USERS_PER_ADDRESS = 10
 _STEPS_PER_CHECKPOINT = 5
@@ -55,7 +55,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small_star = _with_least_neighbour(large_star).select(
             F.when(other == least, node).otherwise(other).alias("node"), least.alias("other")
         )
-        edges = materialize(small_star.distinct(), "edges")
+        earlier, edges = edges, materialize(small_star.distinct(), "edges")
+        release(earlier)
     return edges.selectExpr("explode(array(node, other)) AS node", "other AS component").distinct()
 
 

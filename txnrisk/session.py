@@ -1,11 +1,14 @@
 """The Spark session that the command line uses. The library itself works in any session."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MOST_AT_ONCE = 12
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -37,3 +40,10 @@ def at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
+def side_by_side(spark: SparkSession, work: Callable, cases: Iterable) -> list:
+    """The results of independent pieces of work, run at once; a single one leaves the cluster idle between jobs."""
+    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), case) for case in cases]
+        return [each.result() for each in running]

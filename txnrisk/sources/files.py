@@ -74,6 +74,13 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this application made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def path_segment(name: str) -> str:
     """Percent-encode a name so that it is one folder level, visible to Spark and free of wildcards."""
     encoded = quote(name, safe="")

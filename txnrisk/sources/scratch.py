@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.session import side_by_side
 from txnrisk.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, made ready for `checkpoint()` as well.
@@ -41,4 +47,40 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _MATERIALIZED[table] = path
+    return table
+
+
+def materialize_all(tables: Iterable[DataFrame], purpose: str) -> list[DataFrame]:
+    """Materialize independent tables at the same time."""
+    first, *others = tables
+    shared_folder(first.sparkSession)
+    return side_by_side(first.sparkSession, lambda rows: materialize(rows, purpose), [first, *others])
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again. Any other is refused."""
+    for table in tables:
+        files.remove_folder(table.sparkSession, _MATERIALIZED.pop(table))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """A scratch table that lasts until the end of the block."""
+    table = materialize(rows, purpose)
+    try:
+        yield table
+    finally:
+        release(table)
+
+
+@contextmanager
+def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
+    """A checkpoint, which unlike a scratch table keeps the partitions as they are, until the end of the block."""
+    shared_folder(rows.sparkSession)
+    saved = rows.checkpoint()
+    try:
+        yield saved
+    finally:
+        files.remove_folder(rows.sparkSession, saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
