@@ -47,6 +47,15 @@ def test_calibration_pools_across_several_levels_of_blocks(strained, odd_dir):
         assert_isotonic(records(calibration.calibrate_scores(scores.withColumn("score", F.expr(direction)), fan_in=2)))
 
 
+def test_calibration_pools_to_the_end_when_there_are_far_more_blocks_than_shuffle_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "300")
+    for size in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "1")
+    falling = session.range(600, numPartitions=1).selectExpr("id / 600 AS score", "int(id < 150) AS is_fraud")
+    assert [row["calibrated"] for row in records(calibration.calibrate_scores(falling))] == [0.25] * 600
+
+
 def test_auc_bounds_hold_on_tied_crowded_and_one_sided_runs(strained, odd_dir):
     found = keyed(evaluation.approx_roc_auc(strained, odd_dir), "run_id")
     runs = grouped(by_sql(odd_dir, "usable_scores").to_pylist(), "run_id")
@@ -63,6 +72,15 @@ def test_auc_bounds_hold_on_tied_crowded_and_one_sided_runs(strained, odd_dir):
             assert estimate["approx_auc"] == pytest.approx(exact, abs=0.002)
 
 
+def test_calibration_pools_to_the_end_when_there_are_far_more_blocks_than_shuffle_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "300")
+    for size in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "1")
+    falling = session.range(600, numPartitions=1).selectExpr("id / 600 AS score", "int(id < 150) AS is_fraud")
+    assert [row["calibrated"] for row in records(calibration.calibrate_scores(falling))] == [0.25] * 600
+
+
 def test_auc_bounds_hold_once_the_sketches_compress(spark):
     labels = spark.range(300_000, numPartitions=6).selectExpr("int(id % 9 = 0) AS is_fraud")
     scored = labels.withColumn("score", F.expr("pow(rand(1), 30 - 27 * is_fraud)"))

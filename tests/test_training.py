@@ -1,5 +1,6 @@
 """Fitting, storing and validating the classifier. Short runs stand in for the 200 trees of production."""
 
+import inspect
 import json
 import math
 from dataclasses import replace
@@ -7,6 +8,8 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from tests.support import at, keyed, pairwise_auc, records, values
@@ -58,9 +61,34 @@ def test_top_features_fall_in_importance_and_are_not_the_calendar(fit):
     assert list(shares) == sorted(shares, reverse=True) and 0.399 <= sum(shares) <= 1.001
 
 
-def test_fitting_does_not_depend_on_partitioning(fit):
-    one, other = (classifier.train_classifier(fit.side("test").repartition(count), TINY) for count in (1, 5))
-    assert classifier.top_features(one) == classifier.top_features(other)
+def test_fitting_depends_on_neither_partitioning_nor_the_size_of_the_cluster(fit, monkeypatch):
+    monkeypatch.setattr(classifier, "_MIN_ROWS_PER_TASK", 100)
+    assert classifier.training_tasks(fit.side("test").count(), TINY) == 8
+
+    def probabilities(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = classifier.train_classifier(fit.side("test").repartition(cores), TINY)
+        return values(keyed(classifier.score_transactions(model, fit.side("test"))), "probability")
+
+    assert probabilities(3) == pytest.approx(probabilities(5), abs=1e-12)
+
+
+def test_every_production_setting_and_the_weights_reach_the_learner(fit, monkeypatch):
+    def described(learner, examples):
+        settings = {param.name: value for param, value in learner.extractParamMap().items()}
+        return settings, dict(examples.select(learner.getLabelCol(), learner.getWeightCol()).distinct().collect())
+
+    monkeypatch.setattr(GBTClassifier, "fit", described)
+    settings, weights = classifier.train_classifier(fit.side("test")).model
+    expected = {"maxIter": 200, "maxDepth": 6, "stepSize": 0.1, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"}
+    assert (expected | {"minInstancesPerNode": 30, "seed": 42}).items() <= settings.items()
+    assert weights == {0: 1.0, 1: 10.0}
+
+
+@pytest.mark.parametrize("module", [training, validation])
+def test_validation_fits_the_model_that_ships(module):
+    for name in ("hyperparameter_search", "out_of_time_validation", "monthly_retrain_backtest", "shuffled_label_check"):
+        assert inspect.signature(getattr(module, name)).parameters["settings"].default == Settings()
 
 
 def test_input_without_a_feature_or_the_label_is_refused(fit, gold):
@@ -129,25 +157,26 @@ def test_reports_on_a_fresh_model_agree_with_each_other(spark, odd_dir):
     assert sorted(keyed(training.top_features(spark, odd_dir, TINY), "importance_rank")) == list(range(1, 11))
 
 
-def test_search_scores_each_row_once_and_picks_the_best_mean(fit):
+def test_search_scores_each_row_once_and_picks_the_best_mean(spark, larger_sample_dir, fit):
     rows = fit.side("train")
-    found = records(validation.hyperparameter_search(rows, depths=(1, 3), settings=TINY))
+    found = records(training.hyperparameter_search(spark, larger_sample_dir, TINY))
     assert len(found) == 4 and {row["validated_rows"] for row in found} == {rows.count()}
     assert all(row["min_auc"] <= row["mean_auc"] <= row["max_auc"] for row in found)
     assert [row for row in found if row["is_best"]] == [max(found, key=lambda row: row["mean_auc"])]
 
 
-def test_out_of_time_validation_scores_the_latest_fifth(leak_free):
+def test_out_of_time_validation_scores_the_latest_fifth(spark, larger_sample_dir, leak_free):
     times = sorted(row["timestamp"] for row in records(leak_free.where("is_fraud IS NOT NULL").select("timestamp")))
     cutoff = times[math.ceil(4 * len(times) / 5) - 1]
-    scored = records(validation.out_of_time_validation(leak_free, SHORT))
+    scored = records(training.out_of_time_validation(spark, larger_sample_dir, SHORT))
     assert sorted(row["timestamp"] for row in scored) == [time for time in times if time > cutoff]
     assert auc_of(scored) >= 0.75
 
 
-def test_backtest_trains_on_all_earlier_months(leak_free):
+def test_backtest_trains_on_all_earlier_months(spark, larger_sample_dir, leak_free):
     sizes = dict(leak_free.where("is_fraud IS NOT NULL").groupBy(F.month("timestamp")).count().collect())
-    months = keyed(validation.monthly_retrain_backtest(leak_free, replace(SHORT, n_trees=4)), "month_start")
+    settings = replace(SHORT, n_trees=4)
+    months = keyed(training.monthly_retrain_backtest(spark, larger_sample_dir, settings), "month_start")
     assert {start: (row["train_rows"], row["test_rows"]) for start, row in months.items()} == {
         date(2025, 10, 1): (sizes[9], sizes[10]),
         date(2025, 11, 1): (sizes[9] + sizes[10], sizes[11]),
@@ -157,7 +186,7 @@ def test_backtest_trains_on_all_earlier_months(leak_free):
     assert validation.monthly_retrain_backtest(leak_free.where("month(timestamp) = 9")).isEmpty()
 
 
-def test_gate_rejects_a_model_of_shuffled_labels(gold):
-    [outcome] = records(validation.shuffled_label_check(gold, TINY))
+def test_gate_rejects_a_model_of_shuffled_labels(spark, larger_sample_dir):
+    [outcome] = records(training.shuffled_label_check(spark, larger_sample_dir, TINY))
     assert (outcome["n_features"], outcome["decision"]) == (23, gate.REJECT)
     assert abs(outcome["roc_auc"] - 0.5) <= 1.5 / math.sqrt(outcome["test_frauds"])

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.running import BLOCK, in_ordered_blocks, one_task_per_block
 from txnrisk.schema import LABEL
-from txnrisk.session import shuffle_partitions
 from txnrisk.sources.scratch import materialize
 
 
@@ -43,7 +42,8 @@ def calibrate_scores(scored: DataFrame, by: Sequence[str] = (), fan_in: int = 25
     steps = scored.groupBy(*by, "score").agg(F.count("*").alias("row_count"), F.sum(LABEL).alias("fraud_count"))
     steps = materialize(in_ordered_blocks(steps, by, "score"), "score-counts")
     pools, widths = steps.withColumn("last_block", F.col(BLOCK)), [1]
-    while widths[-1] < shuffle_partitions(scored.sparkSession):
+    last_block = steps.agg(F.max(BLOCK)).first()[0] or 0
+    while widths[-1] <= last_block:
         widths.append(widths[-1] * fan_in)
     for width in widths:
         pools = one_task_per_block(pools.withColumn("section", F.expr(f"int({BLOCK} div {width})")), "section")

@@ -14,7 +14,7 @@ from txnrisk.learning.metrics import DECISION_THRESHOLD, METRIC_DIGITS, is_flagg
 from txnrisk.learning.sampling import SEED, TEST_SIZE
 from txnrisk.operators.feature_checks import feature_array, labelled
 from txnrisk.schema import FEATURES, LABEL
-from txnrisk.sources.scratch import shared_folder
+from txnrisk.sources.scratch import checkpointed
 
 # Boosting runs a job per tree level, so tasks must be large enough to outweigh their own scheduling.
 _MIN_ROWS_PER_TASK = 20_000
@@ -35,6 +35,8 @@ class Settings:
     min_leaf_rows: int = 30
     test_size: float = TEST_SIZE
     seed: int = SEED
+    # Rows are sampled task by task, so this is part of a model's identity, like the seed.
+    tasks: int = 8
 
 
 @dataclass(frozen=True)
@@ -68,28 +70,24 @@ def training_matrix(gold: DataFrame, fraud_weight: float = Settings.fraud_weight
     return class_weights(labelled(prepare_features(gold)).select("transaction_id", *FEATURES, LABEL), fraud_weight)
 
 
+def training_tasks(row_count: int, settings: Settings) -> int:
+    """How many tasks share a fit: `settings.tasks`, unless that makes them too small or too large."""
+    return max(2, min(settings.tasks, row_count // _MIN_ROWS_PER_TASK), math.ceil(row_count / _MAX_ROWS_PER_TASK))
+
+
 def train_classifier(
     rows: DataFrame, settings: Settings = Settings(), features: Sequence[str] = FEATURES
 ) -> Classifier:
-    """Fit boosted trees on the labelled rows.
+    """Fit boosted trees on the labelled rows. The same rows and settings give the same model on any cluster.
 
     MLlib samples rows by their place in a partition, so they are put in an order that depends on
     their ids alone, and checkpointed. A lost executor then costs a re-read and changes no tree.
     """
     require_columns(rows, [*features, LABEL])
-    spark, rows = rows.sparkSession, class_weights(labelled(rows), settings.fraud_weight)
+    rows = class_weights(labelled(rows), settings.fraud_weight)
     row_count = rows.count()
     if not row_count:
         raise ValueError("There are no labelled rows to train on")
-    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // _MIN_ROWS_PER_TASK)
-    shared_folder(spark)
-    examples = (
-        rows.select("transaction_id", feature_array(features).alias("features"), LABEL, "weight")
-        .repartition(max(2, busy_cores, math.ceil(row_count / _MAX_ROWS_PER_TASK)), "transaction_id")
-        .sortWithinPartitions("transaction_id")
-        .select(array_to_vector("features").alias("features"), LABEL, "weight")
-        .checkpoint()
-    )
     learner = GBTClassifier(
         labelCol=LABEL,
         weightCol="weight",
@@ -101,7 +99,14 @@ def train_classifier(
         featureSubsetStrategy=str(float(settings.colsample)),
         seed=settings.seed,
     )
-    return Classifier(learner.fit(examples), tuple(features))
+    in_fixed_order = (
+        rows.select("transaction_id", feature_array(features).alias("features"), LABEL, "weight")
+        .repartition(training_tasks(row_count, settings), "transaction_id")
+        .sortWithinPartitions("transaction_id")
+        .select(array_to_vector("features").alias("features"), LABEL, "weight")
+    )
+    with checkpointed(in_fixed_order) as examples:
+        return Classifier(learner.fit(examples), tuple(features))
 
 
 def score_transactions(classifier: Classifier, rows: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:

@@ -56,13 +56,21 @@ def held_out_quotas(class_sizes: Mapping[int, int], test_size: float) -> dict[in
 
 
 def stratified_split(rows: DataFrame, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
-    """The labelled rows, with a `split` of 'train' or 'test' that has the same fraud share on both sides."""
-    rows = labelled(rows)
+    """The labelled rows, with a `split` of 'train' or 'test' that has the same fraud share on both sides.
+
+    Each class's last test row is found from ids and labels alone. A row's side then follows from a comparison
+    with that row, so the other columns are never shuffled.
+    """
+    rows, draw = labelled(rows), random_draw("split", seed)
     legits, frauds = rows.agg(*(F.count_if(F.col(LABEL) == label) for label in (0, 1))).first()
     quotas = held_out_quotas({0: legits, 1: frauds}, test_size)
     quota = F.when(F.col(LABEL) == 1, quotas[1]).otherwise(quotas[0])
-    split = F.when(F.col("position") <= quota, TEST).otherwise(TRAIN)
-    return with_random_position(rows, "split", seed, [LABEL]).withColumn("split", split).drop("position")
+    ranked = with_random_position(rows.select("transaction_id", LABEL), "split", seed, [LABEL])
+    last_test_rows, is_test = ranked.where(F.col("position") == quota), F.lit(False)
+    for label, last_draw, last_id in last_test_rows.select(LABEL, draw, "transaction_id").collect():
+        is_early = (draw < last_draw) | ((draw == last_draw) & (F.col("transaction_id") <= last_id))
+        is_test |= (F.col(LABEL) == label) & is_early
+    return rows.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
 
 
 def split_summary(split: DataFrame, features: Sequence[str] = FEATURES, test_size: float = TEST_SIZE) -> DataFrame:

@@ -1,13 +1,11 @@
 """Experiments that fit several models to learn how far the production model can be trusted."""
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from itertools import product
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk import schema
@@ -20,12 +18,9 @@ from txnrisk.learning.metrics import evaluate_scores, roc_auc
 from txnrisk.operators.feature_checks import labelled
 from txnrisk.operators.running import exact_quantiles
 from txnrisk.schema import DATE, DOUBLE, FEATURES, INT, LABEL, LONG, struct
+from txnrisk.session import side_by_side
 from txnrisk.sources.scratch import materialize
 
-# Experiments compare models rather than ship them, so they take fewer and larger boosting steps.
-EXPERIMENT_SETTINGS = Settings(max_depth=4, n_trees=20, learning_rate=0.3)
-PARALLEL_FITS = 6
-
 
 def _held_out_scores(
     training: DataFrame, held_out: DataFrame, settings: Settings, features: Sequence[str] = FEATURES, **tags
@@ -36,13 +31,6 @@ def _held_out_scores(
     return scored.select(*tag_columns, LABEL, F.col("probability").alias("score"))
 
 
-def _side_by_side(spark: SparkSession, experiment: Callable[..., DataFrame], cases: Iterable) -> list[DataFrame]:
-    """Run independent fits at the same time; a single one leaves the cluster idle between its jobs."""
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        fits = [pool.submit(inheritable_thread_target(spark)(experiment), case) for case in cases]
-        return [fit.result() for fit in fits]
-
-
 def _with_verdict(metrics: DataFrame) -> DataFrame:
     frauds = F.col("true_positives") + F.col("false_negatives")
     return metrics.withColumns(
@@ -60,7 +48,7 @@ def hyperparameter_search(
     depths: Sequence[int] = (4, 6),
     fraud_weights: Sequence[int] = (1, 10),
     folds: int = 3,
-    settings: Settings = EXPERIMENT_SETTINGS,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Cross-validate each depth and fraud weight on the same stratified folds; ties go to the simpler model."""
     dealt = materialize(sampling.stratified_folds(training, folds, settings.seed), "folds")
@@ -72,7 +60,7 @@ def hyperparameter_search(
         tags = {"max_depth": depth, "fraud_weight": weight, "fold": fold}
         return _held_out_scores(dealt.where(~held_out), dealt.where(held_out), trial, **tags)
 
-    scored = _side_by_side(training.sparkSession, validate, product(depths, fraud_weights, range(folds)))
+    scored = side_by_side(training.sparkSession, validate, product(depths, fraud_weights, range(folds)))
     setting = ["max_depth", "fraud_weight"]
     by_fold = roc_auc(stacked(scored), [*setting, "fold"], {"rows": F.lit(1)})
     summary = by_fold.groupBy(*setting).agg(
@@ -86,7 +74,7 @@ def hyperparameter_search(
     return summary.withColumn("is_best", (F.col("max_depth") == best_depth) & (F.col("fraud_weight") == best_weight))
 
 
-def out_of_time_validation(features: DataFrame, settings: Settings = EXPERIMENT_SETTINGS, parts: int = 5) -> DataFrame:
+def out_of_time_validation(features: DataFrame, settings: Settings = Settings(), parts: int = 5) -> DataFrame:
     """Fit on the earlier rows and score the last of `parts` equal shares in time.
 
     With point-in-time features this is the quality a model will really have on tomorrow's payments.
@@ -101,7 +89,7 @@ def out_of_time_validation(features: DataFrame, settings: Settings = EXPERIMENT_
     )
 
 
-def monthly_retrain_backtest(features: DataFrame, settings: Settings = EXPERIMENT_SETTINGS) -> DataFrame:
+def monthly_retrain_backtest(features: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """For each month but the first, the metrics and gate verdict of a model fitted on all earlier months."""
     spark, month = features.sparkSession, F.col("month_start")
     rows = materialize(labelled(features).withColumn("month_start", utc.month_start("timestamp")), "features")
@@ -113,18 +101,17 @@ def monthly_retrain_backtest(features: DataFrame, settings: Settings = EXPERIMEN
         return _held_out_scores(rows.where(month < start), rows.where(month == start), settings, **tags)
 
     no_scores = no_rows(spark, struct(month_start=DATE, train_rows=LONG, is_fraud=INT, score=DOUBLE))
-    scored = stacked([no_scores, *_side_by_side(spark, replay, sorted(month_sizes)[1:])])
+    scored = stacked([no_scores, *side_by_side(spark, replay, sorted(month_sizes)[1:])])
     return _with_verdict(evaluate_scores(scored, ["month_start", "train_rows"])).select(
         "month_start", "train_rows", "test_rows", "test_frauds", *schema.METRICS.names, "decision"
     )
 
 
-def shuffled_label_check(gold: DataFrame, settings: Settings = EXPERIMENT_SETTINGS) -> DataFrame:
+def shuffled_label_check(gold: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Train and gate on shuffled labels. An AUC far from 0.5 would mean that the procedure itself leaks."""
     features = [name for name in FEATURES if name not in schema.LABEL_DERIVED_FEATURES]
     shuffled = sampling.shuffle_labels(gold.select("transaction_id", *features, LABEL), settings.seed)
     split = sampling.stratified_split(materialize(shuffled, "shuffled"), settings.test_size, settings.seed)
-    split = materialize(split, "split")
     training, held_out = (split.where(F.col("split") == side) for side in (sampling.TRAIN, sampling.TEST))
     tags = {"n_features": len(features), "train_rows": training.count()}
     scored = _held_out_scores(training, held_out, settings, features, **tags)

@@ -13,7 +13,7 @@ from txnrisk.plans.training import Run
 from txnrisk.queries._shared import gold, stored_gold, stored_silver
 from txnrisk.schema import FEATURES, LABEL
 from txnrisk.sources.export import export_parquet, load_training_set
-from txnrisk.sources.scratch import materialize, scratch_folder
+from txnrisk.sources.scratch import scratch_folder
 
 
 def _exported_gold(spark: SparkSession, data_dir: str) -> str:
@@ -82,22 +82,23 @@ def model_save_and_reload(spark: SparkSession, data_dir: str, settings: Settings
     return scored.select("transaction_id", LABEL, *models)
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def hyperparameter_search(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Tree depths and fraud weights compared by three-fold cross-validation on the training rows."""
-    split = sampling.stratified_split(stored_gold(spark, data_dir).select("transaction_id", *FEATURES, LABEL))
-    return validation.hyperparameter_search(materialize(split.where(F.col("split") == sampling.TRAIN), "training"))
+    features = stored_gold(spark, data_dir).select("transaction_id", *FEATURES, LABEL)
+    split = sampling.stratified_split(features, settings.test_size, settings.seed)
+    return validation.hyperparameter_search(split.where(F.col("split") == sampling.TRAIN), settings=settings)
 
 
-def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_time_validation(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Scores of the latest fifth of transactions, from a model that saw neither them nor any later label."""
-    return validation.out_of_time_validation(point_in_time_gold(stored_silver(spark, data_dir)))
+    return validation.out_of_time_validation(point_in_time_gold(stored_silver(spark, data_dir)), settings)
 
 
-def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_retrain_backtest(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """How a model retrained before each month would have fared in it, and whether the gate would pass it."""
-    return validation.monthly_retrain_backtest(point_in_time_gold(stored_silver(spark, data_dir)))
+    return validation.monthly_retrain_backtest(point_in_time_gold(stored_silver(spark, data_dir)), settings)
 
 
-def shuffled_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def shuffled_label_check(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The gate's verdict on a model that had nothing to learn, because its labels were shuffled."""
-    return validation.shuffled_label_check(stored_gold(spark, data_dir))
+    return validation.shuffled_label_check(stored_gold(spark, data_dir), settings)
