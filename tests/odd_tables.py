@@ -113,6 +113,7 @@ def landing_lines(rng: random.Random) -> list[dict]:
     lines += [json.dumps(delivered("line") | {name: value}) for name, values in members.items() for value in values]
     lines += [good, good, f"  {good}\t", "{}", '{"amount":1e2}', good[:-1], good[:40], good + "x", good + good]
     lines += [f"{good},{good}", f"[{good}]", good + "]}", good.replace('"', "'")]
+    lines += ['{"user_id":{"a":1,"a":2}}', '{"basket":{"a":1,"a":2}}', json.dumps({"user_id": '\\"' * 20_000})]
     lines += ["", " ", "null", "7", '"text"', "# end"]
     return [{"line_id": n, "file_name": f"day/sender_{n % 3}.jsonl", "line": line} for n, line in enumerate(lines)]
 
@@ -180,7 +181,7 @@ METRIC_BODIES = [
     '{\n  "roc_auc": 0.9,\n  "f1": 0.5, "precision": 1, "recall": 0.25\n}',
     '{"roc_auc": 0.8999}',
     '{"roc_auc": 0.95, "f1": NaN, "recall": "high"}',
-    '{"roc_auc": 0.95}',
+    '{"roc_auc": 0.95, "f1": {"a": 1, "a": 2}, "true_positives": 7, "false_positives": 0.5}',
     '{"roc_auc": 9.1e-1, "history": [{"roc_auc": 0.1}]}',
     '{"roc_auc": 1}',
     '{"roc_auc": NaN, "f1": 0.7}',

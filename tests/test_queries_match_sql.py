@@ -68,6 +68,7 @@ QUERIES = [
     evaluation.precision_recall_summary,
     evaluation.score_reliability,
     evaluation.metrics_by_category,
+    evaluation.cost_optimal_threshold,
     evaluation.challenger_comparison,
     serving.batch_score_transactions,
     serving.score_endpoint_requests,
@@ -75,6 +76,7 @@ QUERIES = [
     serving.score_reason_codes,
     serving.stored_model_auc_by_round,
     serving.stored_model_weekly_quality,
+    serving.fraud_episode_detection,
     serving.serving_feature_skew,
     streams.stream_bronze_ingest,
     streams.stream_silver_upsert,

@@ -13,7 +13,7 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
 
 def finite(value: Column) -> Column:
     """The value, with NaN and the infinities turned into null."""
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.when(F.abs(value.cast("double")) < float("inf"), value)
 
 
 def zero_if_missing(name: str) -> str:

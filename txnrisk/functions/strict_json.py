@@ -9,35 +9,44 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NULL_TYPE, TEXT_TYPE = "VOID", "STRING"
+NULL_TYPE, TEXT_TYPE, OTHER_TYPE = "null", "text", "other"
 
+_STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+# Put at the start of every JSON string, names included, so that "1" and 1 still differ once read as text.
+_TEXT_MARK = "s"
 _END_MARK = "_end_of_document"
 _ERROR = "_parse_error"
 
 
 def with_members(rows: DataFrame, text: str, members: Iterable[str], output: str, allow_nan: bool = False) -> DataFrame:
-    """Add `output`: the named members as a struct of variants, or null unless `text` is exactly one JSON object.
+    """Add `output`: a struct of the named members, or null unless `text` is exactly one JSON object.
 
-    The text is parsed as the first item of a list whose second item holds the text's hash. That hash is
-    found in its place only if nothing is missing from the text and nothing follows the object.
+    Read the members with `json_type` and `number`. With `allow_nan`, a bare NaN passes as a value that is no
+    number. The text is parsed as the first item of a list whose second item holds the text's hash. That hash
+    is found in its place only if nothing is missing from the text and nothing follows the object.
     """
-    fields = ", ".join(f"`{name}`: variant" for name in members)
+    names = list(members)
+    fields = ", ".join(f"`{_TEXT_MARK}{name}`: string" for name in names)
+    source = F.replace(text, F.lit("NaN"), F.lit("[]")) if allow_nan else F.col(text)
+    marked = F.regexp_replace(source, _STRING_TOKEN, f'"{_TEXT_MARK}$1"')
     end_mark = F.xxhash64(text).cast("string")
     document = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":"'), end_mark, F.lit('"}]}')),
+        F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{_END_MARK}":"'), end_mark, F.lit('"}]}')),
         f"items array<struct<{fields}, {_END_MARK}: string>>, {_ERROR} string",
-        {"allowSingleQuotes": False, "allowNonNumericNumbers": allow_nan, "columnNameOfCorruptRecord": _ERROR},
+        {"allowSingleQuotes": False, "allowNonNumericNumbers": False, "columnNameOfCorruptRecord": _ERROR},
     )
     items = F.col(f"{output}.items")
     is_whole = F.isnull(f"{output}.{_ERROR}") & (F.get(items, 1)[_END_MARK] == end_mark)
-    return rows.withColumn(output, document).withColumn(output, F.when(is_whole, F.get(items, 0)))
+    found = F.struct(*(F.get(items, 0)[_TEXT_MARK + name].alias(name) for name in names))
+    return rows.withColumn(output, document).withColumn(output, F.when(is_whole, found))
 
 
 def json_type(member: str) -> Column:
-    """The type of the member at a column path: `NULL_TYPE` if it is null or absent, `TEXT_TYPE`, or another."""
-    return F.expr(f"coalesce(schema_of_variant({member}), '{NULL_TYPE}')")
+    """The type of the member at a column path: `NULL_TYPE` if it is null or absent, `TEXT_TYPE` or `OTHER_TYPE`."""
+    value = F.col(member)
+    return F.when(value.isNull(), NULL_TYPE).when(value.startswith(_TEXT_MARK), TEXT_TYPE).otherwise(OTHER_TYPE)
 
 
-def number(member: str) -> Column:
-    """The member at a column path as a double; null unless it is a JSON number."""
-    return F.when(json_type(member).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.col(member).try_cast("double"))
+def number(member: str, kind: str = "double") -> Column:
+    """The member at a column path as a number of the SQL type `kind`; null unless it is a JSON number that fits."""
+    return F.col(member).try_cast(kind)

@@ -30,12 +30,20 @@ def gate_outlook(bounds: DataFrame, threshold: float = MIN_AUC) -> DataFrame:
 
 
 def parse_metric_files(files: DataFrame, members: Sequence[str] = schema.SCORES) -> DataFrame:
-    """Replace each file's `body` by the named top-level numbers; whatever is not a finite number is null."""
-    numbers = (finite(strict_json.number(f"members.{name}")).alias(name) for name in members)
+    """Replace each file's `body` by the named metrics; whatever is not a finite number of its type is null."""
+    kinds = {name: schema.METRICS[name].dataType.simpleString() for name in members}
+    numbers = (finite(strict_json.number(f"members.{name}", kind)).alias(name) for name, kind in kinds.items())
     parsed = strict_json.with_members(files, "body", members, "members", allow_nan=True)
     return parsed.select("object_key", "written_at", *numbers)
 
 
+def read_run_metrics(runs: DataFrame, files: DataFrame) -> DataFrame:
+    """The eight metrics in each run's factory metrics file. A missing file or unreadable AUC counts as an AUC of 0."""
+    stored = parse_metric_files(files, schema.METRICS.names)
+    found = runs.join(stored, factory_key() == F.col("object_key"), "left")
+    return found.select("run_id", *schema.METRICS.names).fillna(0.0, ["roc_auc"])
+
+
 def quality_gate(runs: DataFrame, files: DataFrame, threshold: float = MIN_AUC) -> DataFrame:
     """Add the verdict on each run's factory metrics file: `file_found`, `readable`, `model_auc`, `decision`.
 

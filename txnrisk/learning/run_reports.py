@@ -3,14 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.functions import money
 from txnrisk.learning.metrics import is_flagged, outcomes, roc_auc
+from txnrisk.operators.running import running_sums
 from txnrisk.schema import LABEL
 
+REVIEW_COST = 5.0
+
 _AMOUNT_OF_OUTCOME = {
     "caught_amount": "true_positives",
     "missed_amount": "false_negatives",
     "blocked_legit_amount": "false_positives",
 }
+_CHOICE = ("threshold", "flagged_rows", "caught_frauds", "missed_amount", "total_cost")
 
 
 def metrics_by_category(scored: DataFrame, silver: DataFrame) -> DataFrame:
@@ -22,6 +27,33 @@ def metrics_by_category(scored: DataFrame, silver: DataFrame) -> DataFrame:
     return roc_auc(priced, group, sums).select(*group, *sums, "roc_auc")
 
 
+def cost_optimal_threshold(scored: DataFrame, silver: DataFrame, review_cost: float = REVIEW_COST) -> DataFrame:
+    """Per run, the least score to flag so that missed fraud plus `review_cost` per flagged payment costs least.
+
+    Every distinct score is tried, and so is flagging nothing, whose threshold is null. Costs compare in cents and
+    ties go to the fewest reviews. `default_cost` is what the usual decision threshold costs.
+    """
+    fraud = F.col(LABEL)
+    values = {"rows": F.lit(1), "frauds": fraud, "cents": fraud * money.cents(), "sub_cents": fraud * money.sub_cents()}
+    priced = scored.join(silver.select("transaction_id", "amount"), "transaction_id")
+    steps = priced.groupBy("run_id", "score").agg(*(F.sum(value).alias(name) for name, value in values.items()))
+
+    def candidate(threshold: Column, flagged: dict[str, Column]) -> Column:
+        missed = money.total(*(F.col(f"{part}_total") - flagged[part] for part in ("cents", "sub_cents")))
+        cost = missed + flagged["rows"] * review_cost
+        ranking = {"cents": F.rint(cost * 100), "flagged_rows": flagged["rows"]}
+        details = dict(zip(_CHOICE, (threshold, flagged["rows"], flagged["frauds"], missed, cost)))
+        return F.struct(*(value.alias(name) for name, value in (ranking | details).items()))
+
+    at_score = candidate(F.col("score"), {name: F.col(f"{name}_before") + F.col(name) for name in values})
+    nothing = F.min(candidate(F.lit(None).cast("double"), dict.fromkeys(values, F.lit(0).cast("long"))))
+    default = F.coalesce(F.min_by(at_score, F.when(is_flagged(), F.col("score"))), nothing)["total_cost"]
+    best = F.least(F.min(at_score), nothing)
+    chosen = (best[name].alias(name) for name in _CHOICE)
+    by_run = running_sums(steps, ["run_id"], F.desc("score"), list(values)).groupBy("run_id")
+    return by_run.agg(F.sum("rows").alias("row_count"), *chosen, default.alias("default_cost"))
+
+
 def challenger_comparison(scored: DataFrame, runs: DataFrame) -> DataFrame:
     """Each scored run against the one before it, on the transactions both scored and by the newer labels."""
     succession = Window.partitionBy("tenant", "model_name").orderBy("started_at", "run_id")

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.learning import calibration, gate, metrics, run_reports
 from txnrisk.plans import deployment, training
 from txnrisk.queries._shared import silver
-from txnrisk.sources import run_store
 from txnrisk.sources.inputs import read_input
 from txnrisk.sources.scratch import scratch_folder
 
@@ -31,10 +30,8 @@ def publish_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published metrics looked up for every training run; a run without any has an AUC of 0."""
-    runs, root = read_input(spark, data_dir, "training_runs"), scratch_folder(spark, "metrics")
-    training.publish_run_metrics(_predictions(spark, data_dir), runs, root)
-    return run_store.read_run_metrics(spark, root, runs)
+    """The eight metrics that each training run left in its metrics file; a run without any has an AUC of 0."""
+    return gate.read_run_metrics(*_runs_and_files(spark, data_dir))
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +106,11 @@ def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports.metrics_by_category(_predictions(spark, data_dir), silver(spark, data_dir))
 
 
+def cost_optimal_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's decision threshold that loses the least money, when every flagged payment costs a review."""
+    return run_reports.cost_optimal_threshold(_predictions(spark, data_dir), silver(spark, data_dir))
+
+
 def challenger_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run against its predecessor, on the transactions that both scored."""
     runs = read_input(spark, data_dir, "training_runs")

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.learning import inspection, scoring
 from txnrisk.learning.forest import StoredModels
-from txnrisk.operators import feature_checks
+from txnrisk.operators import episodes, feature_checks
 from txnrisk.plans.publishing import publish_scores
 from txnrisk.queries._shared import gold, stored_gold
 from txnrisk.sources.inputs import read_input
-from txnrisk.sources.scratch import scratch_folder
+from txnrisk.sources.scratch import materialize, scratch_folder
 
 
 def _models(spark: SparkSession, data_dir: str, newest_only: bool = False) -> StoredModels:
@@ -50,6 +50,13 @@ def stored_model_weekly_quality(spark: SparkSession, data_dir: str) -> DataFrame
     return inspection.quality_by_week(gold(spark, data_dir), _models(spark, data_dir, newest_only=True))
 
 
+def fraud_episode_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's episodes of fraud, when the newest model first flags each, and the money gone by then."""
+    frauds, model = gold(spark, data_dir).where("is_fraud = 1"), _models(spark, data_dir, newest_only=True)
+    scored = scoring.score_with_newest(frauds, model, "transaction_id", "user_id", "timestamp", "amount")
+    return episodes.fraud_episodes(materialize(scored, "frauds"))
+
+
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC AUC that the newest model loses when each feature in turn is shuffled."""
     return inspection.permutation_importance(stored_gold(spark, data_dir), _models(spark, data_dir, newest_only=True))
