@@ -11,7 +11,7 @@ from txnrisk.functions.frames import narrowed_to
 from txnrisk.learning import metrics
 from txnrisk.operators import network, profiles, running
 from txnrisk.operators.cleaning import build_silver
-from txnrisk.operators.skew import find_hot_keys
+from txnrisk.operators.skew import find_hot_keys, with_group_summary
 from txnrisk.queries._shared import gold
 from txnrisk.sources.inputs import read_input
 from txnrisk.sources.scratch import materialize
@@ -51,12 +51,27 @@ def test_narrowing_keeps_every_wanted_row_and_skips_files_out_of_range(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     stored = materialize(session.range(50_000, numPartitions=10).selectExpr("nullif(id, 0) AS id"), "stored")
-    narrowed = narrowed_to(stored, session.sql("VALUES (40007L), (40007L), (44000L), (NULL) AS keys(id)"), ["id"])
-    assert {row.id for row in narrowed.collect()} == {40_007, 44_000, None}
+    narrowed = narrowed_to(stored, session.sql("VALUES (7L), (44000L), (44000L), (NULL) AS keys(id)"), ["id"])
+    assert {row.id for row in narrowed.collect()} == {7, 44_000, None}
     scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 10_000
 
 
+def test_narrowing_by_many_scattered_keys_loses_none(spark):
+    for key in ("id - 9000", "format_string('pay_%d', id)", "md5(string(id))", "timestamp_micros(id * 999999)"):
+        stored = spark.range(20_000).selectExpr("id", f"{key} AS key")
+        narrowed = narrowed_to(stored, stored.where("id % 7 = 0 AND id % 5000 < 900"), ["key"])
+        assert {number for number in range(0, 20_000, 7) if number % 5_000 < 900} <= set(keyed(narrowed, "id"))
+
+
+def test_group_summaries_equal_a_window_and_spread_a_hot_group(skewed):
+    found = with_group_summary(skewed, "key", "id", size=(F.sum, F.lit(1)), least=(F.min, "id"))
+    group = "OVER (PARTITION BY key)"
+    expected = skewed.dropna().selectExpr("*", f"count(*) {group} AS size", f"min(id) {group} AS least")
+    assert keyed(found, "id") == keyed(expected, "id")
+    assert found.select("key", F.spark_partition_id()).distinct().where("key = 'hot'").count() > 1
+
+
 def test_running_sums_carry_across_blocks(skewed):
     found = records(running.running_sums(skewed, ["key"], F.desc("id"), ["id"]).orderBy("key", F.desc("id")))
     for _, group in itertools.groupby(found, lambda row: row["key"]):

@@ -3,12 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
-# 2^28 bits: ten million keys let about 4% of the other rows through.
-_BITMAP_WORDS = 2**22
+_MOST_RANGES = 48
+_DROPPED_CHARACTERS = (0, 2, 3, 4, 5, 6, 8)
+# One 64-bit word per key: at the limit, under 2% of the other rows get through.
+_MOST_BROADCAST_KEYS = 2**20
 
 
 def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
@@ -21,21 +23,50 @@ def stacked(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), parts)
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether one of the conditions holds, as a balanced tree that stays shallow however many there are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[: len(conditions) // 2]) | any_of(conditions[len(conditions) // 2 :])
+
+
+def _key_ranges(keys: DataFrame, column: str) -> tuple[int, list[tuple]]:
+    """The number of rows, and about `_MOST_RANGES` closed ranges at most that cover their values of a column.
+
+    Values share a range if they differ only in their last few characters or digits, as few as the limit allows.
+    """
+    key, kind = F.col(column), keys.schema[column].dataType
+    spelled = (F.unix_seconds(key) if isinstance(kind, TimestampType) else key).cast("string")
+    prefixes = [F.left(spelled, F.length(spelled) - dropped) for dropped in _DROPPED_CHARACTERS]
+    rows, *sizes = keys.agg(F.count("*"), *(F.approx_count_distinct(prefix, 0.2) for prefix in prefixes)).first()
+    prefix = next((prefix for prefix, size in zip(prefixes, sizes) if size <= _MOST_RANGES), F.lit(""))
+    ends = keys.where(key.isNotNull()).groupBy(prefix).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    return rows, [(found["low"], found["high"]) for found in ends.toArrow().to_pylist()]
+
+
 def narrowed_to(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """All rows whose `columns` occur in `keys`, and a few that only hash alike, without shuffling `rows`.
+    """All rows whose `columns` occur in `keys`, and perhaps some others, without shuffling `rows`.
 
-    Put before an exact join, this keeps a huge table from being shuffled for the sake of a small batch.
-    The range of the first column lets a Parquet scan skip older data where ids grow with time. The keys
-    themselves are broadcast as a bitmap, whose size has a fixed bound however many there are.
+    Put before an exact join, this keeps a huge table from being read and shuffled for the sake of a small
+    batch. The few ranges of the first column that the keys touch reach the scan, which skips everything between
+    them if it is sorted by that column. The keys themselves are broadcast as a bitmap, unless there are over a
+    million; then the rows in those ranges go on to the join as they are.
     """
     leading = F.col(columns[0])
-    [ends] = keys.agg(F.min(leading), F.max(leading)).toArrow().to_pylist()
-    in_range = leading.between(*map(F.lit, ends.values()))
+    key_count, ranges = _key_ranges(keys, columns[0])
+    in_range = rows.where(any_of([leading.isNull(), *(leading.between(low, high) for low, high in ranges)]))
+    if key_count > _MOST_BROADCAST_KEYS:
+        return in_range
     hashed = f"xxhash64({', '.join(columns)})"
-    word, bit = F.expr(f"pmod({hashed} >> 6, {_BITMAP_WORDS})"), f"shiftleft(1L, int({hashed} & 63))"
+    word, bit = F.expr(f"pmod({hashed} >> 6, {_MOST_BROADCAST_KEYS})"), f"shiftleft(1L, int({hashed} & 63))"
     bitmap = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
     is_marked = (word == F.col("_word")) & F.expr(f"_bits & {bit} != 0")
-    return rows.where(in_range | leading.isNull()).join(F.broadcast(bitmap), is_marked, "left_semi")
+    return in_range.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
+def sorted_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows in sorted ranges, so that the files written from them can be skipped by their statistics."""
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:

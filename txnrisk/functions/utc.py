@@ -23,6 +23,11 @@ def date(instant: str) -> Column:
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds(`{instant}`) / {DAY})))")
 
 
+def week_number(instant: str) -> Column:
+    """The number of whole weeks since the epoch."""
+    return F.expr(f"int(floor(unix_seconds(`{instant}`) / {WEEK}))")
+
+
 def month_start(instant: str) -> Column:
     """The first day of the calendar month."""
     return F.trunc(date(instant), "month")

@@ -1,7 +1,7 @@
 """Finding the few keys that hold a large share of the rows, and keeping each of them out of a single task."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,17 +36,38 @@ class HotKeys:
         matches = self.matches()
         return usual(rows.where(~matches)).unionByName(hot(rows.where(matches)))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Column | str, how: str = "left") -> DataFrame:
-        """Join a lookup table that has one row per key.
+    def join(
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        spread_by: Column | str,
+        how: str = "left",
+        also_on: Sequence[str] = (),
+    ) -> DataFrame:
+        """Join a lookup table that has one row per key, or per key and the columns `also_on`.
 
         Rows with a hot key are salted by a hash of `spread_by`, and the lookup row is repeated for each salt.
         """
         if not self.values:
-            return rows.join(lookup, self.column, how)
+            return rows.join(lookup, [self.column, *also_on], how)
         parts = F.when(self.matches(), self.parts).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), parts))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-        return salted.join(repeated, [self.column, "_salt"], how).drop("_salt")
+        return salted.join(repeated, [self.column, *also_on, "_salt"], how).drop("_salt")
+
+
+def _hottest(sizes: DataFrame, columns: list[str], all_rows: Callable[[], int]) -> list[HotKeys]:
+    """The hot keys among the `rows` of each `key` of the column at each `position`."""
+    spark = sizes.sparkSession
+    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    most_keys = 2 * shuffle_partitions(spark)
+    largest = sizes.where(F.col("rows") > min_rows).orderBy(F.desc("rows"), "key").take(most_keys * len(columns))
+    limit = max(min_rows, all_rows() / most_keys) if largest else min_rows
+    found = []
+    for position, column in enumerate(columns):
+        hot = [row for row in largest if row.position == position and row.rows > limit]
+        found.append(HotKeys(column, tuple(row.key for row in hot), math.ceil(hot[0].rows / limit) if hot else 1))
+    return found
 
 
 def find_hot_keys_of(rows: DataFrame, columns: list[str], weight: Column | None = None) -> list[HotKeys]:
@@ -56,24 +77,16 @@ def find_hot_keys_of(rows: DataFrame, columns: list[str], weight: Column | None
     `spark.txnrisk.hotKey.minRows`. A column therefore has at most two hot keys per shuffle
     partition, however large the table. `weight` gives the row counts of pre-aggregated input.
     """
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    most_keys = 2 * shuffle_partitions(spark)
     weight = F.lit(1) if weight is None else weight
-    largest = (
-        rows.select(F.posexplode(F.array(*columns)).alias("position", "key"), weight.alias("rows"))
-        .groupBy("position", "key")
-        .agg(F.sum("rows").alias("rows"))
-        .where(F.col("rows") > min_rows)
-        .orderBy(F.desc("rows"), "key")
-        .take(most_keys * len(columns))
-    )
-    limit = max(min_rows, rows.agg(F.sum(weight)).first()[0] / most_keys) if largest else min_rows
-    found = []
-    for position, column in enumerate(columns):
-        hot = [row for row in largest if row.position == position and row.rows > limit]
-        found.append(HotKeys(column, tuple(row.key for row in hot), math.ceil(hot[0].rows / limit) if hot else 1))
-    return found
+    keys = rows.select(F.posexplode(F.array(*columns)).alias("position", "key"), weight.alias("rows"))
+    sizes = keys.groupBy("position", "key").agg(F.sum("rows").alias("rows"))
+    return _hottest(sizes, columns, lambda: rows.agg(F.sum(weight)).first()[0])
+
+
+def hot_keys_of_profile(profile: DataFrame, column: str, count: str) -> HotKeys:
+    """The hot keys that a table with one row and one `count` per key shows, without a look at the rows counted."""
+    sizes = profile.select(F.lit(0).alias("position"), F.col(column).alias("key"), F.col(count).alias("rows"))
+    return _hottest(sizes, [column], lambda: profile.agg(F.sum(count)).first()[0])[0]
 
 
 def find_hot_keys(rows: DataFrame, column: str, weight: Column | None = None) -> HotKeys:
