@@ -1,6 +1,7 @@
 """Sessions and data folders that the tests share."""
 
 import os
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import write_odd_tables
 from txnrisk.operators.skew import MIN_ROWS_SETTING
 from txnrisk.session import build_session
+from txnrisk.sources.layers import Lakehouse
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +40,13 @@ def strained(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def house(spark) -> Iterator[Lakehouse]:
+    """Three empty layers."""
+    with Lakehouse.temporary(spark) as layers:
+        yield layers
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About 2,000 realistic transactions with the tables that go with them."""

@@ -1,4 +1,4 @@
-"""Invented, labelled payments for trying the jobs out at any size."""
+"""Invented, labelled payments made up for the tests that need a delivery a model can learn from."""
 
 import math
 from collections.abc import Sequence

@@ -1,20 +1,25 @@
 """The daily run and the command line, on an invented delivery."""
 
+import json
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, delivered, frame, keyed, records
+from tests.invented_payments import generate_transactions
+from tests.support import assert_same_rows, by_sql, delivered, frame, keyed, records
 from txnrisk import cli, schema
 from txnrisk.learning import gate
 from txnrisk.learning.classifier import Settings
 from txnrisk.operators.ingest import parse_event_time
 from txnrisk.plans import daily, layers
 from txnrisk.plans.deployment import ServingTable
+from txnrisk.plans.reports import read_run_reports
 from txnrisk.plans.training import Run
+from txnrisk.queries.layers import daily_run, daily_run_reports
+from txnrisk.sources import run_store
+from txnrisk.sources.commits import VersionedTable
 from txnrisk.sources.layers import GOLD, SILVER, Lakehouse
-from txnrisk.sources.synthetic import generate_transactions
 
 AT_ONCE = daily.Retry(delay=0)
 
@@ -51,8 +56,7 @@ def test_generated_rows_depend_on_the_seed_and_not_on_the_size(spark):
     assert few != keyed(generate_transactions(spark, rows=50, seed=1))
 
 
-def test_layer_jobs_report_their_counts(spark, delivery):
-    house = Lakehouse.temporary(spark)
+def test_layer_jobs_report_their_counts(house, delivery):
     bronze = layers.build_bronze(house, delivery, "test")
     silver, gold = layers.refresh_silver(house), layers.refresh_gold(house)
     assert [(report.rows_read, report.rows_written, report.fraud_rows) for report in (bronze, silver, gold)] == [
@@ -63,13 +67,12 @@ def test_layer_jobs_report_their_counts(spark, delivery):
     assert (bronze.null_counts["amount"], silver.null_counts["amount"], silver.null_counts["is_fraud"]) == (1, 0, 1)
 
 
-def test_an_empty_delivery_gives_empty_layers(spark, delivery):
-    house = Lakehouse.temporary(spark)
+def test_an_empty_delivery_gives_empty_layers(house, delivery):
     attempts = daily.refresh_layers(house, delivery.limit(0), "test", "monday", retry=AT_ONCE)
     assert [row["row_count"] for row in records(daily.refresh_report(house, attempts))] == [0] * 4
 
 
-def test_a_broken_refresh_resumes_in_a_new_catalog_and_ends_like_an_unbroken_one(spark, delivery, monkeypatch):
+def test_a_broken_refresh_resumes_in_a_new_catalog_and_ends_like_an_unbroken_one(spark, house, delivery, monkeypatch):
     def refresh(house, run_id="monday", **options):
         return list(daily.refresh_layers(house, delivery, "test", run_id, retry=AT_ONCE, **options).values())
 
@@ -78,7 +81,7 @@ def test_a_broken_refresh_resumes_in_a_new_catalog_and_ends_like_an_unbroken_one
         house.replace(GOLD, spark.range(1))
         raise OSError("lost the cluster")
 
-    calls, first = [], Lakehouse.temporary(spark)
+    calls, first = [], house
     with monkeypatch.context() as broken, pytest.raises(OSError):
         broken.setattr(layers, "refresh_gold", half_write_gold)
         refresh(first)
@@ -102,12 +105,12 @@ def test_a_step_that_fails_once_is_retried():
 
 def test_only_a_model_that_passes_is_served_and_scores(spark, tmp_path, capsys):
     source, noise, root = (str(tmp_path / name) for name in ("delivery", "noise", "lake"))
-    cli.main(["generate", source, "--rows", "2000", "--users", "5", "--merchants", "5", "--fraud-rate", "0.1"])
+    generate_transactions(spark, rows=2_000, users=5, merchants=5, fraud_rate=0.1).write.parquet(source)
     cli.main(["daily", source, "--root", root, "--run-id", "good", "--n-trees", "2", "--retry-delay", "0"])
     assert gate.DEPLOY in capsys.readouterr().out
-    scored_rows = spark.read.parquet(f"{root}/served/default/card_risk/scores").count()
+    scored_rows = VersionedTable(spark, f"{root}/served/default/card_risk/scores").read().count()
     assert scored_rows == spark.table("gold.fraud_features").count() > 0
-    assert spark.read.parquet(f"{root}/served/default/card_risk/trees").count() == 2
+    assert VersionedTable(spark, f"{root}/served/default/card_risk/trees").read().count() == 2
 
     scores = files_under(f"{root}/served")
     spark.read.parquet(source).withColumn("is_fraud", F.expr("int(hash(transaction_id) % 5 = 0)")).write.parquet(noise)
@@ -118,9 +121,34 @@ def test_only_a_model_that_passes_is_served_and_scores(spark, tmp_path, capsys):
     assert [row["run_id"] for row in records(ServingTable(spark, root).read())] == ["good"]
     assert files_under(f"{root}/served") == scores
 
-    models = files_under(f"{root}/models")
+    models, other_reports = files_under(f"{root}/models"), files_under(f"{root}/reports/good")
     assert daily.run_pipeline(spark, noise, root, Run("bad"), settings, retry=AT_ONCE).first() == outcome
-    assert files_under(f"{root}/models") == models
+    assert files_under(f"{root}/models") == models and files_under(f"{root}/reports/good") == other_reports
+    assert read_run_reports(spark, root, "bad").select("report").distinct().count() == 5
+    record = run_store.run_record(spark, root, "bad").first()
+    for key in (record.factory_metrics_path, record.experiment_metrics_path):
+        assert json.loads(Path(run_store.object_path(root, key)).read_text())["roc_auc"] == outcome.roc_auc
+
+
+def test_the_daily_query_and_its_reports_describe_the_same_run(spark, sample_dir):
+    settings, schemas = Settings(n_trees=2, max_depth=3), spark.catalog.listDatabases()
+    outcome = daily_run(spark, sample_dir, settings).first()
+    sizes = {row["layer"]: row["row_count"] for row in by_sql(sample_dir, "daily_refresh_with_restart").to_pylist()}
+    assert (outcome.bronze_rows, outcome.gold_rows) == (sizes["bronze"], sizes["gold"])
+    assert outcome.scored_rows == (outcome.gold_rows if outcome.roc_auc >= 0.9 else 0)
+
+    rows = records(daily_run_reports(spark, sample_dir, settings))
+    figures = {(row["report"], row["row_key"], row["measure"]): (row["data_value"], row["model_value"]) for row in rows}
+    assert len(figures) == len(rows) and spark.catalog.listDatabases() == schemas
+    assert figures["raw_quality_profile", "", "total_transactions"] == (outcome.bronze_rows, None)
+    assert figures["raw_quality_profile", "", "latest_txn"][0] > 1.7e9
+    assert figures["classification_report", "macro avg", "support"] == (outcome.test_rows, None)
+    assert figures["classification_report", "accuracy", "precision"] == (None, None)
+    assert figures["classification_report", "legit", "recall"][1] > 0.5
+    for report, layer in zip(("label_distribution", "segment_summary", "feature_summary"), sizes):
+        counts = [row["data_value"] for row in rows if (row["report"], row["measure"]) == (report, "count")]
+        assert sum(counts) == sizes[layer]
+    assert ("segment_summary", "null|0|0", "count") in figures
 
 
 def test_queries_and_streams_run_from_the_command_line(spark, sample_dir, tmp_path):

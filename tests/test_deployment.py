@@ -1,11 +1,13 @@
 """From published metrics through the gate to the serving table."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DAY, at, frame, keyed, records, values
 from txnrisk import schema
 from txnrisk.learning import gate
 from txnrisk.plans.deployment import ServingTable, gate_runs
+from txnrisk.queries import evaluation
 from txnrisk.sources import run_store
 
 
@@ -26,8 +28,11 @@ def test_gate_reads_what_was_published_and_republishing_replaces_one_run(straine
     run_store.write_run_metrics(frame(strained, [run("a", roc_auc=0.5)], columns), root)
     runs = frame(strained, [*published, run("missing", 3)], schema.RUN)
     expected = {"a": 0.5, "007": 0.91, "undefined": 0, "missing": 0}
-    assert values(keyed(run_store.read_run_metrics(strained, root, runs), "run_id"), "roc_auc") == expected
-    verdicts = keyed(gate_runs(runs, run_store.read_metric_files(strained, root), f"{root}/verdicts"), "run_id")
+    stored = run_store.read_metric_files(strained, root)
+    assert values(keyed(gate.read_run_metrics(runs, stored), "run_id"), "roc_auc") == expected
+    filed = values(keyed(run_store.stored_metrics(strained, root), "run_id"), "roc_auc")
+    assert filed == {"a": 0.5, "007": 0.91, "undefined": None}
+    verdicts = keyed(gate_runs(runs, stored, f"{root}/verdicts"), "run_id")
     assert {name: row["model_auc"] for name, row in verdicts.items()} == expected
     assert [name for name, row in verdicts.items() if not row["file_found"]] == ["missing"]
     assert {name for name, row in verdicts.items() if not row["readable"]} == {"undefined", "missing"}
@@ -36,7 +41,7 @@ def test_gate_reads_what_was_published_and_republishing_replaces_one_run(straine
 
 def test_an_empty_store_fails_every_run(spark, tmp_path):
     runs = frame(spark, [run("a")], schema.RUN)
-    assert run_store.read_run_metrics(spark, str(tmp_path), runs).first().roc_auc == 0
+    assert gate.read_run_metrics(runs, run_store.read_metric_file(spark, str(tmp_path), "none")).first().roc_auc == 0
     assert gate.quality_gate(runs, run_store.read_metric_files(spark, str(tmp_path))).first().decision == gate.REJECT
 
 
@@ -52,3 +57,19 @@ def test_serving_follows_the_newest_pass_in_any_order_and_ignores_failures(spark
     assert apply("first", 1, 0.99) == [("first", "risk-20250902", 1)]
     assert apply("weaker", 3, 0.91) == [("weaker", "risk-20250904", 2)]
     assert apply("failed-later", 4, 0.5) == apply("first", 1, 0.99) == [("weaker", "risk-20250904", 2)]
+
+
+def test_read_metrics_agree_with_the_gate_on_every_run(spark, sample_dir):
+    read = keyed(evaluation.read_run_metrics(spark, sample_dir), "run_id")
+    assert values(read, "roc_auc") == values(keyed(evaluation.quality_gate(spark, sample_dir), "run_id"), "model_auc")
+    assert sum(row["true_positives"] is not None for row in read.values()) > len(read) / 2
+
+
+# Damaged on purpose; these are not real metrics.
+@pytest.mark.parametrize(
+    "other_member, auc",
+    [("+INF", None), ("Infinity", None), ("-NaN", None), ('"\\NaN"', None), ("NaN", 0.95), ('{"a":1,"a":2}', 0.95)],
+)
+def test_only_a_bare_nan_is_excused_and_repeated_keys_do_no_harm(spark, other_member, auc):
+    stored = frame(spark, [{"body": f'{{"roc_auc":0.95,"f1":{other_member}}}'}], schema.METRIC_FILES)
+    assert gate.parse_metric_files(stored).select("roc_auc", "f1").first() == (auc, None)

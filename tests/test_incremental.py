@@ -1,6 +1,7 @@
 """Loads and merges: what they report, what they leave alone, and that repeating them changes nothing."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -9,7 +10,7 @@ from txnrisk import cli, schema
 from txnrisk.operators.features import build_gold
 from txnrisk.operators.profiles import user_profile
 from txnrisk.plans import incremental, landing, publishing
-from txnrisk.sources.commits import MergeTable
+from txnrisk.sources.export import load_training_set
 from txnrisk.sources.inputs import read_input
 
 HISTORY = [
@@ -35,6 +36,10 @@ def silver(spark, tmp_path):
     return table
 
 
+def counting_reads(table):
+    return patch.object(table, "read", wraps=table.read)
+
+
 def test_merge_reports_its_changes_and_stamps_only_those(spark, silver):
     before = keyed(silver.read())
     counts = incremental.merge_delivery(silver, frame(spark, DELIVERY, schema.RAW), "monday")
@@ -46,14 +51,14 @@ def test_merge_reports_its_changes_and_stamps_only_those(spark, silver):
 
 
 def test_followers_rewrite_only_what_a_delivery_reaches_and_can_take_it_twice(spark, silver, tmp_path):
-    gold = MergeTable(spark, str(tmp_path / "gold"), schema.GOLD, ["transaction_id"])
-    profiles = MergeTable(spark, str(tmp_path / "profiles"), schema.USER_PROFILE, ["user_id"])
-    gold.replace(build_gold(silver.read(), as_of=at(0)), "history")
-    profiles.replace(user_profile(silver.read()), "history")
+    tables = incremental.CurrentTables(spark, str(tmp_path))
+    gold, profiles = tables.gold, tables.user_profiles
+    tables.rebuild_gold("history", as_of=at(0))
     for label in ("monday", "monday-sent-again"):
         incremental.merge_delivery(silver, frame(spark, DELIVERY, schema.RAW), label)
-        incremental.update_gold(gold, silver, label)
-        incremental.update_user_profiles(profiles, silver, label)
+        with counting_reads(tables.silver) as silver_reads, counting_reads(gold) as gold_reads:
+            tables.update_gold(label)
+        assert silver_reads.call_count == gold_reads.call_count == 1
     stored = records(gold.read())
     assert_same_rows(stored, records(build_gold(silver.read())), ignore=["gold_ts"])
     assert [row["transaction_id"] for row in stored if row["gold_ts"] == at(0)] == ["elsewhere"]
@@ -72,6 +77,20 @@ def test_the_merge_command_starts_from_nothing_and_takes_a_delivery_once(spark,
     assert set(keyed(tables.user_profiles.read(), "user_id")) == {"ann", "ed"}
 
 
+def test_merged_gold_can_be_exported_and_trained_on_and_merged_silver_streamed_against(spark, sample_dir, tmp_path):
+    root, arriving = str(tmp_path / "tables"), str(tmp_path / "arriving")
+    cli.main(["merge", f"{sample_dir}/transaction_feed.parquet", "--root", root, "--delivery-id", "monday"])
+    cli.main(["export", "--root", root])
+    gold = incremental.CurrentTables(spark, root).gold
+    assert keyed(load_training_set(spark, f"{root}/export")) == keyed(gold.read())
+    cli.main(["train", f"{root}/export", "--root", root, "--n-trees", "1", "--max-depth", "2"])
+    assert (tmp_path / "tables" / "models").exists()
+    frame(spark, [delivered("new")], schema.RAW).write.parquet(arriving)
+    inputs = ["--silver", f"{root}/silver", "--models", f"{sample_dir}/model_trees.parquet"]
+    cli.main(["stream", "scores", arriving, "--root", str(tmp_path / "stream"), *inputs])
+    assert set(keyed(spark.read.parquet(str(tmp_path / "stream" / "scores" / "*-changes-*")))) == {"new"}
+
+
 def test_landing_load_keeps_bad_lines_unchanged_and_adds_nothing_when_repeated(spark, odd_dir, tmp_path):
     lines, loader = read_input(spark, odd_dir, "feed_lines"), landing.LandingLoader(spark, str(tmp_path))
     loader.load(lines, "monday")
@@ -89,6 +108,9 @@ def test_backfilling_a_date_replaces_only_that_date(spark, tmp_path):
     rows = [payment(f"day{n}", n * DAY) for n in range(3)]
     assert backfill(rows) == {1: 1, 2: 2, 3: 3}
     assert backfill([*rows, payment("found-later", 0)], [date(2025, 9, 2)]) == {1: 1, 2: 3, 3: 3}
+    voided = [row | {"amount": 0.0} for row in rows]
+    assert backfill(voided, [date(2025, 9, 2)]) == {1: 1, 3: 3}
+    assert backfill(voided) == {}
 
 
 def test_publishing_again_replaces_the_table(spark, tmp_path):

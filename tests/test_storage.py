@@ -8,9 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import frame, records
+from txnrisk.plans.publishing import publish
 from txnrisk.schema import LONG, STRING, struct
 from txnrisk.sources import export, files, layers, scratch
-from txnrisk.sources.commits import DELETED, AppendTable, MergeTable
+from txnrisk.sources.commits import DELETED, AppendTable, MergeTable, VersionedTable
 
 PAIRS = struct(key=STRING, value=LONG)
 
@@ -19,6 +20,10 @@ def pairs(spark, values: dict):
     return frame(spark, [{"key": key, "value": value} for key, value in values.items()], PAIRS)
 
 
+def failing_partway(spark):
+    return spark.range(40, numPartitions=40).select(F.when(F.col("id") < 39, 0).otherwise(F.raise_error("stopped")))
+
+
 def as_dict(rows) -> dict:
     found = records(rows)
     assert len({row["key"] for row in found}) == len(found)
@@ -72,8 +77,8 @@ def test_a_failed_merge_leaves_the_old_table_readable(spark, tmp_path):
     assert as_dict(table.read()) == {"a": 2}
 
 
-def test_layers_are_created_once_and_replaced_with_their_schema(spark):
-    house = layers.Lakehouse.temporary(spark)
+def test_layers_are_created_once_and_replaced_with_their_schema(spark, tmp_path):
+    house = layers.Lakehouse(spark, str(tmp_path), "replaced_")
     house.replace(layers.BRONZE, spark.range(5))
     house.replace(layers.BRONZE, pairs(spark, {"a": 1}))
     names = layers.create_layers(spark, house.root, house.prefix)
@@ -87,7 +92,56 @@ def test_export_replaces_the_folder_and_loading_ignores_other_files(spark, tmp_p
     export.export_parquet(spark.range(50, numPartitions=9), str(tmp_path))
     (tmp_path / "notes.txt").write_text("not data")
     assert len(list(tmp_path.glob("*.parquet"))) == 4
-    assert sorted(row["id"] for row in records(export.load_training_set(spark, str(tmp_path)))) == list(range(50))
+    loaded = export.load_training_set(spark, str(tmp_path), required=["id"])
+    assert sorted(row["id"] for row in records(loaded)) == list(range(50))
+
+
+@pytest.mark.parametrize("lacking", ["amount", "is_fraud"])
+def test_loading_fails_if_any_one_file_lacks_a_column_but_not_if_it_is_all_null(spark, tmp_path, lacking):
+    rows = spark.range(5).selectExpr("id", "double(id) AS amount", "int(id % 2) AS is_fraud")
+    required = ["amount", "is_fraud"]
+    rows.write.mode("append").parquet(str(tmp_path))
+    rows.withColumn(lacking, F.when(F.lit(False), F.col(lacking))).write.mode("append").parquet(str(tmp_path))
+    assert export.load_training_set(spark, str(tmp_path), required).count() == 10
+    rows.drop(lacking).write.mode("append").parquet(str(tmp_path))
+    with pytest.raises(ValueError, match=f"parquet lacks the columns {lacking}$"):
+        export.load_training_set(spark, str(tmp_path), required)
+    with pytest.raises(ValueError, match="is_night"):
+        export.load_training_set(spark, str(tmp_path))
+
+
+def test_a_layer_stays_readable_while_it_is_replaced_and_after_a_failed_write(spark, house):
+    house.replace(layers.GOLD, pairs(spark, {"a": 1}))
+    begun = house.read(layers.GOLD)
+    with pytest.raises(PySparkException):
+        house.replace(layers.GOLD, failing_partway(spark))
+    assert as_dict(house.read(layers.GOLD)) == {"a": 1}
+    with layers.replacing_table(spark.range(2), house.table_name(layers.GOLD), house.location(layers.GOLD)):
+        assert as_dict(house.read(layers.GOLD)) == {"a": 1}
+    assert records(house.read(layers.GOLD).orderBy("id")) == [{"id": 0}, {"id": 1}]
+    assert as_dict(begun) == {"a": 1}
+
+
+def test_a_published_table_outlives_a_failed_replacement(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    publish(pairs(spark, {"a": 1}), table.path)
+    with pytest.raises(PySparkException):
+        publish(failing_partway(spark), table.path)
+    assert as_dict(table.read()) == {"a": 1}
+    publish(pairs(spark, {"b": 2}), table.path)
+    assert as_dict(table.read()) == {"b": 2}
+
+
+def test_finished_intermediates_are_removed_and_nothing_else_can_be(spark, tmp_path):
+    shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("part-*"))
+    with scratch.materialized(spark.range(3), "test") as table, scratch.checkpointed(table) as saved:
+        assert saved.count() == 3 and set(shared.rglob("part-*")) > before
+    assert set(shared.rglob("part-*")) == before
+    with pytest.raises(KeyError):
+        scratch.release(publish(spark.range(3), str(tmp_path)))
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):

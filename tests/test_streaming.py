@@ -5,13 +5,29 @@ import math
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import DAY, assert_same_rows, at, by_sql, delivered, frame, keyed, payment, records, silver_of
+from tests.support import (
+    DAY,
+    assert_same_rows,
+    at,
+    by_sql,
+    delivered,
+    frame,
+    keyed,
+    payment,
+    records,
+    silver_of,
+    values,
+)
 from txnrisk import schema
-from txnrisk.learning.forest import StoredModels
+from txnrisk.functions import utc
+from txnrisk.learning.forest import ServedModels, StoredModels
+from txnrisk.operators.velocity import Reach
+from txnrisk.plans.publishing import publish
 from txnrisk.queries import streams
 from txnrisk.sources.inputs import read_input
-from txnrisk.streaming import monitors, scoring, tables
-from txnrisk.streaming.job import in_arbitrary_batches
+from txnrisk.sources.run_store import write_run_metrics
+from txnrisk.streaming import monitors, rollout, scoring, tables
+from txnrisk.streaming.job import in_arbitrary_batches, in_time_order
 
 # Flags a payment that is at least its user's third within the hour.
 THIRD_IN_AN_HOUR = {
@@ -30,6 +46,18 @@ def models(spark):
     return StoredModels(frame(spark, [THIRD_IN_AN_HOUR], schema.MODEL_TREES))
 
 
+def request(request_id, model_id=1, second=0):
+    return {"request_id": request_id, "received_at": at(second), "model_id": model_id, "payload": ",".join("9" * 25)}
+
+
+def destroy_rows(file):
+    """Zero a Parquet file up to its footer, so that its statistics can be read but none of its rows."""
+    content = file.read_bytes()
+    footer = int.from_bytes(content[-8:-4], "little") + 8
+    file.write_bytes(content[:4].ljust(len(content) - footer, b"\0") + content[-footer:])
+    file.with_name(f".{file.name}.crc").unlink()
+
+
 def feed(job, *batches):
     return job.replay(frame(job.spark, rows, job.source_columns) for rows in batches)
 
@@ -95,9 +123,6 @@ def test_hourly_counts_survive_a_crash_and_take_very_late_rows(spark, tmp_path):
 
 
 def test_each_request_is_answered_once_across_a_crash(spark, models, tmp_path):
-    def request(request_id, model_id=1):
-        return {"request_id": request_id, "received_at": at(0), "model_id": model_id, "payload": ",".join("9" * 25)}
-
     job = monitors.EndpointStream(spark, str(tmp_path), models)
     feed_with_crash(job, [request(1), request(1), request(2, None)])
     hours = keyed(feed(job, [request(1), request(3), request(4, None)]), "model_id")
@@ -115,28 +140,50 @@ def test_a_late_payment_has_later_ones_scored_again(spark, models, tmp_path):
     assert {name: row["prediction"] for name, row in keyed(job.result()).items()} == {"new": 1, "late": 0}
 
 
+def alert_stream(spark, models, tmp_path):
+    history = silver_of(spark, [payment("old", 0)])
+    return scoring.ArrivalAlertStream(spark, str(tmp_path), history, models, DAY, min_witnesses=3)
+
+
 def test_alerts_are_final_and_their_state_is_bounded(spark, models, tmp_path):
-    job = scoring.ArrivalAlertStream(spark, str(tmp_path), silver_of(spark, [payment("old", 0)]), models, DAY)
+    job = alert_stream(spark, models, tmp_path)
     feed(job, [delivered("second", 200), delivered("ancient", -DAY - 1)])
     feed_with_crash(job, [delivered("a-bit-late", 100), delivered("fourth", 300), delivered("second", 200)])
-    feed(job, [delivered("weeks-on", 30 * DAY), delivered("wrong-clock", timestamp="9999-01-01 00:00:00")])
+    weeks_on = [delivered(f"weeks-on-{user}", 30 * DAY, user_id=user) for user in ("bo", "cy")]
+    feed(job, [*weeks_on, delivered("wrong-clock", timestamp="9999-01-01 00:00:00")])
     assert job.progress().watermark == at(29 * DAY).timestamp()
-    assert list(job.progress().open_batches) == ["batch-0000000002"]
+    assert job.progress().open_batches == {"batch-0000000002": at(31 * DAY).timestamp()}
     decided = keyed(feed(job, [delivered("too-late", 400), delivered("fourth", 300), delivered("ancient", -DAY - 1)]))
     assert {name: (row["status"], row["txn_count_1h"]) for name, row in decided.items()} == {
         "second": ("cleared", 2),
         "a-bit-late": ("cleared", 2),
         "fourth": ("alert", 4),
-        "weeks-on": ("cleared", 1),
-        "wrong-clock": ("future_dated", None),
+        "weeks-on-bo": ("cleared", 1),
+        "weeks-on-cy": ("cleared", 1),
+        "wrong-clock": ("cleared", 1),
         "ancient": ("too_late", None),
         "too-late": ("too_late", None),
     }
+    assert [name for name, row in decided.items() if row["future_dated"]] == ["wrong-clock"]
+
+
+def test_one_clock_far_ahead_of_the_stream_silences_no_later_alert(spark, models, tmp_path):
+    """Sixty days ahead of this stream is long past by the wall clock, which must make no difference."""
+    on_time = [delivered(f"on-time{number}", 100 * number) for number in (1, 2, 3)]
+    decided = keyed(feed(alert_stream(spark, models, tmp_path), [delivered("ahead", 60 * DAY)], on_time))
+    assert {name: (row["status"], row["future_dated"]) for name, row in decided.items()} == {
+        "ahead": ("cleared", True),
+        "on-time1": ("cleared", False),
+        "on-time2": ("alert", False),
+        "on-time3": ("alert", False),
+    }
 
 
-def test_alerts_on_payments_in_time_order_equal_batch_scores(spark, sample_dir):
-    found = keyed(streams.stream_arrival_alerts(spark, sample_dir))
+def test_alerts_on_payments_in_time_order_equal_batch_scores(spark, sample_dir, monkeypatch):
     expected = {row["transaction_id"]: row for row in by_sql(sample_dir, "stream_score_feed").to_pylist()}
+    assert set(keyed(streams.stream_arrival_alerts(spark, sample_dir))) == set(expected)
+    monkeypatch.setattr(streams, "in_stored_order", lambda rows: in_time_order(rows, utc.parse("timestamp")))
+    found = keyed(streams.stream_arrival_alerts(spark, sample_dir))
     assert set(found) == set(expected)
     with_gaps = {row["user_id"] for row in found.values() if row["status"] == scoring.TOO_LATE}
     complete = [name for name, row in found.items() if row["user_id"] not in with_gaps]
@@ -144,3 +191,60 @@ def test_alerts_on_payments_in_time_order_equal_batch_scores(spark, sample_dir):
     assert with_gaps and complete
     ours, theirs = ([{key: rows[name][key] for key in columns} for name in complete] for rows in (found, expected))
     assert_same_rows(ours, theirs)
+
+
+def test_an_old_and_a_new_payment_leave_the_weeks_between_them_unread_and_unwritten(spark, tmp_path):
+    job = tables.VelocityStream(spark, str(tmp_path))
+    feed(job, [payment(f"pay{day:03d}", day * DAY) for day in range(100)])
+    between = range(int(at(25 * DAY).timestamp()) // utc.WEEK, int(at(85 * DAY).timestamp()) // utc.WEEK)
+    stored = [file for week in between for file in tmp_path.glob(f"ledger/*/week={week}/*.parquet")]
+    assert len(stored) >= len(between)
+    for file in stored:
+        destroy_rows(file)
+    feed(job, [payment("pay005-late", 5 * DAY), payment("pay100", 100 * DAY)])
+    revised = values(keyed(job.velocity.changes("batch-0000000001")), "txn_count_7d")
+    assert revised == {f"pay{day:03d}": min(day, 7) + 2 for day in range(5, 13)} | {"pay005-late": 7, "pay100": 8}
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        job.ledger.read().collect()
+
+
+def test_a_payment_that_moves_between_weeks_is_in_its_last_week_only(spark, tmp_path):
+    silver = tables.SilverStream(spark, str(tmp_path)).silver
+    for loaded, (day, amount) in enumerate([(0, 1.0), (20, 2.0), (40, 0.0), (0, 3.0), (60, 4.0)]):
+        silver.merge(frame(spark, [payment("restless", day * DAY, loaded, amount=amount)]), f"version{loaded}")
+        assert [row["amount"] for row in records(silver.read())] == ([amount] if amount else [])
+    assert silver.read(Reach.of(frame(spark, [payment("other", 0)]))).isEmpty()
+    assert silver.change_counts("version4") == {"inserted": 0, "replaced": 1, "deleted": 0}
+
+
+def test_a_running_stream_picks_up_a_newly_served_model(spark, tmp_path):
+    trees, landing = str(tmp_path / "trees"), tmp_path / "landing"
+    landing.mkdir()
+    job = monitors.EndpointStream(spark, str(tmp_path), ServedModels(spark, trees))
+    running = job.start(str(landing), every="0 seconds")
+    try:
+        for number, leaves in enumerate(([0, -2.0, 2.0], [0, 2.0, -2.0])):
+            publish(frame(spark, [THIRD_IN_AN_HOUR | {"node_value": leaves}], schema.MODEL_TREES), trees)
+            frame(spark, [request(number)], schema.ENDPOINT_REQUESTS).write.mode("append").parquet(str(landing))
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(keyed(job.replies.read(), "request_id"), "prediction") == {0: 1, 1: 0}
+
+
+def test_only_a_release_that_passes_takes_over_and_only_from_its_own_instant(spark, tmp_path):
+    root, columns = str(tmp_path), schema.struct(rollout.RELEASE, schema.METRICS)
+    offers = {"no-metrics": (10, 3, None), "too-weak": (20, 3, 0.8999), "passes": (30, 2, 0.9)}
+    rows = [
+        {"run_id": name, "tenant": "north", "model_name": "risk", "started_at": at(second)}
+        | {"model_id": model_id, "roc_auc": auc}
+        for name, (second, model_id, auc) in offers.items()
+    ]
+    write_run_metrics(frame(spark, rows[1:], columns), root)
+    serving = rollout.ServingLog(spark, root)
+    serving.begin_with(1)
+    trees = frame(spark, [THIRD_IN_AN_HOUR | {"model_id": number} for number in (1, 2, 3)], schema.MODEL_TREES)
+    job = rollout.RolloutStream(spark, root, StoredModels(trees), serving, frame(spark, rows, rollout.RELEASE))
+    feed_with_crash(job, [request(second, None, second) for second in (15, 29, 30)])
+    replies = keyed(feed(job, [request(second, 3, second) for second in (25, 30, 40)]), "request_id")
+    assert values(replies, "served_model_id") == {15: 1, 25: 1, 29: 1, 30: 2, 40: 2}

@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk import schema
 from txnrisk.learning.classifier import Settings
-from txnrisk.learning.forest import StoredModels
+from txnrisk.learning.forest import ServedModels
 from txnrisk.learning.gate import MIN_AUC
 from txnrisk.plans import daily
-from txnrisk.plans.incremental import CurrentTables
+from txnrisk.plans.incremental import CurrentTables, SilverTable
 from txnrisk.plans.training import Run, train_and_evaluate
 from txnrisk.queries import audits, evaluation, features, investigation, layers, serving, streams, training
 from txnrisk.session import build_session
-from txnrisk.sources.export import EXPORT_FILES
+from txnrisk.sources.commits import VersionedTable, committed_names, is_versioned
+from txnrisk.sources.export import export_parquet
 from txnrisk.sources.inputs import read_delivery
-from txnrisk.sources.synthetic import generate_transactions
 from txnrisk.streaming import monitors, scoring, tables
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -48,12 +48,6 @@ def _settings_of(options: argparse.Namespace) -> Settings:
     return Settings(**{setting.name: getattr(options, setting.name) for setting in fields(Settings)})
 
 
-def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
-    sizes = {name: getattr(options, name) for name in ("rows", "users", "merchants", "fraud_rate", "seed")}
-    given = {name: value for name, value in sizes.items() if value is not None}
-    generate_transactions(spark, **given).write.parquet(options.output)
-
-
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     outcome = daily.run_pipeline(
         spark,
@@ -73,20 +67,30 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     CurrentTables(spark, options.root).apply(*read_delivery(spark, options.source), options.delivery_id)
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    export_parquet(CurrentTables(spark, options.root).gold.read(), f"{options.root}/export", files=None)
+
+
+def _read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """The silver table of the daily job or of the merge command, or a plain Parquet copy of either."""
+    if is_versioned(spark, path):
+        return VersionedTable(spark, path).read()
+    if committed_names(spark, path):
+        return SilverTable(spark, path).read()
+    return spark.read.schema(schema.SILVER).parquet(path)
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     train_and_evaluate(spark, options.export, options.root, _run_of(options), _settings_of(options)).show(vertical=True)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job_type = STREAMS[options.job]
-    readers = {
-        "silver": lambda path: spark.read.schema(schema.SILVER).parquet(path),
-        "models": lambda path: StoredModels(spark.read.schema(schema.MODEL_TREES).parquet(path)),
-    }
+    readers = {"silver": _read_silver, "models": ServedModels}
     paths = {name: getattr(options, name) for name in readers if name in inspect.signature(job_type).parameters}
     if None in paths.values():
         raise SystemExit(f"The {options.job} stream needs " + " and ".join(f"--{name}" for name in paths))
-    job = job_type(spark, options.root, **{name: readers[name](path) for name, path in paths.items()})
+    job = job_type(spark, options.root, **{name: readers[name](spark, path) for name, path in paths.items()})
     job.start(options.landing, options.every, options.max_files).awaitTermination()
 
 
@@ -118,25 +122,22 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         return command
 
-    command = add("generate", _generate, "write an invented delivery to try the jobs on")
-    command.add_argument("output", help="a folder that does not exist yet")
-    for name in ("--rows", "--users", "--merchants", "--seed"):
-        command.add_argument(name, type=int)
-    command.add_argument("--fraud-rate", type=float)
-
     command = add("daily", _daily, "refresh the layers, train, gate, and score if the model passes")
     command.add_argument("source", help="Parquet delivery with the twelve raw fields")
     _add_training_options(command)
     command.add_argument("--min-auc", type=float, default=MIN_AUC)
-    command.add_argument("--export-files", type=int, default=EXPORT_FILES, help="0 for no limit")
+    command.add_argument("--export-files", type=int, help="the most training files to write; by default no limit")
     command.add_argument("--retry-delay", type=float, default=daily.Retry.delay, help="in seconds")
     command.add_argument("--schema-prefix", default="", help="put before the names of the layer schemas")
 
-    command = add("merge", _merge, "take one delivery into bronze, silver, user profiles and gold without a rebuild")
+    command = add("merge", _merge, "take one delivery into bronze, silver, the profiles and gold without a rebuild")
     command.add_argument("source", help="Parquet delivery with the twelve raw fields")
     command.add_argument("--root", required=True, help="folder of the tables; not that of the daily job")
     command.add_argument("--delivery-id", required=True, help="a delivery is taken once under this name")
 
+    command = add("export", _export, "export the merged gold table to the folder 'export' under its root")
+    command.add_argument("--root", required=True, help="folder of the tables that the merge command keeps")
+
     command = add("train", _train, "train on exported features and store model, settings and metrics")
     command.add_argument("export", help="folder of exported gold rows")
     _add_training_options(command)

@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from txnrisk.schema import DOUBLE, struct
+from txnrisk.schema import DOUBLE, MODEL_TREES, struct
+from txnrisk.sources.commits import VersionedTable
 
 # About 60 MB. The production model has some 15,000 nodes.
 MAX_BROADCAST_NODES = 2_000_000
@@ -84,6 +85,10 @@ class StoredModels:
         self.trees = trees.where(F.col("model_id") == self.newest_id) if newest_only else trees
         self.fits_broadcast = sum(model.nodes for model in models) <= max_broadcast_nodes
 
+    def current(self) -> "StoredModels":
+        """These models, which never change; see `ServedModels`."""
+        return self
+
     @property
     def newest_id(self) -> int:
         """The greatest model id."""
@@ -115,3 +120,21 @@ class StoredModels:
         # Renaming gives the key columns a new identity, which a cogroup needs to tell its two sides apart.
         copies = self.trees.join(sliced.select(*key).distinct().toDF(*key), "model_id")
         return sliced.groupBy(*key).cogroup(copies.groupBy(*key)).applyInArrow(evaluate_slice, columns)
+
+
+class ServedModels:
+    """A tree table that deployments replace while it is in use. A plain Parquet folder works too, and stays fixed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = VersionedTable(spark, path)
+        self._loaded: dict[str, StoredModels] = {}
+
+    def current(self) -> StoredModels:
+        """The models of the last complete version, loaded again only when that has changed."""
+        folder = self._table.current_folder() or self._table.path
+        if folder not in self._loaded:
+            self._loaded = {folder: StoredModels(self._table.spark.read.schema(MODEL_TREES).parquet(folder))}
+        return self._loaded[folder]
+
+
+Models = StoredModels | ServedModels

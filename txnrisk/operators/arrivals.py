@@ -1,21 +1,22 @@
 """Features for newly arrived payments, from a history that does not contain them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk import schema
-from txnrisk.functions.frames import narrowed_to
+from txnrisk.functions.frames import narrowed_to, sorted_by
 from txnrisk.operators.cleaning import build_silver
 from txnrisk.operators.features import SOURCE_COLUMNS, finish_features
 from txnrisk.operators.ingest import ingest_transactions
 from txnrisk.operators.profiles import attach_merchant_profile, attach_user_profile, merchant_profile, user_profile
 from txnrisk.operators.skew import find_hot_keys_of
-from txnrisk.operators.velocity import revised_velocity
+from txnrisk.operators.velocity import Reach, revised_velocity
+from txnrisk.sources.scratch import materialize_all
 
 ARRIVAL = schema.pick(schema.SILVER, *SOURCE_COLUMNS)
-_WINDOW_COLUMNS = ("transaction_id", "user_id", "timestamp", "amount")
+WINDOW_COLUMNS = ("transaction_id", "user_id", "timestamp", "amount")
 
 
 @dataclass(frozen=True)
@@ -31,30 +32,41 @@ class History:
         """The history of a stored silver table."""
         return cls(silver, user_profile(silver), merchant_profile(silver))
 
+    def stored_for_lookups(self) -> "History":
+        """A copy that is sorted by time and by key, so that each batch of a stream reads only its own part."""
+        payments = sorted_by(self.payments.select(*WINDOW_COLUMNS), "timestamp", "transaction_id")
+        tables = [payments, sorted_by(self.users, "user_id"), sorted_by(self.merchants, "merchant_id")]
+        return History(*materialize_all(tables, "history"))
 
-def unseen_payments(delivery: DataFrame, *known: DataFrame) -> DataFrame:
-    """The clean transactions of a raw delivery whose ids are in none of the `known` tables."""
+
+def unseen_payments(delivery: DataFrame, known: DataFrame) -> DataFrame:
+    """The clean transactions of a raw delivery whose ids are not among the `known` payments."""
     payments = build_silver(ingest_transactions(delivery, "delivery")).select(*ARRIVAL.names)
-    for table in known:
-        seen = narrowed_to(table.select("transaction_id"), delivery, ["transaction_id"])
-        payments = payments.join(seen, "transaction_id", "left_anti")
-    return payments
+    seen = narrowed_to(known.select("transaction_id"), delivery, ["transaction_id"])
+    return payments.join(seen, "transaction_id", "left_anti")
 
 
-def arrival_features(
-    arrivals: DataFrame, history: History, earlier: DataFrame | None = None, revise_earlier: bool = False
-) -> DataFrame:
+def arrival_features(arrivals: DataFrame, history: History, earlier: DataFrame | None = None) -> DataFrame:
     """The identifiers and 25 features of new clean payments, which should be a stored table.
 
     Profiles come from the history alone, so no new label affects any value. Velocity covers the
-    history, the `earlier` arrivals and the new ones. With `revise_earlier`, those earlier arrivals
-    whose windows the new payments can enter are returned again.
+    history, the `earlier` arrivals and the new ones.
+    """
+    if earlier is not None:
+        known = history.payments.select(*WINDOW_COLUMNS).union(earlier.select(*WINDOW_COLUMNS))
+        history = replace(history, payments=known)
+    return revised_features(arrivals, arrivals, Reach.of(arrivals), history)
+
+
+def revised_features(arrivals: DataFrame, newest: DataFrame, reach: Reach, history: History) -> DataFrame:
+    """The features of those `arrivals` whose windows hold one of the `newest` among them, which have this `reach`.
+
+    Only that stretch of the history is read, and only the profiles of these arrivals' users and merchants.
     """
-    reported = arrivals.unionByName(earlier) if revise_earlier else arrivals
-    background = history.payments.select(*_WINDOW_COLUMNS)
-    if earlier is not None and not revise_earlier:
-        background = background.union(earlier.select(*_WINDOW_COLUMNS))
-    payments = reported.withColumn("is_reported", F.lit(True)).unionByName(background, allowMissingColumns=True)
-    users, merchants = find_hot_keys_of(reported, ["user_id", "merchant_id"])
-    rows = attach_user_profile(revised_velocity(payments, arrivals).where("is_reported"), history.users, users)
-    return finish_features(attach_merchant_profile(rows, history.merchants, merchants)).drop(schema.LABEL)
+    background = history.payments.select(*WINDOW_COLUMNS).where(reach.covers_timestamp())
+    payments = arrivals.withColumn("is_reported", F.lit(True)).unionByName(background, allowMissingColumns=True)
+    users, merchants = find_hot_keys_of(arrivals, ["user_id", "merchant_id"])
+    rows = revised_velocity(payments, newest).where("is_reported")
+    rows = attach_user_profile(rows, narrowed_to(history.users, newest, ["user_id"]), users)
+    rows = attach_merchant_profile(rows, narrowed_to(history.merchants, arrivals, ["merchant_id"]), merchants)
+    return finish_features(rows).drop(schema.LABEL)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from txnrisk import schema
 from txnrisk.operators.ingest import stamp_lineage
 from txnrisk.operators.profiles import attach_merchant_profile, merchant_profile, user_profile
-from txnrisk.operators.skew import HotKeys, find_hot_keys_of
+from txnrisk.operators.skew import HotKeys, hot_keys_of_profile
 from txnrisk.operators.velocity import velocity_in_one_window, velocity_in_periods
+from txnrisk.sources.scratch import materialize_all
 
 # Merchant categories by rising risk. Stored models split on these codes; anything else, grocery too, is 0.
 CATEGORY_CODES = {
@@ -72,26 +73,28 @@ def finish_features(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def with_user_history(silver: DataFrame, users: HotKeys) -> DataFrame:
-    """Add velocity and the user profile, both computed from these same rows.
+def with_user_history(silver: DataFrame, profile: DataFrame, users: HotKeys) -> DataFrame:
+    """Add velocity, computed from these rows, and the stored `profile` of each row's user.
 
     For ordinary users the window and the join share one shuffle. Hot users are few by construction,
     and their one profile row each is broadcast.
     """
     return users.route(
         silver,
-        usual=lambda rows: velocity_in_one_window(rows).join(user_profile(rows), "user_id", "left"),
-        hot=lambda rows: velocity_in_periods(rows).join(F.broadcast(user_profile(rows)), "user_id", "left"),
+        usual=lambda rows: velocity_in_one_window(rows).join(profile, "user_id", "left"),
+        hot=lambda rows: velocity_in_periods(rows).join(F.broadcast(profile.where(users.matches())), "user_id", "left"),
     )
 
 
 def build_gold(silver: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """One feature row per clean transaction. `silver` is scanned several times and should be a stored table.
 
-    Profiles cover the whole history, so `user_prior_fraud_count` and `merchant_fraud_rate` contain the
-    row's own label. Use `point_in_time_gold` to measure a model without that leak.
+    Each profile is computed once, and its counts show which keys are hot. Profiles cover the whole history,
+    so `user_prior_fraud_count` and `merchant_fraud_rate` contain the row's own label. Use
+    `point_in_time_gold` to measure a model without that leak.
     """
-    users, merchants = find_hot_keys_of(silver, ["user_id", "merchant_id"])
-    rows = with_user_history(silver.select(*SOURCE_COLUMNS), users)
-    rows = attach_merchant_profile(rows, merchant_profile(silver), merchants)
-    return stamp_lineage(finish_features(rows), "gold", as_of=as_of)
+    by_user, by_merchant = materialize_all([user_profile(silver), merchant_profile(silver)], "profiles")
+    users = hot_keys_of_profile(by_user, "user_id", "user_txn_count")
+    merchants = hot_keys_of_profile(by_merchant, "merchant_id", "merchant_txn_count")
+    rows = with_user_history(silver.select(*SOURCE_COLUMNS), by_user, users)
+    return stamp_lineage(finish_features(attach_merchant_profile(rows, by_merchant, merchants)), "gold", as_of=as_of)

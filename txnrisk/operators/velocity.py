@@ -4,14 +4,17 @@ Times are cut to whole seconds and windows are closed at both ends, so a window
 itself, every payment of the same second and those exactly one horizon older.
 """
 
+import heapq
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txnrisk.functions import money
+from txnrisk.functions.frames import any_of
 from txnrisk.functions.utc import DAY, HOUR, WEEK
 from txnrisk.operators.running import with_history_sums
 from txnrisk.operators.skew import HotKeys, find_hot_keys
@@ -32,6 +35,8 @@ class Horizons:
 HORIZONS = Horizons(counts={"1h": HOUR, "24h": DAY, "7d": WEEK}, sums={"1h": HOUR, "24h": DAY})
 DISTINCT_COLUMNS = {"merchants_24h": "merchant_id", "countries_24h": "location_country", "addresses_24h": "ip_address"}
 
+_MOST_GAPS = 32
+
 
 def _trailing_columns(by_second: WindowSpec, horizons: Horizons) -> dict[str, Column]:
     """Each window as a difference of two running totals, since Spark re-reads a sliding frame for every row."""
@@ -101,20 +106,55 @@ def velocity_sums(silver: DataFrame, horizons: Mapping[str, int] = HORIZONS.sums
     return with_velocity(silver, Horizons(counts={}, sums=horizons))
 
 
+@dataclass(frozen=True)
+class Reach:
+    """The stretches of time, in epoch seconds, that must be read to revise velocity after some changes."""
+
+    spans: tuple[tuple[int, int], ...]
+
+    @classmethod
+    def of(cls, changes: DataFrame, horizons: Horizons = HORIZONS) -> "Reach":
+        """One horizon around each change's `timestamp`. Of very many gaps, only the widest are left out."""
+        second, reach = F.unix_seconds("timestamp"), horizons.longest
+        periods = changes.groupBy(F.floor(second / reach)).agg(F.min(second) - reach, F.max(second) + reach)
+        spans = sorted((first, last) for _, first, last in periods.collect())
+        gaps = [(last, first) for (_, last), (first, _) in pairwise(spans) if last < first]
+        widest = sorted(heapq.nlargest(_MOST_GAPS, gaps, key=lambda gap: gap[1] - gap[0]))
+        ends = [spans[0][0], *chain.from_iterable(widest), spans[-1][1]] if spans else []
+        return cls(tuple(zip(ends[::2], ends[1::2])))
+
+    def covers_timestamp(self) -> Column:
+        """A condition that lets a scan skip the row groups between the stretches."""
+        bounds = [[F.timestamp_seconds(F.lit(second)) for second in (first, last + 1)] for first, last in self.spans]
+        return any_of([F.col("timestamp").between(*ends) for ends in bounds])
+
+    def covers_week(self) -> Column:
+        """The same for the partitions of a table that is stored by `week`."""
+        return any_of([F.col("week").between(first // WEEK, last // WEEK) for first, last in self.spans])
+
+
 def revised_velocity(payments: DataFrame, changes: DataFrame, horizons: Horizons = HORIZONS) -> DataFrame:
     """The payments, with velocity, whose windows can hold one of the `changes` (`user_id`, `timestamp`).
 
-    Per user, these lie from the first change to one horizon after the last. Only they and the horizon
-    before them enter a window, and the overall time range is pushed down to the scan of `payments`.
+    Changes are summed up per user and period of the longest horizon, so an old and a new one leave the time
+    between them alone. `payments` needs only the rows within the changes' `Reach`.
     """
     second, reach = F.unix_seconds("timestamp"), horizons.longest
-    first, last = changes.agg(F.min(second) - reach, F.max(second) + reach + 1).first()
-    nearby = payments.where(F.col("timestamp").between(*(F.timestamp_seconds(F.lit(end)) for end in (first, last))))
-    spans = changes.groupBy("user_id").agg(F.min(second).alias("_from"), (F.max(second) + reach).alias("_to"))
-    users = find_hot_keys(nearby, "user_id")
-    context = users.join(nearby, spans, "transaction_id", "inner")
-    context = context.where(second.between(F.col("_from") - reach, F.col("_to")))
-    return with_velocity(context, horizons, users).where(second >= F.col("_from")).drop("_from", "_to")
+    period = F.floor(second / reach)
+    spans = (
+        changes.groupBy("user_id", period.alias("_period"))
+        .agg(F.struct(F.min(second).alias("first"), (F.max(second) + reach).alias("last")).alias("span"))
+        .withColumn("_period", F.expr("explode(sequence(_period - 1, _period + 1))"))
+        .groupBy("user_id", "_period")
+        .agg(F.collect_list("span").alias("_spans"))
+    )
+
+    def in_a_span(lead: int) -> Column:
+        return F.exists("_spans", lambda span: second.between(span["first"] - lead, span["last"]))
+
+    users = find_hot_keys(payments, "user_id")
+    context = users.join(payments.withColumn("_period", period), spans, "transaction_id", "inner", ["_period"])
+    return with_velocity(context.where(in_a_span(reach)), horizons, users).where(in_a_span(0)).drop("_period", "_spans")
 
 
 def distinct_velocity(

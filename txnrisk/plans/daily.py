@@ -1,4 +1,4 @@
-"""The daily run: refresh the layers, train, gate, and serve the new model only if it passes."""
+"""The daily run: refresh the layers, train, report, gate, and serve the new model only if it passes."""
 
 import logging
 import time
@@ -17,6 +17,7 @@ from txnrisk.operators.quality import table_counts
 from txnrisk.plans import layers
 from txnrisk.plans.deployment import ServingTable, gate_runs
 from txnrisk.plans.publishing import publish
+from txnrisk.plans.reports import store_layer_reports
 from txnrisk.plans.training import Run, train_and_evaluate
 from txnrisk.sources import files, run_store
 from txnrisk.sources.export import EXPORT_FILES, load_training_set
@@ -51,16 +52,22 @@ class Retry:
 class RefreshJournal:
     """Which outputs of a run are finished, and in which attempt.
 
-    The record of a finished output is an empty file inside it, added after its data. Whatever starts
-    to replace the output removes the record with it, so neither a half-written output nor that of
-    another run is ever taken for finished.
+    The record of a finished output is an empty file beside its data, added after it. Whatever replaces
+    the output starts without the record, so neither a half-written output nor that of another run is
+    ever taken for finished.
     """
 
     def __init__(self, house: Lakehouse, run_id: str):
-        self._spark = house.spark
+        self._house, self._spark = house, house.spark
         self._attempts = f"{house.root}/attempts/{files.path_segment(run_id)}"
         self._record = f"_FINISHED_{files.path_segment(run_id)}@"
-        self.outputs = {layer.name: house.location(layer) for layer in LAYERS} | {EXPORT: house.export_folder}
+
+    @property
+    def outputs(self) -> dict[str, str]:
+        """The folder that each step's output is in now."""
+        house = self._house
+        folders = {layer.name: house.current_folder(layer) or house.location(layer) for layer in LAYERS}
+        return folders | {EXPORT: house.export_folder}
 
     def finished(self) -> dict[str, int]:
         """The attempt that wrote each output, up to the first that is missing or older than its input."""
@@ -125,9 +132,10 @@ def refresh_report(house: Lakehouse, attempts: dict[str, int]) -> DataFrame:
 
 
 def gate_stored_run(spark: SparkSession, root: str, run_id: str, min_auc: float = MIN_AUC) -> DataFrame:
-    """The gate's verdict on the metrics that a run stored under `root`, which is kept there too."""
-    run, metric_files = run_store.run_record(spark, root, run_id), run_store.read_metric_files(spark, root)
-    return gate_runs(run, metric_files, f"{root}/verdicts/{files.path_segment(run_id)}", min_auc)
+    """The gate's verdict on the metrics file that a run's record names. The verdict is kept under `root` too."""
+    run = run_store.run_record(spark, root, run_id)
+    metric_file = run_store.read_metric_file(spark, root, run.first().factory_metrics_path)
+    return gate_runs(run, metric_file, f"{root}/verdicts/{files.path_segment(run_id)}", min_auc)
 
 
 def roll_out_served_model(house: Lakehouse, tenant: str, model_name: str) -> DataFrame:
@@ -165,6 +173,7 @@ def run_pipeline(
     house = Lakehouse(spark, root, schema_prefix)
     refresh_layers(house, *read_delivery(spark, source), run.run_id, export_files, retry)
     training = retry.run("train", lambda: train_and_evaluate(spark, house.export_folder, house.root, run, settings))
+    retry.run("report", lambda: store_layer_reports(house, run.run_id))
     verdicts = retry.run("gate", lambda: gate_stored_run(spark, house.root, run.run_id, min_auc))
     verdict, scored_rows = verdicts.first(), 0
     log.info("Run %s has ROC AUC %.4f: %s", run.run_id, verdict.model_auc, verdict.decision)

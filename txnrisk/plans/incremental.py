@@ -6,42 +6,56 @@ delivery or batch, so a stopped job can simply be run again.
 """
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnrisk import schema
+from txnrisk.functions import utc
+from txnrisk.functions.frames import narrowed_to
 from txnrisk.operators import features, profiles
 from txnrisk.operators.cleaning import current_versions, is_valid, standardize
 from txnrisk.operators.ingest import ingest_transactions, stamp_lineage
-from txnrisk.operators.skew import find_hot_keys, find_hot_keys_of
-from txnrisk.operators.velocity import revised_velocity
+from txnrisk.operators.skew import HotKeys, find_hot_keys, hot_keys_of_profile
+from txnrisk.operators.velocity import Reach, revised_velocity
 from txnrisk.plans.landing import append_delivery
 from txnrisk.sources.commits import DELETED, AppendTable, MergeTable
-from txnrisk.sources.scratch import materialize
+from txnrisk.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
 # What a payment contributes to merchant totals and velocity, and to whom.
 FOOTPRINT = schema.pick(schema.SILVER, "user_id", "merchant_id", "amount", "timestamp", schema.LABEL)
 LEDGER = schema.struct(schema.pick(schema.SILVER, "transaction_id", "ingestion_ts"), FOOTPRINT)
+MERCHANT_LEDGER = schema.struct(schema.pick(schema.SILVER, "merchant_id"), profiles.MERCHANT_TOTALS)
+
+# The partition of ids that were never valid.
+_UNDATED = 0
 
 
 class SilverTable:
-    """Clean transactions that take corrections. With `columns=LEDGER` only the footprints are kept."""
+    """Clean transactions that take corrections. With `columns=LEDGER` only the footprints are kept.
+
+    Rows are partitioned by the `week` of payment and sorted by id. A payment that moves to another week leaves a
+    deletion without a load time in its old one, so that any week can be read without looking at the others.
+    """
 
     def __init__(self, spark: SparkSession, path: str, columns: StructType = schema.SILVER):
-        self._table = MergeTable(spark, path, schema.struct(columns, previous=FOOTPRINT), ["transaction_id"])
+        stored = schema.struct(columns, previous=FOOTPRINT, week=schema.INT)
+        self._table = MergeTable(spark, path, stored, ["transaction_id", "week"], partition_by=["week"])
         self._tie_break = [name for name in schema.PAYMENT.names[1:] if name in columns.names]
 
-    def read(self) -> DataFrame:
-        """The current clean transactions."""
-        return self._table.read().drop("previous")
+    def read(self, reach: Reach | None = None) -> DataFrame:
+        """The current clean transactions, or those within `reach`."""
+        rows = self._table.read(reach.covers_week()).where(reach.covers_timestamp()) if reach else self._table.read()
+        return rows.drop("previous", "week")
 
     def replace(self, silver: DataFrame, label: str) -> None:
         """Start over from fully built silver rows."""
-        self._table.replace(silver.withColumn("previous", F.lit(None).cast(FOOTPRINT)), label)
+        filing = {"previous": F.lit(None).cast(FOOTPRINT), "week": utc.week_number("timestamp")}
+        self._table.replace(silver.withColumns(filing), label)
 
     def merge(self, bronze: DataFrame, label: str, always_newer: bool = False) -> None:
         """Insert or replace the valid rows, and delete the ids whose row is invalid.
@@ -49,15 +63,24 @@ class SilverTable:
         Unless `always_newer`, a row is ignored if its id was stored or deleted with the same or a later
         load time, so rows may come in any order and any number of times.
         """
-        stored = self._table.lookup(bronze).select(
+        if self._table.has(label):
+            return
+        stored = self._table.lookup(bronze).where("ingestion_ts IS NOT NULL")
+        stored = stored.select(
             "transaction_id",
             F.col("ingestion_ts").alias("stored_ts"),
+            F.col("week").alias("stored_week"),
             F.when(~F.col(DELETED), F.struct(*FOOTPRINT.names)).alias("previous"),
         )
         incoming = standardize(current_versions(bronze, self._tie_break)).join(stored, "transaction_id", "left")
         if not always_newer:
             incoming = incoming.where(F.col("stored_ts").isNull() | (F.col("ingestion_ts") > F.col("stored_ts")))
-        self._table.merge(incoming.withColumn(DELETED, ~is_valid()), label)
+        week = F.coalesce(F.when(is_valid(), utc.week_number("timestamp")), "stored_week", F.lit(_UNDATED))
+        weeks = F.array_distinct(F.array_compact(F.array("new_week", "stored_week")))
+        placed = incoming.withColumn("new_week", week).withColumn("week", F.explode(weeks))
+        stays = F.col("week") == F.col("new_week")
+        only_where_it_stays = {name: F.when(stays, F.col(name)) for name in ("ingestion_ts", "previous")}
+        self._table.merge(placed.withColumns({DELETED: ~(is_valid() & stays)} | only_where_it_stays), label)
 
     def movements(self, label: str) -> DataFrame:
         """The footprints that a merge added, with `sign` 1, and those it took back, with -1."""
@@ -93,20 +116,11 @@ def merge_delivery(silver: SilverTable, delivery: DataFrame, delivery_id: str) -
     return counts
 
 
-def update_user_profiles(table: MergeTable, silver: SilverTable, label: str) -> None:
-    """Recompute the profiles of the users that a merge touched.
-
-    Their history is read again because a maximum or a distinct count cannot take a payment back.
-    """
-    current, touched = silver.read(), silver.movements(label).select("user_id").distinct()
-    history = find_hot_keys(current, "user_id").join(current, touched, "transaction_id", "left_semi")
-    updated = touched.join(profiles.user_profile(history), "user_id", "left")
-    table.merge(updated.withColumn(DELETED, F.col("user_txn_count").isNull()), label)
-
-
 def update_merchant_totals(table: MergeTable, silver: SilverTable, label: str) -> None:
-    """Add a merge's movements to the stored totals of their merchants. No history is read."""
-    movements = silver.movements(label).where(F.col("merchant_id").isNotNull())
+    """Add a merge's movements to the stored totals of their merchants, null included. No history is read."""
+    if table.has(label):
+        return
+    movements = silver.movements(label)
     stored = table.lookup(movements).where(~F.col(DELETED)).drop(DELETED)
     totals = (
         profiles.merchant_totals(movements, sign=F.col("sign"))
@@ -118,50 +132,81 @@ def update_merchant_totals(table: MergeTable, silver: SilverTable, label: str) -
 
 
 def update_velocity(table: MergeTable, silver: SilverTable, label: str) -> None:
-    """Revise the velocity of every row whose windows a merge's payments entered or left."""
-    revised = revised_velocity(silver.read(), silver.movements(label))
+    """Revise the velocity of every row whose windows a merge's payments entered or left; other weeks are not read."""
+    movements = silver.movements(label)
+    revised = revised_velocity(silver.read(Reach.of(movements)), movements)
     table.merge(revised, label, deleted_keys=silver.deleted_ids(label))
 
 
-def update_gold(table: MergeTable, silver: SilverTable, label: str) -> None:
-    """Revise the gold rows that a merge reaches.
-
-    Rows of touched users are computed anew. Other rows at touched merchants get only the merchant's
-    new profile. All remaining rows are not rewritten and keep their `gold_ts`.
-    """
-    if table.has(label):
-        return
-    current, movements = silver.read().select(*features.SOURCE_COLUMNS), silver.movements(label)
-    users, merchants = find_hot_keys_of(current, ["user_id", "merchant_id"])
-    touched_users = movements.select("user_id").distinct()
-    merchant_profiles = materialize(profiles.merchant_profile(current), "merchant-profiles")
-
-    history = materialize(users.join(current, touched_users, "transaction_id", "left_semi"), "touched-users")
-    recomputed = features.finish_features(
-        profiles.attach_merchant_profile(features.with_user_history(history, users), merchant_profiles, merchants)
-    )
-
-    others = table.read().drop(*schema.MERCHANT_FEATURES, "gold_ts")
-    others = users.join(others, touched_users, "transaction_id", "left_anti")
-    touched_merchants = merchant_profiles.join(movements.select("merchant_id").distinct(), "merchant_id", "left_semi")
-    reprofiled = features.fill_feature_defaults(merchants.join(others, touched_merchants, "transaction_id", "inner"))
-
-    table.merge(stamp_lineage(recomputed.unionByName(reprofiled), "gold"), label, silver.deleted_ids(label))
-
-
 class CurrentTables:
-    """Bronze, silver, user profiles and gold under one root, moved forward one delivery at a time."""
+    """Bronze, silver, both profiles and gold under one root, moved forward one delivery at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.bronze = AppendTable(spark, f"{root}/bronze", schema.BRONZE)
         self.silver = SilverTable(spark, f"{root}/silver")
         self.user_profiles = MergeTable(spark, f"{root}/user_profiles", schema.USER_PROFILE, ["user_id"])
+        self.merchant_totals = MergeTable(spark, f"{root}/merchant_totals", MERCHANT_LEDGER, ["merchant_id"])
         self.gold = MergeTable(spark, f"{root}/gold", schema.GOLD, ["transaction_id"])
 
     def apply(self, delivery: DataFrame, source: str, delivery_id: str) -> dict[str, int]:
-        """Take a raw delivery into all four tables. After a stop, apply it again before any other."""
+        """Take a raw delivery into all tables. After a stop, apply it again before any other."""
         append_delivery(self.bronze, delivery, source, delivery_id)
         counts = merge_delivery(self.silver, delivery, delivery_id)
-        update_user_profiles(self.user_profiles, self.silver, delivery_id)
-        update_gold(self.gold, self.silver, delivery_id)
+        self.update_gold(delivery_id)
         return counts
+
+    def rebuild_user_profiles(self, label: str) -> None:
+        """Build the user profiles from all of silver."""
+        self.user_profiles.replace(profiles.user_profile(self.silver.read()), label)
+
+    def rebuild_gold(self, label: str, as_of: datetime | None = None) -> None:
+        """Build both profiles and gold from all of silver."""
+        self.rebuild_user_profiles(label)
+        self.merchant_totals.replace(profiles.merchant_totals(self.silver.read()), label)
+        self.gold.replace(features.build_gold(self.silver.read(), as_of), label)
+
+    def update_user_profiles(self, label: str) -> None:
+        """Recompute the profiles of the users that a merge into silver touched, in one pass over silver."""
+        self._store_user_profiles(self._touched_history(label)[0], label)
+
+    def update_gold(self, label: str) -> None:
+        """Bring both profiles and gold up to a merge into silver, in one pass over silver and one over gold.
+
+        Rows of touched users are computed anew. Other rows at touched merchants get only the merchant's
+        new profile. All remaining rows are not rewritten and keep their `gold_ts`.
+        """
+        if self.gold.has(label):
+            return
+        update_merchant_totals(self.merchant_totals, self.silver, label)
+        by_merchant = profiles.merchant_features(self.merchant_totals.read())
+        merchants = hot_keys_of_profile(by_merchant, "merchant_id", "merchant_txn_count")
+        history, users = self._touched_history(label)
+        with materialized(history.select(*features.SOURCE_COLUMNS), "touched-users") as history:
+            self._store_user_profiles(history, label)
+            by_user = self.user_profiles.changes(label).drop(DELETED)
+            recomputed = features.with_user_history(history, by_user, users)
+            recomputed = features.finish_features(profiles.attach_merchant_profile(recomputed, by_merchant, merchants))
+
+            touched = profiles.merchant_features(self.merchant_totals.changes(label).drop(DELETED))
+            others = narrowed_to(self.gold.read().drop(*schema.MERCHANT_FEATURES, "gold_ts"), touched, ["merchant_id"])
+            others = users.join(others, by_user.select("user_id"), "transaction_id", "left_anti")
+            reprofiled = features.fill_feature_defaults(merchants.join(others, touched, "transaction_id", "inner"))
+            revised = stamp_lineage(recomputed.unionByName(reprofiled), "gold")
+            self.gold.merge(revised, label, self.silver.deleted_ids(label))
+
+    def _touched_history(self, label: str) -> tuple[DataFrame, HotKeys]:
+        """All current payments of the users that a merge touched, and the hot ones among those users.
+
+        Their history is needed because a maximum or a distinct count cannot take a payment back. Their sizes
+        follow from the stored profiles and the movements.
+        """
+        movements = self.silver.movements(label).select("user_id", "sign")
+        sizes = self.user_profiles.read().select("user_id", "user_txn_count").union(movements)
+        users = find_hot_keys(sizes, "user_id", F.col("user_txn_count"))
+        current = narrowed_to(self.silver.read(), movements, ["user_id"])
+        return users.join(current, movements.select("user_id").distinct(), "transaction_id", "left_semi"), users
+
+    def _store_user_profiles(self, history: DataFrame, label: str) -> None:
+        touched = self.silver.movements(label).select("user_id").distinct()
+        updated = touched.join(profiles.user_profile(history), "user_id", "left")
+        self.user_profiles.merge(updated.withColumn(DELETED, F.col("user_txn_count").isNull()), label)

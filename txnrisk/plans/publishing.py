@@ -3,19 +3,22 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from txnrisk.functions import utc
+from txnrisk.functions.frames import no_rows
 from txnrisk.learning.forest import StoredModels
 from txnrisk.learning.scoring import score_with_newest
 from txnrisk.operators.point_in_time import merchant_snapshots
 from txnrisk.operators.quality import cleaning_rejects
 from txnrisk.operators.velocity import latest_user_features
+from txnrisk.sources.commits import VersionedTable
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at `path`."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Replace the `VersionedTable` at `path`; its readers keep the old rows until the new ones are complete."""
+    return VersionedTable(rows.sparkSession, path).replace(rows)
 
 
 def quarantine_rejects(bronze: DataFrame, path: str) -> DataFrame:
@@ -36,6 +39,12 @@ def publish_scores(gold: DataFrame, trees: DataFrame, path: str) -> DataFrame:
 def backfill_merchant_profiles(bronze: DataFrame, path: str, dates: Sequence[date] | None = None) -> DataFrame:
     """Store the merchant snapshots of `dates`, by default of all load dates, and leave other dates as they are."""
     snapshots = merchant_snapshots(bronze, dates)
-    by_date = snapshots.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date")
-    by_date.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
-    return bronze.sparkSession.read.schema(snapshots.schema).parquet(path).select(*snapshots.columns)
+    spark, filled = bronze.sparkSession, Observation()
+    by_date = snapshots.hint("rebalance", "snapshot_date").observe(filled, F.collect_set("snapshot_date").alias("days"))
+    by_date.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "snapshot_date")
+    if dates is None:
+        dates = [day for (day,) in bronze.select(utc.date("ingestion_ts")).distinct().collect()]
+    # A dynamic overwrite passes over a date without rows, which would keep its old snapshot.
+    for day in set(dates) - set(filled.get.get("days") or ()):
+        no_rows(spark, snapshots.drop("snapshot_date").schema).write.parquet(f"{path}/snapshot_date={day}", "overwrite")
+    return spark.read.schema(snapshots.schema).parquet(path).select(*snapshots.columns)

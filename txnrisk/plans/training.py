@@ -22,10 +22,11 @@ from txnrisk.learning.classifier import (
 from txnrisk.learning.registry import ModelRegistry
 from txnrisk.sources import run_store
 from txnrisk.sources.export import load_training_set
-from txnrisk.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+CLASS_REPORT = "classification_report"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -48,7 +49,7 @@ class Run:
 
 @dataclass(frozen=True)
 class Fit:
-    """A classifier, and the stored split whose training side it was fitted on."""
+    """A classifier, and the split whose training side it was fitted on."""
 
     classifier: Classifier
     split: DataFrame
@@ -61,7 +62,7 @@ class Fit:
 def fit_on_split(gold: DataFrame, settings: Settings = Settings()) -> Fit:
     """Split the labelled rows of a stored feature table and fit the classifier on the training side."""
     matrix = training_matrix(gold, settings.fraud_weight)
-    split = materialize(sampling.stratified_split(matrix, settings.test_size, settings.seed), "split")
+    split = sampling.stratified_split(matrix, settings.test_size, settings.seed)
     return Fit(train_classifier(split.where(F.col("split") == sampling.TRAIN), settings), split)
 
 
@@ -82,6 +83,7 @@ def train_and_evaluate(
         version = ModelRegistry(spark, root, run.tenant, run.model_name).register(fit.classifier, held_out)
         scored = score_transactions(fit.classifier, held_out).withColumnRenamed("probability", "score")
         run_store.write_run_metrics(metrics.evaluate_scores(scored).select(*run.columns(), "*"), root)
+        run_store.report_table(spark, root, run.run_id, CLASS_REPORT).replace(metrics.classification_report(scored))
         records.merge(_run_record(fit, run, settings, version), label=run.run_id)
         log.info("Run %s stored version %d of %s for %s", run.run_id, version, run.model_name, run.tenant)
     return (
@@ -113,4 +115,4 @@ def _run_record(fit: Fit, run: Run, settings: Settings, version: int) -> DataFra
     }
     typed = (F.lit(value).cast(run_store.RUN_RECORD[name].dataType).alias(name) for name, value in details.items())
     summary = sampling.split_summary(fit.split, fit.classifier.features, settings.test_size)
-    return summary.select("*", *run.columns(), *typed)
+    return summary.select("*", *run.columns(), *typed).withColumns(run_store.metrics_paths())

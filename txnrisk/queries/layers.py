@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk import schema
-from txnrisk.operators.features import build_gold
-from txnrisk.operators.profiles import user_profile
+from txnrisk.learning.classifier import Settings
 from txnrisk.operators.quality import source_profile
 from txnrisk.plans import daily, incremental, landing, layers
+from txnrisk.plans.reports import read_run_reports
 from txnrisk.plans.training import Run
 from txnrisk.queries._shared import FEED, HISTORY, gold, silver
 from txnrisk.sources.commits import AppendTable
@@ -19,9 +19,9 @@ _RETRY_AT_ONCE = daily.Retry(delay=0)
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table after loading the delivery into it, with lineage and without filtering."""
-    house = Lakehouse.temporary(spark)
-    layers.build_bronze(house, read_input(spark, data_dir, FEED), FEED)
-    return house.read(BRONZE)
+    with Lakehouse.temporary(spark) as house:
+        layers.build_bronze(house, read_input(spark, data_dir, FEED), FEED)
+        return house.read(BRONZE)
 
 
 def bronze_ingest_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,40 +33,53 @@ def bronze_ingest_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table of the history: each transaction's latest version, if it is valid."""
-    house = Lakehouse.temporary(spark)
-    house.attach(BRONZE, input_path(data_dir, HISTORY))
-    layers.refresh_silver(house)
-    return house.read(SILVER)
+    with Lakehouse.temporary(spark) as house:
+        house.attach(BRONZE, input_path(data_dir, HISTORY))
+        layers.refresh_silver(house)
+        return house.read(SILVER)
 
 
 def gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of the history: 25 model features per clean transaction."""
-    house = Lakehouse.temporary(spark)
-    house.replace(SILVER, silver(spark, data_dir))
-    layers.refresh_gold(house)
-    return house.read(GOLD)
+    with Lakehouse.temporary(spark) as house:
+        house.replace(SILVER, silver(spark, data_dir))
+        layers.refresh_gold(house)
+        return house.read(GOLD)
 
 
 def export_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the training folder holds after the gold table is exported to it."""
-    house = Lakehouse.temporary(spark)
-    house.replace(GOLD, gold(spark, data_dir))
-    layers.export_gold(house)
-    return layers.export_report(spark, house.export_folder)
+    with Lakehouse.temporary(spark) as house:
+        house.replace(GOLD, gold(spark, data_dir))
+        layers.export_gold(house)
+        return layers.export_report(spark, house.export_folder)
 
 
-def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def _run_daily(spark: SparkSession, data_dir: str, run: Run, settings: Settings) -> tuple[DataFrame, str]:
+    with Lakehouse.temporary(spark) as house:
+        options = {"retry": _RETRY_AT_ONCE, "schema_prefix": house.prefix}
+        return daily.run_pipeline(spark, input_path(data_dir, FEED), house.root, run, settings, **options), house.root
+
+
+def daily_run(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The outcome of the whole daily job on the delivery, from ingestion to the gate and scoring."""
-    house = Lakehouse.temporary(spark)
-    source = input_path(data_dir, FEED)
-    return daily.run_pipeline(spark, source, house.root, Run(), retry=_RETRY_AT_ONCE, schema_prefix=house.prefix)
+    outcome, _ = _run_daily(spark, data_dir, Run(), settings)
+    return outcome
+
+
+def daily_run_reports(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Every figure of the five reports that the daily job on the delivery stored under its run id."""
+    run = Run()
+    _, root = _run_daily(spark, data_dir, run, settings)
+    return read_run_reports(spark, root, run.run_id)
 
 
 def daily_refresh_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four outputs of a refresh that is stopped after silver and then resumed."""
-    house, delivery, run_id = Lakehouse.temporary(spark), read_input(spark, data_dir, FEED), Run().run_id
-    daily.refresh_layers(house, delivery, FEED, run_id, retry=_RETRY_AT_ONCE, stop_after=SILVER.name)
-    return daily.refresh_report(house, daily.refresh_layers(house, delivery, FEED, run_id, retry=_RETRY_AT_ONCE))
+    delivery, run_id = read_input(spark, data_dir, FEED), Run().run_id
+    with Lakehouse.temporary(spark) as house:
+        daily.refresh_layers(house, delivery, FEED, run_id, retry=_RETRY_AT_ONCE, stop_after=SILVER.name)
+        return daily.refresh_report(house, daily.refresh_layers(house, delivery, FEED, run_id, retry=_RETRY_AT_ONCE))
 
 
 def bronze_append_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,16 +107,16 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored user profiles after the delivery, corrections included."""
     tables = _tables_with_history(spark, data_dir)
-    tables.user_profiles.replace(user_profile(tables.silver.read()), HISTORY)
+    tables.rebuild_user_profiles(HISTORY)
     incremental.merge_delivery(tables.silver, read_input(spark, data_dir, FEED), FEED)
-    incremental.update_user_profiles(tables.user_profiles, tables.silver, FEED)
+    tables.update_user_profiles(FEED)
     return tables.user_profiles.read()
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold table after revising every row that the delivery reaches."""
     tables = _tables_with_history(spark, data_dir)
-    tables.gold.replace(build_gold(tables.silver.read()), HISTORY)
+    tables.rebuild_gold(HISTORY)
     incremental.merge_delivery(tables.silver, read_input(spark, data_dir, FEED), FEED)
-    incremental.update_gold(tables.gold, tables.silver, FEED)
+    tables.update_gold(FEED)
     return tables.gold.read()

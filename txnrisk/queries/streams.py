@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.functions import utc
 from txnrisk.learning.forest import StoredModels
 from txnrisk.operators.features import SOURCE_COLUMNS
 from txnrisk.queries._shared import FEED, HISTORY, stored_silver
 from txnrisk.sources.inputs import read_input
 from txnrisk.sources.scratch import scratch_folder
 from txnrisk.streaming import monitors, scoring, tables
-from txnrisk.streaming.job import StreamJob, in_arbitrary_batches, in_time_order
+from txnrisk.streaming.job import StreamJob, in_arbitrary_batches, in_stored_order, in_time_order
 
 
 def _replay(job_type: type[StreamJob], spark: SparkSession, data_dir: str, table: str, *inputs) -> DataFrame:
@@ -56,8 +55,8 @@ def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_arrival_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final verdict on each new payment as it arrived: alert, cleared, or set aside as too late."""
+    """The final verdict on each new payment in the order of delivery: alert, cleared, or set aside as too late."""
     model = StoredModels(read_input(spark, data_dir, "model_trees"), newest_only=True)
     history = stored_silver(spark, data_dir, *SOURCE_COLUMNS, "ingestion_ts")
     job = scoring.ArrivalAlertStream(spark, scratch_folder(spark, "stream"), history, model)
-    return job.replay(in_time_order(read_input(spark, data_dir, FEED), utc.parse("timestamp")))
+    return job.replay(in_stored_order(read_input(spark, data_dir, FEED)))

@@ -5,21 +5,23 @@ only marked folders, so an interrupted write is invisible, and a write under a n
 marked is skipped. Together these make every load safe to retry. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txnrisk.functions.frames import narrowed_to, no_rows, stacked
+from txnrisk.functions.frames import narrowed_to, no_rows, sorted_by, stacked
 from txnrisk.schema import BOOLEAN, struct
 from txnrisk.sources import files
 
 DELETED = "is_deleted"
 
 _MARKERS = "_commits"
+_VERSION = re.compile(r"v[0-9]{10}")
 _SNAPSHOT, _DIGEST, _CHANGES = "snapshot", "digest", "changes"
 
 
@@ -33,13 +35,54 @@ def mark_committed(spark: SparkSession, path: str, name: str) -> None:
     files.write_text(spark, f"{path}/{_MARKERS}/{files.path_segment(name)}", "")
 
 
+class VersionedTable:
+    """A table whose data and schema are replaced as a whole, while it stays readable.
+
+    Each replacement goes to a new folder. Readers get the last complete one, and a read that has begun
+    finishes on the version it started with, because no version is ever changed or removed here.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def current_folder(self) -> str | None:
+        """Where the last complete version lies, if there is one."""
+        versions = committed_names(self.spark, self.path)
+        return f"{self.path}/{versions[-1]}" if versions else None
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write a new version that no reader sees yet, and return its name."""
+        used = [int(name[1:]) for name in files.children(self.spark, self.path) if _VERSION.fullmatch(name)]
+        version = f"v{max(used, default=0) + 1:010d}"
+        rows.write.parquet(f"{self.path}/{version}")
+        return version
+
+    def commit(self, version: str) -> None:
+        """Make a staged version the one that readers get."""
+        mark_committed(self.spark, self.path, version)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table, and return it as stored."""
+        version = self.stage(rows)
+        self.commit(version)
+        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{version}")
+
+    def read(self) -> DataFrame:
+        """The last complete version."""
+        if not (folder := self.current_folder()):
+            raise FileNotFoundError(f"No version of {self.path} is complete")
+        return self.spark.read.parquet(folder)
+
+
 class AppendTable:
     """A table that takes each named batch of rows exactly once."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: StructType):
+    def __init__(self, spark: SparkSession, path: str, columns: StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.columns = columns
+        self.partition_by = list(partition_by)
 
     def folder(self, name: str) -> str:
         """Where a batch is stored."""
@@ -55,14 +98,19 @@ class AppendTable:
         """Add a batch unless it is there already, and say whether it was added."""
         if name in self.loaded():
             return False
-        rows.select(*self.columns.names).write.mode("overwrite").parquet(self.folder(name))
+        rows.select(*self.columns.names).write.parquet(self.folder(name), "overwrite", self.partition_by or None)
         mark_committed(self.spark, self.path, name)
         return True
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named batches, by default of all."""
         folders = [self.folder(name) for name in (self.loaded() if names is None else names)]
-        return self.spark.read.schema(self.columns).parquet(*folders) if folders else no_rows(self.spark, self.columns)
+        if not folders:
+            return no_rows(self.spark, self.columns)
+        # Spark discovers partitions under one root at a time.
+        scans = [[folder] for folder in folders] if self.partition_by else [folders]
+        reader = self.spark.read.schema(self.columns)
+        return stacked(reader.parquet(*paths) for paths in scans).select(*self.columns.names)
 
 
 class _Commit(NamedTuple):
@@ -82,19 +130,33 @@ class MergeTable:
     `compact_after` merges are folded into one digest; the snapshot is rewritten only once they have
     grown to half its size. Deleted keys stay as marked rows, so that a writer can tell a deleted key
     from one it has never seen.
+
+    Rows are stored sorted by key, so a lookup reads only the key ranges it asks for. Those of the `keys` that
+    are also in `partition_by` become folders, which `read` can leave unopened.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: StructType, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: StructType,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+        compact_after: int = 16,
     ):
         self.keys = list(keys)
         self.compact_after = compact_after
-        self._log = AppendTable(spark, path, struct(columns, **{DELETED: BOOLEAN}))
+        self._sort_keys = [key for key in keys if key not in partition_by]
+        self._log = AppendTable(spark, path, struct(columns, **{DELETED: BOOLEAN}), partition_by)
 
     def has(self, label: str) -> bool:
         """Whether the replacement or merge with this label is complete."""
         return any(commit.label == label for commit in self._commits())
 
+    def last_label(self) -> str | None:
+        """The label of the last complete replacement or merge, if there is one."""
+        return next((commit.label for commit in reversed(self._commits())), None)
+
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make `rows` the whole table, once per label."""
         if not self.has(label):
@@ -116,14 +178,15 @@ class MergeTable:
         self._commit(changes, _CHANGES, label)
         return True
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._overlaid(self._live_commits()).where(f"NOT {DELETED}").drop(DELETED)
+    def read(self, keys_where: Column | str = "true") -> DataFrame:
+        """The current rows, or those whose key columns meet a condition."""
+        return self._overlaid(self._live_commits(), keys_where).where(f"NOT {DELETED}").drop(DELETED)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The last state, with `is_deleted`, of these keys and perhaps a few others. The rest is never shuffled."""
-        commits = self._live_commits()
-        return self._newest(commits, keys) if commits else self._log.read([])
+        """The last state, with `is_deleted`, of these keys in any partition, and perhaps of a few others."""
+        if not (commits := self._live_commits()):
+            return self._log.read([])
+        return self._newest(commits, lambda rows: narrowed_to(rows, keys, self._sort_keys))
 
     def changes(self, label: str) -> DataFrame:
         """The rows that one merge wrote, with `is_deleted`."""
@@ -144,6 +207,14 @@ class MergeTable:
         return live
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
+        order = [*self._log.partition_by, *self._sort_keys]
+        # Ranges take a sampling pass, which a large commit repays. Changes are only sorted within their files.
+        if kind != _CHANGES:
+            rows = sorted_by(rows, *order)
+        elif self._log.partition_by:
+            rows = rows.hint("rebalance", *self._log.partition_by).sortWithinPartitions(*order)
+        else:
+            rows = rows.sortWithinPartitions(*order)
         self._log.append(rows, _Commit(f"{len(self._commits()) + 1:010d}", kind, label).name)
 
     def _compact(self) -> None:
@@ -158,20 +229,25 @@ class MergeTable:
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         return self._log.read([commit.name for commit in commits])
 
-    def _newest(self, commits: list[_Commit], keys: DataFrame | None = None) -> DataFrame:
+    def _newest(self, commits: list[_Commit], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         rows = stacked(self._scan([commit]).withColumn("_commit", F.lit(int(commit.number))) for commit in commits)
-        if keys is not None:
-            rows = narrowed_to(rows, keys, self.keys)
+        if narrow:
+            rows = narrow(rows)
         if len(commits) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_commit"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.drop("_commit", "_age")
 
-    def _overlaid(self, commits: list[_Commit]) -> DataFrame:
+    def _overlaid(self, commits: list[_Commit], keys_where: Column | str = "true") -> DataFrame:
         """The same rows as `_newest`, without sorting the large first commit."""
-        base = self._scan(commits[:1])
+        base = self._scan(commits[:1]).where(keys_where)
         if len(commits) < 2:
             return base
-        changed = self._scan(commits[1:])
+        changed = self._scan(commits[1:]).where(keys_where)
         untouched = base.join(changed, [base[key].eqNullSafe(changed[key]) for key in self.keys], "left_anti")
-        return untouched.unionByName(self._newest(commits[1:]))
+        return untouched.unionByName(self._newest(commits[1:], lambda rows: rows.where(keys_where)))
+
+
+def is_versioned(spark: SparkSession, path: str) -> bool:
+    """Whether a `VersionedTable` lies at the path."""
+    return any(map(_VERSION.fullmatch, committed_names(spark, path)))

@@ -1,9 +1,19 @@
 """The folder of Parquet files through which features reach training."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from txnrisk.functions.frames import any_of
+from txnrisk.schema import FEATURES, LABEL, pick
 
 EXPORT_FILES = 4
 
+_DATA_FILES = "*.parquet"
+_ABSENT = -(2**31) + 1
+
 
 def export_parquet(rows: DataFrame, path: str, files: int | None = EXPORT_FILES) -> None:
     """Replace a folder with at most `files` Parquet files.
@@ -14,6 +24,28 @@ def export_parquet(rows: DataFrame, path: str, files: int | None = EXPORT_FILES)
     (rows if files is None else rows.coalesce(files)).write.mode("overwrite").parquet(path)
 
 
-def load_training_set(spark: SparkSession, path: str) -> DataFrame:
-    """Every `*.parquet` file of a folder, matched by column name; other files are ignored."""
-    return spark.read.parquet(path, pathGlobFilter="*.parquet")
+def load_training_set(spark: SparkSession, path: str, required: Sequence[str] = (*FEATURES, LABEL)) -> DataFrame:
+    """Every `*.parquet` file of a folder, matched by column name; other files are ignored.
+
+    It is an error if any one file lacks one of the numeric columns `required`. Spark alone would take the
+    columns of one file and give the others' rows nulls.
+    """
+    rows = spark.read.parquet(path, pathGlobFilter=_DATA_FILES, mergeSchema=True)
+    if missing := sorted(set(required) - set(rows.columns)):
+        raise ValueError(f"The files in {path} lack the columns {', '.join(missing)}")
+    if required and (lack := _first_lack(spark, path, pick(rows.schema, *required))):
+        raise ValueError(f"The file {lack.file_path} lacks the columns {', '.join(lack.missing)}")
+    return rows
+
+
+def _first_lack(spark: SparkSession, path: str, columns: StructType) -> Row | None:
+    """Some file with rows that lacks some of the columns, and their names.
+
+    The reader fills a column that a file lacks with the default given here. No real value is that low, so the
+    statistics in their footers let the executors skip all complete files unread.
+    """
+    defaulted = [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": str(_ABSENT)}) for f in columns]
+    absent = {name: F.col(name) == _ABSENT for name in columns.names}
+    missing = F.array_compact(F.array(*(F.when(is_absent, name) for name, is_absent in absent.items())))
+    rows = spark.read.schema(StructType(defaulted)).parquet(path, pathGlobFilter=_DATA_FILES)
+    return rows.where(any_of(list(absent.values()))).select("_metadata.file_path", missing.alias("missing")).first()

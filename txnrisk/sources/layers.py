@@ -1,13 +1,18 @@
-"""The bronze, silver and gold layers as catalog schemas, each with one Parquet table at its own location."""
+"""The bronze, silver and gold layers as catalog schemas, each with one table that is replaced atomically.
+
+A table's name is a catalog view of its last complete version. Altering a view changes data and schema in one
+catalog operation, so a reader gets the whole old table or the whole new one, whatever becomes of a write.
+"""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from txnrisk import schema
 from txnrisk.sources import files
+from txnrisk.sources.commits import VersionedTable
 from txnrisk.sources.scratch import scratch_folder
 
 
@@ -17,12 +22,11 @@ class Layer:
 
     name: str
     table: str
-    columns: StructType
 
 
-BRONZE = Layer("bronze", "transactions_raw", schema.BRONZE)
-SILVER = Layer("silver", "transactions_clean", schema.SILVER)
-GOLD = Layer("gold", "fraud_features", schema.GOLD)
+BRONZE = Layer("bronze", "transactions_raw")
+SILVER = Layer("silver", "transactions_clean")
+GOLD = Layer("gold", "fraud_features")
 LAYERS = (BRONZE, SILVER, GOLD)
 
 
@@ -39,9 +43,26 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def overwrite_table(rows: DataFrame, name: str, location: str | None = None) -> None:
-    """Replace a table's data and schema. The table is unreadable until the write has finished."""
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", **({"path": location} if location else {}))
+def point_name_at(spark: SparkSession, name: str, folder: str) -> None:
+    """Make a catalog name stand for the Parquet data in a folder."""
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{verb} VIEW {name} AS SELECT * FROM parquet.`{files.qualified(spark, folder).replace('`', '``')}`")
+
+
+@contextmanager
+def replacing_table(rows: DataFrame, name: str, location: str) -> Iterator[None]:
+    """Write a table's next version, and switch to it when the block ends without an error."""
+    versions = VersionedTable(rows.sparkSession, location)
+    version = versions.stage(rows)
+    yield
+    versions.commit(version)
+    point_name_at(rows.sparkSession, name, versions.current_folder())
+
+
+def overwrite_table(rows: DataFrame, name: str, location: str) -> None:
+    """Replace a table's data and schema together. Until then, and if the write fails, readers get the old table."""
+    with replacing_table(rows, name, location):
+        pass
 
 
 class Lakehouse:
@@ -52,11 +73,23 @@ class Lakehouse:
         self.root = files.qualified(spark, root)
         self.prefix = prefix
         create_layers(spark, self.root, prefix)
+        # The catalog may be new, or a job may have stopped between finishing a version and naming it.
+        for layer in LAYERS:
+            if folder := self.current_folder(layer):
+                self.attach(layer, folder)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Lakehouse":
-        """Empty layers in the shared scratch folder, which last as long as the application."""
-        return cls(spark, scratch_folder(spark, "layers"), f"scratch_{uuid.uuid4().hex[:12]}_")
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator["Lakehouse"]:
+        """Empty layers in the shared scratch folder. Their names go with the block, their data with the application."""
+        root, prefix = scratch_folder(spark, "layers"), f"scratch_{uuid.uuid4().hex[:12]}_"
+        # Dropping a schema removes its folder, so these schemas lie apart from the data.
+        schemas = create_layers(spark, f"{root}/schemas", prefix)
+        try:
+            yield cls(spark, root, prefix)
+        finally:
+            for name in schemas:
+                spark.sql(f"DROP SCHEMA `{name}` CASCADE")
 
     @property
     def export_folder(self) -> str:
@@ -68,19 +101,19 @@ class Lakehouse:
         return f"`{self.prefix}{layer.name}`.{layer.table}"
 
     def location(self, layer: Layer) -> str:
-        """The folder that the layer's table is written to."""
+        """The folder that holds the versions of the layer's table."""
         return f"{self.root}/{layer.name}/{layer.table}"
 
+    def current_folder(self, layer: Layer) -> str | None:
+        """The folder of the table's last complete version, if there is one."""
+        return VersionedTable(self.spark, self.location(layer)).current_folder()
+
     def attach(self, layer: Layer, path: str) -> None:
         """Register existing Parquet data as the layer's table, without copying it."""
-        self.spark.catalog.createTable(
-            self.table_name(layer), files.qualified(self.spark, path), "parquet", layer.columns
-        )
+        point_name_at(self.spark, self.table_name(layer), path)
 
     def read(self, layer: Layer) -> DataFrame:
-        """The layer's table; it is registered again if the catalog did not outlive the session that wrote it."""
-        if not self.spark.catalog.tableExists(self.table_name(layer)):
-            self.attach(layer, self.location(layer))
+        """The layer's table as it is now; later replacements do not change what this returns."""
         return scan_table(self.spark, self.table_name(layer))
 
     def replace(self, layer: Layer, rows: DataFrame) -> None:

@@ -9,8 +9,8 @@ from txnrisk.functions import utc
 from txnrisk.functions.frames import no_rows
 from txnrisk.schema import DOUBLE, INT, LONG, STRING, struct
 from txnrisk.sources import files
-from txnrisk.sources.commits import MergeTable
-from txnrisk.sources.scratch import materialize
+from txnrisk.sources.commits import MergeTable, VersionedTable
+from txnrisk.sources.scratch import materialized
 
 # Layout of the metrics files in the object store, which other tools read and write too.
 EXPERIMENT_KEY = "create_experiment/%s/create_model_year_%d/run_id_%s/%s/metrics.json"
@@ -33,6 +33,8 @@ RUN_RECORD = struct(
     top_features=ArrayType(struct(feature=STRING, importance=DOUBLE)),
     model_version=INT,
     tags=MapType(STRING, STRING),
+    factory_metrics_path=STRING,
+    experiment_metrics_path=STRING,
 )
 
 
@@ -51,6 +53,21 @@ def experiment_key() -> Column:
     return F.format_string(EXPERIMENT_KEY, "tenant", run_year(), "run_id", "model_name")
 
 
+def metrics_paths() -> dict[str, Column]:
+    """The columns of a run's record that say where its two metrics files are."""
+    return {"factory_metrics_path": factory_key(), "experiment_metrics_path": experiment_key()}
+
+
+def object_path(root: str, key: str) -> str:
+    """Where the file with an object key is stored."""
+    return "/".join([root, "objects", *map(files.path_segment, key.split("/"))])
+
+
+def report_table(spark: SparkSession, root: str, run_id: str, report: str) -> VersionedTable:
+    """One of the reports that a run leaves for later audits."""
+    return VersionedTable(spark, f"{root}/reports/{files.path_segment(run_id)}/{report}")
+
+
 def run_records(spark: SparkSession, root: str) -> MergeTable:
     """The table with one `RUN_RECORD` per run."""
     return MergeTable(spark, f"{root}/runs", RUN_RECORD, ["run_id"])
@@ -68,13 +85,13 @@ def write_run_metrics(metrics: DataFrame, root: str) -> None:
     so each record is then copied to the run's experiment and factory keys, a few hundred bytes each.
     """
     spark = metrics.sparkSession
-    records = materialize(metrics.withColumn("run_year", run_year()), "metrics")
-    filed = records.select(*FILING.names, *schema.METRICS.names).write.partitionBy(*FILING.names)
-    filed.option("partitionOverwriteMode", "dynamic").json(f"{root}/metrics", "overwrite", ignoreNullFields=False)
     body = F.to_json(F.struct(*schema.METRICS.names), {"ignoreNullFields": False})
-    for text, *keys in records.select(body, experiment_key(), factory_key()).toLocalIterator():
-        for key in keys:
-            files.write_text(spark, "/".join([root, "objects", *map(files.path_segment, key.split("/"))]), text)
+    with materialized(metrics.withColumn("run_year", run_year()), "metrics") as records:
+        filed = records.select(*FILING.names, *schema.METRICS.names).write.partitionBy(*FILING.names)
+        filed.option("partitionOverwriteMode", "dynamic").json(f"{root}/metrics", "overwrite", ignoreNullFields=False)
+        for text, *keys in records.select(body, experiment_key(), factory_key()).toLocalIterator():
+            for key in keys:
+                files.write_text(spark, object_path(root, key), text)
 
 
 def stored_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -86,10 +103,12 @@ def stored_metrics(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(columns).json(f"{root}/metrics").fillna("").select(*columns.names)
 
 
-def read_run_metrics(spark: SparkSession, root: str, runs: DataFrame) -> DataFrame:
-    """The metrics of each `run_id` in `runs`; a missing record or AUC counts as an AUC of 0."""
-    records = stored_metrics(spark, root).select("run_id", *schema.METRICS.names)
-    return runs.select("run_id").join(records, "run_id", "left").fillna(0.0, ["roc_auc"])
+def read_metric_file(spark: SparkSession, root: str, key: str) -> DataFrame:
+    """The one metrics file with this key, found without listing any other; no row if it is missing."""
+    if not files.exists(spark, object_path(root, key)):
+        return no_rows(spark, schema.METRIC_FILES)
+    found = spark.read.load(object_path(root, key), "binaryFile")
+    return _as_metric_files(found, F.lit(key))
 
 
 def read_metric_files(spark: SparkSession, root: str) -> DataFrame:
@@ -98,8 +117,8 @@ def read_metric_files(spark: SparkSession, root: str) -> DataFrame:
     if not files.exists(spark, folder):
         return no_rows(spark, schema.METRIC_FILES)
     found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=METRICS_FILE)
-    return found.select(
-        F.url_decode(F.substr("path", F.lit(len(files.qualified(spark, folder)) + 2))).alias("object_key"),
-        F.col("content").cast("string").alias("body"),
-        F.col("modificationTime").alias("written_at"),
-    )
+    return _as_metric_files(found, F.url_decode(F.substr("path", F.lit(len(files.qualified(spark, folder)) + 2))))
+
+
+def _as_metric_files(found: DataFrame, key: Column) -> DataFrame:
+    return found.select(key, F.col("content").cast("string"), "modificationTime").toDF(*schema.METRIC_FILES.names)

@@ -1,7 +1,9 @@
 """What the streaming jobs share: a folder of Parquet files as the source, and progress that survives restarts."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,3 +74,12 @@ def in_time_order(rows: DataFrame, time: Column | str, count: int = REPLAY_BATCH
     cuts = rows.agg(F.percentile_approx(second, [number / count for number in range(1, count)], 100)).first()[0]
     batch = sum((F.when(second > cut, 1).otherwise(0) for cut in cuts or ()), F.lit(0))
     return [rows.where(batch == number) for number in range(count)]
+
+
+def in_stored_order(rows: DataFrame, count: int = REPLAY_BATCHES) -> list[DataFrame]:
+    """All rows of a Parquet scan in batches of equal size, in the order in which they were delivered."""
+    place = rows.metadataColumn("_metadata")
+    sizes = dict(sorted(rows.groupBy(place["file_path"]).count().collect()))
+    starts = json.dumps(dict(zip(sizes, accumulate(sizes.values(), initial=0))))
+    position = F.from_json(F.lit(starts), "map<string, long>")[place["file_path"]] + place["row_index"]
+    return [rows.where(F.floor(position * count / max(sum(sizes.values()), 1)) == number) for number in range(count)]

@@ -6,13 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk import schema
 from txnrisk.functions import utc
-from txnrisk.functions.frames import narrowed_to
-from txnrisk.learning.forest import StoredModels
+from txnrisk.learning.forest import Models
 from txnrisk.learning.scoring import OK, answer_requests
 from txnrisk.operators.quality import hourly_quality
 from txnrisk.schema import DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
 from txnrisk.session import at_most_partitions
-from txnrisk.sources.commits import DELETED, AppendTable, MergeTable
+from txnrisk.sources.commits import DELETED, MergeTable
 from txnrisk.streaming.job import StreamJob
 
 _STATE_PARTITIONS = 8
@@ -58,10 +57,10 @@ class EndpointStream(StreamJob):
 
     source_columns = schema.ENDPOINT_REQUESTS
 
-    def __init__(self, spark: SparkSession, root: str, models: StoredModels):
+    def __init__(self, spark: SparkSession, root: str, models: Models):
         super().__init__(spark, root)
         self.models = models
-        self.replies = AppendTable(spark, f"{root}/replies", _REPLY)
+        self.replies = MergeTable(spark, f"{root}/replies", _REPLY, ["request_id"])
         self.traffic = MergeTable(spark, f"{root}/traffic", struct(_MODEL_HOUR, _TRAFFIC), _MODEL_HOUR.names)
 
     def process(self, batch: DataFrame, label: str) -> None:
@@ -70,10 +69,9 @@ class EndpointStream(StreamJob):
         Spark's streaming deduplication would send every copy of a request to one task; `distinct`
         drops them before the shuffle.
         """
-        answered_before = narrowed_to(self.replies.read(), batch, ["request_id"])
-        unanswered = batch.distinct().join(answered_before, "request_id", "left_anti")
-        self.replies.append(answer_requests(unanswered, self.models), label)
-        answered = self.replies.read([label]).select(
+        unanswered = batch.distinct().join(self.replies.lookup(batch), "request_id", "left_anti")
+        self.replies.merge(answer_requests(unanswered, self.models.current()), label)
+        answered = self.replies.changes(label).select(
             utc.hour_start("received_at").alias("window_start"),
             "model_id",
             F.lit(1).alias("requests"),

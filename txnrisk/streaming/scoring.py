@@ -1,57 +1,66 @@
 """Scoring payments as they stream in: revisable scores for analysis, and final alerts for action."""
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from statistics import median_low
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk import schema
 from txnrisk.functions import utc
-from txnrisk.learning.forest import StoredModels
+from txnrisk.functions.frames import narrowed_to
+from txnrisk.learning.forest import Models
 from txnrisk.learning.scoring import score_with_newest
-from txnrisk.operators.arrivals import ARRIVAL, History, arrival_features, unseen_payments
-from txnrisk.operators.velocity import HORIZONS
-from txnrisk.schema import DOUBLE, INT, LONG, STRING, pick, struct
+from txnrisk.operators.arrivals import ARRIVAL, History, arrival_features, revised_features, unseen_payments
+from txnrisk.operators.velocity import HORIZONS, Reach
+from txnrisk.schema import BOOLEAN, DOUBLE, INT, LONG, STRING, pick, struct
 from txnrisk.sources import files
 from txnrisk.sources.commits import AppendTable, MergeTable
-from txnrisk.sources.scratch import materialize
 from txnrisk.streaming.job import StreamJob
 
-ALERT, CLEARED, TOO_LATE, FUTURE_DATED = "alert", "cleared", "too_late", "future_dated"
+ALERT, CLEARED, TOO_LATE = "alert", "cleared", "too_late"
 ALLOWED_LATENESS = 3 * utc.DAY
+MIN_WITNESSES = 20
 
 _VERDICT = struct(model_id=LONG, probability=DOUBLE, prediction=INT)
 _SCORED = pick(schema.GOLD, "transaction_id", "user_id", "txn_count_1h", "txn_count_24h")
 _PAYMENT = pick(schema.GOLD, "transaction_id", "user_id", "timestamp", "amount")
 _DECIDED = struct(_PAYMENT, _SCORED)
+_DECISION = struct(_DECIDED, model_id=LONG, probability=DOUBLE, status=STRING, future_dated=BOOLEAN)
 
 
 class _FeedStream(StreamJob):
-    """A stream of raw payments beside a fixed history and model. The profiles are computed once."""
+    """A stream of raw payments beside a fixed history, scored by whichever model is current at each batch."""
 
     source_columns = schema.RAW
 
-    def __init__(self, spark: SparkSession, root: str, silver: DataFrame, models: StoredModels):
+    def __init__(self, spark: SparkSession, root: str, silver: DataFrame, models: Models):
         super().__init__(spark, root)
-        history = History.of(silver)
-        self.history = History(silver, materialize(history.users, "users"), materialize(history.merchants, "merchants"))
+        self.history = History.of(silver).stored_for_lookups()
         self.models = models
 
+    def _unseen(self, batch: DataFrame, seen: MergeTable) -> DataFrame:
+        return unseen_payments(batch, self.history.payments).join(seen.lookup(batch), "transaction_id", "left_anti")
+
 
 class FeedScoreStream(_FeedStream):
     """Scores each new payment, and scores earlier ones again when a late payment enters their windows."""
 
-    def __init__(self, spark: SparkSession, root: str, silver: DataFrame, models: StoredModels):
+    def __init__(self, spark: SparkSession, root: str, silver: DataFrame, models: Models):
         super().__init__(spark, root, silver, models)
-        self.payments = AppendTable(spark, f"{root}/payments", ARRIVAL)
+        keys = ["transaction_id", "week"]
+        self.payments = MergeTable(spark, f"{root}/payments", struct(ARRIVAL, week=INT), keys, partition_by=["week"])
         self.scores = MergeTable(spark, f"{root}/scores", struct(_SCORED, _VERDICT), ["transaction_id"])
 
     def process(self, batch: DataFrame, label: str) -> None:
-        earlier = self.payments.read([name for name in self.payments.loaded() if name != label])
-        self.payments.append(unseen_payments(batch, self.history.payments, earlier), label)
-        features = arrival_features(self.payments.read([label]), self.history, earlier, revise_earlier=True)
-        self.scores.merge(score_with_newest(features, self.models, *_SCORED.names), label)
+        unseen = self._unseen(batch, self.payments)
+        self.payments.merge(unseen.withColumn("week", utc.week_number("timestamp")), label)
+        newest = self.payments.changes(label)
+        reach = Reach.of(newest)
+        nearby = self.payments.read(reach.covers_week()).where(reach.covers_timestamp())
+        features = revised_features(narrowed_to(nearby, newest, ["user_id"]), newest, reach, self.history)
+        self.scores.merge(score_with_newest(features, self.models.current(), *_SCORED.names), label)
 
     def result(self) -> DataFrame:
         return self.scores.read()
@@ -59,19 +68,27 @@ class FeedScoreStream(_FeedStream):
 
 @dataclass(frozen=True)
 class Progress:
-    """The alert stream's state: its watermark, and the newest second of each batch that windows can still reach."""
+    """The alert stream's state, in epoch seconds.
+
+    Payments before the `watermark` are too late, and those after the `horizon` are dated ahead. `open_batches` has
+    the newest second of each batch that windows can still reach. `witnesses` has the times of the few users seen
+    since the stream's time last moved.
+    """
 
     watermark: int | None
+    horizon: int | None
     open_batches: dict[str, int]
+    witnesses: dict[str, int]
 
 
 class ArrivalAlertStream(_FeedStream):
     """Decides on each payment once, on arrival, from the features known at that moment.
 
-    The watermark trails the stream by `allowed_lateness` seconds. Payments behind it, or dated as far
-    ahead of the clock, are set aside unscored, where Spark's own watermark would drop them unseen. A
-    batch is never read again once the watermark is a week past it, which bounds the state. The stream's
-    time is the median of a batch, so that a few wrong clocks cannot push it ahead.
+    The stream's time is the median over the clocks of at least `min_witnesses` different users, so neither one
+    wrong clock nor one busy account can push it ahead. The wall clock plays no part. Payments more than
+    `allowed_lateness` seconds behind that time are set aside unscored, where Spark's own watermark would drop them
+    unseen. Those as far ahead of it are scored, and marked. A batch is never read again once the watermark is a
+    week past it, which bounds the state.
     """
 
     def __init__(
@@ -79,57 +96,64 @@ class ArrivalAlertStream(_FeedStream):
         spark: SparkSession,
         root: str,
         silver: DataFrame,
-        models: StoredModels,
+        models: Models,
         allowed_lateness: int = ALLOWED_LATENESS,
+        min_witnesses: int = MIN_WITNESSES,
     ):
         super().__init__(spark, root, silver, models)
-        self.allowed_lateness = allowed_lateness
-        self.arrivals = AppendTable(spark, f"{root}/arrivals", struct(ARRIVAL, set_aside=STRING))
-        self.decisions = AppendTable(spark, f"{root}/decisions", struct(_DECIDED, _VERDICT))
+        self.allowed_lateness, self.min_witnesses = allowed_lateness, min_witnesses
+        self.arrivals = AppendTable(spark, f"{root}/arrivals", struct(ARRIVAL, too_late=BOOLEAN))
+        self.decisions = MergeTable(spark, f"{root}/decisions", _DECISION, ["transaction_id"])
+        self._history_end = silver.agg(F.unix_seconds(F.max(F.least("timestamp", "ingestion_ts")))).first()[0]
 
     def progress(self) -> Progress:
-        """The state after the last decided batch; at first, the watermark trails the end of the history."""
-        decided = self.decisions.loaded()
-        if decided:
-            return Progress(**json.loads(files.read_text(self.spark, f"{self.root}/progress/{decided[-1]}.json")))
-        history_end = F.unix_seconds(F.max(F.least("timestamp", "ingestion_ts")))
-        return Progress(self.history.payments.agg(history_end - self.allowed_lateness).first()[0], {})
+        """The state after the last decided batch; at first, the stream's time is the end of the history."""
+        if label := self.decisions.last_label():
+            return Progress(**json.loads(files.read_text(self.spark, f"{self.root}/progress/{label}.json")))
+        if self._history_end is None:
+            return Progress(None, None, {}, {})
+        return Progress(self._history_end - self.allowed_lateness, self._history_end + self.allowed_lateness, {}, {})
 
     def process(self, batch: DataFrame, label: str) -> None:
-        if label in self.decisions.loaded():
+        if self.decisions.has(label):
             return
-        before = self.progress()
-        earlier = self._on_time(list(before.open_batches))
-        second, now = F.unix_seconds("timestamp"), F.unix_seconds(F.current_timestamp())
-        set_aside = F.when(second < before.watermark, TOO_LATE).when(second > now + self.allowed_lateness, FUTURE_DATED)
-        unseen = unseen_payments(batch, self.history.payments, earlier)
-        self.arrivals.append(unseen.withColumn("set_aside", set_aside), label)
+        before, second = self.progress(), F.unix_seconds("timestamp")
+        unseen = self._unseen(batch, self.decisions)
+        self.arrivals.append(unseen.withColumn("too_late", (second < before.watermark).eqNullSafe(True)), label)
         on_time = self._on_time([label])
         after = self._advance(before, on_time, label)
         files.write_text(self.spark, f"{self.root}/progress/{label}.json", json.dumps(asdict(after)))
-        features = arrival_features(on_time, self.history, earlier)
-        self.decisions.append(score_with_newest(features, self.models, *_DECIDED.names), label)
+        features = arrival_features(on_time, self.history, self._on_time(list(before.open_batches)))
+        scored = score_with_newest(features, self.models.current(), *_DECIDED.names)
+        set_aside = self.arrivals.read([label]).where("too_late").select(*_PAYMENT.names)
+        status = F.when(F.col("prediction") == 1, ALERT).when(F.col("prediction") == 0, CLEARED).otherwise(TOO_LATE)
+        outcome = {"status": status, "future_dated": (second > after.horizon).eqNullSafe(True)}
+        self.decisions.merge(scored.unionByName(set_aside, allowMissingColumns=True).withColumns(outcome), label)
 
     def result(self) -> DataFrame:
-        """Each new payment once, with `status` 'alert' or 'cleared', or unscored as 'too_late' or 'future_dated'."""
-        decided = self.decisions.read().withColumn("status", F.when(F.col("prediction") == 1, ALERT).otherwise(CLEARED))
-        set_aside = (
-            self.arrivals.read()
-            .where("set_aside IS NOT NULL")
-            .select(*_PAYMENT.names, F.col("set_aside").alias("status"))
-            .dropDuplicates(["transaction_id"])
-            .join(decided, "transaction_id", "left_anti")
-        )
-        return decided.drop("prediction").unionByName(set_aside, allowMissingColumns=True)
+        """Each new payment once, with `status` 'alert' or 'cleared', or unscored as 'too_late'."""
+        return self.decisions.read()
 
     def _on_time(self, labels: list[str]) -> DataFrame:
-        return self.arrivals.read(labels).where("set_aside IS NULL").drop("set_aside")
+        return self.arrivals.read(labels).where("NOT too_late").drop("too_late")
 
     def _advance(self, before: Progress, on_time: DataFrame, label: str) -> Progress:
         second = F.unix_seconds("timestamp")
-        proposed, newest = on_time.agg(F.percentile_approx(second, 0.5) - self.allowed_lateness, F.max(second)).first()
-        watermark = max((mark for mark in (before.watermark, proposed) if mark is not None), default=None)
-        batches = before.open_batches | ({} if newest is None else {label: newest})
-        if watermark is not None:
-            batches = {name: last for name, last in batches.items() if last >= watermark - HORIZONS.longest}
-        return Progress(watermark, batches)
+        clocks = on_time.groupBy("user_id")
+        clocks = clocks.agg(F.percentile_approx(second, 0.5, 100).alias("clock"), F.max(second).alias("newest"))
+        summary = (F.count("*"), F.percentile_approx("clock", [0.0, 0.5]), F.max("newest"))
+        users, quantiles, newest = clocks.agg(*summary).first()
+        batches = before.open_batches | ({label: newest} if users else {})
+        if users < self.min_witnesses:
+            witnesses = before.witnesses | dict(clocks.select("user_id", "clock").collect())
+            if len(witnesses) < self.min_witnesses:
+                return replace(before, open_batches=batches, witnesses=witnesses)
+            quantiles = [median_low(witnesses.values())] * 2
+        # A long batch reaches about as far beyond its median as it does before it.
+        earliest, now = quantiles
+        watermark, horizon = now - self.allowed_lateness, now + (now - earliest) + self.allowed_lateness
+        if before.watermark is not None:
+            watermark, horizon = max(watermark, before.watermark), max(horizon, before.horizon)
+        # A payment dated ahead must not keep its batch open until that day comes.
+        reachable = {name: min(last, horizon) for name, last in batches.items() if last >= watermark - HORIZONS.longest}
+        return Progress(watermark, horizon, reachable, {})

@@ -7,8 +7,8 @@ the older one contributed.
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk import schema
-from txnrisk.operators.profiles import MERCHANT_TOTALS, merchant_features
-from txnrisk.plans.incremental import LEDGER, SilverTable, update_merchant_totals, update_velocity
+from txnrisk.operators.profiles import merchant_features
+from txnrisk.plans.incremental import LEDGER, MERCHANT_LEDGER, SilverTable, update_merchant_totals, update_velocity
 from txnrisk.plans.landing import LandingLoader
 from txnrisk.sources.commits import MergeTable
 from txnrisk.streaming.job import StreamJob
@@ -72,13 +72,12 @@ class MerchantProfileStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        columns = schema.struct(schema.pick(schema.SILVER, "merchant_id"), MERCHANT_TOTALS)
         self.ledger = SilverTable(spark, f"{root}/ledger", LEDGER)
-        self.totals = MergeTable(spark, f"{root}/merchant_totals", columns, ["merchant_id"])
+        self.totals = MergeTable(spark, f"{root}/merchant_totals", MERCHANT_LEDGER, ["merchant_id"])
 
     def process(self, batch: DataFrame, label: str) -> None:
         self.ledger.merge(batch, label)
         update_merchant_totals(self.totals, self.ledger, label)
 
     def result(self) -> DataFrame:
-        return merchant_features(self.totals.read())
+        return merchant_features(self.totals.read("merchant_id IS NOT NULL"))
