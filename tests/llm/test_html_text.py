@@ -30,6 +30,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<td>{ASIDE}<tr><td>Imprint</table>",
     "inside a form": f"<form><div>{LINKS}</div><div>{TITLE}{BODY}</div></form>",
     "title apart": f'<div>{LINKS}</div>{TITLE}<div class="text">{BODY}</div><form><p>{ASIDE}</p></form>',
+    "title above comments": f'<div>{TITLE}<div class="x1">{BODY}</div><div class="x2">{REMARKS * 4}</div></div>',
+    "outweighed wrapper": f'<div class="with-sidebar">{TITLE}{BODY}</div><div class="comments">{REMARKS * 9}</div>',
     "two parts": f'<div class="t">{TITLE}<p>{FIRST}<p>Rain.</div><div>{ASIDE}</div><div class="t"><p>{SECOND}<p>End.',
     "wrapped blocks": f"<div>{LINKS}</div><div>{TITLE}{''.join(f'<div>{block}</div>' for block in BLOCKS[1:])}</div>",
     "unseen": f'<title>{ASIDE}</title><script>write("<p>{ASIDE}</p>")</script><style>p {{}}</style>{TITLE}'

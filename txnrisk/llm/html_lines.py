@@ -143,8 +143,8 @@ class _LineReader(HTMLParser):
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """A page's visible lines and its elements, both in page order, with `furniture` settled for each element.
 
-    A form or a telling class name makes furniture too, unless the element wraps the page itself: it holds most
-    of the text and all of the titles and articles.
+    A form or a telling class name makes furniture too, unless the element wraps the page itself: it holds all
+    of the titles and articles, and most of the text that no other furniture holds.
     """
     reader = _LineReader()
     reader.feed(html)
@@ -152,8 +152,9 @@ def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     reader.end_line()
     page, *elements = reader.elements
     for element in reversed(elements):
-        element.parent.characters += element.characters
-        element.parent.landmarks += 0 if element.furniture else element.landmarks
+        if not element.furniture and (element.landmarks or not element.suspect):
+            element.parent.characters += element.characters
+            element.parent.landmarks += element.landmarks
     for element in elements:
         wraps_page = 2 * element.characters > page.characters and 0 < page.landmarks == element.landmarks
         element.furniture |= element.parent.furniture or (element.suspect and not wraps_page)

@@ -4,6 +4,7 @@ After Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010).
 """
 
 from collections import Counter
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ _CLUSTERING_ROUNDS = 20
 _BOX_CREDITS = (1.0, 0.5, 0.25)
 # How much likelier a box is the article if it holds the title or is marked as one.
 _LANDMARK_ODDS = 4
+# A byline and a date may stand between a title and its text.
+_LINES_BELOW_TITLE = 3
 
 
 def tag_ratios(lines: list[Line]) -> np.ndarray:
@@ -42,13 +45,21 @@ def content_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _region(dense: list[Line], elements: list[Element]) -> set[Element]:
+def _titled_boxes(lines: list[Line], titles: list[int]) -> set[Element]:
+    """For each title, the box of the paragraph right below it, or else its own."""
+    boxes = set()
+    for title in titles:
+        below = (line.block for line in lines[title + 1 : title + 1 + _LINES_BELOW_TITLE])
+        boxes.add(next((block for block in below if block.tag == "p" and not block.furniture), lines[title].block).box)
+    return boxes
+
+
+def _region(dense: list[Line], titled: set[Element], elements: list[Element]) -> set[Element]:
     """The elements of the article: the box that holds most dense text, and boxes like it beside it."""
     credits = Counter()
     for line in dense:
         for box, credit in zip(line.block.boxes(), _BOX_CREDITS):
             credits[box] += credit * line.plain_characters
-    titled = {element.box for element in elements if element.tag == "h1" and not element.furniture}
 
     def weight(box: Element) -> float:
         return credits[box] * (_LANDMARK_ODDS if box.article or box in titled else 1)
@@ -76,7 +87,8 @@ def main_text(html: str, deviation: float = 1.0) -> str:
         return ""
     density = np.log1p(smoothed(ratios, deviation))
     is_dense = (density >= content_threshold(density[ratios > 0])) & (ratios > 0)
-    region = _region([line for line, dense in zip(lines, is_dense) if dense], elements)
+    titles = [number for number, line in enumerate(lines) if line.block.tag == "h1" and not line.block.furniture]
+    region = _region(list(compress(lines, is_dense)), _titled_boxes(lines, titles), elements)
 
     def belongs(line: Line, dense: bool) -> bool:
         block = line.block
@@ -87,9 +99,8 @@ def main_text(html: str, deviation: float = 1.0) -> str:
         return dense or block.tag in PROSE or block.tag in ("td", "th") or block.article is not None
 
     kept = [number for number, line in enumerate(lines) if belongs(line, is_dense[number])]
-    titles = [number for number, line in enumerate(lines) if line.block.tag == "h1" and ratios[number]]
     if kept and not set(titles) & set(kept):
-        kept[:0] = [number for number in titles if 0 < kept[0] - number <= 3][-1:]
+        kept[:0] = [number for number in titles if ratios[number] and 0 < kept[0] - number <= _LINES_BELOW_TITLE][-1:]
     return "\n".join(lines[number].text for number in kept)
 
 
