@@ -36,7 +36,7 @@ def with_members(rows: DataFrame, text: str, members: Iterable[str], output: str
         {"allowSingleQuotes": False, "allowNonNumericNumbers": False, "columnNameOfCorruptRecord": _ERROR},
     )
     items = F.col(f"{output}.items")
-    is_whole = F.isnull(f"{output}.{_ERROR}") & (F.get(items, 1)[_END_MARK] == end_mark)
+    is_whole = F.isnull(f"{output}.{_ERROR}") & F.get(items, 0).isNotNull() & (F.get(items, 1)[_END_MARK] == end_mark)
     found = F.struct(*(F.get(items, 0)[_TEXT_MARK + name].alias(name) for name in names))
     return rows.withColumn(output, document).withColumn(output, F.when(is_whole, found))
 
