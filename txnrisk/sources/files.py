@@ -4,6 +4,8 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+_TEMPORARY_FOLDERS: set[str] = set()
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
@@ -72,10 +74,12 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _TEMPORARY_FOLDERS.add(path)
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a scratch folder that this application made."""
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that `make_temporary_folder` made in this process, ahead of time. Any other is refused."""
+    _TEMPORARY_FOLDERS.remove(path)
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
     file_system.cancelDeleteOnExit(location)

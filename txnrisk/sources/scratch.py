@@ -62,7 +62,7 @@ def materialize_all(tables: Iterable[DataFrame], purpose: str) -> list[DataFrame
 def release(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned and that nothing will read again. Any other is refused."""
     for table in tables:
-        files.remove_folder(table.sparkSession, _MATERIALIZED.pop(table))
+        files.remove_temporary_folder(table.sparkSession, _MATERIALIZED.pop(table))
 
 
 @contextmanager
@@ -83,4 +83,7 @@ def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield saved
     finally:
-        files.remove_folder(rows.sparkSession, saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+        # Left alone, a checkpoint outlives even the application.
+        cleaner = rows.sparkSession.sparkContext._jsc.sc().cleaner()
+        if cleaner.isDefined():
+            cleaner.get().doCleanCheckpoint(saved._jdf.queryExecution().analyzed().rdd().id())
