@@ -30,14 +30,14 @@ class Sigmoid:
 
 def fit_sigmoid(examples: DataFrame) -> Sigmoid:
     """Platt scaling of `margin` to a 0/1 `label`. Its softened targets keep the slope finite on separable data."""
-    examples = for_fitting(examples.select("margin", "label"))
-    ones, zeros = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-    if not ones or not zeros:
-        return Sigmoid(0.0, math.log((ones + 1) / (zeros + 1)))
-    softened = examples.withColumn("target", F.expr(f"if(label = 1, {ones + 1}D / {ones + 2}, 1D / {zeros + 2})"))
-    both_ways = softened.selectExpr("margin", "stack(2, 1D, target, 0D, 1 - target) AS (label, weight)")
-    both_ways = both_ways.withColumn("features", array_to_vector(F.array("margin")))
-    fitted = LogisticRegression(weightCol="weight", maxIter=50).fit(both_ways)
+    with for_fitting(examples.select("margin", "label")) as examples:
+        ones, zeros = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+        if not ones or not zeros:
+            return Sigmoid(0.0, math.log((ones + 1) / (zeros + 1)))
+        softened = examples.withColumn("target", F.expr(f"if(label = 1, {ones + 1}D / {ones + 2}, 1D / {zeros + 2})"))
+        both_ways = softened.selectExpr("margin", "stack(2, 1D, target, 0D, 1 - target) AS (label, weight)")
+        both_ways = both_ways.withColumn("features", array_to_vector(F.array("margin")))
+        fitted = LogisticRegression(weightCol="weight", maxIter=50).fit(both_ways)
     # Partial sums arrive in any order, so the last digits would differ from run to run.
     return Sigmoid(*(float(f"{value:.6g}") for value in (fitted.coefficients[0], fitted.intercept)))
 
@@ -48,4 +48,5 @@ def fit_isotonic(examples: DataFrame) -> IsotonicRegressionModel:
     One imagined example at either end pins the curve where a small sample says nothing.
     """
     ends = examples.sparkSession.sql("SELECT * FROM VALUES (0D, 0), (1D, 1) AS ends(margin, label)")
-    return IsotonicRegression(featuresCol="margin").fit(for_fitting(examples.select("margin", "label").union(ends)))
+    with for_fitting(examples.select("margin", "label").union(ends)) as pinned:
+        return IsotonicRegression(featuresCol="margin").fit(pinned)

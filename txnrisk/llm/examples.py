@@ -1,20 +1,30 @@
 """Bounded, repeatable samples of documents for the classifiers to learn from."""
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.columns import whole_text
-from txnrisk.sources.scratch import shared_folder
+from txnrisk.sources.scratch import checkpointed
 
 _TRAINING_PARTITIONS = 4
 
 
+def uniform_draw(*values: Column | str) -> Column:
+    """A number between 0 and 1 that looks random but follows from the values."""
+    return F.xxhash64(*values) / 2.0**64 + 0.5
+
+
 def sample_by_id(docs: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
     """The `limit` rows of `candidates` with the least hash of `doc_id`, each with its document's `text`.
 
-    The choice is made on ids alone, and its bound is what allows the broadcast, so no text is shuffled.
+    The choice is made on ids alone, and its bound is what allows the broadcast, so no text is shuffled. A filter
+    with a wide margin comes first, as otherwise every task would send its own best `limit` rows to a single one.
     """
-    chosen = candidates.orderBy(F.xxhash64("doc_id"), *candidates.columns).limit(limit)
+    draw = uniform_draw("doc_id")
+    shortlist = candidates.where(draw <= (2 * limit + 100) / max(candidates.count(), 1))
+    chosen = shortlist.orderBy(draw, *candidates.columns).limit(limit)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("text", whole_text())
 
 
@@ -29,8 +39,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFra
     return sample_by_id(docs, known, limit).select("text", "label")
 
 
-def for_fitting(examples: DataFrame) -> DataFrame:
-    """A bounded table in an order and partitioning fixed by its content, so that any cluster fits the same model."""
-    shared_folder(examples.sparkSession)
+def for_fitting(examples: DataFrame) -> AbstractContextManager[DataFrame]:
+    """A checkpoint of a bounded table whose layout follows from its content, so any cluster fits the same model."""
     place = F.pmod(F.xxhash64(*examples.columns), F.lit(_TRAINING_PARTITIONS)).cast("int")
-    return examples.repartitionById(_TRAINING_PARTITIONS, place).sortWithinPartitions(*examples.columns).checkpoint()
+    return checkpointed(examples.repartitionById(_TRAINING_PARTITIONS, place).sortWithinPartitions(*examples.columns))

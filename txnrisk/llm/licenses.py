@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.calibration import Sigmoid, fit_sigmoid
 from txnrisk.llm.columns import whole_text
-from txnrisk.llm.examples import for_fitting, sample_by_id
+from txnrisk.llm.examples import for_fitting, sample_by_id, uniform_draw
 from txnrisk.llm.license_templates import LOOKALIKES, TEMPLATES, UNKNOWN
 
 # English function words, which are features only next to another word.
@@ -30,6 +30,8 @@ _LEAST_BIGRAMS = 6
 # Spark searches a map from end to end, so the weights are dealt to this many small maps.
 _WEIGHT_MAPS = 512
 
+Templates = dict[str, list[list[str]]]
+
 
 @dataclass(frozen=True)
 class LicenseModel:
@@ -38,7 +40,7 @@ class LicenseModel:
     classes: list[str]
     intercepts: list[float]
     weights: dict[str, list[float]]
-    templates: dict[str, list[list[str]]]
+    templates: Templates
     calibration: Sigmoid = Sigmoid(1.0, 0.0)
 
 
@@ -113,16 +115,11 @@ def _similarity(templates: Column) -> Column:
     return F.coalesce(F.array_max(F.transform(templates, overlap)), F.lit(0.0))
 
 
-def _draw(*values: Column) -> Column:
-    """A number between 0 and 1 that looks random but follows from the values."""
-    return F.xxhash64(*values) / 2.0**64 + 0.5
-
-
 def _variants(wordings: DataFrame, counts: dict[str, int]) -> DataFrame:
     """Equally many examples of each class: its wordings with a few words lost, and long ones also cut to lines."""
 
     def draw(purpose: Column | str) -> Column:
-        return _draw(F.col("text"), F.col("variant"), F.lit(purpose))
+        return uniform_draw(F.col("text"), F.col("variant"), F.lit(purpose))
 
     each = F.ceil(_EXAMPLES_PER_CLASS / _constant(counts, "map<string, int>")[F.col("family")])
     each = F.greatest(each, F.lit(4)) * F.when(F.size("words") > 16, 4).otherwise(1)
@@ -135,21 +132,32 @@ def _variants(wordings: DataFrame, counts: dict[str, int]) -> DataFrame:
     )
 
 
-def _ordinary_examples(paragraphs: DataFrame, templates: dict[str, list[list[str]]], limit: int) -> DataFrame:
+def _ordinary_examples(paragraphs: DataFrame, templates: Templates, limit: int) -> DataFrame:
     """Up to `limit` distinct paragraphs that resemble no template, as examples of the unknown class."""
     every_template = _constant([bigrams for family in templates.values() for bigrams in family], "array<array<string>>")
     shares_phrases = F.size(F.filter("grams", lambda gram: gram.contains(" "))) > 1
     return (
-        paragraphs.select("words", "grams", _draw(F.col("words")).alias("draw"))
+        paragraphs.select("words", "grams", uniform_draw(F.col("words")).alias("draw"))
         .distinct()
         .orderBy("draw")
         .limit(limit)
         .withColumn("bigrams", _bigrams())
         .where(~shares_phrases | (_similarity(every_template) < 0.5))
-        .select(F.lit(UNKNOWN).alias("family"), "grams", _draw(F.col("draw")).alias("draw"))
+        .select(F.lit(UNKNOWN).alias("family"), "grams", uniform_draw(F.col("draw")).alias("draw"))
     )
 
 
+def _fit(examples: DataFrame, vocabulary: list[str], classes: list[str], templates: Templates) -> LicenseModel:
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features")
+    learner = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40)
+    fitted = learner.fit(vectorizer.transform(examples.where(F.col("draw") >= _HELD_OUT)))
+    weights = dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T.round(3).tolist()))
+    model = LicenseModel(classes, fitted.interceptVector.toArray().round(3).tolist(), weights, templates)
+    held_out = examples.where(F.col("draw") < _HELD_OUT)
+    margins = held_out.select(F.least("label", F.lit(1)).alias("label"), _prediction(model)["margin"].alias("margin"))
+    return replace(model, calibration=fit_sigmoid(margins))
+
+
 def train_license_model(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
@@ -179,16 +187,8 @@ def train_license_model(
     variants = _with_features(_variants(wordings, Counter(wording["family"] for wording in listed)), vocabulary)
     label = F.array_position(_constant(classes, "array<string>"), F.col("family")) - 1
     examples = variants.select(*ordinary.columns).union(ordinary).select("draw", label.alias("label"), "grams")
-    examples = for_fitting(examples)
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features")
-    learner = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40)
-    fitted = learner.fit(vectorizer.transform(examples.where(F.col("draw") >= _HELD_OUT)))
-    weights = dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T.round(3).tolist()))
-    model = LicenseModel(classes, fitted.interceptVector.toArray().round(3).tolist(), weights, dict(by_family))
-    held_out = examples.where(F.col("draw") < _HELD_OUT)
-    margins = held_out.select(F.least("label", F.lit(1)).alias("label"), _prediction(model)["margin"].alias("margin"))
-    return replace(model, calibration=fit_sigmoid(margins))
+    with for_fitting(examples) as examples:
+        return _fit(examples, vocabulary, classes, dict(by_family))
 
 
 def scan_paragraphs(

@@ -12,7 +12,7 @@ from txnrisk.llm.batches import as_bytes, per_text
 from txnrisk.llm.calibration import Sigmoid, fit_sigmoid
 from txnrisk.llm.columns import whole_text
 from txnrisk.llm.examples import labelled_examples
-from txnrisk.sources.scratch import materialize
+from txnrisk.sources.scratch import materialized
 
 # Texts are compressed in chunks. In one frame, a long text's own start would displace the dictionary.
 CHUNK_BYTES = 1024
@@ -71,6 +71,15 @@ def _build_dictionary(examples: DataFrame, max_chunks: int) -> bytes:
     return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8, level=_LEVEL).as_bytes()
 
 
+def _calibrated(dictionaries: Dictionaries, examples: DataFrame) -> QualityModel:
+    saving = per_text(dictionaries.savings, "long", F.col("text"))
+    measured = examples.select("label", saving.alias("saving"), F.octet_length("text").alias("size"))
+    with materialized(measured, "savings") as measured:
+        usual = measured.agg(F.median(F.col("saving") / F.col("size"))).first()[0] or 0.0
+        margins = measured.select("label", _margin(F.col("saving"), F.col("size"), usual).alias("margin"))
+        return QualityModel(dictionaries, usual, fit_sigmoid(margins))
+
+
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_chunks: int = 4_000
 ) -> QualityModel:
@@ -81,27 +90,21 @@ def train_quality_model(
     and with no examples at all every text counts as good.
     """
     examples = labelled_examples(docs, labels, max_examples).where("text != ''").distinct()
-    examples = materialize(examples, "examples")
-    counts = dict(examples.groupBy("label").count().collect())
-    if len(counts) < 2:
-        return QualityModel(Dictionaries(b"", b""), 0.0, Sigmoid.constant(0 not in counts))
-    calibrates = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
-    dictionaries = Dictionaries(
-        *(_build_dictionary(examples.where(~calibrates & (F.col("label") == label)), max_chunks) for label in (1, 0))
-    )
-    saving = per_text(dictionaries.savings, "long", F.col("text"))
-    measured = examples.where(calibrates).select("label", saving.alias("saving"), F.octet_length("text").alias("size"))
-    measured = materialize(measured, "savings")
-    usual = measured.agg(F.median(F.col("saving") / F.col("size"))).first()[0] or 0.0
-    margins = measured.select("label", _margin(F.col("saving"), F.col("size"), usual).alias("margin"))
-    return QualityModel(dictionaries, usual, fit_sigmoid(margins))
+    with materialized(examples, "examples") as examples:
+        counts = dict(examples.groupBy("label").count().collect())
+        if len(counts) < 2:
+            return QualityModel(Dictionaries(b"", b""), 0.0, Sigmoid.constant(0 not in counts))
+        calibrates = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
+        classes = (examples.where(~calibrates & (F.col("label") == label)) for label in (1, 0))
+        dictionaries = Dictionaries(*(_build_dictionary(texts, max_chunks) for texts in classes))
+        return _calibrated(dictionaries, examples.where(calibrates))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, output: str = "quality") -> DataFrame:
     """Add the probability that each whole text is good as the column `output`, replacing one of that name.
 
-    A null or empty text scores 0. Rows are scored one by one without a shuffle, so repeated rows score alike,
-    other columns pass through whatever they hold, and an empty table stays empty.
+    No text is cut, however long. A null or empty text scores 0. Rows are scored one by one without a shuffle, so
+    repeated rows score alike, other columns pass through whatever they hold, and an empty table stays empty.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     margin = _margin(per_text(model.dictionaries.savings, "long", whole_text()), size, model.usual_margin)

@@ -15,7 +15,7 @@ from txnrisk.llm.calibration import fit_isotonic
 from txnrisk.llm.columns import unused_name, whole_text
 from txnrisk.llm.examples import for_fitting, labelled_examples
 from txnrisk.llm.toxicity_features import STEM_LENGTHS, STEM_MARK, TIERS, Lexicon, term_votes, toxicity_features
-from txnrisk.sources.scratch import materialize
+from txnrisk.sources.scratch import materialized
 
 _FOLDS = 5
 _CONFIDENCE_DEVIATIONS = 2.0
@@ -102,23 +102,25 @@ def train_toxicity_model(
     trees and the fifth calibrates them. If those four hold only one class, every text gets that label, and
     with no examples every text scores 0.
     """
-    examples = materialize(_in_folds(labelled_examples(docs, labels, max_examples)), "examples")
-    base_rate = examples.where("fold > 0").agg(F.avg("label")).first()[0] or 0.0
-    if base_rate in (0, 1):
-        return ToxicityModel(fallback=base_rate)
-    lexicon = _learn_lexicon(examples, base_rate, max_terms)
-    described = for_fitting(examples.select("fold", "label", _features(lexicon, F.col("fold")).alias("features")))
     learner = GBTClassifier(maxIter=n_trees, maxDepth=3, stepSize=0.2, maxBins=128, minInstancesPerNode=8, seed=0)
-    trees = learner.fit(described.where("fold > 0").withColumn("features", array_to_vector("features")))
-    calibration = fit_isotonic(_with_margin(described.where("fold = 0"), trees, F.col("features"), "margin"))
+    with materialized(_in_folds(labelled_examples(docs, labels, max_examples)), "examples") as examples:
+        base_rate = examples.where("fold > 0").agg(F.avg("label")).first()[0] or 0.0
+        if base_rate in (0, 1):
+            return ToxicityModel(fallback=base_rate)
+        lexicon = _learn_lexicon(examples, base_rate, max_terms)
+        features = _features(lexicon, F.col("fold")).alias("features")
+        with for_fitting(examples.select("fold", "label", features)) as described:
+            trees = learner.fit(described.where("fold > 0").withColumn("features", array_to_vector("features")))
+            calibration = fit_isotonic(_with_margin(described.where("fold = 0"), trees, F.col("features"), "margin"))
     return ToxicityModel(Lexicon(lexicon.terms, lexicon.strengths[:, -1:].copy()), trees, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicity") -> DataFrame:
     """Add the probability that each whole text is toxic as the column `output`, replacing one of that name.
 
-    A null or empty text has all features 0 and is scored by those. Rows are scored one by one without a
-    shuffle, so repeated rows score alike, other columns pass through, and an empty table stays empty.
+    No text is cut, however long. A null or empty text has all features 0 and is scored by those. Rows are
+    scored one by one without a shuffle, so repeated rows score alike, other columns pass through, and an empty
+    table stays empty.
     """
     if model.trees is None:
         return docs.withColumn(output, F.lit(model.fallback))
