@@ -39,21 +39,23 @@ def shared_entries(entries: DataFrame, item: str) -> DataFrame:
     return materialize(in_order.mapInArrow(with_equal_neighbour, entries.schema), "shared-buckets")
 
 
-def block_of(item: str, blocks: Column | str) -> Column:
+def _block_of(item: str, blocks: Column | str) -> Column:
     """Which of a group's `blocks` an item belongs to."""
     return F.pmod(F.xxhash64(F.lit("block"), item), blocks)
 
 
-def in_tiles(entries: DataFrame, item: str, block_rows: int) -> DataFrame:
+def in_tiles(entries: DataFrame, item: str, block_rows: int, together: str | None = None) -> DataFrame:
     """Copy entries into tiles so that each probe meets each indexed entry of its bucket in exactly one tile.
 
     Entries have the booleans `probes` and `indexed`; in the result these give their roles in the tile, which
-    the columns `TILE` name. A tile has about `block_rows` entries of either role at most.
+    the columns `TILE` name. A tile has about `block_rows` entries of either role at most. Indexed entries that
+    agree in the column `together`, of which there must be no more than that, are never parted.
     """
     counts = {f"{role}_blocks": (F.sum, F.col(role).cast("long")) for role in ("probes", "indexed")}
     sized = with_group_summary(entries, "bucket", item, **counts).where("probes_blocks > 0 AND indexed_blocks > 0")
     sized = sized.withColumns({name: F.ceil(F.col(name) / block_rows) for name in counts})
-    own_row, own_column = (F.when(F.col(role), block_of(item, f"{role}_blocks")) for role in ("probes", "indexed"))
+    own_row = F.when(F.col("probes"), _block_of(item, "probes_blocks"))
+    own_column = F.when(F.col("indexed"), _block_of(together or item, "indexed_blocks"))
 
     def blocks(every: Column, count: str, own: Column) -> Column:
         return F.explode(F.when(every, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(F.array(own)))
@@ -67,6 +69,11 @@ def in_tiles(entries: DataFrame, item: str, block_rows: int) -> DataFrame:
     )
 
 
+def roles(tile: pa.RecordBatch) -> list[np.ndarray]:
+    """The row numbers of a tile's probes, and those of its indexed entries."""
+    return [np.flatnonzero(tile[role].to_numpy(zero_copy_only=False)) for role in ("probes", "indexed")]
+
+
 def _runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Regroup sorted batches into one batch per value of the keys."""
     unfinished: list[pa.RecordBatch] = []

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.batches import as_lists
-from txnrisk.llm.buckets import TILE, Columns, in_tiles, least_reachable, map_tiles, shared_entries
+from txnrisk.llm.buckets import TILE, Columns, in_tiles, least_reachable, map_tiles, roles, shared_entries
 from txnrisk.llm.columns import quoted
 from txnrisk.operators.network import connected_components
 from txnrisk.operators.skew import with_group_summary
@@ -104,7 +104,7 @@ def _verified_links(tile: pa.RecordBatch, index: CrossPolytopeIndex, threshold:
     A pair may meet in several tables and from both sides. It counts in the first such table, and there from
     the side of the smaller id if both sides find it.
     """
-    probes, indexed = (np.flatnonzero(tile[role].to_numpy(zero_copy_only=False)) for role in ("probes", "indexed"))
+    probes, indexed = roles(tile)
     vectors = _unit(tile["vector"].flatten().to_numpy().reshape(len(tile), -1))
     left, right = np.nonzero((vectors[probes] @ vectors[indexed].T >= threshold) & (probes[:, None] != indexed))
     left, right = probes[left], indexed[right]

@@ -6,8 +6,8 @@ threshold. The join meets every such pair, or shows that its two documents are c
 1. Documents with the same set are linked outright, and one stands for them all.
 2. Documents that share a bucket gather in neighbourhoods, cut into blocks. Each block is compared within itself
    and with the neighbourhood's most typical member. This connects most of a large group in linear work.
-3. Buckets that still span several components compare the signatures of the unconnected members, and the
-   blocks that hold a close pair are compared with each other.
+3. Buckets that still span several components compare the signatures of the unconnected members. Each of
+   those then visits the blocks that hold a close signature, and is compared with their texts.
 
 Nothing is capped. Work is quadratic only in documents that resemble each other without being connected.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from txnrisk.llm.batches import as_bytes, as_lists, per_text
-from txnrisk.llm.buckets import TILE, Columns, block_of, in_tiles, least_reachable, map_tiles, shared_entries
+from txnrisk.llm.buckets import TILE, Columns, in_tiles, least_reachable, map_tiles, roles, shared_entries
 from txnrisk.llm.columns import quoted, unused_name, whole_text
 from txnrisk.llm.signatures import SignatureScheme, shingle_set
 from txnrisk.operators.network import connected_components
@@ -31,6 +31,7 @@ from txnrisk.sources.scratch import materialize
 
 _BLOCK_BYTES = 2**21
 _MATRIX_CELLS = 2**21
+_VISIT = ("doc_id", "component", "block")
 
 
 def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
@@ -64,27 +65,32 @@ class _Comparison:
         columns = [pa.array(map(len, sets), pa.int64()), pa.array(map(xxh3_128_digest, sets)), signatures]
         return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "signature"])
 
-    def blocks_to_meet(self, tile: pa.RecordBatch) -> Columns | None:
-        """For each document of a bucket, the blocks that hold a close signature of another component."""
-        probes, indexed = (np.flatnonzero(tile[role].to_numpy(zero_copy_only=False)) for role in ("probes", "indexed"))
-        signatures = tile["signature"].flatten().to_numpy().reshape(len(tile), -1)
-        left, right = np.nonzero(self.scheme.are_close(signatures[probes], signatures[indexed]))
-        ends, components = np.stack([probes[left], indexed[right]]), tile["component"].to_numpy()
-        ends = ends[:, components[ends[0]] != components[ends[1]]]
-        if not ends.size:
+    def visits(self, tile: pa.RecordBatch) -> Columns | None:
+        """For each probe of a bucket, the other blocks that hold a close signature of another component.
+
+        A close pair is reported in one bucket only, and there by only one of its two documents.
+        """
+        probes, indexed = roles(tile)
+        ids, components, blocks = (tile[name].to_numpy() for name in ("doc_id", "component", "block"))
+        is_settled = tile["in_largest"].to_numpy(zero_copy_only=False)
+        open_pairs = is_settled[indexed] | (components[probes, None] < components[indexed])
+        open_pairs &= blocks[probes, None] != blocks[indexed]
+        if not open_pairs.any():
             return None
-        blocks, numbers = np.unique(tile["block"].to_numpy(), return_inverse=True)
-        meets = np.zeros((len(tile), len(blocks)), bool)
-        meets[ends, numbers[ends[::-1]]] = True
-        rows, other = np.nonzero(meets)
-        first, second = blocks[np.sort([numbers[rows], other], axis=0)]
-        return {"doc_id": tile["doc_id"].to_numpy()[rows], "component": components[rows], "low": first, "high": second}
+        signatures = tile["signature"].flatten().to_numpy().reshape(len(tile), -1)
+        left, right = np.nonzero(open_pairs & self.scheme.are_close(signatures[probes], signatures[indexed]))
+        left, right = probes[left], indexed[right]
+        is_first = self.scheme.first_meet_in(tile["bucket"][0].as_py(), signatures[left], signatures[right])
+        found = np.unique(np.stack([ids[left], components[left], blocks[right]])[:, is_first], axis=1)
+        return dict(zip(_VISIT, found))
 
     def confirmed_links(self, tile: pa.RecordBatch) -> Columns:
         """As few links between a tile's components as connect all its near-duplicate texts."""
         sets = [shingle_set(text, self.shingle_words) for text in as_bytes(tile["text"])]
         signatures, components = np.stack(list(map(self.scheme.sign, sets))), tile["component"].to_numpy()
-        linked = self.scheme.are_close(signatures, signatures) & (components[:, None] < components)
+        (probes, indexed), linked = roles(tile), np.zeros((len(tile), len(tile)), bool)
+        linked[np.ix_(probes, indexed)] = self.scheme.are_close(signatures[probes], signatures[indexed])
+        linked &= components[:, None] != components
         left, right = np.nonzero(linked)
         clusters = least_reachable(np.arange(len(tile)), left, right)
         for cluster in np.unique(clusters[left]):
@@ -119,38 +125,46 @@ def _neighbourhoods(entries: DataFrame, texts: DataFrame, block_rows: int) -> tu
         "doc_id",
         "anchor",
         "parts",
-        F.xxhash64("anchor", block_of("doc_id", "parts")).alias("block"),
+        F.xxhash64("anchor", F.pmod(F.xxhash64("anchor", "doc_id"), "parts")).alias("block"),
         (F.col("centre.doc_id") == F.col("doc_id")).alias("is_centre"),
     )
     return members.select("doc_id", "text"), materialize(places, "places")
 
 
-def _meetings_within_blocks(places: DataFrame) -> DataFrame:
+def _tiles_within_blocks(places: DataFrame) -> DataFrame:
     """Each document in its own block, and each centre in all blocks of its neighbourhood."""
     all_blocks = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: F.xxhash64("anchor", part))
     blocks = F.explode(F.when(F.col("is_centre"), all_blocks).otherwise(F.array("block")))
-    return places.select("doc_id", blocks.alias("low")).selectExpr("*", "low AS high", "doc_id AS component")
+    return places.select("doc_id", blocks.alias("bucket")).selectExpr(
+        "*", "0 AS probe_block", "0 AS index_block", "true AS probes", "true AS indexed", "doc_id AS component"
+    )
 
 
-def _meetings_across_blocks(
-    entries: DataFrame, known: DataFrame, comparison: _Comparison, block_rows: int
-) -> DataFrame:
-    """The documents that each pair of blocks must compare, given the `component` and `signature` in `known`.
+def _visits(entries: DataFrame, known: DataFrame, comparison: _Comparison, block_rows: int) -> DataFrame:
+    """Which further `block` each document must be compared with, given the components and signatures in `known`.
 
     The members of a bucket's largest component are not compared with each other, only with the rest.
     """
-    members = entries.join(known.select("doc_id", "component", "component_size"), "doc_id")
-    buckets = with_group_summary(
-        members,
-        "bucket",
-        "doc_id",
-        largest=(F.max, F.struct("component_size", "component")),
-        smallest=(F.min, F.struct("component_size", "component")),
+    members = entries.join(known.drop("signature"), "doc_id")
+    component = F.struct("component_size", "component")
+    ranges = {"largest": (F.max, component), "smallest": (F.min, component)}
+    ranges |= {"last_block": (F.max, "block"), "first_block": (F.min, "block")}
+    unsettled = (
+        with_group_summary(members, "bucket", "doc_id", **ranges)
+        .where("largest != smallest AND last_block != first_block")
+        .selectExpr("bucket", "doc_id", "block", "component = largest.component AS in_largest")
+        .selectExpr("*", "NOT in_largest AS probes", "true AS indexed")
     )
-    unsettled = buckets.where("largest != smallest")
-    unsettled = unsettled.selectExpr("bucket", "doc_id", "component != largest.component AS probes", "true AS indexed")
-    tiles = in_tiles(unsettled, "doc_id", block_rows).join(known.drop("component_size"), "doc_id")
-    return map_tiles(tiles, TILE, comparison.blocks_to_meet, ["doc_id", "component", "low", "high"]).distinct()
+    tiles = in_tiles(unsettled, "doc_id", block_rows, together="block")
+    tiles = tiles.join(known.select("doc_id", "component", "signature"), "doc_id")
+    return map_tiles(tiles, TILE, comparison.visits, _VISIT)
+
+
+def _tiles_of_visits(visits: DataFrame, known: DataFrame, block_rows: int) -> DataFrame:
+    """The visited blocks, each with as many visitors at a time as a block can have members."""
+    present = visits.distinct().withColumn("probes", F.lit(True)).union(known.select(*_VISIT, F.lit(False)))
+    present = present.selectExpr("doc_id", "component", "block AS bucket", "probes", "NOT probes AS indexed")
+    return in_tiles(present, "doc_id", block_rows)
 
 
 def _links(texts: DataFrame, signed: DataFrame, comparison: _Comparison, block_rows: int) -> DataFrame:
@@ -158,21 +172,16 @@ def _links(texts: DataFrame, signed: DataFrame, comparison: _Comparison, block_r
     entries = shared_entries(comparison.scheme.bucket_entries(signed), "doc_id")
     texts, places = _neighbourhoods(entries, texts, block_rows)
 
-    def confirmed(meetings: DataFrame) -> DataFrame:
-        tiles = meetings.join(texts, "doc_id")
-        return map_tiles(tiles, ["low", "high"], comparison.confirmed_links, ["node", "other"])
-
-    settled = connected_components(confirmed(_meetings_within_blocks(places))).toDF("doc_id", "component")
-    settled = materialize(with_group_summary(settled, "component", "doc_id", size=(F.sum, F.lit(1))), "components")
-    known = (
-        places.join(signed, "doc_id")
-        .join(settled, "doc_id", "left")
-        .selectExpr(
-            "doc_id", "block", "signature", "nvl(component, doc_id) AS component", "nvl(size, 1) AS component_size"
-        )
-    )
-    remaining = confirmed(_meetings_across_blocks(entries, materialize(known, "known"), comparison, block_rows))
-    return settled.selectExpr("doc_id AS node", "component AS other").unionByName(remaining)
+    def confirmed(tiles: DataFrame) -> DataFrame:
+        return map_tiles(tiles.join(texts, "doc_id"), TILE, comparison.confirmed_links, ["node", "other"])
+
+    settled = connected_components(confirmed(_tiles_within_blocks(places))).toDF("doc_id", "component")
+    settled = with_group_summary(settled, "component", "doc_id", size=(F.sum, F.lit(1)))
+    known = places.join(signed, "doc_id").join(settled, "doc_id", "left")
+    membership = ("nvl(component, doc_id) AS component", "nvl(size, 1) AS component_size")
+    known = materialize(known.selectExpr("doc_id", "block", "signature", *membership), "components")
+    remaining = confirmed(_tiles_of_visits(_visits(entries, known, comparison, block_rows), known, block_rows))
+    return known.selectExpr("doc_id AS node", "component AS other").unionByName(materialize(remaining, "links"))
 
 
 def find_near_duplicates(

@@ -104,12 +104,29 @@ class SignatureScheme:
         differences = left.view(np.uint8)[:, None, :] != right.view(np.uint8)[None, :, :]
         return np.bitwise_count(differences.view(np.uint64)).sum(axis=2, dtype=np.uint16) <= self.radius
 
-    def bucket_entries(self, signed: DataFrame) -> DataFrame:
-        """`doc_id` and `bucket` for each chunk of each `signature` and each choice of symbols that may be wrong."""
+    @cached_property
+    def _masks(self) -> np.ndarray:
+        """For each choice of the symbols of a chunk that may be wrong, the bits of the others."""
         errors = combinations(range(self.chunk_symbols), self.chunk_errors)
-        masks = [np.array([place not in wrong for place in range(8)], np.uint8) * np.uint8(255) for wrong in errors]
+        return np.uint8([[0 if place in wrong else 255 for place in range(8)] for wrong in errors]).view("<i8").ravel()
+
+    @property
+    def tables(self) -> int:
+        """How many buckets a signature lies in: one for each chunk and mask."""
+        return self.chunks * len(self._masks)
+
+    def bucket_entries(self, signed: DataFrame) -> DataFrame:
+        """`doc_id` and `bucket` for each `signature` and table. A bucket modulo `tables` is its table's number."""
+        table = f"chunk * {len(self._masks)} + choice"
         return (
             signed.select("doc_id", F.posexplode("signature").alias("chunk", "symbols"))
-            .withColumn("mask", F.explode(F.lit([int(mask.view("<i8")[0]) for mask in masks])))
-            .selectExpr("doc_id", "xxhash64(chunk, mask, symbols & mask) AS bucket")
+            .select("*", F.posexplode(F.lit(self._masks.tolist())).alias("choice", "mask"))
+            .withColumn("hashed", F.expr("shiftrightunsigned(xxhash64(chunk, choice, symbols & mask), 2)"))
+            .selectExpr("doc_id", f"hashed - hashed % {self.tables} + {table} AS bucket")
         )
+
+    def first_meet_in(self, bucket: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For pairs of signatures in a bucket, whether they share none in an earlier table."""
+        table = bucket % self.tables
+        differences = (left ^ right)[:, : table // len(self._masks) + 1]
+        return (np.repeat(differences, len(self._masks), axis=1)[:, :table] & np.resize(self._masks, table)).all(axis=1)
