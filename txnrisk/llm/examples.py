@@ -16,15 +16,21 @@ def uniform_draw(*values: Column | str) -> Column:
     return F.xxhash64(*values) / 2.0**64 + 0.5
 
 
+def hashed_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """The `limit` rows with the least hash of the unique column `key`, in that order.
+
+    A filter with a wide margin comes first, as otherwise every task would send its own best rows to a single one.
+    """
+    draw = uniform_draw(key)
+    return rows.where(draw <= (2 * limit + 100) / max(rows.count(), 1)).orderBy(draw, key).limit(limit)
+
+
 def sample_by_id(docs: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
-    """The `limit` rows of `candidates` with the least hash of `doc_id`, each with its document's `text`.
+    """A hashed sample of `limit` of the `candidates`, each with the `text` of its `doc_id`.
 
-    The choice is made on ids alone, and its bound is what allows the broadcast, so no text is shuffled. A filter
-    with a wide margin comes first, as otherwise every task would send its own best `limit` rows to a single one.
+    The choice is made on ids alone, and its bound is what allows the broadcast, so no text is shuffled.
     """
-    draw = uniform_draw("doc_id")
-    shortlist = candidates.where(draw <= (2 * limit + 100) / max(candidates.count(), 1))
-    chosen = shortlist.orderBy(draw, *candidates.columns).limit(limit)
+    chosen = hashed_sample(candidates, "doc_id", limit)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("text", whole_text())
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.batches import as_lists, as_strings, per_text, slices
 from txnrisk.llm.columns import whole_text, with_fields
+from txnrisk.llm.examples import uniform_draw
 
 UNDETERMINED = "und"
 DIMENSIONS = 2**16
@@ -105,7 +106,7 @@ def train_language_model(
     an error, which bounds the model: it takes 256 KiB per centroid.
     """
     examples = docs.dropna(subset=["lang", "text"]).select(F.col("lang").cast("string"), whole_text().alias("text"))
-    examples = examples.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5).where(F.col("text").rlike(r"\p{L}"))
+    examples = examples.withColumn("draw", uniform_draw("text")).where(F.col("text").rlike(r"\p{L}"))
     sizes = examples.groupBy("lang").agg(F.count("*").alias("rows"), F.min("draw").alias("least"))
     sizes = sizes.take(max_languages + 1)
     if len(sizes) > max_languages:

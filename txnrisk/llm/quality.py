@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -11,15 +10,18 @@ from pyspark.sql import functions as F
 from txnrisk.llm.batches import as_bytes, per_text
 from txnrisk.llm.calibration import Sigmoid, fit_sigmoid
 from txnrisk.llm.columns import whole_text
-from txnrisk.llm.examples import labelled_examples
+from txnrisk.llm.examples import hashed_sample, labelled_examples
 from txnrisk.sources.scratch import materialized
 
 # Texts are compressed in chunks. In one frame, a long text's own start would displace the dictionary.
-CHUNK_BYTES = 1024
+CHUNK_BYTES = 512
 
 _LEVEL = 3
-_DICTIONARY_BYTES = 2**16
-_PRIOR_BYTES = 256
+_MOST_DICTIONARY_BYTES = 2**16
+_SAMPLE_BYTES_PER_BYTE = 32
+# Short segments fill a dictionary with a class's typical phrases rather than with passages of a few texts.
+_SEGMENT_BYTES = 32
+_PRIOR_BYTES = 160
 
 
 @dataclass(frozen=True)
@@ -57,18 +59,32 @@ def _margin(saving: Column, size: Column, usual: float) -> Column:
     return (saving + usual * _PRIOR_BYTES) / (size + _PRIOR_BYTES)
 
 
-def _build_dictionary(examples: DataFrame, max_chunks: int) -> bytes:
-    """A dictionary from at most `max_chunks` distinct chunks, spread over as many documents as there are."""
-    starts = F.sequence(F.lit(1), F.octet_length("text"), F.lit(CHUNK_BYTES))
-    cut = F.transform(starts, lambda start: F.substring(F.col("bytes"), start, F.lit(CHUNK_BYTES)))
-    chunks = examples.selectExpr("text", "binary(text) AS bytes").select(F.posexplode(cut).alias("place", "chunk"))
-    chunks = chunks.groupBy("chunk").agg(F.min("place").alias("place")).orderBy("place", F.xxhash64("chunk"))
-    samples = [bytes(row.chunk) for row in chunks.take(max_chunks)]
-    # Training needs several times the dictionary's size; less than that serves better as it is.
-    if sum(map(len, samples)) < 2 * _DICTIONARY_BYTES:
-        return b"".join(samples)[:_DICTIONARY_BYTES]
-    np.random.RandomState(0).shuffle(samples)
-    return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8, level=_LEVEL).as_bytes()
+def _telling_chunks(examples: DataFrame) -> DataFrame:
+    """The distinct lines that occur under one `label` only, each `chunk` of a long line on its own.
+
+    A line of boilerplate would otherwise land in one dictionary by chance, and decide every short text that has it.
+    """
+    lines = examples.select("label", F.explode(F.regexp_extract_all("text", F.lit(r"[^\n]+\n?"), 0)).alias("line"))
+    starts = F.sequence(F.lit(1), F.length("line"), F.lit(CHUNK_BYTES))
+    chunk = F.explode(F.transform(starts, lambda start: F.substring(F.col("line"), start, F.lit(CHUNK_BYTES))))
+    chunks = lines.withColumn("line", F.col("line").cast("binary")).select("label", chunk.alias("chunk"))
+    return chunks.groupBy("chunk").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
+
+
+def _build_dictionaries(chunks: DataFrame, max_chunks: int) -> Dictionaries:
+    """Two dictionaries of one size, which the rarer class sets; a larger one would win on every text."""
+    by_class = (hashed_sample(chunks.where(F.col("label") == label), "chunk", max_chunks) for label in (1, 0))
+    samples = [[bytes(row.chunk) for row in sample.collect()] for sample in by_class]
+    affordable = min(sum(map(len, sample)) for sample in samples) // _SAMPLE_BYTES_PER_BYTE
+    size = min(max(affordable, CHUNK_BYTES), _MOST_DICTIONARY_BYTES)
+
+    def build(sample: list[bytes]) -> bytes:
+        # The trainer refuses a handful of samples, and these serve well enough as they are.
+        if len(sample) < 16 or sum(map(len, sample)) < 2 * size:
+            return b"".join(sample)[:size]
+        return zstandard.train_dictionary(size, sample, k=_SEGMENT_BYTES, d=6, level=_LEVEL).as_bytes()
+
+    return Dictionaries(*map(build, samples))
 
 
 def _calibrated(dictionaries: Dictionaries, examples: DataFrame) -> QualityModel:
@@ -81,7 +97,7 @@ def _calibrated(dictionaries: Dictionaries, examples: DataFrame) -> QualityModel
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_chunks: int = 4_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_chunks: int = 8_000
 ) -> QualityModel:
     """Learn from a hashed sample of at most `max_examples` documents that `labels` marks 1 (good) or 0 (bad).
 
@@ -95,8 +111,8 @@ def train_quality_model(
         if len(counts) < 2:
             return QualityModel(Dictionaries(b"", b""), 0.0, Sigmoid.constant(0 not in counts))
         calibrates = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
-        classes = (examples.where(~calibrates & (F.col("label") == label)) for label in (1, 0))
-        dictionaries = Dictionaries(*(_build_dictionary(texts, max_chunks) for texts in classes))
+        with materialized(_telling_chunks(examples.where(~calibrates)), "chunks") as chunks:
+            dictionaries = _build_dictionaries(chunks, max_chunks)
         return _calibrated(dictionaries, examples.where(calibrates))
 
 
