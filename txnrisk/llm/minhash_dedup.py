@@ -31,6 +31,8 @@ from txnrisk.sources.scratch import materialize
 
 _BLOCK_BYTES = 2**21
 _MATRIX_CELLS = 2**21
+# How many times more rows a tile of signatures holds than one of texts.
+_SIGNATURES_PER_TEXT = 4
 _VISIT = ("doc_id", "component", "block")
 
 
@@ -68,7 +70,8 @@ class _Comparison:
     def visits(self, tile: pa.RecordBatch) -> Columns | None:
         """For each probe of a bucket, the other blocks that hold a close signature of another component.
 
-        A close pair is reported in one bucket only, and there by only one of its two documents.
+        A close pair is reported by only one of its documents, and only in the first bucket they share or in a
+        merged one, whose number is negative.
         """
         probes, indexed = roles(tile)
         ids, components, blocks = (tile[name].to_numpy() for name in ("doc_id", "component", "block"))
@@ -79,10 +82,12 @@ class _Comparison:
             return None
         signatures = tile["signature"].flatten().to_numpy().reshape(len(tile), -1)
         left, right = np.nonzero(open_pairs & self.scheme.are_close(signatures[probes], signatures[indexed]))
-        left, right = probes[left], indexed[right]
-        is_first = self.scheme.first_meet_in(tile["bucket"][0].as_py(), signatures[left], signatures[right])
-        found = np.unique(np.stack([ids[left], components[left], blocks[right]])[:, is_first], axis=1)
-        return dict(zip(_VISIT, found))
+        pairs = np.stack([probes[left], indexed[right]])
+        if (bucket := tile["bucket"][0].as_py()) >= 0:
+            pairs = self.scheme.first_meeting_in(bucket, signatures, pairs)
+        names, numbers = np.unique(blocks, return_inverse=True)
+        visitors, visited = np.divmod(np.unique(pairs[0] * len(names) + numbers[pairs[1]]), len(names))
+        return dict(zip(_VISIT, (ids[visitors], components[visitors], names[visited])))
 
     def confirmed_links(self, tile: pa.RecordBatch) -> Columns:
         """As few links between a tile's components as connect all its near-duplicate texts."""
@@ -108,7 +113,8 @@ def _neighbourhoods(entries: DataFrame, texts: DataFrame, block_rows: int) -> tu
     """The texts of the documents that share a bucket, and each such document's place.
 
     A neighbourhood is named by its `anchor`, the least id in any bucket of the document. It has `parts` blocks,
-    and its `centre` is the member whose buckets are fullest, which a group's original tends to be.
+    and its `centre` is the member whose buckets are fullest, which a group's original tends to be. It `is_dense`
+    if its members' buckets hold more pairs than it does itself.
     """
     buckets = with_group_summary(entries, "bucket", "doc_id", size=(F.sum, F.lit(1)), least=(F.min, "doc_id"))
     neighbours = buckets.where("size > 1").groupBy("doc_id")
@@ -120,6 +126,8 @@ def _neighbourhoods(entries: DataFrame, texts: DataFrame, block_rows: int) -> tu
         "doc_id",
         load=(F.sum, F.least(F.greatest("bytes", F.lit(_BLOCK_BYTES // block_rows)), F.lit(_BLOCK_BYTES))),
         centre=(F.max, F.struct("company", "doc_id")),
+        size=(F.sum, F.lit(1.0)),
+        pairs=(F.sum, F.col("company").cast("double")),
     )
     places = places.withColumn("parts", F.ceil(F.col("load") / _BLOCK_BYTES)).select(
         "doc_id",
@@ -127,6 +135,7 @@ def _neighbourhoods(entries: DataFrame, texts: DataFrame, block_rows: int) -> tu
         "parts",
         F.xxhash64("anchor", F.pmod(F.xxhash64("anchor", "doc_id"), "parts")).alias("block"),
         (F.col("centre.doc_id") == F.col("doc_id")).alias("is_centre"),
+        F.expr("parts > 1 AND pairs > size * size AS is_dense"),
     )
     return members.select("doc_id", "text"), materialize(places, "places")
 
@@ -143,19 +152,24 @@ def _tiles_within_blocks(places: DataFrame) -> DataFrame:
 def _visits(entries: DataFrame, known: DataFrame, comparison: _Comparison, block_rows: int) -> DataFrame:
     """Which further `block` each document must be compared with, given the components and signatures in `known`.
 
-    The members of a bucket's largest component are not compared with each other, only with the rest.
+    The members of a bucket's largest component are not compared with each other, only with the rest. The buckets
+    of a dense neighbourhood hold nearly the same documents, so they are merged and those are compared once.
     """
     members = entries.join(known.drop("signature"), "doc_id")
     component = F.struct("component_size", "component")
     ranges = {"largest": (F.max, component), "smallest": (F.min, component)}
     ranges |= {"last_block": (F.max, "block"), "first_block": (F.min, "block")}
+    owner = (F.min, F.struct("doc_id", "dense_anchor"))
+    buckets = with_group_summary(members, "bucket", "doc_id", owner=owner, **ranges)
+    merged = "-1 - shiftrightunsigned(xxhash64(owner.dense_anchor, largest.component), 1)"
     unsettled = (
-        with_group_summary(members, "bucket", "doc_id", **ranges)
-        .where("largest != smallest AND last_block != first_block")
+        buckets.where("largest != smallest AND last_block != first_block")
+        .withColumn("bucket", F.expr(f"if(owner.dense_anchor IS NULL, bucket, {merged})"))
         .selectExpr("bucket", "doc_id", "block", "component = largest.component AS in_largest")
+        .distinct()
         .selectExpr("*", "NOT in_largest AS probes", "true AS indexed")
     )
-    tiles = in_tiles(unsettled, "doc_id", block_rows, together="block")
+    tiles = in_tiles(unsettled, "doc_id", _SIGNATURES_PER_TEXT * block_rows, together="block")
     tiles = tiles.join(known.select("doc_id", "component", "signature"), "doc_id")
     return map_tiles(tiles, TILE, comparison.visits, _VISIT)
 
@@ -178,8 +192,9 @@ def _links(texts: DataFrame, signed: DataFrame, comparison: _Comparison, block_r
     settled = connected_components(confirmed(_tiles_within_blocks(places))).toDF("doc_id", "component")
     settled = with_group_summary(settled, "component", "doc_id", size=(F.sum, F.lit(1)))
     known = places.join(signed, "doc_id").join(settled, "doc_id", "left")
+    known = known.withColumn("dense_anchor", F.when(F.col("is_dense"), F.col("anchor")))
     membership = ("nvl(component, doc_id) AS component", "nvl(size, 1) AS component_size")
-    known = materialize(known.selectExpr("doc_id", "block", "signature", *membership), "components")
+    known = materialize(known.selectExpr("doc_id", "block", "signature", "dense_anchor", *membership), "components")
     remaining = confirmed(_tiles_of_visits(_visits(entries, known, comparison, block_rows), known, block_rows))
     return known.selectExpr("doc_id AS node", "component AS other").unionByName(materialize(remaining, "links"))
 

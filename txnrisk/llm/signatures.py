@@ -16,6 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 _MOST_SYMBOLS = 192
 _SHINGLES_AT_ONCE = 512
+_PAIRS_AT_ONCE = 4096
 # 2^64 divided by the golden ratio, the usual multiplier for scrambling bits.
 _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -101,8 +102,11 @@ class SignatureScheme:
 
     def are_close(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For two stacks of signatures, the matrix of which pairs lie within the radius."""
-        differences = left.view(np.uint8)[:, None, :] != right.view(np.uint8)[None, :, :]
-        return np.bitwise_count(differences.view(np.uint64)).sum(axis=2, dtype=np.uint16) <= self.radius
+        distances, step = np.empty((len(left), len(right)), np.uint16), _PAIRS_AT_ONCE // (len(right) + 1) + 1
+        for start in range(0, len(left), step):
+            differences = left[start : start + step, None].view(np.uint8) != right.view(np.uint8)
+            np.bitwise_count(differences.view(np.uint64)).sum(axis=2, out=distances[start : start + step])
+        return distances <= self.radius
 
     @cached_property
     def _masks(self) -> np.ndarray:
@@ -125,8 +129,11 @@ class SignatureScheme:
             .selectExpr("doc_id", f"hashed - hashed % {self.tables} + {table} AS bucket")
         )
 
-    def first_meet_in(self, bucket: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """For pairs of signatures in a bucket, whether they share none in an earlier table."""
-        table = bucket % self.tables
-        differences = (left ^ right)[:, : table // len(self._masks) + 1]
-        return (np.repeat(differences, len(self._masks), axis=1)[:, :table] & np.resize(self._masks, table)).all(axis=1)
+    def first_meeting_in(self, bucket: int, signatures: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Those `pairs` of row numbers, one per column, whose signatures share no bucket in an earlier table."""
+        for chunk, start in enumerate(range(0, table := bucket % self.tables, len(self._masks))):
+            left, right = signatures[pairs, chunk]
+            pairs = pairs[:, ((left ^ right) & self._masks[: table - start, None]).all(axis=0)]
+            if not pairs.size:
+                break
+        return pairs
