@@ -149,27 +149,44 @@ def _tiles_within_blocks(places: DataFrame) -> DataFrame:
     )
 
 
-def _visits(entries: DataFrame, known: DataFrame, comparison: _Comparison, block_rows: int) -> DataFrame:
-    """Which further `block` each document must be compared with, given the components and signatures in `known`.
+def _unsettled_entries(entries: DataFrame, known: DataFrame) -> DataFrame:
+    """The entries of the buckets that span several components and blocks, and whether each is `in_largest`.
 
-    The members of a bucket's largest component are not compared with each other, only with the rest. The buckets
-    of a dense neighbourhood hold nearly the same documents, so they are merged and those are compared once.
+    A bucket is judged from one row per block, which lists that block's few hundred members at most, so a large
+    group costs a row per block and table instead of one per document and table. The buckets of a dense
+    neighbourhood hold nearly the same documents; they are merged, and each document comes out of them once.
     """
-    members = entries.join(known.drop("signature"), "doc_id")
     component = F.struct("component_size", "component")
-    ranges = {"largest": (F.max, component), "smallest": (F.min, component)}
+    shares = entries.join(known.drop("signature"), "doc_id").groupBy("bucket", "block")
+    shares = shares.agg(
+        F.max(component).alias("own_largest"),
+        F.min(component).alias("own_smallest"),
+        F.min(F.struct("doc_id", "dense_anchor")).alias("first_member"),
+        F.collect_list(F.struct("doc_id", "component")).alias("members"),
+    )
+    ranges = {"largest": (F.max, "own_largest"), "smallest": (F.min, "own_smallest")}
     ranges |= {"last_block": (F.max, "block"), "first_block": (F.min, "block")}
-    owner = (F.min, F.struct("doc_id", "dense_anchor"))
-    buckets = with_group_summary(members, "bucket", "doc_id", owner=owner, **ranges)
+    ranges |= {"owner": (F.min, "first_member")}
+    buckets = with_group_summary(materialize(shares, "bucket-shares"), "bucket", "block", **ranges)
     merged = "-1 - shiftrightunsigned(xxhash64(owner.dense_anchor, largest.component), 1)"
-    unsettled = (
+    sides = {"settled": "member.component = largest.component", "loose": "member.component != largest.component"}
+    lists = {side: F.expr(f"filter(members, member -> {test}).doc_id") for side, test in sides.items()}
+    return (
         buckets.where("largest != smallest AND last_block != first_block")
-        .withColumn("bucket", F.expr(f"if(owner.dense_anchor IS NULL, bucket, {merged})"))
-        .selectExpr("bucket", "doc_id", "block", "component = largest.component AS in_largest")
-        .distinct()
-        .selectExpr("*", "NOT in_largest AS probes", "true AS indexed")
+        .groupBy(F.expr(f"if(owner.dense_anchor IS NULL, bucket, {merged})").alias("bucket"), "block")
+        .agg(*(F.array_distinct(F.flatten(F.collect_list(ids))).alias(side) for side, ids in lists.items()))
+        .select("*", F.posexplode(F.concat("settled", "loose")).alias("place", "doc_id"))
+        .selectExpr("bucket", "doc_id", "block", "place < size(settled) AS in_largest")
     )
-    tiles = in_tiles(unsettled, "doc_id", _SIGNATURES_PER_TEXT * block_rows, together="block")
+
+
+def _visits(entries: DataFrame, known: DataFrame, comparison: _Comparison, block_rows: int) -> DataFrame:
+    """Which further `block` each document must be compared with, given the components and signatures in `known`.
+
+    The members of a bucket's largest component are not compared with each other, only with the rest.
+    """
+    unsettled = _unsettled_entries(entries, known).selectExpr("*", "NOT in_largest AS probes", "true AS indexed")
+    tiles = in_tiles(materialize(unsettled, "unsettled"), "doc_id", _SIGNATURES_PER_TEXT * block_rows, together="block")
     tiles = tiles.join(known.select("doc_id", "component", "signature"), "doc_id")
     return map_tiles(tiles, TILE, comparison.visits, _VISIT)
 
