@@ -134,12 +134,37 @@ def test_a_published_table_outlives_a_failed_replacement(spark, tmp_path):
     assert as_dict(table.read()) == {"b": 2}
 
 
+def folder_of(table) -> Path:
+    return Path(table.inputFiles()[0].removeprefix("file:")).parent
+
+
+def test_a_result_outlives_its_intermediates_and_so_does_its_input(spark):
+    given, folders = scratch.materialize(spark.range(4), "test"), []
+
+    def doubled():
+        table = scratch.materialize(given.selectExpr("2 * id AS id"), "test")
+        scratch.release(scratch.materialize(table, "test"))
+        folders.append(folder_of(table))
+        return table
+
+    def shifted():
+        table = scratch.materialize_result(doubled, "test")
+        folders.append(folder_of(table))
+        return table.selectExpr("id + 1 AS id")
+
+    result = scratch.materialize_result(shifted, "test")
+    assert [folder.exists() for folder in folders] == [False, False]
+    assert sorted(row.id for row in result.collect()) == [1, 3, 5, 7] and given.count() == 4
+
+
 def test_finished_intermediates_are_removed_and_nothing_else_can_be(spark, tmp_path):
-    shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
-    before = set(shared.rglob("part-*"))
+    scratch.shared_folder(spark)
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(checkpoints.rglob("part-*"))
     with scratch.materialized(spark.range(3), "test") as table, scratch.checkpointed(table) as saved:
-        assert saved.count() == 3 and set(shared.rglob("part-*")) > before
-    assert set(shared.rglob("part-*")) == before
+        folder = folder_of(table)
+        assert saved.count() == 3 and folder.exists() and set(checkpoints.rglob("part-*")) > before
+    assert not folder.exists() and set(checkpoints.rglob("part-*")) == before
     with pytest.raises(KeyError):
         scratch.release(publish(spark.range(3), str(tmp_path)))
 

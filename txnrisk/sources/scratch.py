@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from txnrisk.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_INTERMEDIATES: ContextVar[list[DataFrame]] = ContextVar("intermediates")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,6 +51,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _MATERIALIZED[table] = path
+    _INTERMEDIATES.get([]).append(table)
     return table
 
 
@@ -65,6 +68,19 @@ def release(*tables: DataFrame) -> None:
         files.remove_temporary_folder(table.sparkSession, _MATERIALIZED.pop(table))
 
 
+def materialize_result(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what `compute` returns, then remove the scratch tables that it made in this thread on the way."""
+    intermediates = []
+    outer = _INTERMEDIATES.set(intermediates)
+    try:
+        rows = compute()
+    finally:
+        _INTERMEDIATES.reset(outer)
+    result = materialize(rows, purpose)
+    release(*(table for table in intermediates if table in _MATERIALIZED))
+    return result
+
+
 @contextmanager
 def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """A scratch table that lasts until the end of the block."""
