@@ -6,6 +6,8 @@ before it. All stages but the last return the rows they keep with their columns
 named, and every stage turns an empty table into an empty one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from txnrisk.llm.minhash_dedup import drop_near_duplicates
 from txnrisk.llm.packing import pack_documents
 from txnrisk.llm.quality import score_quality
 from txnrisk.llm.toxicity import score_toxicity
-from txnrisk.sources.scratch import materialize
+from txnrisk.sources.scratch import materialize_result, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +60,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each result is written as Parquet and read by the next stage."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents; each result is written as Parquet and read by the next stage.
+
+    A stage's intermediates and its stored input go once its result is written, so copies of the corpus do not pile up.
+    """
+    docs, stored_input = queries.read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_result(partial(stage, spark, docs, sf_dir), name)
+        release(*stored_input)
+        stored_input = [docs]
     return docs
