@@ -5,7 +5,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import documents, odd_documents
 from txnrisk.llm import queries
-from txnrisk.sources.scratch import materialize
+from txnrisk.sources import files
+from txnrisk.sources.scratch import materialize_result
 
 TOXIC, JUNK, COPY, NEAR_COPY, CLEAN = range(10**6, 10**6 + 5)
 
@@ -30,13 +31,15 @@ def test_each_stage_drops_its_own_cases_and_the_rest_is_packed(spark, larger_sam
     planted = documents(spark, [*cases, " ".join(reversed(words))], range(TOXIC, CLEAN + 1))
     docs.unionByName(planted, allowMissingColumns=True).write.parquet(str(tmp_path / "documents.parquet"))
 
-    def remembered(rows, name):
-        return stored.setdefault(name, materialize(rows, name))
+    def remembered(compute, name):
+        stored[name] = table = materialize_result(compute, name)
+        kept.append({row.doc_id for row in table.select("doc_id").collect()})
+        return table
 
-    stored = {}
-    monkeypatch.setattr(corpus_pipeline, "materialize", remembered)
+    stored, kept = {}, []
+    monkeypatch.setattr(corpus_pipeline, "materialize_result", remembered)
     assert corpus_pipeline.run(spark, str(tmp_path)) is stored["packing"]
-    kept = [{row.doc_id for row in table.select("doc_id").collect()} for table in stored.values()]
+    assert [name for name, table in stored.items() if files.exists(spark, table.inputFiles()[0])] == ["packing"]
     assert [min(ids & set(range(TOXIC, CLEAN + 1))) for ids in kept] == [JUNK, COPY, NEAR_COPY, CLEAN, CLEAN]
     assert kept[0] > kept[1] > kept[2] > kept[3] == kept[4]
     assert all(table.dtypes == docs.dtypes for table in list(stored.values())[:-1])

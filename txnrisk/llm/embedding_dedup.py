@@ -17,7 +17,7 @@ from txnrisk.llm.buckets import TILE, Columns, in_tiles, least_reachable, map_ti
 from txnrisk.llm.columns import quoted
 from txnrisk.operators.network import connected_components
 from txnrisk.operators.skew import with_group_summary
-from txnrisk.sources.scratch import materialize
+from txnrisk.sources.scratch import materialize, materialize_result
 
 _ROTATION_ROUNDS = 3
 # In few dimensions a polytope has few corners, so short vectors are padded with zeros.
@@ -171,7 +171,7 @@ def find_near_duplicate_vectors(
     members = with_group_summary(members, "digest", "vec_id", node=(F.min, "vec_id"), copies=(F.sum, F.lit(1)))
     members = materialize(members, "identical-vectors")
     distinct = usable.join(members.where("vec_id = node"), ["vec_id", "digest"]).dropDuplicates(["vec_id", "digest"])
-    found = materialize(_links(distinct, index, threshold, block_rows), "links")
+    found = materialize_result(lambda: _links(distinct, index, threshold, block_rows), "links")
 
     edges = members.selectExpr("node", "vec_id AS other", "copies").unionByName(found, allowMissingColumns=True)
     degrees = with_group_summary(edges, "node", "other", beyond_copies=(F.sum, "links")).where("copies IS NOT NULL")

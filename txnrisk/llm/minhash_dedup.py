@@ -27,7 +27,7 @@ from txnrisk.llm.columns import quoted, unused_name, whole_text
 from txnrisk.llm.signatures import SignatureScheme, shingle_set
 from txnrisk.operators.network import connected_components
 from txnrisk.operators.skew import with_group_summary
-from txnrisk.sources.scratch import materialize
+from txnrisk.sources.scratch import materialize, materialize_result
 
 _BLOCK_BYTES = 2**21
 _MATRIX_CELLS = 2**21
@@ -152,7 +152,7 @@ def _tiles_within_blocks(places: DataFrame) -> DataFrame:
 def _unsettled_entries(entries: DataFrame, known: DataFrame) -> DataFrame:
     """The entries of the buckets that span several components and blocks, and whether each is `in_largest`.
 
-    A bucket is judged from one row per block, which lists that block's few hundred members at most, so a large
+    A bucket is summarised from one row per block, which lists that block's few hundred members at most, so a large
     group costs a row per block and table instead of one per document and table. The buckets of a dense
     neighbourhood hold nearly the same documents; they are merged, and each document comes out of them once.
     """
@@ -213,7 +213,7 @@ def _links(texts: DataFrame, signed: DataFrame, comparison: _Comparison, block_r
     membership = ("nvl(component, doc_id) AS component", "nvl(size, 1) AS component_size")
     known = materialize(known.selectExpr("doc_id", "block", "signature", "dense_anchor", *membership), "components")
     remaining = confirmed(_tiles_of_visits(_visits(entries, known, comparison, block_rows), known, block_rows))
-    return known.selectExpr("doc_id AS node", "component AS other").unionByName(materialize(remaining, "links"))
+    return known.selectExpr("doc_id AS node", "component AS other").unionByName(remaining)
 
 
 def find_near_duplicates(
@@ -244,7 +244,8 @@ def find_near_duplicates(
     classes = with_group_summary(linkable.select("doc_id", "digest"), "digest", "doc_id", other=(F.min, "doc_id"))
     copies = classes.where("doc_id != other").selectExpr("doc_id AS node", "other")
     distinct_sets = linkable.groupBy("digest", "signature").agg(F.min("doc_id").alias("doc_id")).drop("digest")
-    components = connected_components(copies.unionByName(_links(texts, distinct_sets, comparison, block_rows)))
+    links = materialize_result(lambda: _links(texts, distinct_sets, comparison, block_rows), "links")
+    components = connected_components(copies.unionByName(links))
     return (
         signed.join(components.toDF("doc_id", "component"), "doc_id", "left")
         .selectExpr("doc_id", "n_shingles", "nvl(component, doc_id) AS component_id")
