@@ -4,6 +4,7 @@ import math
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import (
     DAY,
@@ -24,7 +25,7 @@ from txnrisk.learning.forest import ServedModels, StoredModels
 from txnrisk.operators.velocity import Reach
 from txnrisk.plans.publishing import publish
 from txnrisk.queries import streams
-from txnrisk.sources.inputs import read_input
+from txnrisk.sources.inputs import input_path, read_input
 from txnrisk.sources.run_store import write_run_metrics
 from txnrisk.streaming import monitors, rollout, scoring, tables
 from txnrisk.streaming.job import in_arbitrary_batches, in_time_order
@@ -179,6 +180,18 @@ def test_one_clock_far_ahead_of_the_stream_silences_no_later_alert(spark, models
     }
 
 
+def test_the_wrong_clocks_of_a_gateway_log_set_no_punctual_payment_aside(spark, models, larger_sample_dir, tmp_path):
+    log = spark.read.parquet(input_path(larger_sample_dir, "transaction_arrivals"))
+    job = scoring.ArrivalAlertStream(spark, str(tmp_path), silver_of(spark, []), models)
+    decided = keyed(job.replay(in_time_order(log, "arrived_at")))
+    delay = F.unix_seconds("arrived_at") - F.unix_seconds(utc.parse("timestamp"))
+    delays = dict(log.groupBy("transaction_id").agg(F.max(delay)).collect())
+    set_aside = [name for name, row in decided.items() if row["status"] == scoring.TOO_LATE]
+    assert set_aside and min(delays[name] for name in set_aside) > scoring.ALLOWED_LATENESS
+    ahead = [name for name, row in decided.items() if row["future_dated"]]
+    assert ahead and all(decided[name]["probability"] is not None for name in ahead)
+
+
 def test_alerts_on_payments_in_time_order_equal_batch_scores(spark, sample_dir, monkeypatch):
     expected = {row["transaction_id"]: row for row in by_sql(sample_dir, "stream_score_feed").to_pylist()}
     assert set(keyed(streams.stream_arrival_alerts(spark, sample_dir))) == set(expected)

@@ -141,7 +141,7 @@ class ArrivalAlertStream(_FeedStream):
         second = F.unix_seconds("timestamp")
         clocks = on_time.groupBy("user_id")
         clocks = clocks.agg(F.percentile_approx(second, 0.5, 100).alias("clock"), F.max(second).alias("newest"))
-        summary = (F.count("*"), F.percentile_approx("clock", [0.0, 0.5]), F.max("newest"))
+        summary = (F.count("*"), F.percentile_approx("clock", [0.25, 0.5]), F.max("newest"))
         users, quantiles, newest = clocks.agg(*summary).first()
         batches = before.open_batches | ({label: newest} if users else {})
         if users < self.min_witnesses:
@@ -149,9 +149,9 @@ class ArrivalAlertStream(_FeedStream):
             if len(witnesses) < self.min_witnesses:
                 return replace(before, open_batches=batches, witnesses=witnesses)
             quantiles = [median_low(witnesses.values())] * 2
-        # A long batch reaches about as far beyond its median as it does before it.
-        earliest, now = quantiles
-        watermark, horizon = now - self.allowed_lateness, now + (now - earliest) + self.allowed_lateness
+        # A long batch reaches two quarters beyond its median. Its earliest clock is no measure: that may be weeks late.
+        quartile, now = quantiles
+        watermark, horizon = now - self.allowed_lateness, now + 2 * (now - quartile) + self.allowed_lateness
         if before.watermark is not None:
             watermark, horizon = max(watermark, before.watermark), max(horizon, before.horizon)
         # A payment dated ahead must not keep its batch open until that day comes.
