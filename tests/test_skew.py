@@ -11,7 +11,7 @@ from txnrisk.functions.frames import narrowed_to
 from txnrisk.learning import metrics
 from txnrisk.operators import network, profiles, running
 from txnrisk.operators.cleaning import build_silver
-from txnrisk.operators.skew import find_hot_keys, with_group_summary
+from txnrisk.operators.skew import find_hot_keys, with_group_summary, with_step_results
 from txnrisk.queries._shared import gold
 from txnrisk.sources.inputs import read_input
 from txnrisk.sources.scratch import materialize
@@ -72,6 +72,16 @@ def test_group_summaries_equal_a_window_and_spread_a_hot_group(skewed):
     assert found.select("key", F.spark_partition_id()).distinct().where("key = 'hot'").count() > 1
 
 
+def test_step_results_reach_every_row_once_and_spread_a_hot_step(skewed):
+    def doubled(steps):
+        return steps.withColumn("twice", 2 * F.col("size"))
+
+    found = with_step_results(skewed.dropna(), ["key"], "id", [F.count("*").alias("size")], doubled)
+    expected = skewed.dropna().selectExpr("*", "2 * count(*) OVER (PARTITION BY key) AS twice")
+    assert keyed(found, "id") == keyed(expected, "id") and found.count() == expected.count()
+    assert found.select("key", F.spark_partition_id()).distinct().where("key = 'hot'").count() > 1
+
+
 def test_running_sums_carry_across_blocks(skewed):
     found = records(running.running_sums(skewed, ["key"], F.desc("id"), ["id"]).orderBy("key", F.desc("id")))
     for _, group in itertools.groupby(found, lambda row: row["key"]):

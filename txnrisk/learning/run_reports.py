@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from txnrisk.functions import money
 from txnrisk.learning.metrics import is_flagged, outcomes, roc_auc
 from txnrisk.operators.running import running_sums
+from txnrisk.operators.skew import find_hot_keys
 from txnrisk.schema import LABEL
+from txnrisk.sources.scratch import materialize
 
 REVIEW_COST = 5.0
 
@@ -57,8 +59,10 @@ def cost_optimal_threshold(scored: DataFrame, silver: DataFrame, review_cost: fl
 def challenger_comparison(scored: DataFrame, runs: DataFrame) -> DataFrame:
     """Each scored run against the one before it, on the transactions both scored and by the newer labels."""
     succession = Window.partitionBy("tenant", "model_name").orderBy("started_at", "run_id")
+    scored = scored.withColumnRenamed("run_id", "scored_by")
+    sizes = materialize(scored.groupBy("scored_by").count(), "run-sizes")
     duels = (
-        runs.join(scored.select("run_id").distinct(), "run_id", "left_semi")
+        runs.join(sizes, F.col("run_id") == F.col("scored_by"), "left_semi")
         .select("run_id", F.lag("run_id").over(succession).alias("previous_run_id"))
         .where(F.col("previous_run_id").isNotNull())
     )
@@ -68,8 +72,8 @@ def challenger_comparison(scored: DataFrame, runs: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("is_newer") == is_newer, F.col(column)))
 
     shared = (
-        scored.withColumnRenamed("run_id", "scored_by")
-        .join(roles, "scored_by")
+        find_hot_keys(sizes, "scored_by", weight=F.col("count"))
+        .join(scored, roles, spread_by="transaction_id", how="inner")
         .groupBy("run_id", "transaction_id")
         .agg(of(True, LABEL).alias(LABEL), of(True, "score").alias("newer"), of(False, "score").alias("older"))
         .dropna(subset=["newer", "older"])

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from txnrisk.operators.skew import HotKeys
+from txnrisk.operators.skew import HotKeys, with_step_results
 from txnrisk.session import shuffle_partitions
 from txnrisk.sources.scratch import materialize
 
@@ -68,7 +68,7 @@ def with_history_sums(
     """Give each row the sums of `measures` over its key's rows up to its own whole-number `moment`.
 
     Rows of the same moment either all count (`include_present`) or none does. Ordinary keys take one
-    window. Hot keys are reduced to one row per moment, summed in blocks and joined back.
+    window. Hot keys are reduced to one row per moment, summed in blocks and joined back, salted by `transaction_id`.
     """
 
     def in_one_window(part: DataFrame) -> DataFrame:
@@ -78,16 +78,14 @@ def with_history_sums(
             {name: F.coalesce(F.sum(value).over(history), F.lit(0)) for name, value in measures.items()}
         )
 
+    def so_far(steps: DataFrame) -> DataFrame:
+        sums = {name: F.col(f"_{name}_before") + (F.col(f"_{name}") if include_present else 0) for name in measures}
+        summed = running_sums(steps, [keys.column], moment, [f"_{name}" for name in measures])
+        return summed.withColumns(sums).select(*steps.columns, *sums)
+
     def in_blocks(part: DataFrame) -> DataFrame:
-        steps = part.groupBy(keys.column, moment).agg(
-            *(F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in measures.items())
-        )
-        sums = running_sums(steps, [keys.column], moment, list(measures)).select(
-            keys.column,
-            moment,
-            *((F.col(f"{name}_before") + (F.col(name) if include_present else 0)).alias(name) for name in measures),
-        )
-        return part.drop(*measures).join(sums, [keys.column, moment])
+        totals = [F.coalesce(F.sum(value), F.lit(0)).alias(f"_{name}") for name, value in measures.items()]
+        return with_step_results(part, [keys.column, moment], "transaction_id", totals, so_far)
 
     return keys.route(rows, usual=in_one_window, hot=in_blocks)
 

@@ -12,6 +12,8 @@ from txnrisk.session import shuffle_partitions
 MIN_ROWS_SETTING = "spark.txnrisk.hotKey.minRows"
 DEFAULT_MIN_ROWS = 50_000
 
+_BITS_IN_A_LONG = 64
+
 Transform = Callable[[DataFrame], DataFrame]
 Measure = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -44,7 +46,7 @@ class HotKeys:
         how: str = "left",
         also_on: Sequence[str] = (),
     ) -> DataFrame:
-        """Join a lookup table that has one row per key, or per key and the columns `also_on`.
+        """Join a lookup table that has few rows per key, or per key and the columns `also_on`.
 
         Rows with a hot key are salted by a hash of `spread_by`, and the lookup row is repeated for each salt.
         """
@@ -94,6 +96,28 @@ def find_hot_keys(rows: DataFrame, column: str, weight: Column | None = None) ->
     return find_hot_keys_of(rows, [column], weight)[0]
 
 
+def _salted(rows: DataFrame, spread_by: str, salts: int) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+
+
+def with_step_results(
+    rows: DataFrame, step: Sequence[str], spread_by: str, totals: Sequence[Column], compute: Transform
+) -> DataFrame:
+    """Reduce rows to the `totals` of each `step`, and give every row the columns that `compute` adds to its step.
+
+    A step notes its rows' salts as the bits of one number, and goes back once for each. So a step that holds a
+    large share of all rows is joined in up to 64 parts, and a step of one row is not repeated.
+    """
+    salts = min(shuffle_partitions(rows.sparkSession), _BITS_IN_A_LONG)
+    salted = _salted(rows, spread_by, salts)
+    steps = salted.groupBy(*step).agg(*totals, F.expr("bit_or(shiftleft(1L, int(_salt))) AS _salts"))
+    results = compute(steps)
+    added = [name for name in results.columns if name not in steps.columns]
+    used = F.filter(F.lit(list(range(salts))), lambda salt: F.bit_get("_salts", salt) == 1)
+    repeated = results.select(*step, F.explode(used).alias("_salt"), *added)
+    return salted.drop(*added).join(repeated, [*step, "_salt"]).drop("_salt")
+
+
 def with_group_summary(rows: DataFrame, key: str, spread_by: str, **measures: Measure) -> DataFrame:
     """Give each row measures of its whole group, as a window would, without putting a group into one task.
 
@@ -101,7 +125,7 @@ def with_group_summary(rows: DataFrame, key: str, spread_by: str, **measures: Me
     `spread_by` into at most one part per shuffle partition, and only the parts' results meet. No counting
     pass is needed, but `rows` is read twice. Rows with a null key are dropped.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    salted = _salted(rows, spread_by, shuffle_partitions(rows.sparkSession))
     parts = salted.groupBy(key, "_salt").agg(*(fold(value).alias(name) for name, (fold, value) in measures.items()))
     group = Window.partitionBy(key)
     wholes = parts.withColumns({name: fold(name).over(group) for name, (fold, _) in measures.items()})

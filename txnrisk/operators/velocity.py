@@ -17,7 +17,7 @@ from txnrisk.functions import money
 from txnrisk.functions.frames import any_of
 from txnrisk.functions.utc import DAY, HOUR, WEEK
 from txnrisk.operators.running import with_history_sums
-from txnrisk.operators.skew import HotKeys, find_hot_keys
+from txnrisk.operators.skew import HotKeys, find_hot_keys, with_step_results
 
 
 @dataclass(frozen=True)
@@ -76,15 +76,14 @@ def velocity_in_periods(rows: DataFrame, horizons: Horizons = HORIZONS) -> DataF
     timed = rows.withColumn("_second", F.unix_seconds("timestamp"))
     own_period = F.floor(F.col("_second") / horizons.longest)
     columns = _trailing_columns(Window.partitionBy("user_id", "period").orderBy("_second"), horizons)
-    per_second = (
-        timed.groupBy("user_id", "_second")
-        .agg(*(F.sum(value).alias(name) for name, value in _summands().items()))
-        .withColumn("period", F.explode(F.array(own_period, own_period + 1)))
-        .withColumns(columns)
-        .where(F.col("period") == own_period)
-        .select("user_id", "_second", *columns)
-    )
-    return timed.join(per_second, ["user_id", "_second"]).select(*rows.columns, *columns)
+    totals = [F.sum(value).alias(name) for name, value in _summands().items()]
+
+    def trailing(per_second: DataFrame) -> DataFrame:
+        in_two_periods = per_second.withColumn("period", F.explode(F.array(own_period, own_period + 1)))
+        return in_two_periods.withColumns(columns).where(F.col("period") == own_period).drop("period")
+
+    joined = with_step_results(timed, ["user_id", "_second"], "transaction_id", totals, trailing)
+    return joined.select(*rows.columns, *columns)
 
 
 def with_velocity(silver: DataFrame, horizons: Horizons = HORIZONS, users: HotKeys | None = None) -> DataFrame:
