@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from txnrisk.functions import utc
 from txnrisk.functions.numeric import NOISE, rounded_for_comparison
 from txnrisk.learning.forest import StoredModels, Tree
+from txnrisk.learning.margin_quality import MARGIN_DIGITS, margin_quality
 from txnrisk.learning.metrics import evaluate_scores, roc_auc
 from txnrisk.learning.sampling import SEED, random_draw
 from txnrisk.learning.scoring import score_with_newest
 from txnrisk.operators.feature_checks import feature_array, feature_name, labelled
 from txnrisk.schema import FEATURES, LABEL
+from txnrisk.session import shuffle_partitions
 
-# Log-odds are compared at this precision, so that the order of a sum cannot break a tie.
-_MARGIN_DIGITS = 9
 _ROWS_PER_CYCLE = 4_096
+_CYCLES_PER_TASK = 64
 
 
 def _contributions(forest: list[Tree], matrix: np.ndarray) -> np.ndarray:
@@ -40,7 +41,7 @@ def reason_codes(gold: DataFrame, models: StoredModels, reasons: int = 3) -> Dat
     credits = F.transform(
         "outputs",
         lambda credit, position: F.struct(
-            -F.round(credit, _MARGIN_DIGITS), position.alias("feature"), credit.alias("contribution")
+            -F.round(credit, MARGIN_DIGITS), position.alias("feature"), credit.alias("contribution")
         ),
     )
     strongest = F.slice(F.sort_array(F.filter(credits, lambda credit: credit["contribution"] > NOISE)), 1, reasons)
@@ -76,7 +77,7 @@ def quality_by_tree_count(gold: DataFrame, models: StoredModels, every: int = 50
         .withColumns(
             {
                 "n_trees": F.least(F.col("stage") * every + 1, tree_count),
-                "score": rounded_for_comparison("margin", _MARGIN_DIGITS),
+                "score": rounded_for_comparison("margin", MARGIN_DIGITS),
             }
         )
     )
@@ -126,21 +127,21 @@ def permutation_importance(gold: DataFrame, models: StoredModels, seed: int = SE
     The rows are dealt into random cycles, and each takes the shuffled value from the next in its
     cycle. Every value is thus used exactly once, and the seed alone decides where.
     """
+    draw, model_id = random_draw("permutation", seed), F.lit(models.newest_id).cast("long").alias("model_id")
+
+    def swapped_margins(rows: DataFrame, row_count: int) -> DataFrame:
+        cycles = max(1, math.ceil(row_count / _ROWS_PER_CYCLE))
+        tasks = max(min(cycles, shuffle_partitions(rows.sparkSession)), math.ceil(cycles / _CYCLES_PER_TASK))
+        dealt = rows.withColumn("cycle", F.pmod(draw, cycles).cast("int")).repartitionById(tasks, "cycle")
+        cycle = Window.partitionBy("cycle").orderBy(draw, "transaction_id")
+        donated = F.coalesce(F.lead("own").over(cycle), F.first("own").over(cycle))
+        pairs = dealt.select(LABEL, model_id, F.concat("own", donated).alias("features"))
+        return models.evaluate(pairs, margins_with_swaps)
+
     rows = labelled(gold).select("transaction_id", LABEL, feature_array().alias("own"))
-    cycles = max(1, math.ceil(rows.count() / _ROWS_PER_CYCLE))
-    draw = random_draw("permutation", seed)
-    cycle = Window.partitionBy(F.pmod(draw, cycles)).orderBy(draw, "transaction_id")
-    donated = F.coalesce(F.lead("own").over(cycle), F.first("own").over(cycle))
-    model_id = F.lit(models.newest_id).cast("long").alias("model_id")
-    pairs = rows.select(LABEL, model_id, F.concat("own", donated).alias("features"))
-    scored = (
-        models.evaluate(pairs, margins_with_swaps)
-        .select(LABEL, "model_id", F.posexplode("outputs").alias("position", "margin"))
-        .withColumn("score", rounded_for_comparison("margin", _MARGIN_DIGITS))
-    )
     model, is_baseline = Window.partitionBy("model_id"), F.col("position") == len(FEATURES)
     return (
-        roc_auc(scored, ["model_id", "position"], {"scored_rows": F.lit(1)})
+        margin_quality(rows, swapped_margins)
         .withColumn("baseline_auc", F.max(F.when(is_baseline, F.col("roc_auc"))).over(model))
         .where(~is_baseline)
         .withColumn("auc_drop", F.col("baseline_auc") - F.col("roc_auc"))
