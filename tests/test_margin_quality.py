@@ -40,3 +40,8 @@ def test_ranges_of_scores_give_the_pairwise_auc_and_the_plain_loss(spark, monkey
 def test_shuffled_margins_never_become_rows_of_their_own(gold_and_models, capsys):
     inspection.permutation_importance(*gold_and_models).explain()
     assert "explode(outputs" not in capsys.readouterr().out
+
+
+def test_staged_margins_never_become_rows_of_their_own(gold_and_models, capsys):
+    inspection.quality_by_tree_count(*gold_and_models).explain()
+    assert "explode(outputs" not in capsys.readouterr().out

@@ -16,6 +16,7 @@ from txnrisk.learning.scoring import score_with_newest
 from txnrisk.operators.feature_checks import feature_array, feature_name, labelled
 from txnrisk.schema import FEATURES, LABEL
 from txnrisk.session import shuffle_partitions
+from txnrisk.sources.scratch import materialize
 
 _ROWS_PER_CYCLE = 4_096
 _CYCLES_PER_TASK = 64
@@ -70,22 +71,14 @@ def quality_by_tree_count(gold: DataFrame, models: StoredModels, every: int = 50
 
     model_ids = F.lit(list(models.tree_counts)).cast("array<long>")
     tree_count = F.map_from_arrays(model_ids, F.lit(list(models.tree_counts.values())))[F.col("model_id")]
-    rows = labelled(gold).select(LABEL, F.explode(model_ids).alias("model_id"), feature_array().alias("features"))
-    staged = (
-        models.evaluate(rows, staged_margins)
-        .select(LABEL, "model_id", F.posexplode("outputs").alias("stage", "margin"))
-        .withColumns(
-            {
-                "n_trees": F.least(F.col("stage") * every + 1, tree_count),
-                "score": rounded_for_comparison("margin", MARGIN_DIGITS),
-            }
-        )
-    )
-    against = F.col("margin") * (1 - 2 * F.col(LABEL))
-    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
-    return roc_auc(staged, ["model_id", "n_trees"], {"scored_rows": F.lit(1), "loss": loss}).select(
-        "model_id", "n_trees", "scored_rows", "roc_auc", (F.col("loss") / F.col("scored_rows")).alias("log_loss")
-    )
+
+    def under_each_model(rows: DataFrame, _: int) -> DataFrame:
+        asked = rows.select(LABEL, F.explode(model_ids).alias("model_id"), feature_array().alias("features"))
+        return models.evaluate(asked, staged_margins)
+
+    rows = materialize(labelled(gold).select(LABEL, *FEATURES), "features")
+    n_trees = F.least(F.col("position") * every + 1, tree_count).alias("n_trees")
+    return margin_quality(rows, under_each_model).select("model_id", n_trees, "scored_rows", "roc_auc", "log_loss")
 
 
 def quality_by_week(gold: DataFrame, models: StoredModels) -> DataFrame:
