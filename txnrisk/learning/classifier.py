@@ -1,23 +1,23 @@
-"""The class-weighted gradient-boosted classifier, fitted with MLlib."""
+"""The class-weighted gradient-boosted classifier, as an MLlib model."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.numeric import zero_if_missing
+from txnrisk.learning.boosting import BlockGBTClassifier, fit_together
 from txnrisk.learning.metrics import DECISION_THRESHOLD, METRIC_DIGITS, is_flagged
 from txnrisk.learning.sampling import SEED, TEST_SIZE
 from txnrisk.operators.feature_checks import feature_array, labelled
 from txnrisk.schema import FEATURES, LABEL
-from txnrisk.sources.scratch import checkpointed
 
 # Boosting runs a job per tree level, so tasks must be large enough to outweigh their own scheduling.
-_MIN_ROWS_PER_TASK = 20_000
+_MIN_ROWS_PER_TASK = 200_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -31,13 +31,19 @@ class Settings:
     subsample: float = 0.8
     colsample: float = 0.8
     fraud_weight: float = 10.0
-    # MLlib has no penalty on leaf values; without a least size, leaves memorise single frauds.
+    # There is no penalty on leaf values; without a least size, leaves memorise single frauds.
     min_leaf_rows: int = 30
     test_size: float = TEST_SIZE
     seed: int = SEED
-    # Rows are sampled task by task, so this is part of a model's identity, like the seed.
+    # This changes how a fit is shared out, never the model.
     tasks: int = 8
 
+    def __post_init__(self) -> None:
+        if not all(0 < share <= 1 for share in (self.learning_rate, self.subsample, self.colsample)):
+            raise ValueError("The learning rate and the sampled shares must be above 0 and at most 1")
+        if min(self.n_trees, self.min_leaf_rows) < 1 or min(self.max_depth, self.fraud_weight) < 0:
+            raise ValueError("Trees and leaf rows must be positive, and depth and fraud weight not negative")
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -70,25 +76,22 @@ def training_matrix(gold: DataFrame, fraud_weight: float = Settings.fraud_weight
     return class_weights(labelled(prepare_features(gold)).select("transaction_id", *FEATURES, LABEL), fraud_weight)
 
 
-def training_tasks(row_count: int, settings: Settings) -> int:
-    """How many tasks share a fit: `settings.tasks`, unless that makes them too small or too large."""
-    return max(2, min(settings.tasks, row_count // _MIN_ROWS_PER_TASK), math.ceil(row_count / _MAX_ROWS_PER_TASK))
+def training_tasks(row_count: int, settings: Settings, cores: int = 1) -> int:
+    """How many tasks share a fit: `settings.tasks`, unless that makes them too small, or large while `cores` idle."""
+    usual = min(settings.tasks, row_count // _MIN_ROWS_PER_TASK)
+    return max(2, usual, min(cores, row_count // _MIN_ROWS_PER_TASK), math.ceil(row_count / _MAX_ROWS_PER_TASK))
 
 
-def train_classifier(
-    rows: DataFrame, settings: Settings = Settings(), features: Sequence[str] = FEATURES
-) -> Classifier:
-    """Fit boosted trees on the labelled rows. The same rows and settings give the same model on any cluster.
-
-    MLlib samples rows by their place in a partition, so they are put in an order that depends on
-    their ids alone, and checkpointed. A lost executor then costs a re-read and changes no tree.
-    """
+def _learner_and_examples(
+    rows: DataFrame, settings: Settings, features: Sequence[str]
+) -> tuple[BlockGBTClassifier, DataFrame]:
     require_columns(rows, [*features, LABEL])
     rows = class_weights(labelled(rows), settings.fraud_weight)
     row_count = rows.count()
     if not row_count:
         raise ValueError("There are no labelled rows to train on")
-    learner = GBTClassifier(
+    learner = BlockGBTClassifier(
+        tasks=training_tasks(row_count, settings, rows.sparkSession.sparkContext.defaultParallelism),
         labelCol=LABEL,
         weightCol="weight",
         maxDepth=settings.max_depth,
@@ -99,14 +102,26 @@ def train_classifier(
         featureSubsetStrategy=str(float(settings.colsample)),
         seed=settings.seed,
     )
-    in_fixed_order = (
-        rows.select("transaction_id", feature_array(features).alias("features"), LABEL, "weight")
-        .repartition(training_tasks(row_count, settings), "transaction_id")
-        .sortWithinPartitions("transaction_id")
-        .select(array_to_vector("features").alias("features"), LABEL, "weight")
-    )
-    with checkpointed(in_fixed_order) as examples:
-        return Classifier(learner.fit(examples), tuple(features))
+    return learner, rows.select("transaction_id", feature_array(features).alias("features"), LABEL, "weight")
+
+
+def train_classifier(
+    rows: DataFrame, settings: Settings = Settings(), features: Sequence[str] = FEATURES
+) -> Classifier:
+    """Fit boosted trees on the labelled rows. The same rows and settings give the same model on any cluster.
+
+    `rows` is scanned several times and should be a stored table.
+    """
+    learner, examples = _learner_and_examples(rows, settings, features)
+    return Classifier(learner.fit(examples), tuple(features))
+
+
+def train_classifiers(
+    cases: Sequence[tuple[DataFrame, Settings]], features: Sequence[str] = FEATURES
+) -> list[Classifier]:
+    """What `train_classifier` gives for each pair of rows and settings, from Spark jobs that all of them share."""
+    prepared = [_learner_and_examples(rows, settings, features) for rows, settings in cases]
+    return [Classifier(model, tuple(features)) for model in fit_together(prepared)] if cases else []
 
 
 def score_transactions(classifier: Classifier, rows: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.session import side_by_side
@@ -99,7 +100,11 @@ def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield saved
     finally:
-        # Left alone, a checkpoint outlives even the application.
-        cleaner = rows.sparkSession.sparkContext._jsc.sc().cleaner()
-        if cleaner.isDefined():
-            cleaner.get().doCleanCheckpoint(saved._jdf.queryExecution().analyzed().rdd().id())
+        release_checkpoint(rows.sparkSession.sparkContext, saved._jdf.queryExecution().analyzed().rdd().id())
+
+
+def release_checkpoint(context: SparkContext, rdd_id: int) -> None:
+    """Have Spark's cleaner drop a checkpoint of this application; left alone, it would outlive the application."""
+    cleaner = context._jsc.sc().cleaner()
+    if cleaner.isDefined():
+        cleaner.get().doCleanCheckpoint(rdd_id)
