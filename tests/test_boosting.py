@@ -45,3 +45,12 @@ def test_the_model_is_the_same_however_many_tasks_share_the_fit(rows, monkeypatc
 
 def test_a_large_fit_uses_every_core():
     assert classifier.training_tasks(16_000_000, Settings(), cores=12) == 12
+
+
+def test_models_fitted_together_equal_those_fitted_alone_and_share_their_jobs(rows, monkeypatch):
+    cases = [(rows, SHORT), (rows.where("a < 15"), replace(SHORT, n_trees=2, max_depth=2, fraud_weight=1))]
+    alone = [probabilities(classifier.train_classifier(*case, NAMES), rows) for case in cases]
+    jobs, level_sums = [], boosting._level_sums
+    monkeypatch.setattr(boosting, "_level_sums", lambda *given: jobs.append(1) or level_sums(*given))
+    assert [probabilities(model, rows) for model in classifier.train_classifiers(cases, NAMES)] == alone
+    assert len(jobs) == SHORT.n_trees * SHORT.max_depth

@@ -12,7 +12,7 @@ from txnrisk import schema
 from txnrisk.functions import utc
 from txnrisk.functions.frames import no_rows, stacked
 from txnrisk.learning import sampling
-from txnrisk.learning.classifier import Settings, score_transactions, train_classifier
+from txnrisk.learning.classifier import Classifier, Settings, score_transactions, train_classifier, train_classifiers
 from txnrisk.learning.gate import decision
 from txnrisk.learning.metrics import evaluate_scores, roc_auc
 from txnrisk.operators.feature_checks import labelled
@@ -22,11 +22,9 @@ from txnrisk.session import side_by_side
 from txnrisk.sources.scratch import materialize
 
 
-def _held_out_scores(
-    training: DataFrame, held_out: DataFrame, settings: Settings, features: Sequence[str] = FEATURES, **tags
-) -> DataFrame:
-    """Fit on one set of rows, and give the other its `score` beside its label and constant `tags`."""
-    scored = score_transactions(train_classifier(training, settings, features), held_out)
+def _held_out_scores(classifier: Classifier, held_out: DataFrame, **tags) -> DataFrame:
+    """The `score` of rows that the classifier was not fitted on, beside their label and constant `tags`."""
+    scored = score_transactions(classifier, held_out)
     tag_columns = (F.lit(value).alias(name) for name, value in tags.items())
     return scored.select(*tag_columns, LABEL, F.col("probability").alias("score"))
 
@@ -53,14 +51,15 @@ def hyperparameter_search(
     """Cross-validate each depth and fraud weight on the same stratified folds; ties go to the simpler model."""
     dealt = materialize(sampling.stratified_folds(training, folds, settings.seed), "folds")
 
-    def validate(case: tuple[int, int, int]) -> DataFrame:
-        depth, weight, fold = case
-        held_out = F.col("fold") == fold
-        trial = replace(settings, max_depth=depth, fraud_weight=weight)
-        tags = {"max_depth": depth, "fraud_weight": weight, "fold": fold}
-        return _held_out_scores(dealt.where(~held_out), dealt.where(held_out), trial, **tags)
-
-    scored = side_by_side(training.sparkSession, validate, product(depths, fraud_weights, range(folds)))
+    cases, fold = list(product(depths, fraud_weights, range(folds))), F.col("fold")
+    trials = [
+        (dealt.where(fold != number), replace(settings, max_depth=depth, fraud_weight=weight))
+        for depth, weight, number in cases
+    ]
+    scored = [
+        _held_out_scores(classifier, dealt.where(fold == number), max_depth=depth, fraud_weight=weight, fold=number)
+        for classifier, (depth, weight, number) in zip(train_classifiers(trials), cases)
+    ]
     setting = ["max_depth", "fraud_weight"]
     by_fold = roc_auc(stacked(scored), [*setting, "fold"], {"rows": F.lit(1)})
     summary = by_fold.groupBy(*setting).agg(
@@ -98,7 +97,7 @@ def monthly_retrain_backtest(features: DataFrame, settings: Settings = Settings(
     def replay(start: date) -> DataFrame:
         earlier_rows = sum(size for other, size in month_sizes.items() if other < start)
         tags = {"month_start": start, "train_rows": earlier_rows}
-        return _held_out_scores(rows.where(month < start), rows.where(month == start), settings, **tags)
+        return _held_out_scores(train_classifier(rows.where(month < start), settings), rows.where(month == start), **tags)
 
     no_scores = no_rows(spark, struct(month_start=DATE, train_rows=LONG, is_fraud=INT, score=DOUBLE))
     scored = stacked([no_scores, *side_by_side(spark, replay, sorted(month_sizes)[1:])])
@@ -114,7 +113,7 @@ def shuffled_label_check(gold: DataFrame, settings: Settings = Settings()) -> Da
     split = sampling.stratified_split(materialize(shuffled, "shuffled"), settings.test_size, settings.seed)
     training, held_out = (split.where(F.col("split") == side) for side in (sampling.TRAIN, sampling.TEST))
     tags = {"n_features": len(features), "train_rows": training.count()}
-    scored = _held_out_scores(training, held_out, settings, features, **tags)
+    scored = _held_out_scores(train_classifier(training, settings, features), held_out, **tags)
     return _with_verdict(evaluate_scores(scored, list(tags))).select(
         *tags, "test_rows", "test_frauds", "roc_auc", "decision"
     )
