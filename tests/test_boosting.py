@@ -7,9 +7,10 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 
 from tests.support import keyed, values
-from txnrisk.learning import boosting, classifier
+from txnrisk.learning import boosting, classifier, validation
 from txnrisk.learning.classifier import Classifier, Settings
 from txnrisk.operators.feature_checks import feature_array
+from txnrisk.schema import FEATURES
 
 NAMES = ("a", "b", "c")
 SHORT = Settings(n_trees=3, max_depth=3)
@@ -54,3 +55,12 @@ def test_models_fitted_together_equal_those_fitted_alone_and_share_their_jobs(ro
     monkeypatch.setattr(boosting, "_level_sums", lambda *given: jobs.append(1) or level_sums(*given))
     assert [probabilities(model, rows) for model in classifier.train_classifiers(cases, NAMES)] == alone
     assert len(jobs) == SHORT.n_trees * SHORT.max_depth
+
+
+def test_the_months_of_a_backtest_share_their_jobs(rows, monkeypatch):
+    features = (f"{NAMES[place % 3]} AS {name}" for place, name in enumerate(FEATURES))
+    dated = rows.selectExpr("*", "timestamp_seconds(int(transaction_id) * 2500) AS timestamp", *features)
+    jobs, level_sums = [], boosting._level_sums
+    monkeypatch.setattr(boosting, "_level_sums", lambda *given: jobs.append(1) or level_sums(*given))
+    assert validation.monthly_retrain_backtest(dated, SHORT).count() == 2
+    assert len(jobs) == SHORT.n_trees * SHORT.max_depth

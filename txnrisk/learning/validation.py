@@ -18,7 +18,6 @@ from txnrisk.learning.metrics import evaluate_scores, roc_auc
 from txnrisk.operators.feature_checks import labelled
 from txnrisk.operators.running import exact_quantiles
 from txnrisk.schema import DATE, DOUBLE, FEATURES, INT, LABEL, LONG, struct
-from txnrisk.session import side_by_side
 from txnrisk.sources.scratch import materialize
 
 
@@ -93,14 +92,16 @@ def monthly_retrain_backtest(features: DataFrame, settings: Settings = Settings(
     spark, month = features.sparkSession, F.col("month_start")
     rows = materialize(labelled(features).withColumn("month_start", utc.month_start("timestamp")), "features")
     month_sizes = dict(rows.groupBy(month).count().collect())
+    starts = sorted(month_sizes)[1:]
+    classifiers = train_classifiers([(rows.where(month < start), settings) for start in starts])
 
-    def replay(start: date) -> DataFrame:
+    def replay(start: date, classifier: Classifier) -> DataFrame:
         earlier_rows = sum(size for other, size in month_sizes.items() if other < start)
         tags = {"month_start": start, "train_rows": earlier_rows}
-        return _held_out_scores(train_classifier(rows.where(month < start), settings), rows.where(month == start), **tags)
+        return _held_out_scores(classifier, rows.where(month == start), **tags)
 
     no_scores = no_rows(spark, struct(month_start=DATE, train_rows=LONG, is_fraud=INT, score=DOUBLE))
-    scored = stacked([no_scores, *side_by_side(spark, replay, sorted(month_sizes)[1:])])
+    scored = stacked([no_scores, *map(replay, starts, classifiers)])
     return _with_verdict(evaluate_scores(scored, ["month_start", "train_rows"])).select(
         "month_start", "train_rows", "test_rows", "test_frauds", *schema.METRICS.names, "decision"
     )
