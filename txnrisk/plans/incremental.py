@@ -189,6 +189,9 @@ class CurrentTables:
 
             touched = profiles.merchant_features(self.merchant_totals.changes(label).drop(DELETED))
             others = narrowed_to(self.gold.read().drop(*schema.MERCHANT_FEATURES, "gold_ts"), touched, ["merchant_id"])
+            # A large delivery reaches nearly every merchant, but leaves few users whose rows are still wanted here.
+            untouched = self.user_profiles.read().select("user_id").join(by_user, "user_id", "left_anti")
+            others = narrowed_to(others, untouched, ["user_id"])
             others = users.join(others, by_user.select("user_id"), "transaction_id", "left_anti")
             reprofiled = features.fill_feature_defaults(merchants.join(others, touched, "transaction_id", "inner"))
             revised = stamp_lineage(recomputed.unionByName(reprofiled), "gold")
