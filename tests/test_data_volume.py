@@ -6,6 +6,7 @@ from tests.support import delivered, frame, keyed, payment, silver_of
 from txnrisk import schema
 from txnrisk.operators.skew import HotKeys
 from txnrisk.plans import incremental
+from txnrisk.streaming.tables import VelocityStream
 
 HISTORY = [payment("of-ann", 0), payment("of-bo", 10, user_id="bo")]
 
@@ -19,3 +20,12 @@ def test_a_refresh_drops_the_old_rows_of_touched_users_before_any_shuffle(spark,
         tables.update_gold("monday")
     [old_rows] = [call.args[1] for call in joins.call_args_list if call.args[4:] == ("left_anti",)]
     assert set(keyed(old_rows)) == {"of-bo"}
+
+
+def test_velocity_reads_a_plain_copy_of_the_merged_payments(spark, tmp_path):
+    job = VelocityStream(spark, str(tmp_path))
+    with patch.object(incremental, "revised_velocity", wraps=incremental.revised_velocity) as revise:
+        job.process(frame(spark, HISTORY), "monday")
+    read = revise.call_args.args[0].inputFiles()
+    assert read and not any("/ledger/" in path for path in read)
+    assert set(keyed(job.result())) == {"of-ann", "of-bo"}

@@ -16,6 +16,7 @@ from txnrisk import schema
 from txnrisk.functions import utc
 from txnrisk.functions.frames import narrowed_to
 from txnrisk.operators import features, profiles
+from txnrisk.operators.arrivals import WINDOW_COLUMNS
 from txnrisk.operators.cleaning import current_versions, is_valid, standardize
 from txnrisk.operators.ingest import ingest_transactions, stamp_lineage
 from txnrisk.operators.skew import HotKeys, find_hot_keys, hot_keys_of_profile
@@ -134,8 +135,11 @@ def update_merchant_totals(table: MergeTable, silver: SilverTable, label: str) -
 def update_velocity(table: MergeTable, silver: SilverTable, label: str) -> None:
     """Revise the velocity of every row whose windows a merge's payments entered or left; other weeks are not read."""
     movements = silver.movements(label)
-    revised = revised_velocity(silver.read(Reach.of(movements)), movements)
-    table.merge(revised, label, deleted_keys=silver.deleted_ids(label))
+    nearby = silver.read(Reach.of(movements))
+    needed = [name for name in nearby.columns if name in (*WINDOW_COLUMNS, *table.columns.names)]
+    # Velocity scans the payments several times, and each scan would lay the merges over the snapshot again.
+    with materialized(nearby.select(*needed), "nearby-payments") as payments:
+        table.merge(revised_velocity(payments, movements), label, deleted_keys=silver.deleted_ids(label))
 
 
 class CurrentTables:
