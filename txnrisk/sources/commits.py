@@ -20,6 +20,7 @@ from txnrisk.sources import files
 
 DELETED = "is_deleted"
 
+_COMPRESSION = "zstd"
 _MARKERS = "_commits"
 _VERSION = re.compile(r"v[0-9]{10}")
 _SNAPSHOT, _DIGEST, _CHANGES = "snapshot", "digest", "changes"
@@ -55,7 +56,7 @@ class VersionedTable:
         """Write a new version that no reader sees yet, and return its name."""
         used = [int(name[1:]) for name in files.children(self.spark, self.path) if _VERSION.fullmatch(name)]
         version = f"v{max(used, default=0) + 1:010d}"
-        rows.write.parquet(f"{self.path}/{version}")
+        rows.write.parquet(f"{self.path}/{version}", compression=_COMPRESSION)
         return version
 
     def commit(self, version: str) -> None:
