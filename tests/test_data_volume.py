@@ -6,7 +6,7 @@ from tests.support import delivered, frame, keyed, payment, silver_of
 from txnrisk import schema
 from txnrisk.operators.skew import HotKeys
 from txnrisk.plans import incremental
-from txnrisk.sources.commits import VersionedTable
+from txnrisk.sources.commits import AppendTable, VersionedTable
 from txnrisk.streaming.tables import VelocityStream
 
 HISTORY = [payment("of-ann", 0), payment("of-bo", 10, user_id="bo")]
@@ -35,3 +35,11 @@ def test_velocity_reads_a_plain_copy_of_the_merged_payments(spark, tmp_path):
 def test_table_versions_are_compressed_with_zstandard(spark, tmp_path):
     [path] = VersionedTable(spark, str(tmp_path)).replace(spark.range(0, 3, 1, 1)).inputFiles()
     assert path.endswith(".zstd.parquet")
+
+
+def test_batches_are_compressed_with_zstandard(spark, tmp_path):
+    rows = spark.range(0, 3, 1, 1)
+    table = AppendTable(spark, str(tmp_path), rows.schema)
+    table.append(rows, "monday")
+    [path] = table.read().inputFiles()
+    assert path.endswith(".zstd.parquet")

@@ -99,7 +99,8 @@ class AppendTable:
         """Add a batch unless it is there already, and say whether it was added."""
         if name in self.loaded():
             return False
-        rows.select(*self.columns.names).write.parquet(self.folder(name), "overwrite", self.partition_by or None)
+        writer = rows.select(*self.columns.names).write
+        writer.parquet(self.folder(name), "overwrite", self.partition_by or None, _COMPRESSION)
         mark_committed(self.spark, self.path, name)
         return True
 
