@@ -2,12 +2,14 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 
 from tests.support import keyed, values
-from txnrisk.learning import boosting, classifier, validation
+from txnrisk.learning import boosting, classifier, histograms, validation
 from txnrisk.learning.classifier import Classifier, Settings
 from txnrisk.operators.feature_checks import feature_array
 from txnrisk.schema import FEATURES
@@ -64,3 +66,27 @@ def test_the_months_of_a_backtest_share_their_jobs(rows, monkeypatch):
     monkeypatch.setattr(boosting, "_level_sums", lambda *given: jobs.append(1) or level_sums(*given))
     assert validation.monthly_retrain_backtest(dated, SHORT).count() == 2
     assert len(jobs) == SHORT.n_trees * SHORT.max_depth
+
+
+def test_a_finished_tree_caches_only_new_margins(rows, monkeypatch):
+    kinds, persist = [], RDD.persist
+
+    def noting_kinds(items, level):
+        kinds.append(set(items.map(lambda item: type(item).__name__).collect()))
+        return persist(items, level)
+
+    monkeypatch.setattr(RDD, "persist", noting_kinds)
+    classifier.train_classifier(rows, SHORT, NAMES)
+    assert kinds == [{"Block"}, {"NoneType"}, {"ndarray"}, {"ndarray"}]
+
+
+@pytest.mark.parametrize("sizes", [[32, 2, 1, 7, 32, 23, 2, 32], [1, 1], [256, 200, 3], [20, 17]])
+def test_bundled_features_split_and_add_up_like_single_ones(sizes):
+    bundles = histograms.Bundles.of([np.arange(size - 1) for size in sizes])
+    bins = np.random.default_rng(0).integers(sizes, size=(500, len(sizes))).T
+    codes, node = bundles.encode(bins), np.arange(500) % 3
+    by_code = [np.bincount((node << bits) + line, minlength=3 << bits) for bits, line in zip(bundles.bits, codes)]
+    sums = bundles.by_feature(by_code, max(sizes))
+    for feature, line in enumerate(bins):
+        assert (bundles.up_to(codes, feature, sizes[feature] // 3) == (line <= sizes[feature] // 3)).all()
+        assert (sums[:, feature] == [np.bincount(line[node == each], minlength=max(sizes)) for each in range(3)]).all()

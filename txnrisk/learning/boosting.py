@@ -1,7 +1,8 @@
 """Gradient boosting with MLlib's loss, splits and model, over cached blocks of binned rows.
 
 Each tree level is one Spark job that sums histograms over the rows of all partitions; only those sums reach the
-driver. Of two sibling nodes only the smaller is counted, since the other is what remains of their parent.
+driver. Of two sibling nodes only the smaller is counted, since the other is what remains of their parent. The
+blocks are stored once, and a finished tree rewrites only the margins, four bytes a row, that are cached beside them.
 """
 
 import json
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.serializers import CPickleSerializer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from txnrisk.sources.scratch import release_checkpoint, scratch_folder, shared_f
 
 _MOST_SUMS_AT_DRIVER = 64
 _LEAST_GAIN = 1e-14
+# At the plain level, PySpark compresses what it caches, and every job would unpack all blocks again.
+_CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 _NODE_DATA = """
     struct(
         int(id) AS id, prediction, 0D AS impurity, array(weight, residual, 0D) AS impurityStats,
@@ -142,8 +146,8 @@ class _Fit:
         return model
 
 
-def _task_sums(levels: Mapping[int, Level], blocks: Iterable[Block]) -> Iterator[tuple[int, np.ndarray]]:
-    for fit, of_fit in groupby(blocks, lambda block: block.fit):
+def _task_sums(levels: Mapping[int, Level], pairs: Iterable[tuple]) -> Iterator[tuple[int, np.ndarray]]:
+    for fit, of_fit in groupby(pairs, lambda pair: pair[0].fit):
         if fit in levels:
             yield fit, levels[fit].histograms(of_fit)
 
@@ -159,38 +163,48 @@ def _level_sums(blocks: RDD, levels: Mapping[int, Level], tasks: int) -> dict[in
     return sums
 
 
-def _after_trees(trees: Mapping[int, BinnedTree], blocks: Iterable[Block]) -> Iterator[Block]:
-    return (block.after(trees[block.fit]) for block in blocks if block.fit in trees)
+def _margins_after(trees: Mapping[int, BinnedTree], pair: tuple[Block, np.ndarray | None]) -> np.ndarray | None:
+    block, margins = pair
+    return block.margins_after(trees[block.fit], margins) if block.fit in trees else None
+
+
+def _unbatched(items: RDD) -> RDD:
+    """Each item as a record of its own; `zip` would send records of several through Python to regroup them."""
+    return items._reserialize(CPickleSerializer())
 
 
 def _rounds(blocks: RDD, fits: Sequence[_Fit]) -> Generator[RDD, None, None]:
-    """Begin the next tree of every unfinished fit, and yield the cached blocks with all earlier trees applied.
+    """Begin the next tree of every unfinished fit, and yield the blocks with their margins under all earlier trees.
 
-    Regular checkpoints keep the lineage short, so a lost executor costs a few trees' margins and changes nothing.
+    The blocks' checkpoint fixes the order of their rows, on which the margins rely. Regular checkpoints of the margins
+    keep the lineage short, so a lost executor costs a few trees' margins and changes nothing.
     """
-    cached, saved = [], []
+    blocks, cached, saved = _unbatched(blocks), [], []
     try:
+        blocks.checkpoint()
+        blocks.count()
+        # Filled from the checkpoint, the cache cannot hold the rows in another order.
+        margins = blocks.persist(_CACHED).map(lambda _: None)
         for done in count():
             growing = {number: fit for number, fit in enumerate(fits) if done < fit.learner.getMaxIter()}
             if not growing:
                 return
-            cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+            cached.append(margins := _unbatched(margins).persist(_CACHED))
             if (done + 1) % fits[0].learner.getCheckpointInterval() == 0:
-                blocks.checkpoint()
-                saved.append(blocks)
+                margins.checkpoint()
+                saved.append(margins)
             for fit in growing.values():
                 fit.begin_tree()
-            yield blocks
+            yield (pairs := blocks.zip(margins))
             if len(cached) > 1:
                 cached.pop(0).unpersist()
             if len(saved) > 1:
                 release_checkpoint(blocks.context, saved.pop(0).id())
-            trees = {number: fit.trees[-1] for number, fit in growing.items()}
-            blocks = blocks.mapPartitions(partial(_after_trees, trees))
+            margins = pairs.map(partial(_margins_after, {number: fit.trees[-1] for number, fit in growing.items()}))
     finally:
-        for held in cached:
+        for held in (blocks, *cached):
             held.unpersist()
-        for held in saved:
+        for held in (blocks, *saved):
             release_checkpoint(held.context, held.id())
 
 
@@ -204,7 +218,8 @@ def fit_together(cases: Sequence[tuple[BlockGBTClassifier, DataFrame]]) -> list[
     turn = (F.monotonically_increasing_id() % DRAWS + F.spark_partition_id()) % tasks
     batches = stacked(fit.batches.withColumns({"fit": F.lit(number), "turn": turn}) for number, fit in enumerate(fits))
     dealt = batches.repartitionById(tasks, F.expr(f"int((fit * {tasks} + turn) div {len(fits)})"))
-    with closing(_rounds(dealt.sortWithinPartitions("fit").rdd.mapPartitions(histograms.as_blocks), fits)) as rounds:
+    as_blocks = partial(histograms.as_blocks, [histograms.Bundles.of(fit.edges) for fit in fits])
+    with closing(_rounds(dealt.sortWithinPartitions("fit").rdd.mapPartitions(as_blocks), fits)) as rounds:
         for blocks in rounds:
             while levels := {number: fit.level() for number, fit in enumerate(fits) if fit.wanted}:
                 for number, sums in _level_sums(blocks, levels, tasks).items():

@@ -1,7 +1,7 @@
-"""Training rows as blocks of one-byte bins, and the sums over them from which splits are chosen."""
+"""Training rows as blocks of bundled bins, and the sums over them from which splits are chosen."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from itertools import groupby, islice
 
 import numpy as np
@@ -15,7 +15,9 @@ DRAWS = 2**32
 
 # As in MLlib, this many rows place the edges of the bins. All rows are then binned and fitted on.
 _EDGE_ROWS = 10_000
-_BATCHES_PER_BLOCK = 10
+# A block and the sums of one bundle then fit a core's cache.
+_BATCHES_PER_BLOCK = 5
+_BITS_PER_BUNDLE = 12
 _GRAIN = 2.0**-20
 
 
@@ -24,6 +26,51 @@ def _summable(values: np.ndarray) -> np.ndarray:
     return (np.rint(values / _GRAIN) * _GRAIN).astype(np.float32)
 
 
+@dataclass(frozen=True)
+class Bundles:
+    """How several features share a two-byte code, so that one pass over the codes counts them all.
+
+    `places` has each feature's bundle, lowest bit and number of bits, and `bits` the bits that each bundle uses.
+    """
+
+    places: dict[int, tuple[int, int, int]]
+    bits: list[int]
+
+    @classmethod
+    def of(cls, edges: Sequence[np.ndarray]) -> "Bundles":
+        """Each feature, widest first, in the first bundle that has room for its bins."""
+        places, bits = {}, []
+        for feature in sorted(range(len(edges)), key=lambda feature: -len(edges[feature])):
+            width = len(edges[feature]).bit_length()
+            bundle = next((number for number, used in enumerate(bits) if used + width <= _BITS_PER_BUNDLE), len(bits))
+            if bundle == len(bits):
+                bits.append(0)
+            places[feature] = bundle, bits[bundle], width
+            bits[bundle] += width
+        return cls(places, bits)
+
+    def encode(self, bins: np.ndarray) -> np.ndarray:
+        """A line of codes per bundle, from a line of bins per feature."""
+        codes = np.zeros((len(self.bits), bins.shape[1]), np.uint16)
+        for feature, (bundle, shift, _) in self.places.items():
+            codes[bundle] |= bins[feature].astype(np.uint16) << shift
+        return codes
+
+    def up_to(self, codes: np.ndarray, feature: int, last_bin: int) -> np.ndarray:
+        """Which rows have the feature in `last_bin` or a lower one."""
+        bundle, shift, width = self.places[feature]
+        return codes[bundle] & ((2**width - 1) << shift) <= last_bin << shift
+
+    def by_feature(self, by_code: Sequence[np.ndarray], bins: int) -> np.ndarray:
+        """Sums by node, feature and bin, from each bundle's sums by node and code."""
+        rest, nodes = list(by_code), len(by_code[0]) >> self.bits[0]
+        sums = np.zeros((nodes, len(self.places), bins), rest[0].dtype)
+        for feature, (bundle, _, width) in reversed(self.places.items()):
+            table = rest[bundle].reshape(nodes, 2**width, -1)
+            sums[:, feature, : 2**width], rest[bundle] = table.sum(axis=2)[:, :bins], table.sum(axis=1)
+        return sums
+
+
 @dataclass
 class BinnedTree:
     """Node 1 is the root. Node n sends rows up to the bin of its `splits` entry to 2n, and the others to 2n + 1."""
@@ -37,41 +84,45 @@ class BinnedTree:
         """The weighted mean residual of the node's rows."""
         return self.totals[node][RESIDUAL] / (self.totals[node][WEIGHT] or 1)
 
-    def leaves(self, bins: np.ndarray, rows: np.ndarray, node: int = 1) -> Iterator[tuple[int, np.ndarray]]:
+    def leaves(self, block: "Block", rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf, with the part of the mask `rows` that reaches it."""
-        if node not in self.splits:
-            yield node, rows
-            return
-        feature, last_bin = self.splits[node]
-        left = rows & (bins[feature] <= last_bin)
-        yield from self.leaves(bins, left, 2 * node)
-        yield from self.leaves(bins, rows ^ left, 2 * node + 1)
+        waiting = [(1, rows)]
+        while waiting:
+            node, rows = waiting.pop()
+            if node in self.splits:
+                left = rows & block.bundles.up_to(block.codes, *self.splits[node])
+                waiting += [(2 * node + 1, rows ^ left), (2 * node, left)]
+            else:
+                yield node, rows
 
 
 @dataclass(frozen=True)
 class Block:
-    """Some rows of one fit. `bins` has a line per feature, and `sign` is 1 for fraud and -1 otherwise."""
+    """What never changes about some rows of one fit. `sign` is 1 for fraud and -1 otherwise.
+
+    Rows whose weight is not 1 come first, and `weight` covers only them.
+    """
 
     fit: int
-    bins: np.ndarray
+    bundles: Bundles
+    codes: np.ndarray
     sign: np.ndarray
     weight: np.ndarray
     draw: np.ndarray
-    margin: np.ndarray | None = None
 
-    def after(self, tree: BinnedTree) -> "Block":
-        """The block with a finished tree added to each row's margin."""
+    def margins_after(self, tree: BinnedTree, margins: np.ndarray | None) -> np.ndarray:
+        """The rows' margins with a finished tree added; there are none before the first tree."""
         place, values = np.zeros(len(self.sign), np.min_scalar_type(len(tree.splits))), []
-        for node, rows in tree.leaves(self.bins, np.ones(len(place), bool)):
+        for node, rows in tree.leaves(self, np.ones(len(place), bool)):
             place += rows.view(np.uint8) * place.dtype.type(len(values))
             values.append(tree.weight * tree.value(node))
         added = np.array(values, np.float32).take(place)
-        return replace(self, margin=added if self.margin is None else self.margin + added)
+        return added if margins is None else margins + added
 
-    def residuals(self, rows: np.ndarray) -> np.ndarray:
+    def residuals(self, rows: np.ndarray, margins: np.ndarray | None) -> np.ndarray:
         """What the next tree is fitted to: at first the label, then the falling slope of the log loss."""
-        sign = self.sign.take(rows)
-        return sign if self.margin is None else 2 * (sign - np.tanh(self.margin.take(rows), dtype=float))
+        sign = self.sign.take(rows).astype(float)
+        return sign if margins is None else 2 * (sign - np.tanh(margins.take(rows), dtype=float))
 
 
 @dataclass(frozen=True)
@@ -84,31 +135,34 @@ class Level:
     share: float
     mixer: int
 
-    def histograms(self, blocks: Iterable[Block]) -> np.ndarray:
-        """The three sums by node, feature and bin. Features are counted two at a time, which halves the passes."""
-        cells, sums = len(self.nodes) * self.bins**2, None
-        for block in blocks:
-            features = len(block.bins)
+    def histograms(self, blocks: Iterable[tuple[Block, np.ndarray | None]]) -> np.ndarray:
+        """The three sums by node, feature and bin, over blocks and their margins.
+
+        A row's count and residual are the two parts of a complex number, so one pass per bundle adds both.
+        """
+        sums = surpluses = None
+        for block, margins in blocks:
+            bundles = block.bundles
             if sums is None:
-                sums = np.zeros((3, (features + 1) // 2, cells))
+                sums = [np.zeros(len(self.nodes) << bits, complex) for bits in bundles.bits]
+                surpluses = [np.zeros(len(cells)) for cells in sums]
             sampled = block.draw * np.uint32(self.mixer) <= int(self.share * (DRAWS - 1))
-            reached = self.tree.leaves(block.bins, sampled)
-            found = {node: np.flatnonzero(mask) for node, mask in reached if node in self.nodes}
+            reached = self.tree.leaves(block, sampled)
+            found = {node: mask.nonzero()[0] for node, mask in reached if node in self.nodes}
             rows = np.concatenate([found[node] for node in self.nodes])
-            starts = np.arange(0, cells, self.bins**2).repeat([len(found[node]) for node in self.nodes])
-            bins, weight = block.bins.take(rows, axis=1), block.weight.take(rows)
-            residual = _summable(weight * block.residuals(rows)).astype(float)
-            weighted = np.flatnonzero(weight != 1)
-            surplus = weight.take(weighted).astype(float) - 1
-            for pair, first in enumerate(range(0, features, 2)):
-                cell = starts + (bins[first] * np.uint16(self.bins) + bins[(first + 1) % features])
-                sums[ROWS, pair] += np.bincount(cell, minlength=cells)
-                sums[RESIDUAL, pair] += np.bincount(cell, residual, cells)
-                np.add.at(sums[WEIGHT, pair], cell.take(weighted), surplus)
-        square, ones = sums.reshape(3, -1, len(self.nodes), self.bins, self.bins), np.ones(self.bins)
-        single = np.stack([square @ ones, ones @ square], axis=2).reshape(3, -1, len(self.nodes), self.bins)
-        single[WEIGHT] += single[ROWS]
-        return single[:, :features].transpose(2, 1, 3, 0)
+            place = np.arange(len(self.nodes)).repeat([len(found[node]) for node in self.nodes])
+            starts = {bits: place << bits for bits in set(bundles.bits)}
+            weighted = np.flatnonzero(rows < len(block.weight))
+            weight, residual = block.weight.take(rows.take(weighted)).astype(float), block.residuals(rows, margins)
+            residual[weighted] *= weight
+            summands, surplus = np.ones(len(rows), complex), weight - 1
+            summands.imag = _summable(residual)
+            for bundle, bits in enumerate(bundles.bits):
+                cell = starts[bits] + block.codes[bundle].take(rows)
+                np.add.at(sums[bundle], cell, summands)
+                np.add.at(surpluses[bundle], cell.take(weighted), surplus)
+        both, surplus = bundles.by_feature(sums, self.bins), bundles.by_feature(surpluses, self.bins)
+        return np.stack([both.real, both.real + surplus, both.imag], axis=-1)
 
 
 def _edges(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray:
@@ -134,26 +188,31 @@ def bin_edges(examples: DataFrame, bins: int) -> list[np.ndarray]:
 
 def binned_batches(examples: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
     """One row of packed arrays for each Arrow batch of `features`, `label`, `weight` and `draw`."""
+    bundles = Bundles.of(edges)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             matrix = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
+            bins = np.array([cuts.searchsorted(values) for cuts, values in zip(edges, matrix.T)], np.uint8)
             arrays = {
-                "bins": np.array([cuts.searchsorted(values) for cuts, values in zip(edges, matrix.T)], np.uint8),
+                "codes": bundles.encode(bins),
                 "sign": (2 * batch["label"].to_numpy() - 1).astype(np.int8),
                 "weight": _summable(batch["weight"].to_numpy()),
                 "draw": batch["draw"].to_numpy().astype(np.uint32),
             }
             yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
 
-    return examples.mapInArrow(pack, "bins binary, sign binary, weight binary, draw binary")
+    return examples.mapInArrow(pack, "codes binary, sign binary, weight binary, draw binary")
 
 
-def as_blocks(batches: Iterable[Row]) -> Iterator[Block]:
-    """Join neighbouring `binned_batches` of the same `fit` into blocks of a few megabytes."""
+def as_blocks(bundles: Sequence[Bundles], batches: Iterable[Row]) -> Iterator[Block]:
+    """Join neighbouring `binned_batches` of the same `fit` into blocks of about a megabyte."""
     for fit, of_fit in groupby(batches, lambda batch: batch.fit):
         while parts := list(islice(of_fit, _BATCHES_PER_BLOCK)):
-            bins = np.hstack([np.frombuffer(part.bins, np.uint8).reshape(-1, len(part.sign)) for part in parts])
-            kinds = {"sign": np.int8, "weight": np.float32, "draw": np.uint32}
-            lines = (np.hstack([np.frombuffer(part[name], kind) for part in parts]) for name, kind in kinds.items())
-            yield Block(fit, bins, *lines)
+            codes = np.hstack([np.frombuffer(part.codes, np.uint16).reshape(-1, len(part.sign)) for part in parts])
+            sign, weight, draw = (
+                np.hstack([np.frombuffer(part[name], kind) for part in parts])
+                for name, kind in {"sign": np.int8, "weight": np.float32, "draw": np.uint32}.items()
+            )
+            order = np.argsort(weight == 1, kind="stable")
+            yield Block(fit, bundles[fit], codes.take(order, axis=1), sign[order], weight[weight != 1], draw[order])
