@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txnrisk import schema
 from txnrisk.operators.ingest import stamp_lineage
 from txnrisk.operators.profiles import attach_merchant_profile, merchant_profile, user_profile
-from txnrisk.operators.skew import HotKeys, hot_keys_of_profile
+from txnrisk.operators.skew import HotKeys, find_hot_keys, fits_broadcast, hot_keys_of_profile
 from txnrisk.operators.velocity import velocity_in_one_window, velocity_in_periods
 from txnrisk.sources.scratch import materialize_all
 
@@ -89,12 +89,15 @@ def with_user_history(silver: DataFrame, profile: DataFrame, users: HotKeys) ->
 def build_gold(silver: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """One feature row per clean transaction. `silver` is scanned several times and should be a stored table.
 
-    Each profile is computed once, and its counts show which keys are hot. Profiles cover the whole history,
+    Each profile is computed once, and that of the merchants is broadcast if it fits. Profiles cover the whole history,
     so `user_prior_fraud_count` and `merchant_fraud_rate` contain the row's own label. Use
     `point_in_time_gold` to measure a model without that leak.
     """
-    by_user, by_merchant = materialize_all([user_profile(silver), merchant_profile(silver)], "profiles")
-    users = hot_keys_of_profile(by_user, "user_id", "user_txn_count")
-    merchants = hot_keys_of_profile(by_merchant, "merchant_id", "merchant_txn_count")
+    users = find_hot_keys(silver, "user_id")
+    by_user, by_merchant = materialize_all([user_profile(silver, users=users), merchant_profile(silver)], "profiles")
+    if fits_broadcast(by_merchant, "merchant_id"):
+        by_merchant, merchants = F.broadcast(by_merchant), HotKeys("merchant_id")
+    else:
+        merchants = hot_keys_of_profile(by_merchant, "merchant_id", "merchant_txn_count")
     rows = with_user_history(silver.select(*SOURCE_COLUMNS), by_user, users)
     return stamp_lineage(finish_features(attach_merchant_profile(rows, by_merchant, merchants)), "gold", as_of=as_of)

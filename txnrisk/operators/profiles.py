@@ -11,8 +11,12 @@ from txnrisk.schema import DOUBLE, LABEL, LONG, struct
 MERCHANT_TOTALS = struct(payments=LONG, cents=LONG, sub_cents=DOUBLE, labelled=LONG, frauds=LONG)
 
 
-def user_profile(silver: DataFrame, *only: str) -> DataFrame:
-    """One row per user: volume, spending, distinct merchants, foreign and night shares and frauds, or `only` some."""
+def user_profile(silver: DataFrame, *only: str, users: HotKeys | None = None) -> DataFrame:
+    """One row per user: volume, spending, distinct merchants, foreign and night shares and frauds, or `only` some.
+
+    Partial sums per user and merchant are wider than payments and nearly as many. So if the hot `users` are known,
+    only theirs are summed before the shuffle.
+    """
     profile = {
         "user_txn_count": F.count("*"),
         "user_avg_amount": money.average(),
@@ -23,7 +27,13 @@ def user_profile(silver: DataFrame, *only: str) -> DataFrame:
         "user_night_txn_rate": F.avg("is_night"),
         "user_prior_fraud_count": F.sum(LABEL),
     }
-    return silver.groupBy("user_id").agg(*(profile[name].alias(name) for name in only or profile))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id").agg(*(profile[name].alias(name) for name in only or profile))
+
+    if users is None:
+        return summed(silver)
+    return users.route(silver, usual=lambda rows: summed(rows.repartition("user_id")), hot=summed)
 
 
 def merchant_contribution() -> dict[str, Column]:

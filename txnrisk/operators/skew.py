@@ -11,8 +11,12 @@ from txnrisk.session import shuffle_partitions
 
 MIN_ROWS_SETTING = "spark.txnrisk.hotKey.minRows"
 DEFAULT_MIN_ROWS = 50_000
+MAX_LOOKUP_BYTES_SETTING = "spark.txnrisk.broadcastLookup.maxBytes"
+DEFAULT_MAX_LOOKUP_BYTES = 256 * 2**20
 
 _BITS_IN_A_LONG = 64
+_BYTES_PER_HASH_ENTRY = 96
+_HEAP_SHARE_OF_A_LOOKUP = 1 / 8
 
 Transform = Callable[[DataFrame], DataFrame]
 Measure = tuple[Callable[[Column | str], Column], Column | str]
@@ -96,6 +100,24 @@ def find_hot_keys(rows: DataFrame, column: str, weight: Column | None = None) ->
     return find_hot_keys_of(rows, [column], weight)[0]
 
 
+def fits_broadcast(lookup: DataFrame, key: str) -> bool:
+    """Whether a stored table of numbers under a text `key` can be broadcast, so that wide rows need no shuffle.
+
+    Its hash table must stay within `spark.txnrisk.broadcastLookup.maxBytes` and an eighth of the smallest heap.
+    A session that has turned broadcast joins off gets none.
+    """
+    spark = lookup.sparkSession
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    if not (context := spark.sparkContext._jsc.sc()).isLocal():
+        heap = min(heap, context.executorMemory() * 2**20)
+    allowed = int(spark.conf.get(MAX_LOOKUP_BYTES_SETTING, str(DEFAULT_MAX_LOOKUP_BYTES)))
+    rows, key_bytes = lookup.agg(F.count("*"), F.sum(F.octet_length(key))).first()
+    size = rows * (_BYTES_PER_HASH_ENTRY + 8 * len(lookup.columns)) + 2 * (key_bytes or 0)
+    return size <= min(allowed, heap * _HEAP_SHARE_OF_A_LOOKUP)
+
+
 def _salted(rows: DataFrame, spread_by: str, salts: int) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
 

@@ -64,7 +64,8 @@ def velocity_in_one_window(rows: DataFrame, horizons: Horizons = HORIZONS) -> Da
     """Velocity columns for users whose history fits a task: one shuffle, one sort and one pass."""
     parts = {"_second": F.unix_seconds("timestamp")} | _summands()
     columns = _trailing_columns(Window.partitionBy("user_id").orderBy("_second"), horizons)
-    return rows.withColumns(parts).withColumns(columns).drop(*parts)
+    # Left to itself, Spark would derive the parts first and shuffle them too.
+    return rows.repartition("user_id").withColumns(parts).withColumns(columns).drop(*parts)
 
 
 def velocity_in_periods(rows: DataFrame, horizons: Horizons = HORIZONS) -> DataFrame:

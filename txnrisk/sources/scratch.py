@@ -103,6 +103,16 @@ def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
         release_checkpoint(rows.sparkSession.sparkContext, saved._jdf.queryExecution().analyzed().rdd().id())
 
 
+def with_kept_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows, with their shuffles run now and once: a write that is tried again repeats only the last stage.
+
+    Nothing is stored besides the shuffle files, and Spark recomputes those that a lost executor held.
+    """
+    spark, plan = rows.sparkSession, rows._jdf
+    fixed = spark._jsparkSession.internalCreateDataFrame(plan.queryExecution().toRdd(), plan.schema(), False)
+    return DataFrame(fixed, spark)
+
+
 def release_checkpoint(context: SparkContext, rdd_id: int) -> None:
     """Have Spark's cleaner drop a checkpoint of this application; left alone, it would outlive the application."""
     cleaner = context._jsc.sc().cleaner()
