@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,24 @@ def _key_ranges(keys: DataFrame, column: str) -> tuple[int, list[tuple]]:
     return rows, [(found["low"], found["high"]) for found in ends.toArrow().to_pylist()]
 
 
+def _in_ranges(value: Column, ranges: Sequence[tuple]) -> Column:
+    """Whether a value lies in one of some sorted, closed ranges, found by bisection."""
+    if len(ranges) < 3:
+        return any_of([value.between(low, high) for low, high in ranges])
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    in_lower = (value <= max(high for _, high in lower)) & _in_ranges(value, lower)
+    return in_lower | ((value >= upper[0][0]) & _in_ranges(value, upper))
+
+
+def _marked_in(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows whose `columns` hit a bit that one of the keys sets in a broadcast bitmap."""
+    hashed = f"xxhash64({', '.join(columns)})"
+    word, bit = F.expr(f"pmod({hashed} >> 6, {_MOST_BROADCAST_KEYS})"), f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    is_marked = (word == F.col("_word")) & F.expr(f"_bits & {bit} != 0")
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
 def narrowed_to(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All rows whose `columns` occur in `keys`, and perhaps some others, without shuffling `rows`.
 
@@ -54,14 +73,23 @@ def narrowed_to(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> Dat
     """
     leading = F.col(columns[0])
     key_count, ranges = _key_ranges(keys, columns[0])
-    in_range = rows.where(any_of([leading.isNull(), *(leading.between(low, high) for low, high in ranges)]))
-    if key_count > _MOST_BROADCAST_KEYS:
-        return in_range
-    hashed = f"xxhash64({', '.join(columns)})"
-    word, bit = F.expr(f"pmod({hashed} >> 6, {_MOST_BROADCAST_KEYS})"), f"shiftleft(1L, int({hashed} & 63))"
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    is_marked = (word == F.col("_word")) & F.expr(f"_bits & {bit} != 0")
-    return in_range.join(F.broadcast(bitmap), is_marked, "left_semi")
+    in_range = rows.where(leading.isNull() | _in_ranges(leading, sorted(ranges)))
+    return in_range if key_count > _MOST_BROADCAST_KEYS else _marked_in(in_range, keys, columns)
+
+
+def narrowed_by_group(rows: DataFrame, keys: DataFrame, group: str, column: str) -> DataFrame:
+    """Like `narrowed_to` on two columns, for keys that crowd into a few groups and lie thinly in the others.
+
+    The most crowded groups go on whole, until the keys of the others fit the bitmap. Rows without a group are dropped.
+    """
+    keys = keys.dropna(subset=group)
+    largest = keys.groupBy(group).count().orderBy(F.desc("count"), group).take(_MOST_RANGES)
+    taken = list(accumulate((size for _, size in largest), initial=0))
+    total = taken[-1] if len(largest) < _MOST_RANGES else keys.count()
+    crowded = [value for (value, _), earlier in zip(largest, taken) if total - earlier > _MOST_BROADCAST_KEYS]
+    rows, is_crowded = rows.dropna(subset=group), F.col(group).isin(crowded)
+    thinned = _marked_in(rows.where(~is_crowded), keys.where(~is_crowded), [group, column])
+    return thinned.unionByName(rows.where(is_crowded))
 
 
 def sorted_by(rows: DataFrame, *columns: str) -> DataFrame:

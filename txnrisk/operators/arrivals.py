@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk import schema
-from txnrisk.functions.frames import narrowed_to, sorted_by
+from txnrisk.functions.frames import narrowed_by_group, narrowed_to, sorted_by
 from txnrisk.operators.cleaning import build_silver
 from txnrisk.operators.features import SOURCE_COLUMNS, finish_features
 from txnrisk.operators.ingest import ingest_transactions
 from txnrisk.operators.profiles import attach_merchant_profile, attach_user_profile, merchant_profile, user_profile
-from txnrisk.operators.skew import find_hot_keys_of
-from txnrisk.operators.velocity import Reach, revised_velocity
+from txnrisk.operators.skew import find_hot_keys, find_hot_keys_of
+from txnrisk.operators.velocity import HORIZONS, Reach, revised_velocity
 from txnrisk.sources.scratch import materialize_all
 
 ARRIVAL = schema.pick(schema.SILVER, *SOURCE_COLUMNS)
@@ -30,7 +30,7 @@ class History:
     @classmethod
     def of(cls, silver: DataFrame) -> "History":
         """The history of a stored silver table."""
-        return cls(silver, user_profile(silver), merchant_profile(silver))
+        return cls(silver, user_profile(silver, users=find_hot_keys(silver, "user_id")), merchant_profile(silver))
 
     def stored_for_lookups(self) -> "History":
         """A copy that is sorted by time and by key, so that each batch of a stream reads only its own part."""
@@ -58,12 +58,22 @@ def arrival_features(arrivals: DataFrame, history: History, earlier: DataFrame |
     return revised_features(arrivals, arrivals, Reach.of(arrivals), history)
 
 
+def _around(payments: DataFrame, newest: DataFrame) -> DataFrame:
+    """All payments that can share a window with one of the `newest`, and some others.
+
+    A few late payments can stretch a batch's reach over the whole history; there, only their own users matter.
+    """
+    period = F.floor(F.unix_seconds("timestamp") / HORIZONS.longest)
+    touched = newest.select("user_id", F.explode(F.sequence(period - 1, period + 1)).alias("_period"))
+    return narrowed_by_group(payments.withColumn("_period", period), touched, "_period", "user_id").drop("_period")
+
+
 def revised_features(arrivals: DataFrame, newest: DataFrame, reach: Reach, history: History) -> DataFrame:
     """The features of those `arrivals` whose windows hold one of the `newest` among them, which have this `reach`.
 
     Only that stretch of the history is read, and only the profiles of these arrivals' users and merchants.
     """
-    background = history.payments.select(*WINDOW_COLUMNS).where(reach.covers_timestamp())
+    background = _around(history.payments.select(*WINDOW_COLUMNS).where(reach.covers_timestamp()), newest)
     payments = arrivals.withColumn("is_reported", F.lit(True)).unionByName(background, allowMissingColumns=True)
     users, merchants = find_hot_keys_of(arrivals, ["user_id", "merchant_id"])
     rows = revised_velocity(payments, newest).where("is_reported")
