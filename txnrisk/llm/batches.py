@@ -20,14 +20,25 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*cuts, len(texts)]))
 
 
+def return_freed_memory() -> None:
+    """Hand back to the system what Arrow's allocator and the C library's have freed but would keep.
+
+    Workers are reused and neither allocator draws on the other's reserve, so the peaks of all jobs would add up.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_text(compute: Callable[..., pa.Array], returns: str, text: Column, *more: Column) -> Column:
     """A column of type `returns` that `compute` makes from slices of the texts and of any further columns."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
+            return_freed_memory()
             columns = batch.flatten()
             for rows in slices(columns[0]):
                 yield compute(*(column[rows] for column in columns))
+        return_freed_memory()
 
     return F.arrow_udf(over_slices, returns)(F.struct(text, *more))
 

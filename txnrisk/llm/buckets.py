@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.llm.batches import return_freed_memory
 from txnrisk.operators.skew import with_group_summary
 from txnrisk.sources.scratch import materialize
 
@@ -108,6 +109,7 @@ def map_tiles(
                 results, size = [], 0
         if results:
             yield joined(results)
+        return_freed_memory()
 
     columns = ", ".join(f"{name} long" for name in returns)
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(over_tiles, columns)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.batches import PerWorker, as_bytes
+from txnrisk.llm.batches import PerWorker, as_bytes, return_freed_memory
 from txnrisk.llm.columns import whole_text
 from txnrisk.llm.token_ids import TextEncoder
 from txnrisk.operators.running import one_task_per_block
@@ -132,7 +132,9 @@ def pack_documents(
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("shard", shard)
 
     def pack(rows: pa.Table) -> pa.Table:
-        return _pack_shard(rows, encoder.get(), end_id, capacity, keep_whole)
+        pieces = _pack_shard(rows, encoder.get(), end_id, capacity, keep_whole)
+        return_freed_memory()
+        return pieces
 
     counts = "start long, length long, doc_tokens long, sequence_id long, offset long"
     columns = f"doc_id {dict(texts.dtypes)['doc_id']}, {counts}, ids binary"

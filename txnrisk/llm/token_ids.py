@@ -5,13 +5,18 @@ from array import array
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from txnrisk.llm.batches import Memo
+from txnrisk.llm.batches import Memo, as_bytes, as_strings, slices
 
 _REMEMBERED_WORDS = 800_000
+_REMEMBERED_PARTS = 40_000
+_MOST_CHUNKS = 256
+_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 # The front end that lower-cased word-level BPE vocabularies share. No token spans white space under it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -38,7 +43,7 @@ class TextEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, without truncation or padding.
 
     A word-level tokenizer is asked once per distinct word, which is about ten times as fast. Any other is
-    handed whole texts.
+    handed whole texts. Words are remembered in an Arrow table, a fraction of their size as Python objects.
     """
 
     def __init__(self, definition: str):
@@ -51,7 +56,8 @@ class TextEncoder:
             and not settings["model"].get("dropout")
             and all(regex.fullmatch(r"<\S*", token["content"]) for token in settings["added_tokens"])
         )
-        self._words = Memo(self._encode_word, _REMEMBERED_WORDS)
+        self._words = _WORDS.empty_table()
+        self._parts = Memo(self._encode_part, _REMEMBERED_PARTS)
         self._split = regex.compile(_WORD_PATTERN).findall
         self._merge = self._tokenizer.model.tokenize
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
@@ -60,20 +66,41 @@ class TextEncoder:
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text."""
         if self._by_word:
-            return [np.frombuffer(b"".join(map(self._words.__getitem__, text.split())), np.int32) for text in texts]
+            strings = pa.array(texts, pa.large_string())
+            return [ids for rows in slices(strings) for ids in self._encode_by_word(strings[rows].cast(pa.string()))]
         return [np.frombuffer(self._encode_text(text.decode()), np.int32) for text in texts]
 
+    def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        ids = pa.ListArray.from_arrays(split.offsets, self._look_up(words.dictionary).take(words.indices))
+        return [np.frombuffer(joined, np.int32) for joined in as_bytes(pc.binary_join(ids, b""))]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Like a `Memo`, a full table forgets its newer half."""
+        known = self._words.filter(pc.is_in(self._words["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        learned = pa.table([new, pa.array(map(self._encode_word, as_strings(new)), pa.binary())], schema=_WORDS)
+        self._words = pa.concat_tables([self._words, learned]) if len(new) else self._words
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._words = self._words[: _REMEMBERED_WORDS // 2]
+        if self._words["word"].num_chunks > _MOST_CHUNKS:
+            self._words = self._words.combine_chunks()
+        found = pa.concat_tables([known, learned])
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
+
     def _encode_text(self, text: str) -> bytes:
         return array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _encode_word(self, encoded: bytes) -> bytes:
+    def _encode_word(self, word: str) -> bytes:
         # Printable Latin-1 is already composed, and all Unicode versions agree on its classes and case.
-        word = encoded.decode()
         if "<" in word or not word.isprintable() or not (word.isascii() or max(word) <= "\xff"):
             return self._encode_text(word)
         lower = word.lower()
-        parts = [lower] if lower.isalpha() else self._split(lower)
-        if parts != [word]:
-            return b"".join([self._words[part.encode()] for part in parts])
-        spelled = word if word.isascii() else word.translate(self._spellings)
+        if lower.isalpha():
+            return self._encode_part(lower)
+        return b"".join([self._parts[part] for part in self._split(lower)])
+
+    def _encode_part(self, part: str) -> bytes:
+        spelled = part if part.isascii() else part.translate(self._spellings)
         return array("i", [token.id for token in self._merge(spelled)]).tobytes()
