@@ -1,5 +1,6 @@
 """Boosting over blocks of binned rows, against MLlib's own trainer."""
 
+import os
 from dataclasses import replace
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from tests.support import keyed, values
 from txnrisk.learning import boosting, classifier, histograms, validation
 from txnrisk.learning.classifier import Classifier, Settings
+from txnrisk.learning.local_blocks import LocalBlocks
 from txnrisk.operators.feature_checks import feature_array
 from txnrisk.schema import FEATURES
 
@@ -90,3 +92,53 @@ def test_bundled_features_split_and_add_up_like_single_ones(sizes):
     for feature, line in enumerate(bins):
         assert (bundles.up_to(codes, feature, sizes[feature] // 3) == (line <= sizes[feature] // 3)).all()
         assert (sums[:, feature] == [np.bincount(line[node == each], minlength=max(sizes)) for each in range(3)]).all()
+
+
+def test_blocks_are_sent_to_python_once_per_finished_tree_not_once_per_level(spark, rows, monkeypatch):
+    sent, zipped = spark.sparkContext.accumulator(0), RDD.zip
+
+    def counting_rows(blocks, margins):
+        return zipped(blocks, margins).map(lambda pair: sent.add(len(pair[0].sign)) or pair)
+
+    monkeypatch.setattr(boosting, "_MOST_BLOCKS_SENT", 0)
+    monkeypatch.setattr(RDD, "zip", counting_rows)
+    classifier.train_classifier(rows, SHORT, NAMES)
+    assert sent.value == (SHORT.n_trees - 1) * rows.count()
+
+
+@pytest.mark.parametrize("sums_at_driver", [1, 64])
+def test_a_task_without_a_local_copy_of_its_blocks_changes_nothing(rows, monkeypatch, sums_at_driver):
+    expected, read = probabilities(classifier.train_classifier(rows, SHORT, NAMES), rows), LocalBlocks.read
+    monkeypatch.setattr(boosting, "_MOST_BLOCKS_SENT", 0)
+    monkeypatch.setattr(LocalBlocks, "read", lambda local, partition: read(local, partition) if partition else None)
+    monkeypatch.setattr(boosting, "_MOST_SUMS_AT_DRIVER", sums_at_driver)
+    assert probabilities(classifier.train_classifier(rows, SHORT, NAMES), rows) == expected
+
+
+def test_a_fit_removes_the_local_copies_of_its_blocks(spark, rows):
+    def copies(_):
+        folders = os.environ["SPARK_LOCAL_DIRS"].split(",")
+        return [name for folder in folders for name in os.listdir(folder) if name.startswith("txnrisk-blocks-")]
+
+    listing = spark.sparkContext.parallelize([0], 1).flatMap(copies)
+    before = set(listing.collect())
+    classifier.train_classifier(rows, SHORT, NAMES)
+    assert set(listing.collect()) == before
+
+
+@pytest.mark.parametrize("depth", [0, 1, 5, 6, 9])
+def test_a_level_sums_exactly_the_sampled_rows_of_its_nodes(depth):
+    random, size = np.random.default_rng(depth), 4_000
+    bins, bundles = random.integers(4, size=(9, size)), histograms.Bundles.of([np.arange(3)] * 9)
+    sign, weight = np.where(np.arange(size) < 300, [[1], [10]], [[-1], [1]])
+    draw, margins = random.integers(2**32, size=size, dtype=np.uint32), random.normal(size=size).astype(np.float32)
+    block = histograms.Block(0, bundles, bundles.encode(bins), np.int8(sign), np.float32(weight[:300]), draw)
+    tree = histograms.BinnedTree(1.0, {node: (node.bit_length() - 1, 1) for node in range(1, 2**depth)})
+    nodes, reached = list(range(2**depth, 2 ** (depth + 1), 2)), np.ones(size, int)
+    for line in bins[:depth]:
+        reached = 2 * reached + (line > 1)
+    summands = [np.ones(size), weight, 2 * weight * (sign - np.tanh(margins, dtype=float))]
+    for node, sums in zip(nodes, histograms.Level(tree, nodes, 4, 0.5, 1).histograms([(block, margins)]), strict=True):
+        own = (reached == node) & (draw < 2**31)
+        expected = [[np.bincount(line[own], summand[own], 4) for summand in summands] for line in bins]
+        np.testing.assert_allclose(sums, np.swapaxes(expected, 1, 2), rtol=0, atol=1e-3)

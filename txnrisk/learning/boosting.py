@@ -3,8 +3,10 @@
 Each tree level is one Spark job that sums histograms over the rows of all partitions; only those sums reach the
 driver. Of two sibling nodes only the smaller is counted, since the other is what remains of their parent. The
 blocks are stored once, and a finished tree rewrites only the margins, four bytes a row, that are cached beside them.
+Sending blocks to Python costs as much as counting them, so a large fit's levels get margins and map a local copy.
 """
 
+import gc
 import json
 import math
 from collections.abc import Generator, Iterable, Iterator, Mapping, Sequence
@@ -23,12 +25,15 @@ from pyspark.sql import functions as F
 from txnrisk.functions.frames import stacked
 from txnrisk.learning import histograms
 from txnrisk.learning.histograms import DRAWS, RESIDUAL, ROWS, WEIGHT, BinnedTree, Block, Level
+from txnrisk.learning.local_blocks import LocalBlocks
 from txnrisk.learning.sampling import random_draw
 from txnrisk.session import side_by_side
 from txnrisk.sources import files
 from txnrisk.sources.scratch import release_checkpoint, scratch_folder, shared_folder
 
 _MOST_SUMS_AT_DRIVER = 64
+# Up to this many blocks a task, sending them is faster than mapping a copy.
+_MOST_BLOCKS_SENT = 2
 _LEAST_GAIN = 1e-14
 # At the plain level, PySpark compresses what it caches, and every job would unpack all blocks again.
 _CACHED = StorageLevel.MEMORY_AND_DISK_DESER
@@ -152,14 +157,32 @@ def _task_sums(levels: Mapping[int, Level], pairs: Iterable[tuple]) -> Iterator[
             yield fit, levels[fit].histograms(of_fit)
 
 
-def _level_sums(blocks: RDD, levels: Mapping[int, Level], tasks: int) -> dict[int, np.ndarray]:
-    parts, sums = blocks.mapPartitions(partial(_task_sums, levels)), {}
+def _local_sums(local: LocalBlocks, levels: Mapping[int, Level], partition: int, margins: Iterable) -> Iterable[tuple]:
+    """The task's sums by fit or, where its blocks have no copy, the complement of its partition in place of a fit."""
+    # Spark collects garbage after every task, and walking through all loaded modules takes as long as a level.
+    if not gc.get_freeze_count():
+        gc.freeze()
+    margins, blocks = list(margins), local.read(partition)
+    return [(~partition, 0)] if blocks is None else _task_sums(levels, zip(blocks, margins, strict=True))
+
+
+def _level_sums(
+    blocks: RDD, margins: RDD, local: LocalBlocks | None, levels: Mapping[int, Level], tasks: int
+) -> dict[int, np.ndarray]:
+    if local:
+        parts = margins.mapPartitionsWithIndex(partial(_local_sums, local, levels))
+    else:
+        parts = blocks.zip(margins).mapPartitions(partial(_task_sums, levels))
     if tasks > _MOST_SUMS_AT_DRIVER:
         groups = math.isqrt(tasks)
         keyed = parts.mapPartitionsWithIndex(lambda task, found: (((fit, task // groups), own) for fit, own in found))
         parts = keyed.reduceByKey(np.add, groups).map(lambda merged: (merged[0][0], merged[1]))
-    for fit, part in parts.collect():
-        sums[fit] = sums.get(fit, 0) + part
+    found, sums = parts.collect(), {}
+    if elsewhere := [~fit for fit, _ in found if fit < 0]:
+        found += blocks.context.runJob(blocks.zip(margins), partial(_task_sums, levels), elsewhere)
+    for fit, part in found:
+        if fit >= 0:
+            sums[fit] = sums.get(fit, 0) + part
     return sums
 
 
@@ -173,34 +196,39 @@ def _unbatched(items: RDD) -> RDD:
     return items._reserialize(CPickleSerializer())
 
 
-def _rounds(blocks: RDD, fits: Sequence[_Fit]) -> Generator[RDD, None, None]:
-    """Begin the next tree of every unfinished fit, and yield the blocks with their margins under all earlier trees.
+def _rounds(blocks: RDD, fits: Sequence[_Fit], local: LocalBlocks) -> Generator[tuple, None, None]:
+    """Begin the next tree of every unfinished fit, and yield the blocks and their margins under all earlier trees.
 
     The blocks' checkpoint fixes the order of their rows, on which the margins rely. Regular checkpoints of the margins
-    keep the lineage short, so a lost executor costs a few trees' margins and changes nothing.
+    keep the lineage short, so a lost executor costs a few trees' margins and changes nothing. Whichever executor
+    computes a partition's margins keeps a `local` copy of its blocks, so the tasks that follow the margins find one.
+    The copies are yielded third, or None if the blocks are so few that they are better sent.
     """
     blocks, cached, saved = _unbatched(blocks), [], []
     try:
         blocks.checkpoint()
-        blocks.count()
+        is_large = blocks.count() > _MOST_BLOCKS_SENT * blocks.getNumPartitions()
         # Filled from the checkpoint, the cache cannot hold the rows in another order.
-        margins = blocks.persist(_CACHED).map(lambda _: None)
+        margins = blocks.persist(_CACHED).map(lambda own: (own, None)).mapPartitionsWithIndex(local.keeping).values()
         for done in count():
             growing = {number: fit for number, fit in enumerate(fits) if done < fit.learner.getMaxIter()}
             if not growing:
-                return
+                break
             cached.append(margins := _unbatched(margins).persist(_CACHED))
             if (done + 1) % fits[0].learner.getCheckpointInterval() == 0:
                 margins.checkpoint()
                 saved.append(margins)
             for fit in growing.values():
                 fit.begin_tree()
-            yield (pairs := blocks.zip(margins))
+            yield blocks, margins, local if is_large else None
             if len(cached) > 1:
                 cached.pop(0).unpersist()
             if len(saved) > 1:
                 release_checkpoint(blocks.context, saved.pop(0).id())
+            pairs = blocks.zip(margins).mapPartitionsWithIndex(local.keeping)
             margins = pairs.map(partial(_margins_after, {number: fit.trees[-1] for number, fit in growing.items()}))
+        for last in cached:
+            last.mapPartitionsWithIndex(local.dropping).count()
     finally:
         for held in (blocks, *cached):
             held.unpersist()
@@ -218,10 +246,11 @@ def fit_together(cases: Sequence[tuple[BlockGBTClassifier, DataFrame]]) -> list[
     turn = (F.monotonically_increasing_id() % DRAWS + F.spark_partition_id()) % tasks
     batches = stacked(fit.batches.withColumns({"fit": F.lit(number), "turn": turn}) for number, fit in enumerate(fits))
     dealt = batches.repartitionById(tasks, F.expr(f"int((fit * {tasks} + turn) div {len(fits)})"))
-    as_blocks = partial(histograms.as_blocks, [histograms.Bundles.of(fit.edges) for fit in fits])
-    with closing(_rounds(dealt.sortWithinPartitions("fit").rdd.mapPartitions(as_blocks), fits)) as rounds:
-        for blocks in rounds:
+    local = LocalBlocks([histograms.Bundles.of(fit.edges) for fit in fits])
+    as_blocks = partial(histograms.as_blocks, local.bundles)
+    with closing(_rounds(dealt.sortWithinPartitions("fit").rdd.mapPartitions(as_blocks), fits, local)) as rounds:
+        for blocks, margins, copies in rounds:
             while levels := {number: fit.level() for number, fit in enumerate(fits) if fit.wanted}:
-                for number, sums in _level_sums(blocks, levels, tasks).items():
+                for number, sums in _level_sums(blocks, margins, copies, levels, tasks).items():
                     fits[number].grow(sums)
     return side_by_side(spark, lambda fit: fit.model(spark), fits)

@@ -1,7 +1,7 @@
 """Training rows as blocks of bundled bins, and the sums over them from which splits are chosen."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import groupby, islice
 
 import numpy as np
@@ -23,7 +23,7 @@ _GRAIN = 2.0**-20
 
 def _summable(values: np.ndarray) -> np.ndarray:
     """The nearest multiples of a small power of two, whose sums are exact and so the same in any order."""
-    return (np.rint(values / _GRAIN) * _GRAIN).astype(np.float32)
+    return np.rint(values * (1 / _GRAIN)).astype(np.float32) * np.float32(_GRAIN)
 
 
 @dataclass(frozen=True)
@@ -119,10 +119,10 @@ class Block:
         added = np.array(values, np.float32).take(place)
         return added if margins is None else margins + added
 
-    def residuals(self, rows: np.ndarray, margins: np.ndarray | None) -> np.ndarray:
+    def residuals(self, margins: np.ndarray | None) -> np.ndarray:
         """What the next tree is fitted to: at first the label, then the falling slope of the log loss."""
-        sign = self.sign.take(rows).astype(float)
-        return sign if margins is None else 2 * (sign - np.tanh(margins.take(rows), dtype=float))
+        sign = self.sign.astype(float)
+        return sign if margins is None else 2 * (sign - np.tanh(margins, dtype=float))
 
 
 @dataclass(frozen=True)
@@ -135,6 +135,26 @@ class Level:
     share: float
     mixer: int
 
+    def _wanted_rows(
+        self, block: Block, margins: np.ndarray | None, sampled: np.ndarray
+    ) -> tuple[Block, np.ndarray | None]:
+        """The sampled rows that reach one of the nodes, with that node's place in the high bits of their codes."""
+        kind = np.min_scalar_type(len(self.nodes))
+        places = np.zeros(len(sampled), kind)
+        for node, mask in self.tree.leaves(block, sampled):
+            if node in self.nodes:
+                places += mask.view(np.uint8) * kind.type(self.nodes.index(node) + 1)
+        rows = np.flatnonzero(places > 0)
+        cell = np.promote_types(np.uint16, np.min_scalar_type(len(self.nodes) - 1 << _BITS_PER_BUNDLE))
+        codes = block.codes.take(rows, axis=1, mode="wrap").astype(cell, copy=False)
+        if len(self.nodes) > 1:
+            place = (places.take(rows) - 1).astype(cell)
+            for line, bits in zip(codes, block.bundles.bits):
+                line += place * cell.type(2**bits)
+        weight = block.weight.take(rows[: rows.searchsorted(len(block.weight))])
+        chosen = replace(block, codes=codes, sign=block.sign.take(rows), weight=weight, draw=block.draw[:0])
+        return chosen, None if margins is None else margins.take(rows)
+
     def histograms(self, blocks: Iterable[tuple[Block, np.ndarray | None]]) -> np.ndarray:
         """The three sums by node, feature and bin, over blocks and their margins.
 
@@ -147,20 +167,19 @@ class Level:
                 sums = [np.zeros(len(self.nodes) << bits, complex) for bits in bundles.bits]
                 surpluses = [np.zeros(len(cells)) for cells in sums]
             sampled = block.draw * np.uint32(self.mixer) <= int(self.share * (DRAWS - 1))
-            reached = self.tree.leaves(block, sampled)
-            found = {node: mask.nonzero()[0] for node, mask in reached if node in self.nodes}
-            rows = np.concatenate([found[node] for node in self.nodes])
-            place = np.arange(len(self.nodes)).repeat([len(found[node]) for node in self.nodes])
-            starts = {bits: place << bits for bits in set(bundles.bits)}
-            weighted = np.flatnonzero(rows < len(block.weight))
-            weight, residual = block.weight.take(rows.take(weighted)).astype(float), block.residuals(rows, margins)
-            residual[weighted] *= weight
-            summands, surplus = np.ones(len(rows), complex), weight - 1
-            summands.imag = _summable(residual)
-            for bundle, bits in enumerate(bundles.bits):
-                cell = starts[bits] + block.codes[bundle].take(rows)
+            # Most rows are sampled, so at the root adding zeros for the others is cheaper than picking rows out.
+            if self.tree.splits:
+                block, margins = self._wanted_rows(block, margins, sampled)
+                sampled = np.ones(len(block.sign), bool)
+            weighted, residual = slice(len(block.weight)), block.residuals(margins)
+            residual[weighted] *= block.weight
+            summands = np.empty(len(residual), complex)
+            summands.real, summands.imag = sampled, _summable(residual) * sampled
+            surplus = (block.weight.astype(float) - 1) * sampled[weighted]
+            for bundle, line in enumerate(block.codes):
+                cell = line.astype(np.intp)
                 np.add.at(sums[bundle], cell, summands)
-                np.add.at(surpluses[bundle], cell.take(weighted), surplus)
+                np.add.at(surpluses[bundle], cell[weighted], surplus)
         both, surplus = bundles.by_feature(sums, self.bins), bundles.by_feature(surpluses, self.bins)
         return np.stack([both.real, both.real + surplus, both.imag], axis=-1)
 
