@@ -142,3 +142,27 @@ def test_a_level_sums_exactly_the_sampled_rows_of_its_nodes(depth):
         own = (reached == node) & (draw < 2**31)
         expected = [[np.bincount(line[own], summand[own], 4) for summand in summands] for line in bins]
         np.testing.assert_allclose(sums, np.swapaxes(expected, 1, 2), rtol=0, atol=1e-3)
+
+
+@pytest.mark.parametrize("sizes", [[32, 2, 1, 7, 32, 23, 2, 32], [1, 1], [256, 200, 3]])
+def test_packed_planes_hold_the_codes_and_split_like_the_bins(sizes):
+    bundles = histograms.Bundles.of([np.arange(size - 1) for size in sizes])
+    bins = np.random.default_rng(0).integers(sizes, size=(501, len(sizes))).T
+    planes = bundles.planes(codes := bundles.encode(bins))
+    assert (bundles.codes(planes, 501) == codes).all()
+    for feature, line in enumerate(bins):
+        for last_bin in range(sizes[feature] - 1):
+            assert (bundles.above(planes, feature, last_bin) == np.packbits(line > last_bin)).all()
+
+
+@pytest.mark.parametrize(("splits", "nodes"), [({}, [1]), ({1: (0, 1), 2: (1, 2)}, [3, 4])])
+def test_sums_do_not_depend_on_how_many_rows_a_pass_counts(monkeypatch, splits, nodes):
+    random, size = np.random.default_rng(0), 1_003
+    bundles = histograms.Bundles.of([np.arange(3)] * 2)
+    codes, draw = bundles.encode(random.integers(4, size=(2, size))), random.integers(2**32, size=size, dtype=np.uint32)
+    sign, margins = random.choice(np.int8([-1, 1]), size), np.float32(random.normal(size=size))
+    pairs = [(histograms.Block(0, bundles, codes, sign, np.float32(random.integers(2, 9, size=300)), draw), margins)]
+    level = histograms.Level(histograms.BinnedTree(1.0, splits), nodes, 4, 0.8, 1)
+    at_once = level.histograms(pairs)
+    monkeypatch.setattr(histograms, "_ROWS_PER_PASS", 70)
+    assert (level.histograms(pairs) == at_once).all()

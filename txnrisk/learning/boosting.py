@@ -11,7 +11,7 @@ import json
 import math
 from collections.abc import Generator, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
-from functools import partial
+from functools import cache, partial
 from itertools import count, groupby
 
 import numpy as np
@@ -32,8 +32,8 @@ from txnrisk.sources import files
 from txnrisk.sources.scratch import release_checkpoint, scratch_folder, shared_folder
 
 _MOST_SUMS_AT_DRIVER = 64
-# Up to this many blocks a task, sending them is faster than mapping a copy.
-_MOST_BLOCKS_SENT = 2
+# Up to this many full blocks a task, sending them is faster than mapping a copy.
+_MOST_BLOCKS_SENT = 0.25
 _LEAST_GAIN = 1e-14
 # At the plain level, PySpark compresses what it caches, and every job would unpack all blocks again.
 _CACHED = StorageLevel.MEMORY_AND_DISK_DESER
@@ -151,7 +151,15 @@ class _Fit:
         return model
 
 
+@cache
+def _freeze_loaded_modules() -> None:
+    """Spark collects garbage after every task, and walking through all loaded modules takes as long as a level."""
+    gc.collect()
+    gc.freeze()
+
+
 def _task_sums(levels: Mapping[int, Level], pairs: Iterable[tuple]) -> Iterator[tuple[int, np.ndarray]]:
+    _freeze_loaded_modules()
     for fit, of_fit in groupby(pairs, lambda pair: pair[0].fit):
         if fit in levels:
             yield fit, levels[fit].histograms(of_fit)
@@ -159,9 +167,6 @@ def _task_sums(levels: Mapping[int, Level], pairs: Iterable[tuple]) -> Iterator[
 
 def _local_sums(local: LocalBlocks, levels: Mapping[int, Level], partition: int, margins: Iterable) -> Iterable[tuple]:
     """The task's sums by fit or, where its blocks have no copy, the complement of its partition in place of a fit."""
-    # Spark collects garbage after every task, and walking through all loaded modules takes as long as a level.
-    if not gc.get_freeze_count():
-        gc.freeze()
     margins, blocks = list(margins), local.read(partition)
     return [(~partition, 0)] if blocks is None else _task_sums(levels, zip(blocks, margins, strict=True))
 
@@ -207,7 +212,8 @@ def _rounds(blocks: RDD, fits: Sequence[_Fit], local: LocalBlocks) -> Generator[
     blocks, cached, saved = _unbatched(blocks), [], []
     try:
         blocks.checkpoint()
-        is_large = blocks.count() > _MOST_BLOCKS_SENT * blocks.getNumPartitions()
+        rows = blocks.map(lambda block: len(block.sign)).sum()
+        is_large = rows / histograms.ROWS_PER_BLOCK > _MOST_BLOCKS_SENT * blocks.getNumPartitions()
         # Filled from the checkpoint, the cache cannot hold the rows in another order.
         margins = blocks.persist(_CACHED).map(lambda own: (own, None)).mapPartitionsWithIndex(local.keeping).values()
         for done in count():

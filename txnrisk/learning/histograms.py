@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 # Rows, their weight and their weighted residual, in this order along the last axis of a histogram.
 ROWS, WEIGHT, RESIDUAL = range(3)
 DRAWS = 2**32
+# With Arrow batches of Spark's default size.
+ROWS_PER_BLOCK = 200_000
 
 # As in MLlib, this many rows place the edges of the bins. All rows are then binned and fitted on.
 _EDGE_ROWS = 10_000
-# A block and the sums of one bundle then fit a core's cache.
-_BATCHES_PER_BLOCK = 5
+# Packed masks are so quickly combined that smaller blocks would spend their time on calling numpy.
+_BATCHES_PER_BLOCK = ROWS_PER_BLOCK // 10_000
+# The rows being counted and the sums of one bundle then fit a core's cache.
+_ROWS_PER_PASS = 16_384
 _BITS_PER_BUNDLE = 12
 _GRAIN = 2.0**-20
 
@@ -61,6 +65,31 @@ class Bundles:
         bundle, shift, width = self.places[feature]
         return codes[bundle] & ((2**width - 1) << shift) <= last_bin << shift
 
+    def planes(self, codes: np.ndarray) -> np.ndarray:
+        """A packed mask of the rows for each bit in use, by bundle and from the lowest bit."""
+        masks = (line & (1 << bit) != 0 for line, bits in zip(codes, self.bits) for bit in range(bits))
+        return np.array([np.packbits(mask) for mask in masks], np.uint8)
+
+    def codes(self, planes: np.ndarray, size: int) -> np.ndarray:
+        """The codes of `size` rows, back from their `planes`."""
+        codes, masks = np.zeros((len(self.bits), size), np.uint16), iter(planes[::-1])
+        for line, bits in zip(codes[::-1], self.bits[::-1]):
+            for mask in islice(masks, bits):
+                line += line
+                line += np.unpackbits(mask, count=size)
+        return codes
+
+    def above(self, planes: np.ndarray, feature: int, last_bin: int) -> np.ndarray:
+        """The packed opposite of `up_to` for any bin but the last, compared bit by bit for eight rows a byte."""
+        bundle, shift, width = self.places[feature]
+        first, higher = sum(self.bits[:bundle]) + shift, None
+        for bit in range(width):
+            if not last_bin >> bit & 1:
+                higher = planes[first + bit] if higher is None else higher | planes[first + bit]
+            elif higher is not None:
+                higher = higher & planes[first + bit]
+        return higher
+
     def by_feature(self, by_code: Sequence[np.ndarray], bins: int) -> np.ndarray:
         """Sums by node, feature and bin, from each bundle's sums by node and code."""
         rest, nodes = list(by_code), len(by_code[0]) >> self.bits[0]
@@ -84,45 +113,72 @@ class BinnedTree:
         """The weighted mean residual of the node's rows."""
         return self.totals[node][RESIDUAL] / (self.totals[node][WEIGHT] or 1)
 
-    def leaves(self, block: "Block", rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf, with the part of the mask `rows` that reaches it."""
-        waiting = [(1, rows)]
-        while waiting:
-            node, rows = waiting.pop()
-            if node in self.splits:
-                left = rows & block.bundles.up_to(block.codes, *self.splits[node])
-                waiting += [(2 * node + 1, rows ^ left), (2 * node, left)]
-            else:
-                yield node, rows
+    def reaching(self, block: "Block", rows: np.ndarray, nodes: Sequence[int]) -> np.ndarray:
+        """For each of the nodes, the part of the mask `rows` that reaches it, packed."""
+        masks = {1: np.packbits(rows)}
+        for parent in sorted({node >> up for node in nodes for up in range(1, node.bit_length())}):
+            right = masks[parent] & block.bundles.above(block.planes, *self.splits[parent])
+            masks[2 * parent], masks[2 * parent + 1] = masks.pop(parent) ^ right, right
+        return np.array([masks[node] for node in nodes])
+
+
+def _places(masks: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` rows, the number of the one packed mask that holds it, or 0 if none does."""
+    places = np.zeros(size, np.min_scalar_type(len(masks) - 1))
+    for bit in reversed(range((len(masks) - 1).bit_length())):
+        masks, upper = masks[: 2**bit].copy(), masks[2**bit :]
+        masks[: len(upper)] |= upper
+        places += places
+        places += np.unpackbits(np.bitwise_or.reduce(upper), count=size)
+    return places
 
 
 @dataclass(frozen=True)
 class Block:
     """What never changes about some rows of one fit. `sign` is 1 for fraud and -1 otherwise.
 
-    Rows whose weight is not 1 come first, and `weight` covers only them.
+    Rows whose weight is not 1 come first, and `weight` covers only them. Rows are counted by their `codes` and led
+    through a tree by their `planes`. Each follows from the other, so a stored block leaves out the larger, the codes.
     """
 
     fit: int
     bundles: Bundles
-    codes: np.ndarray
+    codes: np.ndarray | None
     sign: np.ndarray
     weight: np.ndarray
     draw: np.ndarray
+    planes: np.ndarray | None = None
+
+    def __post_init__(self) -> None:
+        if self.planes is None:
+            object.__setattr__(self, "planes", self.bundles.planes(self.codes))
+
+    def with_codes(self) -> "Block":
+        """The block, ready to be counted."""
+        return replace(self, codes=self.bundles.codes(self.planes, len(self.sign))) if self.codes is None else self
 
     def margins_after(self, tree: BinnedTree, margins: np.ndarray | None) -> np.ndarray:
         """The rows' margins with a finished tree added; there are none before the first tree."""
-        place, values = np.zeros(len(self.sign), np.min_scalar_type(len(tree.splits))), []
-        for node, rows in tree.leaves(self, np.ones(len(place), bool)):
-            place += rows.view(np.uint8) * place.dtype.type(len(values))
-            values.append(tree.weight * tree.value(node))
-        added = np.array(values, np.float32).take(place)
-        return added if margins is None else margins + added
+        leaves, size = [node for node in tree.totals if node not in tree.splits], len(self.sign)
+        values = np.array([tree.weight * tree.value(leaf) for leaf in leaves], np.float32)
+        added = values.take(_places(tree.reaching(self, np.ones(size, bool), leaves), size), mode="wrap")
+        return added if margins is None else np.add(margins, added, out=added)
 
-    def residuals(self, margins: np.ndarray | None) -> np.ndarray:
-        """What the next tree is fitted to: at first the label, then the falling slope of the log loss."""
-        sign = self.sign.astype(float)
-        return sign if margins is None else 2 * (sign - np.tanh(margins, dtype=float))
+
+def _residuals(sign: np.ndarray, weight: np.ndarray, margins: np.ndarray | None) -> np.ndarray:
+    """What the next tree is fitted to, weighted: at first the label, then the falling slope of the log loss."""
+    residual = sign.astype(float)
+    if margins is not None:
+        residual -= np.tanh(margins.astype(float))
+        residual *= 2
+    residual[: len(weight)] *= weight
+    return _summable(residual)
+
+
+def _passes(size: int) -> list[slice]:
+    """Even slices of `size` rows, with at most `_ROWS_PER_PASS` in each."""
+    count = -(-size // _ROWS_PER_PASS)
+    return [slice(size * number // count, size * (number + 1) // count) for number in range(count)]
 
 
 @dataclass(frozen=True)
@@ -135,25 +191,34 @@ class Level:
     share: float
     mixer: int
 
-    def _wanted_rows(
-        self, block: Block, margins: np.ndarray | None, sampled: np.ndarray
-    ) -> tuple[Block, np.ndarray | None]:
-        """The sampled rows that reach one of the nodes, with that node's place in the high bits of their codes."""
-        kind = np.min_scalar_type(len(self.nodes))
-        places = np.zeros(len(sampled), kind)
-        for node, mask in self.tree.leaves(block, sampled):
-            if node in self.nodes:
-                places += mask.view(np.uint8) * kind.type(self.nodes.index(node) + 1)
-        rows = np.flatnonzero(places > 0)
+    def _wanted_rows(self, block: Block, margins: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
+        """The sampled rows that reach one of the nodes, a pass at a time: cells, summands and weights beyond 1.
+
+        A cell is a code with the place of the row's node in its high bits.
+        """
+        sampled = block.draw * np.uint32(self.mixer) <= int(self.share * (DRAWS - 1))
+        if not self.tree.splits:
+            # Most rows are sampled, so at the root adding zeros for the others is cheaper than picking rows out.
+            for rows in _passes(len(sampled)):
+                weight, summands = block.weight[rows], sampled[rows].astype(complex)
+                residual = _residuals(block.sign[rows], weight, None if margins is None else margins[rows])
+                summands.imag = residual * sampled[rows]
+                yield block.codes[:, rows], summands, (weight.astype(float) - 1) * sampled[rows][: len(weight)]
+            return
+        masks = self.tree.reaching(block, sampled, self.nodes)
+        wanted = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(masks)).view(bool))
+        places = _places(masks, len(sampled))
         cell = np.promote_types(np.uint16, np.min_scalar_type(len(self.nodes) - 1 << _BITS_PER_BUNDLE))
-        codes = block.codes.take(rows, axis=1, mode="wrap").astype(cell, copy=False)
-        if len(self.nodes) > 1:
-            place = (places.take(rows) - 1).astype(cell)
-            for line, bits in zip(codes, block.bundles.bits):
-                line += place * cell.type(2**bits)
-        weight = block.weight.take(rows[: rows.searchsorted(len(block.weight))])
-        chosen = replace(block, codes=codes, sign=block.sign.take(rows), weight=weight, draw=block.draw[:0])
-        return chosen, None if margins is None else margins.take(rows)
+        sizes = np.array([[2**bits] for bits in block.bundles.bits], cell)
+        for part in _passes(len(wanted)):
+            rows = wanted[part]
+            cells = block.codes.take(rows, axis=1, mode="wrap").astype(cell, copy=False)
+            if len(self.nodes) > 1:
+                cells += sizes * places.take(rows).astype(cell)
+            weight = block.weight.take(rows[: rows.searchsorted(len(block.weight))])
+            summands = np.ones(len(rows), complex)
+            summands.imag = _residuals(block.sign.take(rows), weight, None if margins is None else margins.take(rows))
+            yield cells, summands, weight.astype(float) - 1
 
     def histograms(self, blocks: Iterable[tuple[Block, np.ndarray | None]]) -> np.ndarray:
         """The three sums by node, feature and bin, over blocks and their margins.
@@ -166,20 +231,12 @@ class Level:
             if sums is None:
                 sums = [np.zeros(len(self.nodes) << bits, complex) for bits in bundles.bits]
                 surpluses = [np.zeros(len(cells)) for cells in sums]
-            sampled = block.draw * np.uint32(self.mixer) <= int(self.share * (DRAWS - 1))
-            # Most rows are sampled, so at the root adding zeros for the others is cheaper than picking rows out.
-            if self.tree.splits:
-                block, margins = self._wanted_rows(block, margins, sampled)
-                sampled = np.ones(len(block.sign), bool)
-            weighted, residual = slice(len(block.weight)), block.residuals(margins)
-            residual[weighted] *= block.weight
-            summands = np.empty(len(residual), complex)
-            summands.real, summands.imag = sampled, _summable(residual) * sampled
-            surplus = (block.weight.astype(float) - 1) * sampled[weighted]
-            for bundle, line in enumerate(block.codes):
-                cell = line.astype(np.intp)
-                np.add.at(sums[bundle], cell, summands)
-                np.add.at(surpluses[bundle], cell[weighted], surplus)
+            for cells, summands, surplus in self._wanted_rows(block.with_codes(), margins):
+                for bundle, line in enumerate(cells):
+                    cell = line.astype(np.intp)
+                    np.add.at(sums[bundle], cell, summands)
+                    if len(surplus):
+                        np.add.at(surpluses[bundle], cell[: len(surplus)], surplus)
         both, surplus = bundles.by_feature(sums, self.bins), bundles.by_feature(surpluses, self.bins)
         return np.stack([both.real, both.real + surplus, both.imag], axis=-1)
 
@@ -225,7 +282,7 @@ def binned_batches(examples: DataFrame, edges: Sequence[np.ndarray]) -> DataFram
 
 
 def as_blocks(bundles: Sequence[Bundles], batches: Iterable[Row]) -> Iterator[Block]:
-    """Join neighbouring `binned_batches` of the same `fit` into blocks of about a megabyte."""
+    """Join neighbouring `binned_batches` of the same `fit` into blocks of a few megabytes."""
     for fit, of_fit in groupby(batches, lambda batch: batch.fit):
         while parts := list(islice(of_fit, _BATCHES_PER_BLOCK)):
             codes = np.hstack([np.frombuffer(part.codes, np.uint16).reshape(-1, len(part.sign)) for part in parts])
@@ -234,4 +291,5 @@ def as_blocks(bundles: Sequence[Bundles], batches: Iterable[Row]) -> Iterator[Bl
                 for name, kind in {"sign": np.int8, "weight": np.float32, "draw": np.uint32}.items()
             )
             order = np.argsort(weight == 1, kind="stable")
-            yield Block(fit, bundles[fit], codes.take(order, axis=1), sign[order], weight[weight != 1], draw[order])
+            planes = bundles[fit].planes(codes.take(order, axis=1))
+            yield Block(fit, bundles[fit], None, sign[order], weight[weight != 1], draw[order], planes)

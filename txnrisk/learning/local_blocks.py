@@ -11,7 +11,7 @@ import pyarrow as pa
 
 from txnrisk.learning.histograms import Block, Bundles
 
-_ARRAYS = {"codes": pa.uint16(), "sign": pa.int8(), "weight": pa.float32(), "draw": pa.uint32()}
+_ARRAYS = {"codes": pa.uint16(), "sign": pa.int8(), "weight": pa.float32(), "draw": pa.uint32(), "planes": pa.uint8()}
 _LAYOUT = pa.schema({"fit": pa.int64()} | {name: pa.list_(kind) for name, kind in _ARRAYS.items()})
 
 
@@ -38,7 +38,8 @@ class LocalBlocks:
         unfinished = path.with_suffix(f".{uuid.uuid4().hex}")
         with pa.OSFile(str(unfinished), "wb") as file, pa.ipc.new_stream(file, _LAYOUT) as writer:
             for block, margins in pairs:
-                arrays = (getattr(block, name).ravel() for name in _ARRAYS)
+                whole = block.with_codes()
+                arrays = (getattr(whole, name).ravel() for name in _ARRAYS)
                 lists = (pa.ListArray.from_arrays([0, len(array)], array) for array in arrays)
                 writer.write(pa.record_batch([[block.fit], *lists], _LAYOUT))
                 yield block, margins
@@ -52,8 +53,9 @@ class LocalBlocks:
             return None
 
     def _block(self, batch: pa.RecordBatch) -> Block:
-        fit, (codes, sign, weight, draw) = batch["fit"][0].as_py(), (batch[name].values.to_numpy() for name in _ARRAYS)
-        return Block(fit, self.bundles[fit], codes.reshape(-1, len(sign)), sign, weight, draw)
+        codes, sign, weight, draw, planes = (batch[name].values.to_numpy() for name in _ARRAYS)
+        fit, planes = batch["fit"][0].as_py(), planes.reshape(-1, (len(sign) + 7) // 8)
+        return Block(fit, self.bundles[fit], codes.reshape(-1, len(sign)), sign, weight, draw, planes)
 
     def dropping(self, partition: int, items: Iterable) -> Iterable:
         """Pass items on and remove this executor's copy. Any other goes with Spark's folders when its executor ends."""
