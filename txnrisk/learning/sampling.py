@@ -92,7 +92,16 @@ def stratified_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame
 
 
 def shuffle_labels(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """The labelled rows with their labels dealt out anew; the number of frauds stays the same."""
+    """The labelled rows with their labels dealt out anew; the number of frauds stays the same.
+
+    The last draw that gets a fraud is found from the ids alone, so the other columns are not shuffled. Only if
+    the next row has the same draw, as a repeated id does, are whole rows numbered to tell the two apart.
+    """
+    rows, draw, position = labelled(rows), random_draw("labels", seed), F.col("position")
     frauds = rows.where(F.col(LABEL) == 1).count()
-    dealt = with_random_position(labelled(rows), "labels", seed)
-    return dealt.withColumn(LABEL, (F.col("position") <= frauds).cast("int")).drop("position")
+    ranked = with_random_position(rows.select("transaction_id"), "labels", seed)
+    draws = dict(ranked.where(position.between(frauds, frauds + 1)).select(position, draw).collect())
+    if frauds and draws[frauds] != draws.get(frauds + 1):
+        return rows.withColumn(LABEL, (draw <= draws[frauds]).cast("int"))
+    dealt = with_random_position(rows, "labels", seed)
+    return dealt.withColumn(LABEL, (position <= frauds).cast("int")).drop("position")

@@ -108,10 +108,13 @@ def monthly_retrain_backtest(features: DataFrame, settings: Settings = Settings(
 
 
 def shuffled_label_check(gold: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Train and gate on shuffled labels. An AUC far from 0.5 would mean that the procedure itself leaks."""
+    """Train and gate on shuffled labels. An AUC far from 0.5 would mean that the procedure itself leaks.
+
+    `gold` is scanned several times and should be a stored table.
+    """
     features = [name for name in FEATURES if name not in schema.LABEL_DERIVED_FEATURES]
     shuffled = sampling.shuffle_labels(gold.select("transaction_id", *features, LABEL), settings.seed)
-    split = sampling.stratified_split(materialize(shuffled, "shuffled"), settings.test_size, settings.seed)
+    split = sampling.stratified_split(shuffled, settings.test_size, settings.seed)
     training, held_out = (split.where(F.col("split") == side) for side in (sampling.TRAIN, sampling.TEST))
     tags = {"n_features": len(features), "train_rows": training.count()}
     scored = _held_out_scores(train_classifier(training, settings, features), held_out, **tags)
