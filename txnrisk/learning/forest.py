@@ -1,7 +1,7 @@
 """Applying models that are stored as a table with one row per tree."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -18,6 +18,9 @@ from txnrisk.sources.commits import VersionedTable
 # About 60 MB. The production model has some 15,000 nodes.
 MAX_BROADCAST_NODES = 2_000_000
 _ROWS_PER_SLICE = 200_000
+# A row's turns must fit a byte, and the masks of 10,000 rows then take 40 MB at most.
+_MOST_MASKED_LEVELS = 8
+_MOST_MASKED_SPLITS = 32_000
 
 
 class Tree:
@@ -52,14 +55,61 @@ class Tree:
         return self.value.take(self.path(matrix)[-1])
 
 
-Evaluation = Callable[[list[Tree], np.ndarray], np.ndarray]
+class Forest:
+    """A model's trees in order. A split that several of them make is tested once, into a mask of a bit per row."""
+
+    def __init__(self, trees: Iterable[Tree]):
+        self._trees = list(trees)
+        self._splits: dict[tuple[int, float], int] = {}
+        self._layouts = [self._layout(tree) for tree in self._trees]
+
+    def __iter__(self) -> Iterator[Tree]:
+        return iter(self._trees)
+
+    def __len__(self) -> int:
+        return len(self._trees)
+
+    def _layout(self, tree: Tree) -> tuple[list[np.ndarray], np.ndarray] | None:
+        """The numbers of each level's splits, and the leaf values, by the turns that lead there; None if too large."""
+        if tree.depth > _MOST_MASKED_LEVELS or len(self._splits) + 2**tree.depth > _MOST_MASKED_SPLITS:
+            return None
+        nodes, levels = np.zeros(1, np.intp), []
+        for _ in range(tree.depth):
+            splits = zip(tree.feature[nodes].tolist(), tree.threshold[nodes].tolist())
+            levels.append(np.array([self._splits.setdefault(split, len(self._splits)) for split in splits]))
+            nodes = tree.children[nodes].T.ravel()
+        return levels, tree.value[nodes]
+
+    def outputs(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        """Each tree's `output` in turn. Trees that are too large for masks are walked."""
+        columns, size = np.ascontiguousarray(matrix.T), len(matrix)
+        all_rows = np.packbits(np.ones((1, size), bool), axis=1)
+        goes_left = np.empty((len(self._splits), all_rows.size), np.uint8)
+        for (feature, threshold), number in self._splits.items():
+            goes_left[number] = np.packbits(columns[feature] < threshold)
+        for tree, layout in zip(self._trees, self._layouts):
+            if layout is None:
+                yield tree.output(matrix)
+                continue
+            (levels, values), reaching, turns, leaf = layout, all_rows, [], np.zeros(size, np.uint8)
+            for splits in levels:
+                left = reaching & goes_left.take(splits, axis=0)
+                turns.append(np.bitwise_or.reduce(left))
+                reaching = np.concatenate([reaching ^ left, left])
+            for turn in reversed(turns):
+                leaf += leaf
+                leaf += np.unpackbits(turn, count=size)
+            yield values.take(leaf)
+
+
+Evaluation = Callable[[Forest, np.ndarray], np.ndarray]
 
 
 def _evaluate_batches(
     batches: Iterator[pa.RecordBatch], trees: pa.Table, evaluation: Evaluation
 ) -> Iterator[pa.RecordBatch]:
     """Replace `features` by `outputs`, one model's rows at a time. Rows without features get null."""
-    forests: dict[int, list[Tree]] = {}
+    forests: dict[int, Forest] = {}
     for batch in batches:
         model_ids = pc.if_else(batch["features"].is_valid(), batch["model_id"], None)
         for model_id in model_ids.unique().to_pylist():
@@ -68,7 +118,7 @@ def _evaluate_batches(
             if model_id is not None:
                 if model_id not in forests:
                     stored = trees.filter(pc.equal(trees["model_id"], model_id)).sort_by("boost_round")
-                    forests[model_id] = [Tree(tree) for tree in stored.to_pylist()]
+                    forests[model_id] = Forest(map(Tree, stored.to_pylist()))
                 matrix = rows["features"].flatten().to_numpy().reshape(len(rows), -1)
                 values = evaluation(forests[model_id], matrix).reshape(len(rows), -1)
                 outputs = pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1]), values.ravel())

@@ -1,6 +1,7 @@
 """Why and how well a stored model scores: per transaction, number of trees, week and feature."""
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions import utc
 from txnrisk.functions.numeric import NOISE, rounded_for_comparison
-from txnrisk.learning.forest import StoredModels, Tree
+from txnrisk.learning.forest import Forest, StoredModels, Tree
 from txnrisk.learning.margin_quality import MARGIN_DIGITS, margin_quality
 from txnrisk.learning.metrics import evaluate_scores, roc_auc
 from txnrisk.learning.sampling import SEED, random_draw
@@ -22,7 +23,7 @@ _ROWS_PER_CYCLE = 4_096
 _CYCLES_PER_TASK = 64
 
 
-def _contributions(forest: list[Tree], matrix: np.ndarray) -> np.ndarray:
+def _contributions(forest: Iterable[Tree], matrix: np.ndarray) -> np.ndarray:
     """Per row and feature, the change in log-odds over all steps that split on the feature."""
     credits, rows = np.zeros(matrix.shape), np.arange(len(matrix))
     for tree in forest:
@@ -61,10 +62,10 @@ def reason_codes(gold: DataFrame, models: StoredModels, reasons: int = 3) -> Dat
 def quality_by_tree_count(gold: DataFrame, models: StoredModels, every: int = 50) -> DataFrame:
     """Each model's ROC AUC and log loss after its first tree, each `every` further trees, and its last."""
 
-    def staged_margins(forest: list[Tree], matrix: np.ndarray) -> np.ndarray:
+    def staged_margins(forest: Forest, matrix: np.ndarray) -> np.ndarray:
         margin, stages = 0.0, []
-        for position, tree in enumerate(forest):
-            margin = margin + tree.output(matrix)
+        for position, output in enumerate(forest.outputs(matrix)):
+            margin = margin + output
             if position % every == 0 or position == len(forest) - 1:
                 stages.append(margin)
         return np.column_stack(stages)
@@ -88,7 +89,7 @@ def quality_by_week(gold: DataFrame, models: StoredModels) -> DataFrame:
     return evaluate_scores(scored, ["model_id", "week_start"])
 
 
-def margins_with_swaps(forest: list[Tree], pairs: np.ndarray) -> np.ndarray:
+def margins_with_swaps(forest: Iterable[Tree], pairs: np.ndarray) -> np.ndarray:
     """Per row, the margin with each feature in turn taken from its donor, and last the true margin.
 
     A swap changes a tree's leaf only if it turns the row off its own path, so only those rows are

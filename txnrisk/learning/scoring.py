@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import utc
-from txnrisk.learning.forest import StoredModels, Tree
+from txnrisk.learning.forest import Forest, StoredModels
 from txnrisk.learning.metrics import is_flagged
 from txnrisk.operators.feature_checks import feature_array
 from txnrisk.schema import FEATURES
@@ -18,9 +18,9 @@ _FIELD = r"(?:NaN|-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)?"
 _PAYLOAD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(FEATURES) - 1}}}\z"
 
 
-def margins(forest: list[Tree], matrix: np.ndarray) -> np.ndarray:
+def margins(forest: Forest, matrix: np.ndarray) -> np.ndarray:
     """The log-odds of fraud for each row."""
-    return sum(tree.output(matrix) for tree in forest)
+    return sum(forest.outputs(matrix))
 
 
 def predict(rows: DataFrame, models: StoredModels) -> DataFrame:
