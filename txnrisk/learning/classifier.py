@@ -1,24 +1,29 @@
 """The class-weighted gradient-boosted classifier, as an MLlib model."""
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.numeric import zero_if_missing
 from txnrisk.learning.boosting import BlockGBTClassifier, fit_together
+from txnrisk.learning.forest import Forest, Tree
 from txnrisk.learning.metrics import DECISION_THRESHOLD, METRIC_DIGITS, is_flagged
 from txnrisk.learning.sampling import SEED, TEST_SIZE
+from txnrisk.learning.scoring import margins
 from txnrisk.operators.feature_checks import feature_array, labelled
 from txnrisk.schema import FEATURES, LABEL
 
 # Boosting runs a job per tree level, so tasks must be large enough to outweigh their own scheduling.
 _MIN_ROWS_PER_TASK = 200_000
 _MAX_ROWS_PER_TASK = 2_000_000
+_LISTED_NODE = re.compile(r"If \(feature (\d+) (?:<= )?(.+)\)|Predict: (\S+)")
 
 
 @dataclass(frozen=True)
@@ -45,6 +50,30 @@ class Settings:
             raise ValueError("Trees and leaf rows must be positive, and depth and fraud weight not negative")
 
 
+def _listed_tree(listing: str, weight: float) -> Tree:
+    """A tree from MLlib's listing of it, which has each node at full precision before its left and right subtree.
+
+    MLlib's trees add up to half the log-odds and go left on equality, so values are doubled and thresholds raised.
+    """
+    features, thresholds, values = zip(*_LISTED_NODE.findall(listing))
+    left, right, unfinished = [-1] * len(values), [-1] * len(values), []
+    for node, feature in enumerate(features):
+        if feature:
+            left[node] = node + 1
+            unfinished.append(node)
+        elif unfinished:
+            right[unfinished.pop()] = node + 1
+    return Tree(
+        {
+            "split_feature": [int(feature or -1) for feature in features],
+            "split_value": [math.nextafter(float(threshold or 0), math.inf) for threshold in thresholds],
+            "left_child": left,
+            "right_child": right,
+            "node_value": [float(value or 0) * weight * 2 for value in values],
+        }
+    )
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A fitted model with its input signature: the names of its features, in order."""
@@ -52,6 +81,11 @@ class Classifier:
     model: GBTClassificationModel
     features: tuple[str, ...]
 
+    @cached_property
+    def forest(self) -> Forest:
+        """The model's splits and leaves, ready to score whole batches; MLlib would walk them for one row at a time."""
+        return Forest(map(_listed_tree, self.model.toDebugString.split("  Tree ")[1:], self.model.treeWeights))
+
 
 def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
     """Refuse input that lacks one of the columns."""
@@ -127,14 +161,15 @@ def train_classifiers(
 def score_transactions(classifier: Classifier, rows: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Add the fraud `probability` and the 0/1 `prediction` to rows that have the model's features."""
     require_columns(rows, classifier.features)
-    model = classifier.model
-    outputs = {model.featuresCol: "_features", model.probabilityCol: "_classes", model.predictionCol: ""}
-    vectors = rows.withColumn("_features", array_to_vector(feature_array(classifier.features)))
-    return (
-        model.transform(vectors, outputs)
-        .select(*rows.columns, vector_to_array("_classes")[1].alias("probability"))
-        .withColumn("prediction", is_flagged("probability", threshold).cast("int"))
-    )
+    forest = classifier.forest
+
+    @F.arrow_udf("double")
+    def log_odds(features: pa.Array) -> pa.Array:
+        return pa.array(margins(forest, features.flatten().to_numpy().reshape(len(features), -1)))
+
+    probability = 1 / (1 + F.exp(-log_odds(feature_array(classifier.features))))
+    scored = rows.select("*", probability.alias("probability"))
+    return scored.withColumn("prediction", is_flagged("probability", threshold).cast("int"))
 
 
 def top_features(classifier: Classifier, k: int = 10) -> list[tuple[str, float]]:
