@@ -22,6 +22,7 @@ from txnrisk.learning.classifier import (
 from txnrisk.learning.registry import ModelRegistry
 from txnrisk.sources import run_store
 from txnrisk.sources.export import load_training_set
+from txnrisk.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -81,9 +82,10 @@ def train_and_evaluate(
         fit = fit_on_split(load_training_set(spark, export_folder), settings)
         held_out = fit.side(sampling.TEST)
         version = ModelRegistry(spark, root, run.tenant, run.model_name).register(fit.classifier, held_out)
-        scored = score_transactions(fit.classifier, held_out).withColumnRenamed("probability", "score")
-        run_store.write_run_metrics(metrics.evaluate_scores(scored).select(*run.columns(), "*"), root)
-        run_store.report_table(spark, root, run.run_id, CLASS_REPORT).replace(metrics.classification_report(scored))
+        scores = score_transactions(fit.classifier, held_out).selectExpr(schema.LABEL, "probability AS score")
+        with materialized(scores, "scores") as scored:
+            run_store.write_run_metrics(metrics.evaluate_scores(scored).select(*run.columns(), "*"), root)
+            run_store.report_table(spark, root, run.run_id, CLASS_REPORT).replace(metrics.classification_report(scored))
         records.merge(_run_record(fit, run, settings, version), label=run.run_id)
         log.info("Run %s stored version %d of %s for %s", run.run_id, version, run.model_name, run.tenant)
     return (
